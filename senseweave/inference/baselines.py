@@ -1,0 +1,130 @@
+"""Stand-ins for a language model, for use without one.
+
+Each reads the same JSON request and writes the same JSON reply as a live model would, by a few
+fixed rules. They only rearrange their input and understand nothing.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from senseweave.functions.columns import bind
+from senseweave.functions.json import to_json_line
+from senseweave.functions.text import spaced_words
+from senseweave.inference.models import ExpressionModel, LiveModel, Request
+
+LEAVE_MINUTES = 30
+URGENT_MINUTES = 10
+
+_DECISION_PHRASES = ("agree", "agreed", "agrees", "approved", "decide", "decided", "decides")
+_ACTION_PHRASES = ("action item", "deadline", "follow up", "needs to", "reminder", "will")
+
+
+def _decide(request: Column) -> Column:
+    """Warn about missing items on leaving home, and about appointments that are close."""
+    schema = (
+        "context STRUCT<location STRING, keys_present STRING, bag_present STRING, intent STRING, "
+        "calendar_event STRING, time_to_event_min INT, urgency STRING>"
+    )
+
+    def decide(now: Column) -> Column:
+        minutes = now["time_to_event_min"]
+        due = (F.lower(now["location"]) == "home") & minutes.between(0, LEAVE_MINUTES)
+        pressing = due & ((minutes <= URGENT_MINUTES) | (now["urgency"] == "high"))
+        leaving = due | (now["intent"] == "leaving_home")
+        absent = [F.when(F.lower(now[f"{i}_present"]) == "false", i) for i in ("keys", "bag")]
+        missing = F.concat_ws(" and ", *absent)
+        event = F.coalesce(now["calendar_event"], F.lit("appointment"))
+
+        forgot = ("missing_item_alert", F.format_string("Remember your %s.", missing))
+        late = ("late_risk_alert", F.format_string("Your %s starts in %d min.", event, minutes))
+        return (
+            F.when(pressing, _reply("notify_urgent", "high", "Late for an appointment.", *late))
+            .when(leaving & (missing != ""), _reply("notify", "medium", "Item not seen.", *forgot))
+            .when(due, _reply("notify", "medium", "Still at home.", *late))
+            .otherwise(_reply("ignore", "low", "No rule applies.", "none", F.lit("")))
+        )
+
+    return bind(F.from_json(request, schema)["context"], decide)
+
+
+def _reply(decision: str, priority: str, reason: str, action_type: str, message: Column) -> Column:
+    fixed = {
+        "should_act": decision != "ignore",
+        "decision": decision,
+        "action_type": action_type,
+        "priority": priority,
+        "confidence": 0.5,
+        "reason": reason,
+    }
+    fields = (F.lit(value).alias(name) for name, value in fixed.items())
+    return to_json_line(*fields, message.alias("message"))
+
+
+def _answer(request: Column) -> Column:
+    """Say where a named thing was last seen, or the time, or else what is in view."""
+    schema = (
+        "question STRING, asked_at STRING, scene_description STRING, place_label STRING, "
+        "sightings ARRAY<STRUCT<seen_at STRING, object_name STRING, place_label STRING>>"
+    )
+
+    def reply(basis: str, *parts: Column) -> Column:
+        return to_json_line(F.concat_ws(" ", *parts).alias("answer"), F.lit(basis).alias("basis"))
+
+    def place(record: Column) -> Column:
+        return F.concat(F.lit("Place: "), record["place_label"], F.lit("."))
+
+    def answer(asked: Column) -> Column:
+        seen = F.array_max(asked["sightings"])
+        last_seen = F.format_string("%s: last seen %s UTC.", seen["object_name"], seen["seen_at"])
+        scene = F.concat(F.lit("In view: "), F.nullif(asked["scene_description"], F.lit("")))
+        clock = F.format_string("It is now %s UTC.", F.substring(asked["asked_at"], 12, 5))
+        return (
+            F.when(F.isnotnull(seen), reply("history", last_seen, place(seen)))
+            .when(_mentions(asked["question"], ("what time",)), reply("clock", clock))
+            .when(F.isnotnull(scene), reply("scene", scene, place(asked)))
+            .otherwise(reply("none", F.lit("I have nothing to go on."), place(asked)))
+        )
+
+    return bind(F.from_json(request, schema), answer)
+
+
+def _take_minutes(request: Column) -> Column:
+    """Name the topics, and quote the lines that sound like decisions or tasks."""
+
+    def minutes(meeting: Column) -> Column:
+        def quoting(phrases: tuple[str, ...]) -> Column:
+            return F.filter(meeting["lines"], lambda line: _mentions(line, phrases))
+
+        topics = F.nullif(F.array_join(meeting["keywords"], ", "), F.lit(""))
+        summary = F.concat_ws(
+            " ",
+            F.coalesce(F.concat(F.lit("A meeting on "), topics, F.lit(".")), F.lit("A meeting.")),
+            F.concat(F.lit("It opened with: "), F.get(meeting["lines"], 0)),
+        )
+        return to_json_line(
+            summary.alias("summary"),
+            quoting(_DECISION_PHRASES).alias("decisions"),
+            quoting(_ACTION_PHRASES).alias("action_items"),
+        )
+
+    return bind(F.from_json(request, "keywords ARRAY<STRING>, lines ARRAY<STRING>"), minutes)
+
+
+def _mentions(text: Column, phrases: tuple[str, ...]) -> Column:
+    return spaced_words(text).rlike(f" ({'|'.join(phrases)}) ")
+
+
+def _checksum(request: Request) -> str:
+    if not request.content:
+        raise ValueError("There are no bytes to analyse.")
+    return hashlib.sha256(request.content).hexdigest()
+
+
+RULE_DECIDER = ExpressionModel(_decide)
+LOOKUP_ANSWERER = ExpressionModel(_answer)
+QUOTING_MINUTE_TAKER = ExpressionModel(_take_minutes)
+CHECKSUM_MODEL = LiveModel(lambda: _checksum, concurrency=1)
