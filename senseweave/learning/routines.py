@@ -47,7 +47,12 @@ def cluster_days(days: DataFrame, routines: int = ROUTINES, starts: int = STARTS
     laid_out = profiles.repartition(distinct // _PROFILES_PER_TASK + 1, *SHARES)
     training = checkpoint(laid_out.sortWithinPartitions(*SHARES)).withColumn("features", features)
     learner = partial(
-        KMeans, k=routines, weightCol="weight", predictionCol="routine", maxIter=MAX_ITERATIONS
+        KMeans,
+        k=min(routines, distinct),
+        initSteps=routines,
+        maxIter=MAX_ITERATIONS,
+        weightCol="weight",
+        predictionCol="routine",
     )
     runs = [partial(learner(seed=seed).fit, training) for seed in range(starts)]
     models = run_together(days.sparkSession, *runs)

@@ -41,9 +41,16 @@ def decode_events(
     return timed.where("event_time IS NOT NULL")
 
 
+def with_event_time(messages: DataFrame) -> DataFrame:
+    """Add the payload's ``time_text``, and the ``event_time`` that it stands for if it is valid."""
+    text = parse_record("payload", "timestamp STRING")["timestamp"]
+    stamped = compute_once(messages, time_text=text)
+    return compute_once(stamped, event_time=parse_event_time("time_text"))
+
+
 def timed_messages(messages: DataFrame) -> DataFrame:
     """The sensor messages with a valid ``event_time``, decoding nothing else."""
-    timed = _with_event_time(messages.where(F.col("topic").isin(*TOPICS)))
+    timed = with_event_time(messages.where(F.col("topic").isin(*TOPICS)))
     return timed.where("event_time IS NOT NULL").drop("time_text")
 
 
@@ -58,7 +65,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
             "bad_timestamp": F.isnull("event_time"),
         }
     )
-    return compute_once(_with_event_time(messages), reason=reason).drop("time_text")
+    return compute_once(with_event_time(messages), reason=reason).drop("time_text")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
@@ -94,10 +101,3 @@ def profile_payloads(messages: DataFrame) -> DataFrame:
     return seen.select(
         "topic", "field", "json_type", declared, "messages", "first_seen", "last_seen"
     )
-
-
-def _with_event_time(messages: DataFrame) -> DataFrame:
-    text = parse_record("payload", "timestamp STRING")["timestamp"]
-    return compute_once(
-        compute_once(messages, time_text=text), event_time=parse_event_time("time_text")
-    )

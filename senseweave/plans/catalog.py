@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from senseweave.plans import (
     producers,
     replies,
     safety,
+    stages,
     streams,
 )
 
@@ -37,11 +39,20 @@ _MODULES = (
     movement,
     monitoring,
     learning,
+    stages,
 )
 
-JOBS: dict[str, Job] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines and that return a DataFrame."""
+    return {
+        name: job
+        for name, job in vars(module).items()
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and job.__annotations__["return"] == "DataFrame"
+        and not name.startswith("_")
+    }
+
+
+JOBS = {name: job for module in _MODULES for name, job in _jobs_in(module).items()}

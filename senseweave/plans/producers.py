@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from senseweave.inference.models import Model
@@ -68,7 +66,7 @@ def run_producers(
     files = stream_table(spark, data_dir, "media_files")
     fixes = stream_table(spark, data_dir, "gps_fixes")
     await_all(*producers.start(files, files, fixes, model or media_model(spark, data_dir)))
-    return account(_published_messages(topics), producers.rejected())
+    return account(topics.published(), producers.rejected())
 
 
 def media_to_contexts(
@@ -76,6 +74,15 @@ def media_to_contexts(
 ) -> DataFrame:
     """Run the whole chain from images, clips and fixes through the topics to contexts."""
     folder = output_folder(spark, output_dir, "media_to_contexts")
+    topics, _ = publish_everything(spark, data_dir, folder, model)
+    events = decode_events(topics.published(), non_finite=True)
+    return write_table(build_contexts(events), f"{folder}/contexts")
+
+
+def publish_everything(
+    spark: SparkSession, data_dir: str, folder: str, model: Model | None = None
+) -> tuple[FileTopics, Producers]:
+    """Run the three producers side by side over the tables, as one batch each."""
     topics, producers = _open(spark, folder)
     files, model = _files(spark, data_dir), model or media_model(spark, data_dir)
     run_together(
@@ -84,8 +91,7 @@ def media_to_contexts(
         lambda: producers.publish_clips(files, model, model),
         lambda: producers.publish_fixes(_distinct_fixes(spark, data_dir)),
     )
-    events = decode_events(_published_messages(topics), non_finite=True)
-    return write_table(build_contexts(events), f"{folder}/contexts")
+    return topics, producers
 
 
 def _open(spark: SparkSession, folder: str) -> tuple[FileTopics, Producers]:
@@ -101,10 +107,6 @@ def _distinct_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "gps_fixes").distinct()
 
 
-def _published_messages(topics: FileTopics) -> DataFrame:
-    return reduce(DataFrame.union, map(topics.published, TOPICS))
-
-
 def _published_events(topics: FileTopics, modality: Modality, id_column: str) -> DataFrame:
-    events = decode_topic(topics.published(modality.topic), modality, non_finite=True)
+    events = decode_topic(topics.published([modality.topic]), modality, non_finite=True)
     return events.withColumnRenamed("message_id", id_column).drop("event_time")

@@ -1,2 +1,2 @@
--- uses: audio_attempts
-SELECT * EXCLUDE (error) FROM audio_attempts WHERE error IS NULL
+-- uses: audio_events
+SELECT * EXCLUDE (error) FROM audio_events WHERE error IS NULL

@@ -1,2 +1,2 @@
--- uses: location_attempts
-SELECT * EXCLUDE (error) FROM location_attempts WHERE error IS NULL
+-- uses: location_events
+SELECT * EXCLUDE (error) FROM location_events WHERE error IS NULL

@@ -1,2 +1,2 @@
--- uses: vision_attempts
-SELECT * EXCLUDE (error) FROM vision_attempts WHERE error IS NULL
+-- uses: vision_events
+SELECT * EXCLUDE (error) FROM vision_events WHERE error IS NULL

@@ -11,7 +11,7 @@ WITH picked AS (
         [regexp_replace(item, outer_space, '', 'g') FOR item IN (list->>'$[*]')] AS entries
     FROM picked
 )
-SELECT reply_id, subject_id AS file_id, task, body, doc, list,
+SELECT reply_id, subject_id AS file_id, task, body, doc, list, number,
     coalesce([entry FOR entry IN entries IF entry != ''], []) AS items,
     regexp_replace(text, outer_space, '', 'g') AS summary,
     CASE WHEN regexp_full_match(number, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')

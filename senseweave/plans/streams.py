@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from senseweave.operators.fusion import latest_events
 from senseweave.operators.messages import decode_events
 from senseweave.plans.defaults import decision_model
 from senseweave.schemas import AUDIO, BUCKET_SECONDS, DEFAULT_USER_ID
-from senseweave.sources.sinks import BATCH, RevisionTable, append_run
+from senseweave.sources.sinks import BATCH, RevisionTable
 from senseweave.sources.storage import output_folder
 from senseweave.sources.tables import read_table, stream_table, table_path
 from senseweave.sources.topics import FileTopics, Start
@@ -23,7 +25,7 @@ from senseweave.streaming.decisions import Notifier
 from senseweave.streaming.devices import SNAPSHOT_EVERY, FeedOutages, WearSessions
 from senseweave.streaming.questions import QuestionScenes
 from senseweave.streaming.replay import replay_by_arrival
-from senseweave.streaming.runner import StreamJob, await_all
+from senseweave.streaming.runner import CONTINUOUSLY, StreamJob, await_all
 from senseweave.streaming.zones import ZoneChanges
 
 USER_SETTING = "spark.senseweave.userId"
@@ -40,7 +42,8 @@ def stream_contexts(
     """Fuse the live topics into one context per user and bucket, updated as events come in."""
     job = _job(spark, output_dir, "stream_contexts")
     messages = FileTopics(spark, table_path(data_dir, "topic_messages")).stream(start, job.folder)
-    await_all(*contexts.start_context_updates(messages, job, bucket_seconds, user_id))
+    builder = contexts.start_context_updates(messages, job, bucket_seconds, user_id)
+    await_all(builder, contexts.start_quarantine(messages, job))
     return contexts.context_table(spark, job).read()
 
 
@@ -72,7 +75,9 @@ def resume_contexts(
 
     def run(delivery: int, arrivals: DataFrame) -> int:
         topics.publish(arrivals, "arrivals", delivery)
-        await_all(*contexts.start_context_updates(topics.stream("earliest", job.folder), job))
+        messages = topics.stream("earliest", job.folder)
+        builder = contexts.start_context_updates(messages, job)
+        await_all(builder, contexts.start_quarantine(messages, job))
         return table.next_batch_id()
 
     restart = run(0, log.where(early))
@@ -97,14 +102,13 @@ def stream_final_contexts(
     The log is replayed in batches of ``batch_seconds`` of arrival time. The number of events that
     came too late is written to the table ``dropped_events``.
     """
-    job = StreamJob(output_folder(spark, output_dir, "stream_final_contexts"), "0 seconds")
+    job = StreamJob(output_folder(spark, output_dir, "stream_final_contexts"), CONTINUOUSLY)
     log = read_table(spark, data_dir, "topic_messages")
     query = replay_by_arrival(
         log, batch_seconds, job.path("replay"), lambda m: contexts.start_final_contexts(m, job)
     )
-    final = contexts.read_final_contexts(spark, job)
-    append_run(contexts.count_dropped_events(log, final, query), job.path("dropped_events"))
-    return final.drop("events")
+    contexts.report_dropped_events(log, job, query)
+    return contexts.read_final_contexts(spark, job).drop("events")
 
 
 def stream_drop_resends(
@@ -199,7 +203,8 @@ def contexts_to_decisions(
     job = _job(spark, output_dir, "contexts_to_decisions")
     notifier = Notifier(spark, job, model or configured_model(spark) or RULE_DECIDER)
     messages = stream_table(spark, data_dir, "topic_messages", split_backlog=False)
-    await_all(notifier.follow_topics(messages, read_table(spark, data_dir, "calendar_entries")))
+    read_calendar = partial(read_table, spark, data_dir, "calendar_entries")
+    await_all(notifier.follow_topics(messages, read_calendar))
     return notifier.outbox.read()
 
 

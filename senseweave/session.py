@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,8 +10,6 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-import senseweave
-
 T = TypeVar("T")
 
 # Results never depend on these settings; any session will do.
@@ -46,4 +45,4 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 def ship_code_with_tasks() -> None:
     """Send this package's Python helpers inside each task, so executors needn't install it."""
-    cloudpickle.register_pickle_by_value(senseweave)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])

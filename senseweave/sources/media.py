@@ -51,9 +51,13 @@ def _scan(
         reader.format("binaryFile")
         .schema(_BINARY_FILE)
         .option("pathGlobFilter", _any_case_glob(EXTENSIONS[modality]))
-        .load(folder if user_id else f"{folder}/*")
+        .load(f"{folder}/*" if user_id is None else folder)
     )
-    owner = F.lit(user_id) if user_id else F.element_at(F.split("path", "/"), -2)
+    owner = F.lit(user_id)
+    if user_id is None:
+        # The glob also matches files that lie beside the users' folders and belong to nobody.
+        steps, depth = F.split("path", "/"), StoragePath(spark, folder).absolute().count("/")
+        files, owner = files.where(F.size(steps) == depth + 3), F.element_at(steps, -2)
     name = F.substring_index("path", "/", -1)
     return files.select(
         F.xxhash64(owner, F.lit(modality), name).alias("file_id"),

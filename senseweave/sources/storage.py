@@ -51,6 +51,10 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isDirectory()
 
+    def absolute(self) -> str:
+        """The path with its scheme and from its root, as Spark reports it."""
+        return self._system.makeQualified(self._path).toString()
+
     def modified_millis(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Literal, Protocol, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,9 @@ class FileTopics:
     def publish(self, messages: DataFrame, topic: str, batch_id: int) -> None:
         self._log(topic).append(messages, batch_id)
 
-    def published(self, topic: str) -> DataFrame:
-        """All messages published to a topic so far."""
-        return self._log(topic).read()
+    def published(self, topics: Sequence[str] = TOPICS) -> DataFrame:
+        """All messages published to the topics so far."""
+        return reduce(DataFrame.union, (self._log(topic).read() for topic in topics))
 
     def stream(self, start: Start, state_dir: str) -> DataFrame:
         _check_start(start)

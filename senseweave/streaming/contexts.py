@@ -12,7 +12,7 @@ from senseweave.functions.time import bucket_of
 from senseweave.operators import fusion
 from senseweave.operators.messages import decode_events, rejected_messages, timed_messages
 from senseweave.schemas import BUCKET_SECONDS, CONTEXT, CONTEXT_KEY, LATENESS_SECONDS, MODALITIES
-from senseweave.sources.sinks import RevisionTable
+from senseweave.sources.sinks import RevisionTable, append_run
 from senseweave.streaming.runner import StreamJob
 
 CONTEXTS = "contexts"
@@ -26,13 +26,12 @@ def start_context_updates(
     user_id: str | None = None,
     lateness_seconds: int | None = None,
     console: bool = False,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Emit a context at its bucket's first event, and again whenever the bucket gets more.
 
-    Updates go to :func:`context_table`, or to the ``console``; messages without a valid time go
-    to the table ``quarantine``. With a ``user_id``, message keys are ignored and all contexts are
-    that user's. Events count however late they come, at the price of state that is never
-    dropped, unless ``lateness_seconds`` sets a limit.
+    Updates go to :func:`context_table`, or to the ``console``. With a ``user_id``, message keys
+    are ignored and all contexts are that user's. Events count however late they come, at the
+    price of state that is never dropped, unless ``lateness_seconds`` sets a limit.
     """
     if lateness_seconds is None:
         events = decode_events(messages)
@@ -43,11 +42,14 @@ def start_context_updates(
     contexts = fusion.build_contexts(events, bucket_seconds)
 
     if console:
-        builder = job.print_updates(CONTEXTS, contexts)
-    else:
-        table = context_table(messages.sparkSession, job)
-        builder = job.each_batch(CONTEXTS, contexts, table.upsert, mode="update")
-    return [builder, job.append_to_table("quarantine", rejected_messages(messages))]
+        return job.print_updates(CONTEXTS, contexts)
+    table = context_table(messages.sparkSession, job)
+    return job.each_batch(CONTEXTS, contexts, table.upsert, mode="update")
+
+
+def start_quarantine(messages: DataFrame, job: StreamJob) -> StreamingQuery:
+    """Append the messages that can reach no context to the table ``quarantine``."""
+    return job.append_to_table("quarantine", rejected_messages(messages))
 
 
 def context_table(spark: SparkSession, job: StreamJob) -> RevisionTable:
@@ -89,20 +91,21 @@ def read_final_contexts(spark: SparkSession, job: StreamJob) -> DataFrame:
     return spark.read.schema(f"{CONTEXT}, events BIGINT").parquet(job.path(FINAL_CONTEXTS))
 
 
-def count_dropped_events(
-    consumed: DataFrame,
-    final_contexts: DataFrame,
-    query: StreamingQuery,
-    bucket_seconds: int = BUCKET_SECONDS,
-) -> DataFrame:
-    """One row for a finished query: how many events of closed buckets reached no context.
+def report_dropped_events(
+    consumed: DataFrame, job: StreamJob, query: StreamingQuery, bucket_seconds: int = BUCKET_SECONDS
+) -> None:
+    """Note in ``dropped_events`` how many events of closed buckets have reached no context.
 
     Spark's own metric counts late rows after they have been combined, so it understates this.
+    ``query`` has ended, having read ``consumed``. If it ran no batch, the last report stands.
     """
-    progress = query.lastProgress
-    watermark = F.lit(progress and progress.eventTime.get("watermark")).cast("timestamp")
+    reached = query.lastProgress and query.lastProgress.eventTime.get("watermark")
+    if not reached:
+        return
+    watermark = F.to_timestamp(F.lit(reached)).alias("watermark")
     bucket_end = bucket_of("event_time", bucket_seconds) + bucket_seconds
     closed = timed_messages(consumed).where(bucket_end <= F.unix_seconds(watermark))
-    balance = closed.selectExpr("1L AS events").union(final_contexts.selectExpr("-events"))
-    dropped = F.zeroifnull(F.sum("events"))
-    return balance.agg(watermark.alias("watermark"), dropped.alias("dropped_events"))
+    fused = read_final_contexts(consumed.sparkSession, job)
+    balance = closed.selectExpr("1L AS events").union(fused.selectExpr("-events"))
+    report = balance.agg(watermark, F.zeroifnull(F.sum("events")).alias("dropped_events"))
+    append_run(report, job.path("dropped_events"))

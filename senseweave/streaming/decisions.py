@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,12 +43,15 @@ class Notifier:
         return self._job.each_batch("decisions", situations.flatten(arriving), self._decide)
 
     def follow_topics(
-        self, messages: DataFrame, calendar: DataFrame, lateness_seconds: int = LATENESS_SECONDS
+        self,
+        messages: DataFrame,
+        read_calendar: Callable[[], DataFrame],
+        lateness_seconds: int = LATENESS_SECONDS,
     ) -> StreamingQuery:
         """Fuse messages into contexts, condense those into situations, and decide each one.
 
         Both steps are windowed aggregations behind one watermark. A situation is decided when its
-        five minutes have closed, and its state is then dropped.
+        five minutes have closed, and its state is then dropped. Each batch reads the calendar anew.
         """
         fused = fusion.fuse_first_values(watermarked_events(messages, lateness_seconds))
         contexts = fused.selectExpr(
@@ -54,7 +59,7 @@ class Notifier:
         )
 
         def decide(windows: DataFrame, batch_id: int) -> None:
-            nested = situations.nest(checkpoint(windows), calendar)
+            nested = situations.nest(checkpoint(windows), read_calendar())
             self._decide(situations.flatten(nested), batch_id)
 
         windows = situations.condense(contexts, F.col("window"))

@@ -13,6 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# The interval at which each batch starts as soon as the one before it has ended.
+CONTINUOUSLY = "0 seconds"
+
 # Used where the session says nothing. Jobs that accept events however late hold more state than
 # fits on the heap.
 STATE_DEFAULTS = {
