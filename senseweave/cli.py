@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -73,8 +74,8 @@ def _notify(spark: SparkSession, args: argparse.Namespace) -> None:
     job = StreamJob(args.output, args.interval)
     notifier = Notifier(spark, job, configured_model(spark) or RULE_DECIDER)
     messages = _topics(spark, args).stream(args.start, job.folder)
-    reader = spark.read.schema(TABLES["calendar_entries"])
-    await_all(notifier.follow_topics(messages, lambda: reader.parquet(args.calendar), args.lateness))
+    read_calendar = partial(spark.read.schema(TABLES["calendar_entries"]).parquet, args.calendar)
+    await_all(notifier.follow_topics(messages, read_calendar, args.lateness))
 
 
 def _topics(spark: SparkSession, args: argparse.Namespace) -> Topics:
@@ -130,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--user", help="ignore message keys and stamp this user on all contexts")
     build.set_defaults(action=_build_contexts)
 
-    notify = commands.add_parser("notify", parents=[consumer], help="turn topics into notifications")
+    notify = commands.add_parser("notify", parents=[consumer], help="decide and notify")
     notify.add_argument("--calendar", required=True, help="Parquet table of appointments")
     notify.add_argument("--lateness", type=int, metavar="SECONDS", default=LATENESS_SECONDS)
     notify.set_defaults(action=_notify)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,30 +37,36 @@ def parse_record(text: ColumnOrName, schema: str, non_finite: bool = False) -> C
     return bind(F.from_json(text, f"{schema}, {_DAMAGED} STRING", options), if_well_formed)
 
 
-def parse_strict_object(text: ColumnOrName) -> Column:
-    """The keys and values of exactly one strict JSON object, or null for any other text.
+def parse_strict_object(text: str, fields: Mapping[str, str]) -> Column:
+    """Read ``fields`` from exactly one strict JSON object; null for any other text.
+
+    ``fields`` maps keys to SQL types. The result has two structs: ``types`` gives each field's
+    JSON type, or null if the key is missing, and ``values`` its value cast to the SQL type.
 
     The variant parser refuses NaN and repeated keys, but ignores whatever follows the first
     value. So the text is parsed as the first item of a list whose second item is the text's own
     hash, which stays second only if nothing follows the object.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-
-    def if_sealed(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, members(pair, "$[0]"))
+    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    is_object = rf"{text} RLIKE r'\A\s*\{{'"
+    intact = f"{is_object} AND try_variant_get(pair, '$[1]', 'long') = xxhash64({text})"
+    members = {name: f"variant_get(pair, '$[0].{name}')" for name in fields}
+    types = ", ".join(f"{_type_of(member)} AS {name}" for name, member in members.items())
+    values = ", ".join(
+        f"try_variant_get(pair, '$[0].{name}', '{kind}') AS {name}" for name, kind in fields.items()
+    )
+    record = f"named_struct('types', struct({types}), 'values', struct({values}))"
+    return F.expr(f"transform(array({sealed}), pair -> if({intact}, {record}, NULL))[0]")
 
-    return bind(sealed, if_sealed)
 
+def parse_members(text: ColumnOrName) -> Column:
+    """A JSON object as a map from key to variant; null for any other text."""
+    return F.try_variant_get(F.try_parse_json(text), "$", "MAP<STRING, VARIANT>")
 
-def members(value: Column, path: str = "$") -> Column:
-    """A variant object as a map from key to variant; null for any other variant."""
-    return F.try_variant_get(value, path, "MAP<STRING, VARIANT>")
 
-
-def json_type(value: ColumnOrName) -> Column:
+def json_type(value: str) -> Column:
     """A variant's JSON type: string, number, boolean, array, object or the text ``null``."""
-    return F.try_element_at(F.expr(_JSON_TYPES), F.substring(F.schema_of_variant(value), 1, 3))
+    return F.expr(_type_of(value))
 
 
 def to_json_text(record: ColumnOrName) -> Column:
@@ -69,3 +77,7 @@ def to_json_text(record: ColumnOrName) -> Column:
 def to_json_line(*fields: ColumnOrName) -> Column:
     """As :func:`to_json_text`, for the struct of ``fields``."""
     return to_json_text(F.struct(*fields))
+
+
+def _type_of(variant: str) -> str:
+    return f"{_JSON_TYPES}[left(schema_of_variant({variant}), 3)]"

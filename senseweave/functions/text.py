@@ -11,7 +11,7 @@ from senseweave.schemas import TEXT_LIST
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 # The look-behind keeps the search linear in texts with long inner runs of spaces.
 _OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
-_WORD = r"[\p{L}\p{N}]+"
+_WORD_CHARACTERS = r"\p{L}\p{N}"
 
 
 def strip_text(text: ColumnOrName) -> Column:
@@ -36,17 +36,21 @@ def item_set(items: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The lower-cased runs of Unicode letters and digits in a text, in order."""
-    return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), F.lower)
+    return F.array_remove(F.split(spaced_words(text), " "), "")
 
 
 def spaced_words(text: ColumnOrName) -> Column:
     """A text's lower-cased words with one space around each: ``"A cup!"`` gives ``" a cup "``.
 
-    In this form, "holds these words consecutively" is a plain substring test. Several such
-    texts can be concatenated: the double space at each seam stops a match from spanning two.
+    In this form, "holds these words consecutively" is a plain substring test.
     """
-    joined = F.array_join(F.regexp_extract_all(text, F.lit(_WORD), 0), " ")
-    return F.concat(F.lit(" "), F.lower(joined), F.lit(" "))
+    return _spaced(text, _WORD_CHARACTERS)
+
+
+def spaced_texts(texts: ColumnOrName) -> Column:
+    """As :func:`spaced_words` for a list of texts, with bars so that no match can span two."""
+    barless = F.transform(texts, lambda text: F.replace(text, F.lit("|"), F.lit(" ")))
+    return _spaced(F.array_join(barless, " | "), f"{_WORD_CHARACTERS}|")
 
 
 def is_filled(text: ColumnOrName) -> Column:
@@ -54,5 +58,9 @@ def is_filled(text: ColumnOrName) -> Column:
     return as_column(text) != ""
 
 
+def _spaced(text: ColumnOrName, kept: str) -> Column:
+    return F.lower(F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), f"[^{kept}]+", " "))
+
+
 def _without_blanks(items: Column) -> Column:
     return default_empty_array(F.filter(items, is_filled))

@@ -1,4 +1,4 @@
-"""A backend for services with the common ``/chat/completions`` and ``/audio/transcriptions`` API."""
+"""A backend for services with the ``/chat/completions`` and ``/audio/transcriptions`` routes."""
 
 from __future__ import annotations
 

@@ -123,7 +123,8 @@ class RecordedModel:
         return latest.withColumnRenamed("subject_id", subject)
 
     def ask(self, rows: DataFrame, task: Task, subject: str, content: Column) -> DataFrame:
-        answered = rows.join(self.answers(task, subject), subject, "left")
+        # The log grows with the data and compresses well enough to look small; never broadcast it.
+        answered = rows.join(self.answers(task, subject).hint("merge"), subject, "left")
         return answered.withColumn("failure", F.expr("string(NULL)"))
 
 

@@ -77,7 +77,7 @@ DECIDE = Task(
     "You get the current situation of someone who wears an assistant. Judge whether it is worth "
     f'interrupting them. {_JSON_ONLY} "should_act", true or false; "decision", one of '
     f'{", ".join(DECISIONS)}; "action_type", one of {", ".join(ACTION_TYPES)}; "priority", one of '
-    f'{", ".join(PRIORITIES)}; {_CONFIDENCE}; "reason", one sentence; "message", what to tell them.',
+    f'{", ".join(PRIORITIES)}; {_CONFIDENCE}; "reason", one sentence; "message", what to say.',
 )
 ANSWER = Task(
     "answer",

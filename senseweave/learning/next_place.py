@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from senseweave.functions.time import DAY, HOUR, seconds_between
 from senseweave.learning.examples import is_held_out
+from senseweave.primitives.joins import salted_lookup
 from senseweave.sources.sinks import write_table
 from senseweave.sources.storage import checkpoint
 
@@ -51,10 +52,9 @@ def learn_next_place(stays: DataFrame, model_dir: str) -> DataFrame:
 def score_next_place(stays: DataFrame, model_dir: str) -> DataFrame:
     """The ``predicted`` next place of each stay, by ``first_fix_id``, from a saved model."""
     model = stays.sparkSession.read.parquet(model_dir)
-    votes = (
-        _circumstances(stays)
-        .join(model, "circumstance")
-        .select("first_fix_id", "weight", "all_moves", F.inline("destinations"))
+    asked = _circumstances(stays).select("first_fix_id", "circumstance", "weight")
+    votes = salted_lookup(asked, model, ["circumstance"], ["first_fix_id"]).select(
+        "first_fix_id", "weight", "all_moves", F.inline("destinations")
     )
     # Whole numbers add up the same in any order, so ties always break the same way.
     vote = f"bigint(1e12 * weight * moves / (all_moves + {HALF_TRUST_MOVES}))"

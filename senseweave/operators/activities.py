@@ -34,12 +34,13 @@ def smooth(
 
     Overruling a detection costs its confidence, and each change of label costs ``switch_cost``.
     """
+    weight = F.coalesce(valid_confidence("state.activity.confidence"), F.lit(DEFAULT_CONFIDENCE))
     detections = situations.select(
         "situation_id",
         "user_id",
         "timestamp_end",
         F.col("state.activity.value").alias("observed"),
-        F.nvl(valid_confidence("state.activity.confidence"), F.lit(DEFAULT_CONFIDENCE)).alias("weight"),
+        weight.alias("weight"),
     )
     timed = (
         compute_once(detections, second=F.unix_seconds(parse_event_time("timestamp_end")))
@@ -61,7 +62,11 @@ def smooth(
         "step STRUCT<came_from STRING, leader STRING, cost DOUBLE>",
     ).transform(lambda rows: rows.select("*", "step.*").drop("step"))
     traced = fold(
-        raced, _trace_back, ["opens", "observed", "came_from", "leader"], "smoothed STRING", True
+        raced,
+        _trace_back,
+        ["opens", "observed", "came_from", "leader"],
+        "smoothed STRING",
+        reverse=True,
     )
     totalled = traced.with_totals(["chain_id"], chain_cost=F.sum("cost")).result()
     return totalled.select("situation_id", "chain_id", "observed", "smoothed", "chain_cost")

@@ -38,14 +38,13 @@ def malformed_updates(updates: DataFrame) -> DataFrame:
 
 def compact_updates(updates: DataFrame) -> DataFrame:
     """The whole latest version of each context, with its start and its number of versions."""
-    # Copies go first, so that no context ever has to hold all of its update ids in memory.
-    distinct = updates.where(is_context_id("context_id")).dropDuplicates(["update_id"])
-    latest = distinct.groupBy("context_id", "user_id").agg(
-        F.max_by(F.struct("created_at", *SECTION_NAMES), "update_id").alias("version"),
-        F.count("*").alias("versions"),
+    # Counting apart keeps the wide rows out of the extra shuffle that a distinct count takes.
+    counts = updates.groupBy(*CONTEXT_KEY).agg(F.count_distinct("update_id").alias("versions"))
+    latest = current_contexts(updates, "created_at", *SECTION_NAMES)
+    start = F.timestamp_seconds("second").alias("bucket_start")
+    return latest.join(counts.hint("merge"), list(CONTEXT_KEY)).select(
+        "context_id", "user_id", "created_at", *SECTION_NAMES, start, "versions"
     )
-    start = F.timestamp_seconds(context_second("context_id")).alias("bucket_start")
-    return latest.select("context_id", "user_id", "version.*", start, "versions")
 
 
 def with_context_date(contexts: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def fill_from(stored: DataFrame, new: DataFrame) -> DataFrame:
     sides = packed(stored, "old").join(packed(new, "new"), list(CONTEXT_KEY), "full")
     merged = sides.withColumns({modality.name: _filled(modality) for modality in MODALITIES})
     same = " AND ".join(f"{name} <=> old.{name}" for name in SECTION_NAMES)
-    outcome = f"CASE WHEN old IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated' END"
+    outcome = f"if(old IS NULL, 'inserted', if({same}, 'unchanged', 'updated'))"
     return merged.withColumn("outcome", F.expr(outcome)).selectExpr(
         "context_id",
         "user_id",

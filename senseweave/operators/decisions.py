@@ -25,7 +25,7 @@ def decide(flat_situations: DataFrame, model: Model) -> DataFrame:
     """Ask the model about each flattened situation. Adds the decision's fields or an ``error``."""
     request = to_json_text(decision_request())
     answered = model.ask(flat_situations, DECIDE, "situation_id", request)
-    return replies.with_earlier_faults(replies.validate_decisions(answered), ())
+    return replies.with_earlier_faults(replies.validate_decisions(answered))
 
 
 def notifications(decisions: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def fuse_first_values(
 
     Fields are chosen independently, so a section can combine several events.
     """
-    sections = (_first_values(modality, EVENT_ORDER) for modality in modalities)
+    sections = (_first_values(modality) for modality in modalities)
     buckets = events.groupBy("user_id", F.window("event_time", f"{bucket_seconds} seconds"))
     return buckets.agg(*sections, F.count("*").alias("events"))
 
@@ -115,7 +115,7 @@ def find_conflicts(
     buckets = contents.groupBy(*feed).agg(
         F.sum("messages").alias("messages"),
         F.count("*").alias("contents"),
-        *(_first_values(modality, EVENT_ORDER) for modality in modalities),
+        *(_first_values(modality) for modality in modalities),
     )
     # Structs are equal when their fields are, with null equal to null.
     fields = (f"{m.name}.{name} AS {m.name}_{name}" for m in modalities for name in m.fields)
@@ -127,10 +127,10 @@ def find_conflicts(
     )
 
 
-def _first_values(modality: Modality, order: str) -> Column:
-    paths = {name: f"{modality.name}.{name}" for name in modality.fields}
-    fields = (
-        f"min_by({path}, if({path} IS NOT NULL, {order}, NULL)) AS {name}"
-        for name, path in paths.items()
-    )
-    return F.expr(f"struct({', '.join(fields)}) AS {modality.name}")
+def _first_values(modality: Modality) -> Column:
+    def first(name: str) -> str:
+        value = f"{modality.name}.{name}"
+        ranked = f"struct(event_time, message_id, {value} AS value)"
+        return f"min(if({value} IS NOT NULL, {ranked}, NULL)).value AS {name}"
+
+    return F.expr(f"struct({', '.join(map(first, modality.fields))}) AS {modality.name}")

@@ -6,6 +6,8 @@ where it failed. The raw ``body`` and the call's ``failure`` stay on the row for
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def describe_images(files: DataFrame, model: Model) -> DataFrame:
 def judge_images(files: DataFrame, model: Model) -> DataFrame:
     """Ask for a child-safety verdict on each image."""
     judged = replies.validate_alerts(_show_images(files, model, tasks.JUDGE_IMAGE))
-    return replies.with_earlier_faults(judged, tuple(replies.ALERT_FIELDS), **_file_faults())
+    return replies.with_earlier_faults(judged, replies.ALERT_FIELDS, **_file_faults())
 
 
 def transcribe_clips(files: DataFrame, model: Model) -> DataFrame:
@@ -91,7 +93,7 @@ def summarize_transcripts(transcripts: DataFrame, model: Model) -> DataFrame:
     """Ask for each stripped transcript's keywords (``items``), ``summary`` and confidence."""
     answered = model.ask(transcripts, tasks.SUMMARIZE, "file_id", strip_text("transcript"))
     cleaned = replies.clean_summaries(answered, F.lit(tasks.SUMMARIZE.name))
-    return replies.with_earlier_faults(cleaned, ())
+    return replies.with_earlier_faults(cleaned)
 
 
 def summarize_clips(files: DataFrame, speech_model: Model, text_model: Model) -> DataFrame:
@@ -104,7 +106,7 @@ def judge_clips(files: DataFrame, speech_model: Model, text_model: Model) -> Dat
     """Transcribe each clip, and ask for a child-safety verdict on the transcript alone."""
     heard = _heard(files, speech_model)
     answered = text_model.ask(heard, tasks.JUDGE_TRANSCRIPT, "file_id", F.col("transcript"))
-    return _after_hearing(replies.validate_alerts(answered), tuple(replies.ALERT_FIELDS))
+    return _after_hearing(replies.validate_alerts(answered), replies.ALERT_FIELDS)
 
 
 def judge_media(files: DataFrame, model: Model) -> DataFrame:
@@ -128,7 +130,7 @@ def _heard(files: DataFrame, speech_model: Model) -> DataFrame:
     return transcribed.drop("error").withColumnRenamed("failure", "speech_failure")
 
 
-def _after_hearing(rows: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+def _after_hearing(rows: DataFrame, fields: Iterable[str]) -> DataFrame:
     judged = replies.with_earlier_faults(rows, fields, **_clip_faults())
     failure = F.coalesce("speech_failure", "failure")
     return judged.withColumn("failure", failure).drop("speech_failure")

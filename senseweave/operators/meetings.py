@@ -56,7 +56,8 @@ def sessions(
         .withColumn("rank", F.row_number().over(by_mentions))
         .where(F.col("rank") <= top_keywords)
     )
-    listed = ranked.groupBy(*session).agg(F.expr("sort_array(collect_list((rank, keyword))) AS top"))
+    top = F.expr("sort_array(collect_list((rank, keyword))) AS top")
+    listed = ranked.groupBy(*session).agg(top)
     return listed.selectExpr(
         "user_id",
         "timestamp_seconds(start) AS started_at",

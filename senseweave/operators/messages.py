@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from senseweave.functions.columns import compute_once, first_fault
-from senseweave.functions.json import json_type, members, parse_record, to_json_line
+from senseweave.functions.json import json_type, parse_members, parse_record, to_json_line
 from senseweave.functions.time import parse_event_time
 from senseweave.schemas import MODALITIES, TOPICS, Modality
 
@@ -60,7 +60,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     reason = first_fault(
         {
             "unknown_topic": ~F.col("topic").isin(*TOPICS),
-            "not_json": untimed & F.isnull(members(F.try_parse_json("payload"))),
+            "not_json": untimed & F.isnull(parse_members("payload")),
             "no_timestamp": untimed,
             "bad_timestamp": F.isnull("event_time"),
         }
@@ -89,7 +89,7 @@ def profile_payloads(messages: DataFrame) -> DataFrame:
     fields = messages.where(F.col("topic").isin(*TOPICS)).select(
         "topic",
         "arrived_at",
-        F.explode(members(F.try_parse_json("payload"))).alias("field", "value"),
+        F.explode(parse_members("payload")).alias("field", "value"),
     )
     seen = fields.groupBy("topic", "field", json_type("value").alias("json_type")).agg(
         F.count("*").alias("messages"),

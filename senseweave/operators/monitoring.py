@@ -33,10 +33,10 @@ def late_events(
     seconds = events.select(
         "message_id", "topic", "user_id", F.unix_seconds("event_time").alias("second")
     )
-    logs = OrderedGroups.of(seconds, ["topic"], ["message_id"]).scan(newest=max_before("second"))
+    logs = OrderedGroups.of(seconds, ["topic"], ["message_id"]).stored_if_cut()
     watermark = F.col("newest") - lateness_seconds
     missed_by = watermark - (bucket_floor("second", bucket_seconds) + bucket_seconds)
-    late = logs.result().where(missed_by >= 0)
+    late = logs.scan(newest=max_before("second")).result().where(missed_by >= 0)
     return late.select(
         "message_id",
         "topic",

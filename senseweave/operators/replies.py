@@ -7,13 +7,14 @@ a good one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from senseweave.functions.columns import compute_once, first_fault
-from senseweave.functions.json import json_type, parse_strict_object
+from senseweave.functions.json import parse_strict_object
 from senseweave.functions.numbers import clamp_confidence, is_decimal_text
 from senseweave.functions.text import clean_string_list, strip_text
 from senseweave.inference.tasks import DECIDE, DESCRIBE, JUDGE_IMAGE, SUMMARIZE
@@ -55,9 +56,23 @@ KEYWORD_LIMITS = (2, 5)
 
 _SQL_TYPES = {"boolean": "BOOLEAN", "string": "STRING", "number": "DOUBLE", "array": TEXT_LIST}
 _DECISION_CHOICES = {"decision": DECISIONS, "action_type": ACTION_TYPES, "priority": PRIORITIES}
-_SUMMARY_AS_TEXT = (
-    "objects ARRAY<STRING>, scene_description STRING, keywords ARRAY<STRING>, transcript STRING"
-)
+_CONFIDENCE_FAULT = "if(reply.values.confidence BETWEEN 0 AND 1, NULL, 'range:confidence')"
+# The alert fields that only one of the two forms has, with the value of `alert` in that form.
+_ALERT_FORMS = {
+    "urgency": True,
+    "hazard": True,
+    "evidence": True,
+    "recommended_action": True,
+    "status": False,
+}
+_SUMMARY_PARTS = {
+    "objects": "array",
+    "scene_description": "string",
+    "keywords": "array",
+    "transcript": "string",
+}
+# A summary may spell its confidence as text.
+_SUMMARY_KEYS = {**_SUMMARY_PARTS, "confidence": "string"}
 
 
 def calls_of(media_replies: DataFrame, *task_names: str) -> DataFrame:
@@ -66,9 +81,14 @@ def calls_of(media_replies: DataFrame, *task_names: str) -> DataFrame:
     return calls.select("reply_id", "file_id", "task", "body").distinct()
 
 
-def parse_replies(rows: DataFrame) -> DataFrame:
-    """Add ``reply``, the body's keys and values; null unless it is one strict JSON object."""
-    return compute_once(rows, reply=parse_strict_object("body"))
+def parse_replies(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Add ``reply`` with the ``types`` and ``values`` of ``fields``, if the body is strict JSON."""
+    return compute_once(rows, reply=_parsed(fields))
+
+
+def parse_summaries(rows: DataFrame) -> DataFrame:
+    """As :func:`parse_replies`, for image and audio summaries."""
+    return parse_replies(rows, _SUMMARY_KEYS)
 
 
 def syntax_fault() -> Column:
@@ -76,39 +96,40 @@ def syntax_fault() -> Column:
     return F.expr("CASE WHEN body IS NULL THEN 'no_body' WHEN reply IS NULL THEN 'not_json' END")
 
 
-def decision_shape_fault() -> Column:
-    """For parsed rows: the first decision field that is missing or of the wrong type."""
-    return F.coalesce(*(_field_fault(name, kind) for name, kind in DECISION_FIELDS.items()))
+def shape_fault(fields: Mapping[str, str]) -> Column:
+    """For parsed rows: the first of ``fields`` that is missing or of the wrong type."""
+    return F.expr(f"coalesce({', '.join(starmap(_field_fault, fields.items()))})")
 
 
 def decision_value_fault() -> Column:
     """For parsed rows of the right shape: the first decision field with a forbidden value."""
-    choices = (_choice_fault(name, allowed) for name, allowed in _DECISION_CHOICES.items())
-    return F.coalesce(*choices, _confidence_range_fault())
+    faults = [*starmap(_choice_fault, _DECISION_CHOICES.items()), _CONFIDENCE_FAULT]
+    return F.expr(f"coalesce({', '.join(faults)})")
 
 
 def validate_decisions(rows: DataFrame) -> DataFrame:
     """Add the seven decision fields, unchanged, and the reply's first fault."""
-    values = {name: _value(name, kind) for name, kind in DECISION_FIELDS.items()}
-    return _checked(parse_replies(rows), _decision_fault(), values)
+    values = {name: f"reply.values.{name}" for name in DECISION_FIELDS}
+    return _checked(parse_replies(rows, DECISION_FIELDS), _decision_fault(), values)
 
 
 def validate_alerts(rows: DataFrame) -> DataFrame:
     """Add the fields of an alert or of a no-danger record, and the reply's first fault."""
-    values = {name: _in_form(name, _value(name, kind)) for name, kind in ALERT_FIELDS.items()}
-    return _checked(parse_replies(rows), _alert_fault(), values)
+    values = {name: _in_form(name, f"reply.values.{name}") for name in ALERT_FIELDS}
+    return _checked(parse_replies(rows, ALERT_FIELDS), _alert_fault(), values)
 
 
 def validate_fields(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add ``fields``, given with their JSON types, for replies that have no further rules."""
-    fault = F.coalesce(syntax_fault(), *(_field_fault(*field) for field in fields.items()))
-    values = {name: _value(name, kind) for name, kind in fields.items()}
-    return with_earlier_faults(_checked(parse_replies(rows), fault, values), ())
+    fault = F.coalesce(syntax_fault(), shape_fault(fields))
+    values = {name: f"reply.values.{name}" for name in fields}
+    return with_earlier_faults(_checked(parse_replies(rows, fields), fault, values))
 
 
 def with_raw_summary(rows: DataFrame, task: Column) -> DataFrame:
     """Add ``raw``, the uncleaned items and summary. Values that aren't text become JSON text."""
-    parsed = compute_once(rows, raw=F.from_json("body", _SUMMARY_AS_TEXT))
+    schema = ", ".join(f"{name} {_SQL_TYPES[kind]}" for name, kind in _SUMMARY_PARTS.items())
+    parsed = compute_once(rows, raw=F.from_json("body", schema))
     seen = F.expr("struct(raw.objects AS items, raw.scene_description AS summary)")
     heard = F.expr("struct(raw.keywords AS items, raw.transcript AS summary)")
     return parsed.withColumn("raw", _by_task(task, seen, heard))
@@ -116,31 +137,39 @@ def with_raw_summary(rows: DataFrame, task: Column) -> DataFrame:
 
 def clean_summaries(rows: DataFrame, task: Column) -> DataFrame:
     """Add the cleaned ``items``, ``summary`` and ``confidence`` of image or audio summaries."""
-    values = {
-        "items": clean_string_list("raw.items"),
-        "summary": strip_text("raw.summary"),
-        "confidence": clamp_confidence(stated_confidence()),
-    }
-    parsed = with_raw_summary(parse_replies(rows), task)
-    return _checked(parsed, _summary_fault(task), values).drop("raw")
+    cleaned = F.struct(
+        clean_string_list("raw.items").alias("items"),
+        strip_text("raw.summary").alias("summary"),
+        clamp_confidence("stated").alias("confidence"),
+    )
+    parsed = compute_once(with_raw_summary(parse_summaries(rows), task), stated=stated_confidence())
+    values = {name: f"raw.{name}" for name in SUMMARY_FIELDS}
+    fault = _summary_fault(task, F.col("stated"))
+    return _checked(parsed.withColumn("raw", cleaned), fault, values).drop("raw", "stated")
 
 
 def stated_confidence() -> Column:
-    """For parsed rows: the confidence, if it is a JSON number or a text that spells one."""
-    text = strip_text(_value("confidence", "string"))
-    is_number = json_type("reply.confidence") == "number"
+    """For parsed summaries: the confidence, if it is a JSON number or a text that spells one."""
+    text = strip_text("reply.values.confidence")
+    is_number = F.expr("reply.types.confidence = 'number'")
     return F.when(is_number | is_decimal_text(text), text.try_cast("double"))
 
 
 def with_fault_by_task(calls: DataFrame) -> DataFrame:
     """Add the ``error`` of each body by the rules of its ``task``. Plain text has no faults."""
     task = F.col("task")
-    fault = (
-        F.when(task.isin(*SUMMARY_TASKS), _summary_fault(task))
-        .when(task == JUDGE_IMAGE.name, _alert_fault())
-        .when(task == DECIDE.name, _decision_fault())
-    )
-    return compute_once(parse_replies(calls), error=fault).drop("reply")
+    checks = {
+        SUMMARY_TASKS: (_SUMMARY_KEYS, _summary_fault(task, stated_confidence())),
+        (JUDGE_IMAGE.name,): (ALERT_FIELDS, _alert_fault()),
+        (DECIDE.name,): (DECISION_FIELDS, _decision_fault()),
+    }
+    judged = calls.withColumn("error", F.lit(None))
+    for names, (fields, fault) in checks.items():
+        applies = task.isin(*names)
+        parsed = compute_once(judged, reply=F.when(applies, _parsed(fields)))
+        error = F.when(applies, fault).otherwise(F.col("error"))
+        judged = parsed.withColumn("error", error).drop("reply")
+    return judged
 
 
 def enforce_summary_limits(summaries: DataFrame) -> DataFrame:
@@ -164,7 +193,7 @@ def enforce_summary_limits(summaries: DataFrame) -> DataFrame:
     )
 
 
-def with_earlier_faults(rows: DataFrame, fields: tuple[str, ...], **faults: Column) -> DataFrame:
+def with_earlier_faults(rows: DataFrame, fields: Iterable[str] = (), **faults: Column) -> DataFrame:
     """Let faults from before a model call outrank the reply's own, and void its ``fields``.
 
     To the asker, a call without a body is one without a reply.
@@ -174,59 +203,52 @@ def with_earlier_faults(rows: DataFrame, fields: tuple[str, ...], **faults: Colu
     return rows.withColumn("error", error).withColumns(valid)
 
 
-def _checked(parsed: DataFrame, fault: Column, values: Mapping[str, Column]) -> DataFrame:
-    valid = F.isnull("error")
-    judged = compute_once(parsed, error=fault)
-    return judged.withColumns({n: F.when(valid, v) for n, v in values.items()}).drop("reply")
+def _parsed(fields: Mapping[str, str]) -> Column:
+    return parse_strict_object("body", {name: _SQL_TYPES[kind] for name, kind in fields.items()})
+
+
+def _checked(parsed: DataFrame, fault: Column, values: Mapping[str, str]) -> DataFrame:
+    valid = (f"if(error IS NULL, {value}, NULL) AS {name}" for name, value in values.items())
+    return compute_once(parsed, error=fault).selectExpr("* EXCEPT (reply)", *valid)
 
 
 def _decision_fault() -> Column:
-    return F.coalesce(syntax_fault(), decision_shape_fault(), decision_value_fault())
+    return F.coalesce(syntax_fault(), shape_fault(DECISION_FIELDS), decision_value_fault())
 
 
 def _alert_fault() -> Column:
-    return F.coalesce(
-        syntax_fault(),
-        *(_in_form(name, _field_fault(name, kind)) for name, kind in ALERT_FIELDS.items()),
-        _in_form("urgency", _choice_fault("urgency", URGENCIES)),
-        _confidence_range_fault(),
-    )
+    faults = [_in_form(name, _field_fault(name, kind)) for name, kind in ALERT_FIELDS.items()]
+    faults += [_in_form("urgency", _choice_fault("urgency", URGENCIES)), _CONFIDENCE_FAULT]
+    return F.coalesce(syntax_fault(), *map(F.expr, faults))
+
 
+def _summary_fault(task: Column, confidence: Column) -> Column:
+    def type_of(for_image: str, for_audio: str) -> Column:
+        return _by_task(task, F.col(f"reply.types.{for_image}"), F.col(f"reply.types.{for_audio}"))
 
-def _summary_fault(task: Column) -> Column:
-    items = json_type(_by_task(task, F.col("reply.objects"), F.col("reply.keywords")))
-    summary = json_type(_by_task(task, F.col("reply.scene_description"), F.col("reply.transcript")))
     faults = {
-        "bad_list": items != "array",
-        "bad_summary": F.coalesce(summary, F.lit("null")) == "null",
-        "bad_confidence": F.isnull(stated_confidence()),
+        "bad_list": type_of("objects", "keywords") != "array",
+        "bad_summary": F.nvl(type_of("scene_description", "transcript"), F.lit("null")) == "null",
+        "bad_confidence": F.isnull(confidence),
     }
     return F.coalesce(syntax_fault(), first_fault(faults))
 
 
-def _in_form(name: str, value: Column) -> Column:
-    """``value`` where the field belongs to the reply's form, alert or no danger; else null."""
-    if name in ("alert", "confidence"):
-        return value
-    return F.when(_value("alert", "boolean") == (name != "status"), value)
-
-
 def _by_task(task: Column, for_image: Column | str | int, for_audio: Column | str | int) -> Column:
     return F.when(task == DESCRIBE.name, for_image).otherwise(for_audio)
 
 
-def _value(name: str, kind: str) -> Column:
-    return F.expr(f"try_cast(reply.{name} AS {_SQL_TYPES[kind]})")
-
-
-def _field_fault(name: str, kind: str) -> Column:
-    value = F.col(f"reply.{name}")
-    return F.when(F.isnull(value), f"missing:{name}").when(json_type(value) != kind, f"type:{name}")
+def _in_form(name: str, value: str) -> str:
+    """``value`` where an alert field belongs to the reply's form; else null."""
+    if name not in _ALERT_FORMS:
+        return value
+    return f"if(reply.values.alert = {_ALERT_FORMS[name]}, {value}, NULL)"
 
 
-def _choice_fault(name: str, allowed: tuple[str, ...]) -> Column:
-    return F.when(~_value(name, "string").isin(*allowed), f"enum:{name}")
+def _field_fault(name: str, kind: str) -> str:
+    found = f"reply.types.{name}"
+    return f"if({found} IS NULL, 'missing:{name}', if({found} = '{kind}', NULL, 'type:{name}'))"
 
 
-def _confidence_range_fault() -> Column:
-    return F.when(~_value("confidence", "number").between(0, 1), "range:confidence")
+def _choice_fault(name: str, allowed: tuple[str, ...]) -> str:
+    return f"if(reply.values.{name} IN ({', '.join(map(repr, allowed))}), NULL, 'enum:{name}')"

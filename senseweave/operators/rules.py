@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
-from senseweave.functions.columns import ColumnOrName, bind, compute_once
-from senseweave.functions.text import default_empty_array, spaced_words
+from senseweave.functions.columns import ColumnOrName, compute_once
+from senseweave.functions.text import default_empty_array, spaced_texts, spaced_words
 from senseweave.schemas import AUDIO, VISION
 
 INLINE_RULES_SETTING = "spark.senseweave.inlineRules"
-DEFAULT_INLINE_RULES = 500
+DEFAULT_INLINE_RULES = 2000
 
 Texts = Mapping[str, Column]
 
@@ -28,32 +28,40 @@ def seen(
     scene: ColumnOrName = "scene_description", objects: ColumnOrName = "objects"
 ) -> dict[str, Column]:
     """The texts that vision rules search: the scene, and each object on its own."""
-    texts = F.concat(F.array(scene), default_empty_array(objects))
-    return {VISION.name: F.array_join(F.transform(texts, spaced_words), "")}
+    return {VISION.name: spaced_texts(F.concat(F.array(scene), default_empty_array(objects)))}
 
 
 class RuleBook:
     """Rules that fire when all of their ``terms`` occur in the texts of their ``modality``.
 
-    Terms match whole, consecutive words in any letter case. A table of up to
-    ``spark.senseweave.inlineRules`` rules becomes part of the expression, so matching needs
-    neither a join nor a shuffle. A larger table is joined on one word of each rule.
+    Terms match whole, consecutive words in any letter case. Each rule is indexed by its longest
+    word, and tried only on texts that hold that word. For up to ``spark.senseweave.inlineRules``
+    rules the index becomes part of the expression, so matching needs neither a join nor a
+    shuffle. A larger table is joined.
     """
 
     def __init__(self, rules: DataFrame) -> None:
         phrases = F.transform("terms", spaced_words).alias("phrases")
         record = F.struct(*rules.drop("terms").columns).alias("rule")
-        self._rules = rules.select("modality", phrases, record).where(
-            "size(phrases) > 0 AND forall(phrases, phrase -> trim(phrase) != '')"
+        words = "split(concat_ws('', phrases), ' ')"
+        longest = f"array_max(transform({words}, word -> (length(word), word AS word))).word"
+        self._index = (
+            rules.select(phrases, record)
+            .where("size(phrases) > 0 AND forall(phrases, phrase -> phrase != ' ')")
+            .selectExpr(
+                "rule.modality AS _modality",
+                f"{longest} AS _word",
+                "struct(phrases, rule) AS _entry",
+            )
         )
         limit = int(rules.sparkSession.conf.get(INLINE_RULES_SETTING, str(DEFAULT_INLINE_RULES)))
-        head = self._rules.selectExpr("modality", "to_json(struct(phrases, rule))").take(limit + 1)
+        head = self._index.withColumn("_entry", F.to_json("_entry")).take(limit + 1)
         self._inlined = head if len(head) <= limit else None
 
     def attach(self, rows: DataFrame, key: Sequence[str], texts: Texts) -> DataFrame:
         """Add ``rules``, the list of rules that fire on each row. ``key`` identifies a row."""
         if self._inlined is not None:
-            return compute_once(rows, rules=self._fired(texts))
+            return self._looked_up(rows, texts)
         lists = self._joined(rows, texts).groupBy(*key).agg(F.collect_list("rule").alias("rules"))
         listed = rows.join(lists, list(key), "left")
         return listed.withColumn("rules", F.coalesce("rules", F.array()))
@@ -62,42 +70,44 @@ class RuleBook:
         self, rows: DataFrame, key: Sequence[str], texts: Texts, columns: Sequence[str]
     ) -> DataFrame:
         """One row per input row and distinct ``columns`` of its fired rules. Works on streams."""
+        picked = [f"rule.{name} AS {name}" for name in columns]
         if self._inlined is None:
-            picked = (f"rule.{name}" for name in columns)
-            hits = self._joined(rows, texts).select(*rows.columns, *picked)
+            hits = self._joined(rows, texts).selectExpr(*rows.columns, *picked)
             return hits.dropDuplicates([*key, *columns])
-
-        def pick(rule: Column) -> Column:
-            return F.struct(*(rule[name].alias(name) for name in columns))
-
-        return rows.select("*", F.inline(F.array_distinct(F.transform(self._fired(texts), pick))))
-
-    def _fired(self, texts: Texts) -> Column:
-        lists = (bind(text, partial(self._fired_by, name)) for name, text in texts.items())
-        return F.concat(*lists)
-
-    def _fired_by(self, modality: str, text: Column) -> Column:
-        entries = ",".join(entry for name, entry in self._inlined if name == modality)
-        table = F.from_json(F.lit(f"[{entries}]"), ArrayType(self._rules.drop("modality").schema))
-        return F.filter(table, lambda entry: _holds_all(text, entry["phrases"]))["rule"]
+        distinct = f"array_distinct(transform(rules, rule -> struct({', '.join(picked)})))"
+        return self._looked_up(rows, texts).selectExpr(*rows.columns, f"inline({distinct})")
+
+    def _looked_up(self, rows: DataFrame, texts: Texts) -> DataFrame:
+        spaced = compute_once(rows, **{f"_{modality}": text for modality, text in texts.items()})
+        fired = F.concat(*(self._fired(modality, f"_{modality}") for modality in texts))
+        return compute_once(spaced, rules=fired).selectExpr(*rows.columns, "rules")
+
+    def _fired(self, modality: str, text: str) -> Column:
+        entries = defaultdict(list)
+        for rule_modality, word, entry in self._inlined:
+            if rule_modality == modality:
+                entries[word].append(entry)
+        # Words hold only letters and digits, so they need no escaping. No text holds the word " ".
+        listing = ",".join(f'"{word}":[{",".join(found)}]' for word, found in entries.items())
+        known = ",".join(f"'{word}'" for word in entries or " ")
+
+        kind = MapType(StringType(), ArrayType(self._index.schema["_entry"].dataType))
+        index = F.from_json(F.lit(f"{{{listing}}}"), kind)
+        present = F.expr(f"array_distinct(filter(split({text}, ' '), word -> word IN ({known})))")
+        candidates = F.flatten(F.transform(present, lambda word: F.try_element_at(index, word)))
+        return F.filter(candidates, lambda entry: _holds_all(text, entry["phrases"]))["rule"]
 
     def _joined(self, rows: DataFrame, texts: Texts) -> DataFrame:
-        """One row per input row and fired ``rule``, found through each rule's longest word."""
-        longest_word = F.expr(
-            "array_max(transform(split(concat_ws('', phrases), ' '), w -> (length(w), w AS w))).w"
-        )
-        anchored = self._rules.select(
-            F.col("modality").alias("_modality"), longest_word.alias("_word"), "phrases", "rule"
-        )
+        """One row per input row and fired ``rule``."""
         by_modality = F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values()))
         return (
             rows.select("*", F.explode(by_modality).alias("_modality", "_text"))
             .withColumn("_word", F.explode(F.array_distinct(F.split("_text", " "))))
-            .join(anchored, ["_modality", "_word"])
-            .where(_holds_all(F.col("_text"), F.col("phrases")))
-            .select(*rows.columns, "rule")
+            .join(self._index, ["_modality", "_word"])
+            .where(_holds_all("_text", F.col("_entry.phrases")))
+            .select(*rows.columns, "_entry.rule")
         )
 
 
-def _holds_all(text: Column, phrases: Column) -> Column:
+def _holds_all(text: str, phrases: Column) -> Column:
     return F.forall(phrases, lambda phrase: F.contains(text, phrase))

@@ -29,7 +29,8 @@ FEATURES = {
     "audio_summary": "signals.audio_summary",
 }
 INSTRUCTION = "Given this context, should the assistant act now? Answer with JSON only."
-SITUATION_KEY = ("user_id", "situation_id")
+# Ids derived from contexts are sure to be unique only within a user.
+SITUATION_KEY = ("situation_id", "user_id")
 
 WINDOW_SECONDS = 5 * MINUTE
 LOOK_AHEAD_SECONDS = 120 * MINUTE
@@ -56,14 +57,15 @@ DERIVED_FEATURES = (
 )
 
 
-def flatten(situations: DataFrame) -> DataFrame:
-    """Each situation's key, ``timestamp_end`` and 14 features, once. Missing branches give null.
+def features(situations: DataFrame) -> DataFrame:
+    """Each row's key, ``timestamp_end`` and 14 features. Missing branches give null."""
+    picked = (f"{path} AS {name}" for name, path in FEATURES.items())
+    return situations.selectExpr(*SITUATION_KEY, "timestamp_end", *picked)
 
-    Repeats are dropped per user, as ids derived by :func:`nest` are unique only within a user.
-    """
-    features = (f"{path} AS {name}" for name, path in FEATURES.items())
-    flat = situations.selectExpr(*SITUATION_KEY, "timestamp_end", *features)
-    return flat.dropDuplicates(list(SITUATION_KEY))
+
+def flatten(situations: DataFrame) -> DataFrame:
+    """The :func:`features` of each situation, once."""
+    return features(situations).dropDuplicates(list(SITUATION_KEY))
 
 
 def decision_request() -> Column:

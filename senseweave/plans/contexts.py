@@ -12,14 +12,14 @@ from senseweave.session import run_together
 from senseweave.sources.context_table import DATE, ContextTable
 from senseweave.sources.sinks import append_run
 from senseweave.sources.storage import output_folder
-from senseweave.sources.tables import read_table
+from senseweave.sources.tables import read_messages, read_table
 
 
 def fuse_contexts(
     spark: SparkSession, data_dir: str, bucket_seconds: int = BUCKET_SECONDS
 ) -> DataFrame:
     """Tell what each user saw and heard, and where they were, in every bucket of time."""
-    events = decode_events(read_table(spark, data_dir, "topic_messages"))
+    events = decode_events(read_messages(spark, data_dir))
     return fusion.build_contexts(events, bucket_seconds)
 
 
@@ -29,7 +29,7 @@ def backfill_contexts(
     """Rebuild contexts from the message log, replacing only the dates that it covers."""
     folder = output_folder(spark, output_dir, "backfill_contexts")
     dated = contexts.with_context_date(fuse_contexts(spark, data_dir))
-    rejects = rejected_messages(read_table(spark, data_dir, "topic_messages"))
+    rejects = rejected_messages(read_messages(spark, data_dir))
     return _store(dated, rejects, folder)
 
 
@@ -62,13 +62,13 @@ def fuse_most_confident(
     spark: SparkSession, data_dir: str, bucket_seconds: int = MINUTE
 ) -> DataFrame:
     """Fuse contexts that keep each modality's best whole event, so that no section mixes two."""
-    events = decode_events(read_table(spark, data_dir, "topic_messages"))
+    events = decode_events(read_messages(spark, data_dir))
     return fusion.fuse_best_events(events, bucket_seconds)
 
 
 def fusion_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the buckets where a feed sent differing events, and where fusion invents a record."""
-    return fusion.find_conflicts(decode_events(read_table(spark, data_dir, "topic_messages")))
+    return fusion.find_conflicts(decode_events(read_messages(spark, data_dir)))
 
 
 def carry_forward_contexts(spark: SparkSession, data_dir: str) -> DataFrame:

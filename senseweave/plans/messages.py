@@ -9,7 +9,7 @@ from senseweave.operators import messages
 from senseweave.schemas import AUDIO, LOCATION, VISION, Modality
 from senseweave.sources.sinks import write_table
 from senseweave.sources.storage import output_folder
-from senseweave.sources.tables import read_table
+from senseweave.sources.tables import read_messages
 
 
 def decode_vision(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def quarantine_messages(
     One pass writes two tables, ``outcome=passed`` and ``outcome=quarantined``.
     """
     folder = output_folder(spark, output_dir, "quarantine_messages")
-    judged = messages.judge_messages(read_table(spark, data_dir, "topic_messages"))
+    judged = messages.judge_messages(read_messages(spark, data_dir))
     sorted_out = judged.withColumn("outcome", F.expr("if(reason IS NULL, 'passed', 'quarantined')"))
     written = write_table(sorted_out, f"{folder}/messages", partition_by=["outcome"])
     return written.where("outcome = 'quarantined'").select(
@@ -45,12 +45,12 @@ def quarantine_messages(
 
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the keys and JSON types that devices really send, against the declared schemas."""
-    return messages.profile_payloads(read_table(spark, data_dir, "topic_messages"))
+    return messages.profile_payloads(read_messages(spark, data_dir))
 
 
 def _decode(
     spark: SparkSession, data_dir: str, output_dir: str | None, modality: Modality
 ) -> DataFrame:
     folder = output_folder(spark, output_dir, f"decode_{modality.name}")
-    events = messages.decode_topic(read_table(spark, data_dir, "topic_messages"), modality)
+    events = messages.decode_topic(read_messages(spark, data_dir), modality)
     return write_table(events, f"{folder}/{modality.name}_events")

@@ -9,7 +9,7 @@ from senseweave.operators.messages import timed_messages
 from senseweave.plans.defaults import recorded_decisions, recorded_media
 from senseweave.sources.sinks import replace_partitions
 from senseweave.sources.storage import output_folder
-from senseweave.sources.tables import read_table
+from senseweave.sources.tables import read_messages, read_table
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def model_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timed_messages(read_table(spark, data_dir, "topic_messages"))
+    return timed_messages(read_messages(spark, data_dir))
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:

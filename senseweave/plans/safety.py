@@ -49,9 +49,9 @@ def locate_safety_alerts(
     spark: SparkSession, data_dir: str, model: Model | None = None
 ) -> DataFrame:
     """Tell the guardian where each alert happened, from the wearer's last known position."""
-    alerts = _verdicts(spark, data_dir, model).where("alert")
-    timed = alerts.selectExpr("file_id", "user_id", "modified_at AS alerted_at", "urgency", "hazard")
-    return hazards.locate_alerts(checkpoint(timed), read_table(spark, data_dir, "gps_fixes"))
+    columns = ("file_id", "user_id", "modified_at AS alerted_at", "urgency", "hazard")
+    alerts = _verdicts(spark, data_dir, model).where("alert").selectExpr(*columns)
+    return hazards.locate_alerts(checkpoint(alerts), read_table(spark, data_dir, "gps_fixes"))
 
 
 def rule_model_agreement(

@@ -10,7 +10,8 @@ WITH windows AS (
     GROUP BY user_id, end_micros
 )
 SELECT w.user_id,
-    strftime(make_timestamp(end_micros) - INTERVAL 5 MINUTE, '%Y-%m-%dT%H:%M:%S') AS timestamp_start,
+    strftime(make_timestamp(end_micros) - INTERVAL 5 MINUTE, '%Y-%m-%dT%H:%M:%S')
+        AS timestamp_start,
     strftime(make_timestamp(end_micros), '%Y-%m-%dT%H:%M:%S') AS timestamp_end,
     place AS location,
     CASE WHEN list_contains(seen, 'keys') THEN 'true' WHEN looked THEN 'false' END AS keys_present,

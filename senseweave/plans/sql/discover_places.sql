@@ -4,7 +4,10 @@ WITH RECURSIVE gridded AS (
     FROM distinct_fixes
     WHERE usable
 ), dense AS (
-    SELECT user_id, north, east, min(fix_id) AS origin FROM gridded GROUP BY ALL HAVING count(*) >= 3
+    SELECT user_id, north, east, min(fix_id) AS origin
+    FROM gridded
+    GROUP BY ALL
+    HAVING count(*) >= 3
 ), reached AS (
     SELECT * FROM dense
     UNION

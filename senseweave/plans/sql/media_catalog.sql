@@ -11,7 +11,8 @@ WITH named AS (
         END AS status
     FROM media_files
 )
-SELECT file_id, user_id, modality, file_path, extension, status, octet_length(content) AS size_bytes,
+SELECT file_id, user_id, modality, file_path, extension, status,
+    octet_length(content) AS size_bytes,
     CASE WHEN status = 'accepted'
         THEN row_number() OVER (PARTITION BY user_id, modality, status ORDER BY file_path, file_id)
     END AS scan_order

@@ -1,10 +1,12 @@
 -- uses: context_cues
 WITH gaps AS (
-    SELECT user_id, sec, audio.keywords, sec - lag(sec) OVER (PARTITION BY user_id ORDER BY sec) AS gap
+    SELECT user_id, sec, audio.keywords,
+        sec - lag(sec) OVER (PARTITION BY user_id ORDER BY sec) AS gap
     FROM current_contexts
     SEMI JOIN (FROM context_cues WHERE cue = 'meeting') USING (user_id, context_id)
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 120) OVER (PARTITION BY user_id ORDER BY sec) AS number FROM gaps
+    SELECT *, count(*) FILTER (gap > 120) OVER (PARTITION BY user_id ORDER BY sec) AS number
+    FROM gaps
 ), mentions AS (
     SELECT user_id, number, keyword, count(DISTINCT sec) AS holders
     FROM (SELECT *, lower(unnest(keywords)) AS keyword FROM numbered)

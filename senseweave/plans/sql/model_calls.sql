@@ -10,7 +10,8 @@ WITH calls AS (
         regexp_replace(body, '"([^"\\]|\\.)*"', '""', 'g') AS skeleton
     FROM calls
 )
-SELECT * EXCLUDE (parsed, skeleton) REPLACE (make_timestamp(epoch_us(requested_at)) AS requested_at),
+SELECT * EXCLUDE (parsed, skeleton)
+    REPLACE (make_timestamp(epoch_us(requested_at)) AS requested_at),
     CASE WHEN json_type(parsed) = 'OBJECT'
         AND len(json_keys(parsed)) = list_unique(json_keys(parsed))
         AND NOT regexp_matches(skeleton, '(?i)nan|inf|,\s*[\]}]')

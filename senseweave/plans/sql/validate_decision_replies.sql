@@ -3,7 +3,8 @@ WITH judged AS (
     SELECT *,
         CASE
             WHEN fault IS NOT NULL THEN fault
-            WHEN (doc->>'decision') NOT IN ('ignore', 'notify', 'notify_urgent') THEN 'enum:decision'
+            WHEN (doc->>'decision') NOT IN ('ignore', 'notify', 'notify_urgent')
+                THEN 'enum:decision'
             WHEN (doc->>'action_type')
                 NOT IN ('missing_item_alert', 'late_risk_alert', 'context_warning', 'none')
                 THEN 'enum:action_type'

@@ -19,7 +19,7 @@ from senseweave.plans.producers import publish_everything
 from senseweave.schemas import AUDIO, LATENESS_SECONDS, MODALITIES, TOPICS, VISION
 from senseweave.sources.sinks import RevisionTable
 from senseweave.sources.storage import output_folder
-from senseweave.sources.tables import read_table, table_path
+from senseweave.sources.tables import read_messages, read_table, table_path
 from senseweave.sources.topics import FileTopics, Start
 from senseweave.streaming import contexts
 from senseweave.streaming.replay import replay_by_arrival
@@ -61,7 +61,7 @@ def context_update_sink(
 def watermark_late_data(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replay the log a day at a time behind a watermark, and show the contexts without late data."""
+    """Replay the log a day at a time behind a watermark, so that contexts lack late events."""
     return _replayed_updates(spark, data_dir, output_dir, LATENESS_SECONDS).read()
 
 
@@ -96,12 +96,12 @@ def location_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each event as fusion gets it: its own modality's section, and null for the others."""
-    return messages.decode_events(_log(spark, data_dir))
+    return messages.decode_events(read_messages(spark, data_dir))
 
 
 def union_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the three decoded topics into one flat table by column name, keeping resends."""
-    log = _log(spark, data_dir)
+    log = read_messages(spark, data_dir)
     flat = (messages.decode_topic(log, m).withColumn("topic", F.lit(m.topic)) for m in MODALITIES)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), flat)
 
@@ -115,13 +115,13 @@ def fuse_first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the time text of each message beside the instant that it is read as, if any."""
-    timed = messages.with_event_time(_log(spark, data_dir))
+    timed = messages.with_event_time(read_messages(spark, data_dir))
     return timed.select("message_id", "time_text", "event_time")
 
 
 def bucket_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the epoch second at which each event's bucket starts."""
-    timed = messages.timed_messages(_log(spark, data_dir))
+    timed = messages.timed_messages(read_messages(spark, data_dir))
     bucket = time.bucket_of("event_time").alias("bucket_second")
     return timed.select("message_id", "user_id", "event_time", bucket)
 
@@ -148,7 +148,7 @@ def default_empty_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each event's objects or keywords as sent, and with ``[]`` for a missing list."""
     feeds = [VISION.only("objects"), AUDIO.only("keywords")]
     sent = F.coalesce("vision.objects", "audio.keywords")
-    return messages.decode_events(_log(spark, data_dir), feeds).select(
+    return messages.decode_events(read_messages(spark, data_dir), feeds).select(
         "message_id", sent.alias("sent_items"), text.default_empty_array(sent).alias("items")
     )
 
@@ -161,8 +161,9 @@ def strip_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_model_reply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the keys of each image or audio summary, or why it isn't one strict JSON object."""
-    keys = F.sort_array(F.map_keys("reply")).alias("keys")
-    return _summaries(spark, data_dir).select("reply_id", keys, replies.syntax_fault().alias("error"))
+    keys = F.expr("if(reply IS NULL, NULL, sort_array(json_object_keys(body))) AS keys")
+    fault = replies.syntax_fault().alias("error")
+    return _summaries(spark, data_dir).select("reply_id", keys, fault)
 
 
 def clean_string_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,28 +185,25 @@ def clamp_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_decision_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first missing or wrongly typed field of each decision reply that is JSON."""
-    fault = replies.decision_shape_fault().alias("error")
+    fault = replies.shape_fault(replies.DECISION_FIELDS).alias("error")
     return _decisions(spark, data_dir).select("reply_id", fault)
 
 
 def check_decision_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first forbidden value of each decision reply that has the right shape."""
-    shaped = _decisions(spark, data_dir).where(F.isnull(replies.decision_shape_fault()))
+    well_shaped = F.isnull(replies.shape_fault(replies.DECISION_FIELDS))
+    shaped = _decisions(spark, data_dir).where(well_shaped)
     return shaped.select("reply_id", replies.decision_value_fault().alias("error"))
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_messages")
-
-
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = read_table(spark, data_dir, "media_replies")
-    return replies.parse_replies(replies.calls_of(logged, *replies.SUMMARY_TASKS))
+    return replies.parse_summaries(replies.calls_of(logged, *replies.SUMMARY_TASKS))
 
 
 def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = read_table(spark, data_dir, "decision_replies").select("reply_id", "body").distinct()
-    return replies.parse_replies(calls).where("reply IS NOT NULL")
+    return replies.parse_replies(calls, replies.DECISION_FIELDS).where("reply IS NOT NULL")
 
 
 def _replayed_updates(
@@ -213,7 +211,7 @@ def _replayed_updates(
 ) -> RevisionTable:
     job = StreamJob(output_folder(spark, output_dir, "context_updates"), CONTINUOUSLY)
     replay_by_arrival(
-        _log(spark, data_dir),
+        read_messages(spark, data_dir),
         time.DAY,
         job.path("replay"),
         lambda log: contexts.start_context_updates(log, job, lateness_seconds=lateness_seconds),

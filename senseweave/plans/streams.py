@@ -16,9 +16,15 @@ from senseweave.operators.fusion import latest_events
 from senseweave.operators.messages import decode_events
 from senseweave.plans.defaults import decision_model
 from senseweave.schemas import AUDIO, BUCKET_SECONDS, DEFAULT_USER_ID
-from senseweave.sources.sinks import BATCH, RevisionTable
+from senseweave.sources.sinks import BATCH, BatchLog, RevisionTable
 from senseweave.sources.storage import output_folder
-from senseweave.sources.tables import read_table, stream_table, table_path
+from senseweave.sources.tables import (
+    read_messages,
+    read_table,
+    stream_messages,
+    stream_table,
+    table_path,
+)
 from senseweave.sources.topics import FileTopics, Start
 from senseweave.streaming import contexts, events
 from senseweave.streaming.decisions import Notifier
@@ -70,7 +76,7 @@ def resume_contexts(
     job = _job(spark, output_dir, "resume_contexts")
     topics = FileTopics(spark, job.path("topics"))
     table = contexts.context_table(spark, job)
-    log = read_table(spark, data_dir, "topic_messages")
+    log = read_messages(spark, data_dir)
     early = (F.col("arrived_at") < F.to_timestamp(F.lit(stop_at))) & (log.topic != delayed_topic)
 
     def run(delivery: int, arrivals: DataFrame) -> int:
@@ -103,7 +109,7 @@ def stream_final_contexts(
     came too late is written to the table ``dropped_events``.
     """
     job = StreamJob(output_folder(spark, output_dir, "stream_final_contexts"), CONTINUOUSLY)
-    log = read_table(spark, data_dir, "topic_messages")
+    log = read_messages(spark, data_dir)
     query = replay_by_arrival(
         log, batch_seconds, job.path("replay"), lambda m: contexts.start_final_contexts(m, job)
     )
@@ -115,7 +121,7 @@ def stream_drop_resends(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Remove the copies that producer retries leave in the topics."""
-    distinct = events.drop_resends(_messages(spark, data_dir))
+    distinct = events.drop_resends(stream_messages(spark, data_dir))
     return _append(_job(spark, output_dir, "stream_drop_resends"), "events", distinct)
 
 
@@ -124,7 +130,7 @@ def stream_hazard_alerts(
 ) -> DataFrame:
     """Raise a safety alert as soon as an event shows a hazard, without waiting for fusion."""
     rules = read_table(spark, data_dir, "hazard_rules")
-    alerts = events.hazard_alerts(_messages(spark, data_dir), rules)
+    alerts = events.hazard_alerts(stream_messages(spark, data_dir), rules)
     return _append(_job(spark, output_dir, "stream_hazard_alerts"), "alerts", alerts)
 
 
@@ -132,7 +138,8 @@ def stream_cue_trends(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a rolling ten-minute count of each user's cues."""
-    trends = events.cue_trends(_messages(spark, data_dir), read_table(spark, data_dir, "cue_terms"))
+    terms = read_table(spark, data_dir, "cue_terms")
+    trends = events.cue_trends(stream_messages(spark, data_dir), terms)
     job = _job(spark, output_dir, "stream_cue_trends")
     return _upsert(job, "trends", trends, ["user_id", "window_start", "cue"])
 
@@ -141,7 +148,7 @@ def stream_latest_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a serving table with every user's latest sight, sound and position."""
-    latest = latest_events(decode_events(_messages(spark, data_dir)))
+    latest = latest_events(decode_events(stream_messages(spark, data_dir)))
     job = _job(spark, output_dir, "stream_latest_state")
     return _upsert(job, "users", latest, ["user_id"], SNAPSHOT_EVERY)
 
@@ -151,7 +158,7 @@ def stream_wear_sessions(
 ) -> DataFrame:
     """Track the sessions in which each device is being worn."""
     sessions = WearSessions(spark, _job(spark, output_dir, "stream_wear_sessions"))
-    await_all(sessions.start(_messages(spark, data_dir)))
+    await_all(sessions.start(stream_messages(spark, data_dir)))
     return sessions.table.read()
 
 
@@ -160,7 +167,7 @@ def stream_feed_outages(
 ) -> DataFrame:
     """Notice when one of a device's feeds goes silent while the others keep sending."""
     outages = FeedOutages(spark, _job(spark, output_dir, "stream_feed_outages"))
-    await_all(outages.start(_messages(spark, data_dir)))
+    await_all(outages.start(stream_messages(spark, data_dir)))
     return outages.table.read()
 
 
@@ -169,7 +176,7 @@ def stream_zone_changes(
 ) -> DataFrame:
     """Emit an event whenever a user moves into another zone, as on leaving home."""
     zones = ZoneChanges(spark, _job(spark, output_dir, "stream_zone_changes"))
-    await_all(zones.start(stream_table(spark, data_dir, "topic_messages", split_backlog=False)))
+    await_all(zones.start(stream_messages(spark, data_dir, split_backlog=False)))
     return zones.changes.read()
 
 
@@ -178,7 +185,7 @@ def stream_question_scenes(
 ) -> DataFrame:
     """Join the audio and video streams, pairing each question with what was just in view."""
     pairs = QuestionScenes(spark, _job(spark, output_dir, "stream_question_scenes"))
-    audio, video = _messages(spark, data_dir), _messages(spark, data_dir)
+    audio, video = stream_messages(spark, data_dir), stream_messages(spark, data_dir)
     await_all(pairs.start(audio, video, read_table(spark, data_dir, "cue_terms")))
     return pairs.table.read()
 
@@ -202,7 +209,7 @@ def contexts_to_decisions(
     """
     job = _job(spark, output_dir, "contexts_to_decisions")
     notifier = Notifier(spark, job, model or configured_model(spark) or RULE_DECIDER)
-    messages = stream_table(spark, data_dir, "topic_messages", split_backlog=False)
+    messages = stream_messages(spark, data_dir, split_backlog=False)
     read_calendar = partial(read_table, spark, data_dir, "calendar_entries")
     await_all(notifier.follow_topics(messages, read_calendar))
     return notifier.outbox.read()
@@ -212,13 +219,10 @@ def _job(spark: SparkSession, output_dir: str | None, name: str) -> StreamJob:
     return StreamJob(output_folder(spark, output_dir, name))
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "topic_messages")
-
-
 def _append(job: StreamJob, name: str, rows: DataFrame) -> DataFrame:
-    await_all(job.append_to_table(name, rows))
-    return rows.sparkSession.read.schema(rows.schema).parquet(job.path(name))
+    log = BatchLog(rows.sparkSession, job.path(name), rows.schema.toDDL())
+    await_all(job.each_batch(name, rows, log.append, mode="update"))
+    return log.read()
 
 
 def _upsert(

@@ -43,7 +43,7 @@ def fold(
     ship_code_with_tasks()
     walker = _Walker(step, list(groups.keys), list(inputs), entry_states={})
     if groups.cut_groups:
-        groups = groups.transform(checkpoint)
+        groups = groups.stored_if_cut()
         oversized = groups.rows.where(F.col(SLICE) > 0)
         arranged = checkpoint(_arrange(oversized, groups, reverse).select(*walker.columns))
         chains = [slices[::-1] if reverse else slices for slices in groups.cut_groups]

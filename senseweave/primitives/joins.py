@@ -22,14 +22,18 @@ def with_group_totals(
     its group: a group of one row costs one copy. Null keys form a group like any other.
     ``rows`` is read twice.
     """
-    salt = F.pmod(F.hash(*spread_by), SALTS)
-    salted = rows.withColumns({"_group": F.struct(*keys), "_salt": salt})
-    totals = salted.groupBy("_group").agg(
-        F.collect_set("_salt").alias("_salt"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-    )
-    copies = totals.withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies, ["_group", "_salt"]).drop("_group", "_salt")
+    salted = _salted(rows, keys, spread_by)
+    totals = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return _join_copies(salted, _salts_by_group(salted, *totals), "inner")
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join a large ``table`` with unique ``keys``, salted as in :func:`with_group_totals`."""
+    salted = _salted(rows, keys, spread_by)
+    entries = table.withColumn("_group", F.struct(*keys)).drop(*keys)
+    return _join_copies(salted, _salts_by_group(salted).join(entries, "_group"), "left")
 
 
 def checkpoint_for_lookup(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -38,3 +42,16 @@ def checkpoint_for_lookup(rows: DataFrame, limit: int = BROADCAST_BYTES) -> Data
     size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))).alias("bytes")
     stored = checkpoint(rows.observe(measured, size))
     return F.broadcast(stored) if (measured.get.get("bytes") or 0) <= limit else stored
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumns({"_group": F.struct(*keys), "_salt": F.pmod(F.hash(*spread_by), SALTS)})
+
+
+def _salts_by_group(salted: DataFrame, *totals: Column) -> DataFrame:
+    return salted.groupBy("_group").agg(F.collect_set("_salt").alias("_salt"), *totals)
+
+
+def _join_copies(salted: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+    copies = groups.withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, ["_group", "_salt"], how).drop("_group", "_salt")

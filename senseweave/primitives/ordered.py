@@ -14,9 +14,9 @@ from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
-from senseweave.functions.columns import ColumnOrName, as_column, last_non_null
+from senseweave.functions.columns import ColumnOrName, as_column, compute_once, last_non_null
 from senseweave.primitives.joins import with_group_totals
 from senseweave.sources.storage import checkpoint
 
@@ -90,12 +90,15 @@ class OrderedGroups:
         if not cuts:
             return cls(rows.withColumn(SLICE, F.lit(0)), keys, order, ())
 
-        ends = list(accumulate((len(group.starts) for group in cuts), initial=1))
-        text = f"[{','.join(start for group in cuts for start in group.starts)}]"
-        starts = F.from_json(F.lit(text), ArrayType(positions.schema[0].dataType), _EXACT_TIMES)
-        sliced = rows.withColumn(SLICE, _slice_number(position, starts, ends[-1] - 1))
+        starts = [start for group in cuts for start in group.starts]
+        sliced = _with_slice_number(rows, position, starts, positions.schema[0].dataType)
+        ends = accumulate((len(group.starts) for group in cuts), initial=1)
         return cls(sliced, keys, order, [range(*bounds) for bounds in pairwise(ends)])
 
+    def stored_if_cut(self) -> OrderedGroups:
+        """Checkpoint rows that are costly to compute, if cuts will have them read twice."""
+        return self.transform(checkpoint) if self.cut_groups else self
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Apply a change that keeps the key, order and slice columns."""
         return replace(self, rows=change(self.rows))
@@ -173,15 +176,23 @@ def _find_cuts(positions: DataFrame) -> DataFrame:
     return groups.orderBy("key").select(starts.alias("starts"))
 
 
-def _slice_number(position: Column, starts: Column, count: int) -> Column:
-    """Binary search for the last start at or before a row; 0 if that start is another group's."""
-    strides = F.lit([1 << power for power in reversed(range(count.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(starts, passed + stride) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
+def _with_slice_number(
+    rows: DataFrame, position: Column, starts: Sequence[str], kind: DataType
+) -> DataFrame:
+    """Number each row by the last start at or before it; 0 if that start is another group's.
 
-    def if_same_group(passed: Column) -> Column:
-        return F.when(F.get(starts, passed - 1)["key"] == position["key"], passed)
+    The binary search is unrolled, one projection per halving, so that Spark compiles it.
+    """
 
-    return F.coalesce(F.aggregate(strides, F.lit(0), advance, if_same_group), F.lit(0))
+    def table(entries: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(entries)}]"), ArrayType(kind), _EXACT_TIMES)
+
+    passed = F.col("_passed")
+    searched = rows.withColumn("_passed", F.lit(0))
+    for power in reversed(range(len(starts).bit_length())):
+        stride = 1 << power
+        pivot = F.get(table(starts[stride - 1 :: 2 * stride]), F.shiftright(passed, power + 1))
+        step = F.when(pivot <= position, stride).otherwise(0)
+        searched = searched.withColumn("_passed", passed + step)
+    own = F.get(table(starts)["key"], passed - 1) == position["key"]
+    return compute_once(searched, **{SLICE: F.when(own, passed).otherwise(0)}).drop("_passed")

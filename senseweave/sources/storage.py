@@ -51,6 +51,11 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isDirectory()
 
+    def file_size(self) -> int | None:
+        """The size in bytes if this is a file, else ``None``."""
+        status = self.exists() and self._system.getFileStatus(self._path)
+        return status.getLen() if status and status.isFile() else None
+
     def absolute(self) -> str:
         """The path with its scheme and from its root, as Spark reports it."""
         return self._system.makeQualified(self._path).toString()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from senseweave.schemas import TABLES
+from senseweave.schemas import MESSAGE, TABLES
 from senseweave.sources.storage import StoragePath
 
 BATCH_BYTES_SETTING = "spark.senseweave.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 64 * 1024**3
+# Parquet's usual row group, which is the least that one task reads.
+_ROW_GROUP_BYTES = 128 * 1024**2
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,11 +23,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, split_backlog: bool = True
-) -> DataFrame:
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the message log, spread over all cores, as parsing costs far more than reading."""
+    path = table_path(data_dir, "topic_messages")
+    return spread_small_file(read_table(spark, data_dir, "topic_messages"), path)
+
+
+def stream_messages(spark: SparkSession, data_dir: str, split_backlog: bool = True) -> DataFrame:
+    """As :func:`read_messages`, as a stream."""
+    path = table_path(data_dir, "topic_messages")
+    return spread_small_file(stream_parquet(spark, path, MESSAGE, split_backlog), path)
+
+
+def spread_small_file(messages: DataFrame, path: str) -> DataFrame:
+    """Repartition messages from a lone small file, which one task would read. Else do nothing."""
+    spark = messages.sparkSession
+    size = StoragePath(spark, path).file_size()
+    if size is None or size > _ROW_GROUP_BYTES:
+        return messages
+    return messages.repartition(spark.sparkContext.defaultParallelism, "message_id")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream that picks up files as they are added."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], split_backlog)
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
 def stream_parquet(
@@ -36,8 +57,7 @@ def stream_parquet(
     A backlog is worked off in batches of ``spark.senseweave.maxBytesPerTrigger``, oldest files
     first. Turn ``split_backlog`` off where row order matters and file age doesn't follow it.
     """
-    location = StoragePath(spark, path)
-    if location.exists() and not location.is_folder():
+    if StoragePath(spark, path).file_size() is not None:
         # The file source insists on a folder unless its path is a glob.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"

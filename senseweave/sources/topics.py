@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from senseweave.schemas import DEFAULT_USER_ID, MESSAGE, TOPICS
 from senseweave.sources.sinks import BatchLog
 from senseweave.sources.storage import StoragePath
-from senseweave.sources.tables import stream_parquet
+from senseweave.sources.tables import spread_small_file, stream_parquet
 
 Start = Literal["earliest", "latest"]
 
@@ -48,13 +48,13 @@ class FileTopics:
     def stream(self, start: Start, state_dir: str) -> DataFrame:
         _check_start(start)
         messages = stream_parquet(self.spark, self.path, MESSAGE)
-        if start == "earliest":
-            return messages
-        # The first run leaves a marker, so that a restart still reads what it missed.
-        marker = StoragePath(self.spark, f"{state_dir}/_subscribed")
-        marker.touch()
-        since = F.timestamp_millis(F.lit(marker.modified_millis()))
-        return messages.where(F.col("_metadata.file_modification_time") >= since)
+        if start == "latest":
+            # The first run leaves a marker, so that a restart still reads what it missed.
+            marker = StoragePath(self.spark, f"{state_dir}/_subscribed")
+            marker.touch()
+            since = F.timestamp_millis(F.lit(marker.modified_millis()))
+            messages = messages.where(F.col("_metadata.file_modification_time") >= since)
+        return spread_small_file(messages, self.path)
 
     def _log(self, topic: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/{topic}", MESSAGE)

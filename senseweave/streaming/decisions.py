@@ -15,6 +15,7 @@ from senseweave.session import run_together
 from senseweave.sources.sinks import BatchLog
 from senseweave.sources.storage import checkpoint
 from senseweave.streaming.contexts import watermarked_events
+from senseweave.streaming.dedup import first_arrivals
 from senseweave.streaming.runner import StreamJob
 
 _SUBJECT = "situation_id BIGINT, user_id STRING, timestamp_end STRING"
@@ -40,7 +41,8 @@ class Notifier:
 
     def follow_situations(self, arriving: DataFrame) -> StreamingQuery:
         """Decide each situation once, however often and however late it is delivered."""
-        return self._job.each_batch("decisions", situations.flatten(arriving), self._decide)
+        new = first_arrivals(situations.features(arriving), situations.SITUATION_KEY)
+        return self._job.each_batch("decisions", new, self._decide, mode="update")
 
     def follow_topics(
         self,
@@ -60,7 +62,7 @@ class Notifier:
 
         def decide(windows: DataFrame, batch_id: int) -> None:
             nested = situations.nest(checkpoint(windows), read_calendar())
-            self._decide(situations.flatten(nested), batch_id)
+            self._decide(situations.features(nested), batch_id)
 
         windows = situations.condense(contexts, F.col("window"))
         return self._job.each_batch("decisions", windows, decide)

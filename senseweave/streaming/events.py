@@ -1,4 +1,4 @@
-"""Streams that act on single events, without waiting for fusion."""
+"""Streams that act on single events, without waiting for fusion. Write them in update mode."""
 
 from __future__ import annotations
 
@@ -11,19 +11,16 @@ from senseweave.operators.hazards import RULE_COLUMNS, hazard_book
 from senseweave.operators.messages import decode_events, timed_messages
 from senseweave.operators.rules import RuleBook, heard, seen
 from senseweave.schemas import AUDIO, VISION
+from senseweave.streaming.dedup import first_arrivals
 
 TREND_SECONDS = 10 * MINUTE
 TREND_STEP_SECONDS = 5 * MINUTE
 
 
 def drop_resends(messages: DataFrame) -> DataFrame:
-    """The first copy of each event, however late the others come.
-
-    The state holds a SHA-256 digest of each payload rather than its text.
-    """
-    events = timed_messages(messages).withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    distinct = events.dropDuplicates(["topic", "user_id", "digest"])
-    return distinct.select("topic", "user_id", "payload", "event_time", "message_id")
+    """The first copy of each event, however late the others come."""
+    keys = ["topic", "user_id", "payload"]
+    return first_arrivals(timed_messages(messages).select(*keys, "event_time", "message_id"), keys)
 
 
 def hazard_alerts(messages: DataFrame, hazard_rules: DataFrame) -> DataFrame:
@@ -31,7 +28,7 @@ def hazard_alerts(messages: DataFrame, hazard_rules: DataFrame) -> DataFrame:
     columns = [*RULE_COLUMNS, "recommended_action"]
     fired = _match_events(messages, hazard_book(hazard_rules), columns)
     alerts = fired.select("user_id", "event_time", *columns)
-    return alerts.dropDuplicates(["user_id", "event_time", "rule_id"])
+    return first_arrivals(alerts, ["user_id", "event_time", "rule_id"])
 
 
 def cue_trends(

@@ -15,6 +15,7 @@ from senseweave.schemas import AUDIO, LOCATION, TOPICS, VISION, Modality
 from senseweave.session import run_together
 from senseweave.sources.sinks import BatchLog
 from senseweave.sources.topics import Topics
+from senseweave.streaming.dedup import first_arrivals
 from senseweave.streaming.runner import StreamJob
 
 _REJECT = "topic STRING, input_id BIGINT, user_id STRING, reason STRING, detail STRING"
@@ -58,10 +59,11 @@ class Producers:
     ) -> list[StreamingQuery]:
         """Start one independent query per producer, so that one can fail without the others."""
         job = StreamJob(self._folder, interval)
+        new_fixes = first_arrivals(fixes, ["fix_id"])
         return [
             job.each_batch(VISION.topic, images, lambda b, n: self.publish_images(b, model, n)),
             job.each_batch(AUDIO.topic, clips, lambda b, n: self.publish_clips(b, model, model, n)),
-            job.each_batch(LOCATION.topic, fixes.dropDuplicates(["fix_id"]), self.publish_fixes),
+            job.each_batch(LOCATION.topic, new_fixes, self.publish_fixes, mode="update"),
         ]
 
     def rejected(self) -> DataFrame:
@@ -81,7 +83,11 @@ class Producers:
 
         messages = encode_messages(outcomes.where("error IS NULL"), modality, id_column)
         rejects = outcomes.where("error IS NOT NULL").selectExpr(
-            f"'{topic}' AS topic", f"{id_column} AS input_id", "user_id", "error AS reason", "detail"
+            f"'{topic}' AS topic",
+            f"{id_column} AS input_id",
+            "user_id",
+            "error AS reason",
+            "detail",
         )
         run_together(
             self._spark,

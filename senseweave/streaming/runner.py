@@ -11,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from senseweave.sources.storage import StoragePath
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 # The interval at which each batch starts as soon as the one before it has ended.
@@ -24,6 +26,15 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A local disk renames atomically and has Hadoop's own checksums, so checkpoints can be plainer.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+_CLUSTER_PARTITIONS = 200
 _STARTING = threading.Lock()
 
 
@@ -50,7 +61,8 @@ class StreamJob:
 
     def append_to_table(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append rows exactly once to the Parquet table ``name``."""
-        return self._start(name, rows, rows.writeStream.format("parquet").option("path", self.path(name)))
+        table = rows.writeStream.format("parquet").option("path", self.path(name))
+        return self._start(name, rows, table)
 
     def print_updates(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Show updated rows on the console, untruncated, for watching a small feed."""
@@ -60,9 +72,17 @@ class StreamJob:
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
-        with _state_defaults(rows.sparkSession):
+        with _unless_set(rows.sparkSession, self._defaults(rows.sparkSession)):
             return writer.trigger(**trigger).start()
 
+    def _defaults(self, spark: SparkSession) -> dict[str, str]:
+        context = spark.sparkContext
+        # Spark never resizes a stream's partitions, so start with at least one per core.
+        least = 1 if context.master.startswith("local") else _CLUSTER_PARTITIONS
+        partitions = {"spark.sql.shuffle.partitions": str(max(context.defaultParallelism, least))}
+        on_local_disk = StoragePath(spark, self.folder).absolute().startswith("file:")
+        return STATE_DEFAULTS | partitions | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})
+
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for every query to end. One that fails doesn't stop the others; it raises last."""
@@ -77,12 +97,12 @@ def await_all(*queries: StreamingQuery) -> None:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults just while a query starts, which is when it copies the settings."""
+def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply defaults just while a query starts, which is when it copies the session's settings."""
     with _STARTING:
-        unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STATE_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:

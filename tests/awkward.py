@@ -30,6 +30,7 @@ SPEECH += ["A crash, then crying", "a thud", "crying", "Fire!", schemas.NOTHING_
 CONFIDENCES = [0.0, 0.2, 0.4, 0.5, 0.9, 0.9, 1.0, 1.5, -0.1, None]
 BAD_TIMES = ["2025-02-30T00:00:00", "2025-03-09 00:00:00", "2025-03-09T00:00:00Z", "2025-3-9T0:0:0"]
 BAD_TIMES += ["2025-03-09T00:00:00\n", "2025-03-09T24:00:00", "1969-12-31T23:59:59", "", None]
+ODD_POSITIONS = [(0, 0), (91, 0), (None, 1), (float("nan"), 1), (90, 180)]
 WRONG_VALUES = [None, True, 7, "0.5", "NaN", {"a": 1}]
 
 CUE_TERMS = [
@@ -192,7 +193,7 @@ class AwkwardTables:
                 north += self._pick([0] * 60 + [0.0002] * 14 + [-0.0002] * 5 + [0.3])
                 position = (north - 0.0011, self._pick([-0.0001, 0.0001]))
                 if self._chance(0.05):
-                    position = self._pick([(0, 0), (91, 0), (None, 1), (float("nan"), 1), (90, 180)])
+                    position = self._pick(ODD_POSITIONS)
                 rows.append(
                     {
                         "user_id": user,

@@ -36,7 +36,9 @@ def context_id(seconds: int) -> str:
     return f"ctx_{ORIGIN + seconds:012d}"
 
 
-def message(message_id: int, topic: str, seconds: int, user_id: str = "ann", **fields: Any) -> Record:
+def message(
+    message_id: int, topic: str, seconds: int, user_id: str = "ann", **fields: Any
+) -> Record:
     """A well-formed message that arrives at its event time."""
     return {
         "message_id": message_id,

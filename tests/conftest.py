@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,8 @@ from senseweave.session import build_session
 from tests.awkward import AwkwardTables
 from tests.building import write_tables
 
+_OUTCOMES = pytest.StashKey[dict]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -23,8 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     time.tzset()
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -Xmn512m",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -54,6 +57,25 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest) -> Callable[[Callable[[str], None]], None]:
+    """Run a check for all selected ``name`` cases of a test at once; report this case's outcome.
+
+    Jobs over tiny tables spend their time planning, so one after another would leave cores idle.
+    """
+
+    def run(check: Callable[[str], None]) -> None:
+        outcomes = request.session.stash.setdefault(_OUTCOMES, {})
+        if request.node not in outcomes:
+            with ThreadPoolExecutor(min(os.cpu_count(), 6)) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        outcomes[case] = pool.submit(check, case.callspec.params["name"])
+        outcomes[request.node].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def awkward_tables() -> dict[str, list[dict]]:
     """The rows of the awkward tables."""

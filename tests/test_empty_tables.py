@@ -17,5 +17,8 @@ def empty_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_no_input_gives_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_no_input_gives_no_rows(spark, empty_dir, side_by_side, name):
+    def check(name):
+        assert JOBS[name](spark, empty_dir).collect() == []
+
+    side_by_side(check)

@@ -23,7 +23,8 @@ def test_lag_quantiles_are_real_lags_of_nearly_the_right_rank(spark, data_dir):
     lags = defaultdict(list)
     for event in stated_rows("sensor_events", data_dir):
         hour = event["arrived_at"].replace(minute=0, second=0, microsecond=0)
-        lags[event["topic"], hour].append((event["arrived_at"] - event["event_time"]).total_seconds())
+        lag = event["arrived_at"] - event["event_time"]
+        lags[event["topic"], hour].append(lag.total_seconds())
 
     rows = JOBS["approx_arrival_lag"](spark, data_dir).collect()
     assert {row[:2]: row.events for row in rows} == {key: len(lags[key]) for key in lags}
@@ -62,7 +63,8 @@ def check_frequent_items(spark, data_dir):
     counts = {"vision": Counter(), "audio": Counter()}
     for context in stated_rows("current_contexts", data_dir):
         for modality, field in (("vision", "objects"), ("audio", "keywords")):
-            counts[modality].update({item.lower() for item in context[modality][field] or [] if item})
+            items = context[modality][field] or []
+            counts[modality].update({item.lower() for item in items if item})
 
     rows = JOBS["approx_frequent_items"](spark, data_dir).collect()
     for row in rows:

@@ -6,6 +6,7 @@ import base64
 import json
 import math
 from datetime import datetime
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -16,6 +17,8 @@ from senseweave.functions import geo, media, numbers, text, time
 from senseweave.functions.json import parse_record, parse_strict_object
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
+json_numbers = st.floats(allow_nan=False, allow_infinity=False)
+number_and_text = partial(parse_record, schema="n DOUBLE, t STRING")
 
 
 def evaluate(spark, function, values, kind="STRING"):
@@ -91,7 +94,7 @@ def test_extensions(spark):
 
 def test_data_urls_hold_the_whole_content_on_one_line(spark):
     content = bytes(range(256)) * 9
-    urls = evaluate(spark, lambda c: media.image_data_url(F.lit("a.PNG"), c), [content, b""], "BINARY")
+    urls = evaluate(spark, partial(media.image_data_url, F.lit("a.PNG")), [content, b""], "BINARY")
     prefix = "data:image/png;base64,"
     assert urls == [prefix + base64.b64encode(content).decode(), prefix]
 
@@ -106,10 +109,11 @@ def test_distances_on_the_sphere(spark):
 
 def test_strict_objects(spark):
     # Replies made up for the test, most of them broken on purpose.
-    accepted = {'{"a": null}': ["a"], ' \n{"a": [1]}\t': ["a"], "{}": []}
+    accepted = {'{"a": null}': ("null",), ' \n{"a": [1]}\t': ("array",), '{"A": 1}': (None,)}
     refused = ['{"a": 1} ok', '{"a": 1}]', '{"a": 1},0]', '{"a": 1},{"a": 1}', '{"a": 1}{}']
     refused += ['{"a": NaN}', '{"a": 1, "a": 1}', "{'a': 1}", '[{"a": 1}]', '"a"', "", None]
-    check(spark, lambda t: F.map_keys(parse_strict_object(t)), accepted | dict.fromkeys(refused))
+    types = parse_strict_object("value", {"a": "STRING"})["types"]
+    check(spark, lambda _: types, accepted | dict.fromkeys(refused))
 
 
 def test_a_wrong_type_costs_one_field_and_bad_syntax_all(spark):
@@ -122,11 +126,11 @@ def test_a_wrong_type_costs_one_field_and_bad_syntax_all(spark):
         '{"n": 1, "t": "\\u12"}': None,
         '{"n": 1, "t": "x': None,
     }
-    check(spark, lambda value: parse_record(value, "n DOUBLE, t STRING"), cases)
+    check(spark, number_and_text, cases)
 
 
 @few_examples
-@given(st.lists(st.tuples(st.floats(allow_nan=False, allow_infinity=False), st.text()), min_size=20))
+@given(st.lists(st.tuples(json_numbers, st.text()), min_size=20))
 def test_records_decode_exactly(spark, pairs):
     payloads = [json.dumps({"n": number, "t": string}) for number, string in pairs]
-    assert evaluate(spark, lambda value: parse_record(value, "n DOUBLE, t STRING"), payloads) == pairs
+    assert evaluate(spark, number_and_text, payloads) == pairs

@@ -70,7 +70,7 @@ def test_each_image_is_sent_once_and_fails_alone(spark, tmp_path):
 
     rejects = spark.read.parquet(str(tmp_path / "quarantine" / "video_stream"))
     found = {row.input_id: row for row in rejects.collect()}
-    reasons = ["no_reply", "no_reply", "not_json", "no_reply", "no_reply", "no_content", "no_content"]
+    reasons = ["no_reply"] * 2 + ["not_json"] + ["no_reply"] * 2 + ["no_content"] * 2
     assert [found[number].reason for number in range(1, 8)] == reasons
     assert "Not a picture" in found[2].detail and found[3].detail == "Sure!"
 
@@ -148,13 +148,15 @@ def test_numbers_that_json_lacks_are_requested_as_null(spark, tmp_path):
         "state": {"activity": {"value": "walking", "confidence": float("nan")}},
         "intent": {"confidence": float("-inf")},
     }
-    (row,) = JOBS["decision_requests"](spark, write_tables(tmp_path, situations=[situation])).collect()
+    data_dir = write_tables(tmp_path, situations=[situation])
+    (row,) = JOBS["decision_requests"](spark, data_dir).collect()
     assert json.loads(row.request)["context"] == dict.fromkeys(FEATURES) | {"activity": "walking"}
     assert row.known_features == 1
 
 
 def test_decisions_are_written_as_unescaped_json_lines(spark, awkward_dir, tmp_path):
-    lines = [row.line for row in JOBS["decision_json_sink"](spark, awkward_dir, str(tmp_path)).collect()]
+    written = JOBS["decision_json_sink"](spark, awkward_dir, str(tmp_path))
+    lines = [row.line for row in written.collect()]
     decided = stated_rows("decide_situations", awkward_dir)
     valid = [row for row in decided if row["error"] is None]
     assert_same_rows([json.loads(line) | {"error": None} for line in lines], valid)
@@ -174,7 +176,8 @@ def test_the_endpoint_speaks_the_chat_and_transcription_protocols(monkeypatch):
 
     monkeypatch.setenv(endpoint.API_KEY_VARIABLE, "made-up-key")
     backend = Endpoint("https://models.invalid/v1/", {"image": "eyes", "audio": "ears"}, post)
-    assert backend(Request(tasks.DESCRIBE, "describe:1", "data:image/png;base64,", "a.png")) == "seen"
+    picture = "data:image/png;base64,"
+    assert backend(Request(tasks.DESCRIBE, "describe:1", picture, "a.png")) == "seen"
     assert backend(Request(tasks.TRANSCRIBE, "transcribe:2", b"\x00\xff", "b.wav")) == "heard"
 
     (chat_url, chat_headers, chat), (audio_url, audio_headers, form) = sent
@@ -182,7 +185,7 @@ def test_the_endpoint_speaks_the_chat_and_transcription_protocols(monkeypatch):
     assert chat_headers["Authorization"] == "Bearer made-up-key"
     chat = json.loads(chat)
     assert (chat["model"], chat["temperature"]) == ("eyes", 0)
-    assert chat["messages"][1]["content"][0]["image_url"] == {"url": "data:image/png;base64,"}
+    assert chat["messages"][1]["content"][0]["image_url"] == {"url": picture}
 
     assert audio_url == "https://models.invalid/v1/audio/transcriptions"
     header = f"Content-Type: {audio_headers['Content-Type']}\r\n\r\n".encode()

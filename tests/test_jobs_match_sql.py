@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from importlib.resources import files
 
 import pytest
@@ -41,24 +42,27 @@ RULE_DRIVEN = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
+def check(spark, data_dir, name):
     assert assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir) > 0
+def test_sample_tables(spark, data_root, side_by_side, name):
+    side_by_side(partial(check, spark, str(data_root / "sf0.01")))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_awkward_tables(spark, awkward_dir, side_by_side, name):
+    side_by_side(partial(check, spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", ORDER_DEPENDENT)
-def test_groups_cut_into_tiny_slices(spark, awkward_dir, configure, name):
+def test_groups_cut_into_tiny_slices(spark, awkward_dir, configure, side_by_side, name):
     configure(SLICE_ROWS_SETTING, 12)
-    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+    side_by_side(partial(check, spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", RULE_DRIVEN)
-def test_rule_tables_too_large_to_inline(spark, awkward_dir, configure, name):
+def test_rule_tables_too_large_to_inline(spark, awkward_dir, configure, side_by_side, name):
     configure(INLINE_RULES_SETTING, 1)
-    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+    side_by_side(partial(check, spark, awkward_dir))

@@ -27,7 +27,9 @@ def is_held_out(moment):
     return moment is not None and moment.timestamp() // 300 % 5 == 0
 
 
-@pytest.mark.parametrize(("name", "least"), [("learn_decisions", 0.8), ("learn_safety_triage", 0.78)])
+@pytest.mark.parametrize(
+    ("name", "least"), [("learn_decisions", 0.8), ("learn_safety_triage", 0.78)]
+)
 def test_held_out_area_under_the_curve(spark, data_root, name, least):
     rows = held_out(JOBS[name](spark, str(data_root / "sf0.1")))
     positive, negative = (rows.probability[rows.label == side].to_numpy() for side in (True, False))
@@ -35,7 +37,8 @@ def test_held_out_area_under_the_curve(spark, data_root, name, least):
 
 
 @pytest.mark.parametrize(
-    ("name", "least"), [("learn_activity", 0.68), ("learn_zone", 0.75), ("predict_next_place", 0.55)]
+    ("name", "least"),
+    [("learn_activity", 0.68), ("learn_zone", 0.75), ("predict_next_place", 0.55)],
 )
 def test_held_out_accuracy(spark, data_root, name, least):
     rows = held_out(JOBS[name](spark, str(data_root / "sf0.1")))
@@ -43,7 +46,8 @@ def test_held_out_accuracy(spark, data_root, name, least):
 
 
 def test_every_situation_is_scored_and_split_by_time(spark, awkward_dir):
-    ends = {row["situation_id"]: row["ended_at"] for row in stated_rows("timed_situations", awkward_dir)}
+    timed = stated_rows("timed_situations", awkward_dir)
+    ends = {row["situation_id"]: row["ended_at"] for row in timed}
     expected = [
         (row["situation_id"], is_held_out(ends[row["situation_id"]]), row["should_act"])
         for row in stated_rows("decide_situations", awkward_dir)
@@ -66,7 +70,8 @@ def test_every_stay_is_labelled_with_the_next_other_place(spark, awkward_dir):
     }
     rows = JOBS["predict_next_place"](spark, awkward_dir).collect()
     assert sorted((row.first_fix_id, row.held_out, row.label) for row in rows) == sorted(
-        (s["first_fix_id"], is_held_out(s["arrived_at"]), labels.get(s["first_fix_id"])) for s in stays
+        (s["first_fix_id"], is_held_out(s["arrived_at"]), labels.get(s["first_fix_id"]))
+        for s in stays
     )
     taught = {row.label for row in rows if not row.held_out} - {None}
     assert {row.predicted for row in rows} <= taught
@@ -164,7 +169,8 @@ def test_smoothing_beats_every_other_labelling_of_short_chains(spark):
 @pytest.mark.parametrize("slice_rows", [5, 10**9])
 def test_smoothing_is_optimal_on_awkward_chains(spark, configure, awkward_dir, slice_rows):
     configure(SLICE_ROWS_SETTING, slice_rows)
-    rows = {row.situation_id: row for row in JOBS["smooth_activities"](spark, awkward_dir).collect()}
+    smoothed = JOBS["smooth_activities"](spark, awkward_dir).collect()
+    rows = {row.situation_id: row for row in smoothed}
 
     timed = [row for row in stated_rows("timed_situations", awkward_dir) if row["ended_at"]]
     chains, last = defaultdict(dict), {}
@@ -172,14 +178,14 @@ def test_smoothing_is_optimal_on_awkward_chains(spark, configure, awkward_dir, s
         activity = (situation["state"] or {}).get("activity") or {}
         if activity.get("value") is None:
             continue
-        user, ended_at, number = situation["user_id"], situation["ended_at"], situation["situation_id"]
+        user, ended_at, number = (situation[key] for key in ("user_id", "ended_at", "situation_id"))
         continues = user in last and (ended_at - last[user][0]).total_seconds() <= 600
         last[user] = (ended_at, last[user][1] if continues else number)
         weight = activity["confidence"]
         weight = weight if weight is not None and 0 <= weight <= 1 else 0.5
         chains[last[user][1]][number] = (activity["value"], weight)
 
-    assert len(rows) == sum(map(len, chains.values()))
+    assert len(smoothed) == sum(map(len, chains.values()))
     for chain_id, members in chains.items():
         chain, own = list(members.values()), [rows[number] for number in members]
         best = pytest.approx(least_cost(chain))

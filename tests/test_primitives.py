@@ -175,7 +175,8 @@ def test_components_of_long_chains(spark):
 @pytest.mark.parametrize("threshold", [Fraction(1, 10), Fraction(2, 5), Fraction(1)])
 def test_similar_sets_are_all_found(spark, threshold):
     draw = random.Random(5)
-    sets = [set(draw.choices(range(14), range(14, 0, -1), k=draw.randint(1, 12))) for _ in range(150)]
+    weights = range(14, 0, -1)
+    sets = [set(draw.choices(range(14), weights, k=draw.randint(1, 12))) for _ in range(150)]
     members = [("k", number, member) for number, items in enumerate(sets) for member in items]
     rows = spark.createDataFrame(members * 2, "key STRING, set_id INT, member INT")
     pairs = similar_sets(rows, ["key"], threshold, 2, lambda low, high: high - low > 1)

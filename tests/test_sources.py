@@ -41,7 +41,7 @@ def test_a_folder_scan_takes_supported_names_in_any_case_and_no_subfolders(spark
 def test_a_folder_per_user(spark, tmp_path):
     make_files(tmp_path, "ann/a.jpg", "bob/a.jpg", "bob/old/b.jpg", "stray.jpg")
     found = scan_images(spark, str(tmp_path), user_id=None).collect()
-    assert sorted((row.user_id, row.file_path) for row in found) == [("ann", "a.jpg"), ("bob", "a.jpg")]
+    assert sorted(f"{row.user_id}/{row.file_path}" for row in found) == ["ann/a.jpg", "bob/a.jpg"]
     assert len({row.file_id for row in found}) == 2
 
 
@@ -53,6 +53,10 @@ def test_a_missing_folder_is_an_error_for_images_only(spark, tmp_path):
 
 
 def test_published_messages_are_the_events_as_json(spark, awkward_dir):
+    def read(payload):
+        """JSON has no NaN, so such a coordinate travels as text."""
+        return json.loads(payload.replace('"latitude":"NaN"', '"latitude":NaN'))
+
     published = JOBS["topic_sink"](spark, awkward_dir).collect()
     for topic, job, key in (
         ("video_stream", "produce_vision_events", "file_id"),
@@ -60,7 +64,7 @@ def test_published_messages_are_the_events_as_json(spark, awkward_dir):
         ("location_stream", "produce_location_events", "fix_id"),
     ):
         events = [
-            {key: row.message_id, "user_id": row.user_id, **json.loads(row.payload.replace('tude":"NaN"', 'tude":NaN'))}
+            {key: row.message_id, "user_id": row.user_id, **read(row.payload)}
             for row in published
             if row.topic == topic
         ]
@@ -84,7 +88,9 @@ def test_passed_and_quarantined_messages_add_up(spark, awkward_dir, awkward_tabl
 def test_messages_survive_the_shape_of_kafka_records(spark):
     sent = message(0, "audio", 0, "Zoë") | {"payload": '{"transcript": "été"}'}
     record = to_kafka_records(frame(spark, "topic_messages", [sent])).first()
-    columns = "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP"
+    columns = (
+        "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP"
+    )
     records = [
         (key, record.value, sent["topic"], partition, offset, sent["arrived_at"])
         for key, partition, offset in [(record.key, 0, 0), (None, 1, 0), (None, 0, 1)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -51,14 +52,18 @@ def run_in_instalments(job, tables, folder, shuffle=True, instalments=3):
 
 @pytest.mark.parametrize("name", ORDER_FREE)
 def test_shuffled_arrivals_and_restarts_change_nothing(
-    spark, awkward_tables, awkward_dir, tmp_path, name
+    spark, awkward_tables, awkward_dir, tmp_path, side_by_side, name
 ):
-    result = run_in_instalments(lambda *dirs: JOBS[name](spark, *dirs), awkward_tables, tmp_path)
-    assert_matches_sql(result, ORDER_FREE[name], awkward_dir)
+    def check(name):
+        result = run_in_instalments(partial(JOBS[name], spark), awkward_tables, tmp_path / name)
+        assert_matches_sql(result, ORDER_FREE[name], awkward_dir)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_wear_sessions", "stream_zone_changes", "stream_latest_state", "stream_decisions"]
+    "name",
+    ["stream_wear_sessions", "stream_zone_changes", "stream_latest_state", "stream_decisions"],
 )
 def test_a_crash_between_writing_and_committing_changes_nothing(
     spark, awkward_tables, awkward_dir, tmp_path, monkeypatch, name
@@ -81,7 +86,7 @@ def test_a_crash_between_writing_and_committing_changes_nothing(
 
 def test_resends_are_dropped_across_restarts(spark, awkward_tables, awkward_dir, tmp_path):
     job = JOBS["stream_drop_resends"]
-    result = run_in_instalments(lambda *dirs: job(spark, *dirs), awkward_tables, tmp_path)
+    result = run_in_instalments(partial(job, spark), awkward_tables, tmp_path)
     assert_matches_sql(result.drop("message_id"), "distinct_events", awkward_dir)
     payloads = {row["message_id"]: row["payload"] for row in awkward_tables["topic_messages"]}
     assert all(payloads[row.message_id] == row.payload for row in result.collect())
@@ -136,13 +141,15 @@ def test_the_watermark_forgets_closed_buckets_and_survives_restarts(spark, tmp_p
 
 def test_no_bucket_closes_while_a_topic_has_been_silent(spark, tmp_path):
     log = [message(n, topic, 600 * n) for n, topic in enumerate(["video", "audio"] * 3)]
-    assert JOBS["stream_final_contexts"](spark, write_tables(tmp_path, topic_messages=log)).isEmpty()
+    data_dir = write_tables(tmp_path, topic_messages=log)
+    assert JOBS["stream_final_contexts"](spark, data_dir).isEmpty()
 
 
 def test_dropped_events_are_counted_one_by_one(spark, tmp_path):
     on_time = [message(n, topic, 45) for n, topic in enumerate(["video", "audio", "location"])]
     next_day = [message(n, "video", s) for n, s in enumerate([14, 14, 0, 15], start=10)]
-    log = [message(9, "audio", 0), *on_time, *(row | {"arrived_at": at(86_400)} for row in next_day)]
+    log = [message(9, "audio", 0), *on_time]
+    log += [row | {"arrived_at": at(86_400)} for row in next_day]
     data_dir = write_tables(tmp_path / "in", topic_messages=log)
     for _ in range(2):
         (context,) = JOBS["stream_final_contexts"](spark, data_dir, str(tmp_path)).collect()
@@ -182,7 +189,7 @@ def test_the_live_assistant_decides_each_closed_situation_once(spark, tmp_path):
 
     reminder = (time_text(300), "notify", "Remember your keys.")
     assert run() == [reminder]
-    add_file(tmp_path / "in", "topic_messages", [*moment(1200, "street", []), *moment(1800, "", [])])
+    add_file(tmp_path / "in", "topic_messages", moment(1200, "street", []) + moment(1800, "", []))
     assert run() == [reminder, (time_text(1200), "notify_urgent", "Your lesson starts in 5 min.")]
 
     lines = [line for path in tmp_path.glob("outbox/*/*/*.json") for line in path.open()]
