@@ -79,7 +79,9 @@ def _notify(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _topics(spark: SparkSession, args: argparse.Namespace) -> Topics:
-    return KafkaTopics(spark, args.kafka) if args.kafka else FileTopics(spark, args.topics)
+    if args.kafka:
+        return KafkaTopics(spark, args.kafka, dict(args.kafka_option))
+    return FileTopics(spark, args.topics)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -90,14 +92,16 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
+    settings = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default that of spark-submit")
-    session.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    session.add_argument("--conf", **settings, help="a Spark setting; may be repeated")
 
     service = argparse.ArgumentParser(add_help=False, parents=[session])
     place = service.add_mutually_exclusive_group(required=True)
     place.add_argument("--topics", metavar="DIR", help="folder that holds the topics")
     place.add_argument("--kafka", metavar="HOST:PORT", help="Kafka bootstrap servers")
+    service.add_argument("--kafka-option", **settings, help="an option of the Kafka connector")
     service.add_argument("--output", required=True, help="folder for checkpoints and output")
     service.add_argument("--interval", help='keep running, with a batch every e.g. "15 seconds"')
 

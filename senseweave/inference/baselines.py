@@ -15,46 +15,55 @@ from senseweave.functions.columns import bind
 from senseweave.functions.json import to_json_line
 from senseweave.functions.text import spaced_words
 from senseweave.inference.models import ExpressionModel, LiveModel, Request
+from senseweave.schemas import DECISIONS, PRIORITIES, TRACKED_ITEMS
 
 LEAVE_MINUTES = 30
 URGENT_MINUTES = 10
 
-_DECISION_PHRASES = ("agree", "agreed", "agrees", "approved", "decide", "decided", "decides")
-_ACTION_PHRASES = ("action item", "deadline", "follow up", "needs to", "reminder", "will")
+_LEAVING_PHRASES = ("coat", "door", "exit", "shoes")
+_DECISION_PHRASES = ("agree", "agreed", "agrees", "approved", "decided", "decides", "team moves")
+_ACTION_PHRASES = ("action item", "follow up", "needs to", "reminder", "will")
+_NOT_THERE_YET = ("home", "street", "vehicle")
+
+_SITUATION = """context STRUCT<
+    location STRING, keys_present STRING, bag_present STRING, intent STRING, calendar_event STRING,
+    time_to_event_min INT, urgency STRING, video_summary STRING, audio_summary STRING>"""
 
 
 def _decide(request: Column) -> Column:
-    """Warn about missing items on leaving home, and about appointments that are close."""
-    schema = (
-        "context STRUCT<location STRING, keys_present STRING, bag_present STRING, intent STRING, "
-        "calendar_event STRING, time_to_event_min INT, urgency STRING>"
-    )
+    """Warn about alarms, close appointments, items missing on leaving home, and interruptions."""
 
     def decide(now: Column) -> Column:
-        minutes = now["time_to_event_min"]
-        due = (F.lower(now["location"]) == "home") & minutes.between(0, LEAVE_MINUTES)
+        place, minutes = F.lower(now["location"]), now["time_to_event_min"]
+        due = place.isin(*_NOT_THERE_YET) & minutes.between(0, LEAVE_MINUTES)
         pressing = due & ((minutes <= URGENT_MINUTES) | (now["urgency"] == "high"))
-        leaving = due | (now["intent"] == "leaving_home")
-        absent = [F.when(F.lower(now[f"{i}_present"]) == "false", i) for i in ("keys", "bag")]
-        missing = F.concat_ws(" and ", *absent)
         event = F.coalesce(now["calendar_event"], F.lit("appointment"))
+        hurry = F.format_string("Your %s starts in %d min.", event, minutes)
+
+        at_the_door = (place == "home") & (due | _mentions(now["video_summary"], _LEAVING_PHRASES))
+        absent = (F.when(F.lower(now[f"{i}_present"]) == "false", i) for i in TRACKED_ITEMS)
+        missing = F.concat_ws(" and ", *absent)
+        forgetting = (at_the_door | (now["intent"] == "leaving_home")) & (missing != "")
+        remember = F.format_string("Remember your %s.", missing)
 
-        forgot = ("missing_item_alert", F.format_string("Remember your %s.", missing))
-        late = ("late_risk_alert", F.format_string("Your %s starts in %d min.", event, minutes))
+        heard = now["audio_summary"]
+        alarm, interruption = _mentions(heard, ("alarm",)), _mentions(heard, ("doorbell", "timer"))
         return (
-            F.when(pressing, _reply("notify_urgent", "high", "Late for an appointment.", *late))
-            .when(leaving & (missing != ""), _reply("notify", "medium", "Item not seen.", *forgot))
-            .when(due, _reply("notify", "medium", "Still at home.", *late))
-            .otherwise(_reply("ignore", "low", "No rule applies.", "none", F.lit("")))
+            F.when(alarm, _decision("high", "context_warning", "An alarm was heard.", heard))
+            .when(pressing, _decision("high", "late_risk_alert", "Time is very short.", hurry))
+            .when(forgetting, _decision("medium", "missing_item_alert", "Not seen.", remember))
+            .when(due, _decision("medium", "late_risk_alert", "Not there yet.", hurry))
+            .when(interruption, _decision("medium", "context_warning", "A signal rang.", heard))
+            .otherwise(_decision("low", "none", "No rule applies.", F.lit("")))
         )
 
-    return bind(F.from_json(request, schema)["context"], decide)
+    return bind(F.from_json(request, _SITUATION)["context"], decide)
 
 
-def _reply(decision: str, priority: str, reason: str, action_type: str, message: Column) -> Column:
+def _decision(priority: str, action_type: str, reason: str, message: Column) -> Column:
     fixed = {
-        "should_act": decision != "ignore",
-        "decision": decision,
+        "should_act": priority != "low",
+        "decision": DECISIONS[PRIORITIES.index(priority)],
         "action_type": action_type,
         "priority": priority,
         "confidence": 0.5,
@@ -84,7 +93,7 @@ def _answer(request: Column) -> Column:
         clock = F.format_string("It is now %s UTC.", F.substring(asked["asked_at"], 12, 5))
         return (
             F.when(F.isnotnull(seen), reply("history", last_seen, place(seen)))
-            .when(_mentions(asked["question"], ("what time",)), reply("clock", clock))
+            .when(_mentions(asked["question"], ("what time is it",)), reply("clock", clock))
             .when(F.isnotnull(scene), reply("scene", scene, place(asked)))
             .otherwise(reply("none", F.lit("I have nothing to go on."), place(asked)))
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from senseweave.functions.columns import first_fault
 from senseweave.inference.models import Model
 from senseweave.inference.tasks import ANALYSE_BYTES, Task
-from senseweave.primitives.joins import with_group_totals
+from senseweave.primitives.joins import checkpoint_for_lookup, with_group_totals
 from senseweave.sources.sinks import BatchLog
 from senseweave.sources.storage import checkpoint
 
@@ -31,18 +31,20 @@ def infer_once(
     def results() -> DataFrame:
         return store.read().where("result IS NOT NULL").drop("failure")
 
-    unanswered = (
+    unanswered = checkpoint_for_lookup(
         listed.where("digest IS NOT NULL")
         .groupBy(*_CONTENT)
         .agg(F.min("file_id").alias("file_id"))
         .join(results(), _CONTENT, "left_anti")
-        .join(files.select("file_id", "file_path", "content"), "file_id")
     )
-    answered = model.ask(unanswered, task, "file_id", F.col("content"))
+    to_send = files.select("file_id", "file_path", "content").join(unanswered, "file_id")
+    answered = model.ask(to_send, task, "file_id", F.col("content"))
     store.append(answered.selectExpr(*_CONTENT, "body AS result", "failure"), store.next_batch_id())
 
+    # A stored result joins its files' group as one more row, so one salted join serves both.
+    stored = results().withColumnRenamed("result", "stored")
     shared = with_group_totals(
-        listed.unionByName(results().withColumnRenamed("result", "stored"), True),
+        listed.unionByName(stored, allowMissingColumns=True),
         _CONTENT,
         ["file_id"],
         inferred_file_id=F.expr("min(file_id) FILTER (WHERE digest IS NOT NULL)"),

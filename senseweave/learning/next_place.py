@@ -72,7 +72,7 @@ def _circumstances(stays: DataFrame) -> DataFrame:
         }
     )
     levels = (
-        F.struct(F.to_json(F.struct(*names)).alias("circumstance"), F.lit(weight).alias("weight"))
-        for names, weight in LEVELS.items()
+        F.struct(F.xxhash64(F.lit(n), *names).alias("circumstance"), F.lit(weight).alias("weight"))
+        for n, (names, weight) in enumerate(LEVELS.items())
     )
     return described.select("*", F.inline(F.array(*levels)))

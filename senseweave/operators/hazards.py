@@ -38,19 +38,23 @@ def detections(updates: DataFrame, hazard_rules: DataFrame) -> DataFrame:
 
 def top_alerts(updates: DataFrame, hazard_rules: DataFrame) -> DataFrame:
     """One safety record per current context: its most urgent hazard, or no danger."""
-    confidences = ("audio.confidence AS heard_surely", "vision.confidence AS seen_surely")
+    confidences = ("audio.confidence AS audio_confidence", "vision.confidence AS vision_confidence")
     contexts = current_contexts(updates, *HEARD_FIELDS, *SEEN_FIELDS, *confidences)
     fired = hazard_book(hazard_rules).attach(contexts, CONTEXT_KEY, heard() | seen())
     worst = "array_min(transform(rules, rule -> (-rule.rank, rule.rule_id, rule AS rule))).rule"
+
+    def by_modality(audio: str, vision: str) -> str:
+        return f"CASE top.modality WHEN 'audio' THEN {audio} WHEN 'vision' THEN {vision} END"
+
     return fired.withColumn("top", F.expr(worst)).selectExpr(
         *CONTEXT_KEY,
         "top IS NOT NULL AS alert",
         "top.urgency",
         "top.hazard",
-        "decode(top.modality, 'audio', transcript, 'vision', scene_description) AS evidence",
+        f"{by_modality('transcript', 'scene_description')} AS evidence",
         "top.recommended_action",
         f"if(top IS NULL, '{NO_DANGER}', NULL) AS status",
-        "decode(top.modality, 'audio', heard_surely, 'vision', seen_surely) AS confidence",
+        f"{by_modality('audio_confidence', 'vision_confidence')} AS confidence",
         "array_contains(rules.escalate, true) AS escalate",
     )
 

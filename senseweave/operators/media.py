@@ -21,7 +21,7 @@ from senseweave.functions.media import (
 from senseweave.functions.text import strip_text
 from senseweave.inference import tasks
 from senseweave.inference.models import Model
-from senseweave.operators import replies
+from senseweave.operators import replies, summaries
 from senseweave.primitives.ordered import OrderedGroups, running_count
 from senseweave.schemas import AUDIO, VISION, Modality
 
@@ -67,8 +67,8 @@ def image_requests(files: DataFrame) -> DataFrame:
 def describe_images(files: DataFrame, model: Model) -> DataFrame:
     """Ask for each image's objects (``items``), scene sentence (``summary``) and confidence."""
     answered = _show_images(files, model, tasks.DESCRIBE)
-    cleaned = replies.clean_summaries(answered, F.lit(tasks.DESCRIBE.name))
-    return replies.with_earlier_faults(cleaned, replies.SUMMARY_FIELDS, **_file_faults())
+    cleaned = summaries.clean_summaries(answered, F.lit(tasks.DESCRIBE.name))
+    return replies.with_earlier_faults(cleaned, summaries.SUMMARY_FIELDS, **_file_faults())
 
 
 def judge_images(files: DataFrame, model: Model) -> DataFrame:
@@ -92,14 +92,14 @@ def transcribe_clips(files: DataFrame, model: Model) -> DataFrame:
 def summarize_transcripts(transcripts: DataFrame, model: Model) -> DataFrame:
     """Ask for each stripped transcript's keywords (``items``), ``summary`` and confidence."""
     answered = model.ask(transcripts, tasks.SUMMARIZE, "file_id", strip_text("transcript"))
-    cleaned = replies.clean_summaries(answered, F.lit(tasks.SUMMARIZE.name))
+    cleaned = summaries.clean_summaries(answered, F.lit(tasks.SUMMARIZE.name))
     return replies.with_earlier_faults(cleaned)
 
 
 def summarize_clips(files: DataFrame, speech_model: Model, text_model: Model) -> DataFrame:
     """Transcribe each clip, and summarize the transcript."""
     summarized = summarize_transcripts(_heard(files, speech_model), text_model)
-    return _after_hearing(summarized, replies.SUMMARY_FIELDS)
+    return _after_hearing(summarized, summaries.SUMMARY_FIELDS)
 
 
 def judge_clips(files: DataFrame, speech_model: Model, text_model: Model) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from senseweave.functions.columns import first_fault, last_non_null
+from senseweave.functions.columns import compute_once, first_fault, last_non_null
 from senseweave.functions.time import HOUR, bucket_floor, bucket_of, seconds_between, utc_date
 from senseweave.inference import tasks
+from senseweave.operators import replies, summaries
 from senseweave.operators.media import accepted_files
-from senseweave.operators.replies import with_fault_by_task
 from senseweave.primitives.ordered import OrderedGroups, max_before
 from senseweave.schemas import BUCKET_SECONDS, LATENESS_SECONDS, VISION
 
@@ -33,7 +33,7 @@ def late_events(
     seconds = events.select(
         "message_id", "topic", "user_id", F.unix_seconds("event_time").alias("second")
     )
-    logs = OrderedGroups.of(seconds, ["topic"], ["message_id"]).stored_if_cut()
+    logs = OrderedGroups.of(seconds, ["topic"], ["message_id"])
     watermark = F.col("newest") - lateness_seconds
     missed_by = watermark - (bucket_floor("second", bucket_seconds) + bucket_seconds)
     late = logs.scan(newest=max_before("second")).result().where(missed_by >= 0)
@@ -152,7 +152,20 @@ def call_health(calls: DataFrame) -> DataFrame:
 
 
 def _distinct_calls(calls: DataFrame) -> DataFrame:
-    """Each call once, its body replaced by ``usable``, which is null for a failed call."""
-    judged = with_fault_by_task(calls)
-    usable = F.expr("if(body IS NOT NULL, error IS NULL, NULL)")
-    return judged.withColumn("usable", usable).drop("body", "error").distinct()
+    """Each call once, its body replaced by ``usable``: null for a failed call.
+
+    A body is judged by the checks of its task. Plain text, as from transcription, has none.
+    """
+    task = F.col("task")
+    summary_fault = summaries.summary_fault(task, summaries.stated_confidence())
+    checks = [
+        (task.isin(*summaries.SUMMARY_TASKS), summaries.SUMMARY_KEYS, summary_fault),
+        (task == tasks.JUDGE_IMAGE.name, replies.ALERT_FIELDS, replies.alert_fault()),
+        (task == tasks.DECIDE.name, replies.DECISION_FIELDS, replies.decision_fault()),
+    ]
+    judged = calls.withColumn("usable", F.when(F.isnotnull("body"), True))
+    for applies, fields, fault in checks:
+        parsed = compute_once(judged, reply=F.when(applies, replies.parsed_body(fields)))
+        usable = F.when(applies & F.col("usable"), F.isnull(fault)).otherwise(F.col("usable"))
+        judged = parsed.withColumn("usable", usable).drop("reply")
+    return judged.drop("body").distinct()

@@ -1,6 +1,6 @@
-"""Parsing, cleaning and validating the raw text that models return.
+"""Parsing and validating the raw text that models return.
 
-Every function takes rows with a ``body`` and adds typed columns and an ``error``. The typed
+Every validator takes rows with a ``body`` and adds typed columns and an ``error``. The typed
 columns are null wherever ``error`` is set, so a bad reply never fails a job and never passes for
 a good one.
 """
@@ -15,18 +15,7 @@ from pyspark.sql import functions as F
 
 from senseweave.functions.columns import compute_once, first_fault
 from senseweave.functions.json import parse_strict_object
-from senseweave.functions.numbers import clamp_confidence, is_decimal_text
-from senseweave.functions.text import clean_string_list, strip_text
-from senseweave.inference.tasks import DECIDE, DESCRIBE, JUDGE_IMAGE, SUMMARIZE
-from senseweave.schemas import (
-    ACTION_TYPES,
-    DECISIONS,
-    NOTHING_HEARD,
-    NOTHING_SEEN,
-    PRIORITIES,
-    TEXT_LIST,
-    URGENCIES,
-)
+from senseweave.schemas import ACTION_TYPES, DECISIONS, PRIORITIES, TEXT_LIST, URGENCIES
 
 # The JSON type of each field, in the order in which faults are reported.
 DECISION_FIELDS = {
@@ -47,12 +36,6 @@ ALERT_FIELDS = {
     "status": "string",
     "confidence": "number",
 }
-SUMMARY_FIELDS = ("items", "summary", "confidence")
-SUMMARY_TASKS = (DESCRIBE.name, SUMMARIZE.name)
-
-# The least and greatest number of list items that a summary promises.
-OBJECT_LIMITS = (1, 6)
-KEYWORD_LIMITS = (2, 5)
 
 _SQL_TYPES = {"boolean": "BOOLEAN", "string": "STRING", "number": "DOUBLE", "array": TEXT_LIST}
 _DECISION_CHOICES = {"decision": DECISIONS, "action_type": ACTION_TYPES, "priority": PRIORITIES}
@@ -65,14 +48,6 @@ _ALERT_FORMS = {
     "recommended_action": True,
     "status": False,
 }
-_SUMMARY_PARTS = {
-    "objects": "array",
-    "scene_description": "string",
-    "keywords": "array",
-    "transcript": "string",
-}
-# A summary may spell its confidence as text.
-_SUMMARY_KEYS = {**_SUMMARY_PARTS, "confidence": "string"}
 
 
 def calls_of(media_replies: DataFrame, *task_names: str) -> DataFrame:
@@ -81,14 +56,14 @@ def calls_of(media_replies: DataFrame, *task_names: str) -> DataFrame:
     return calls.select("reply_id", "file_id", "task", "body").distinct()
 
 
-def parse_replies(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``reply`` with the ``types`` and ``values`` of ``fields``, if the body is strict JSON."""
-    return compute_once(rows, reply=_parsed(fields))
+def parsed_body(fields: Mapping[str, str]) -> Column:
+    """The JSON ``types`` and the ``values`` of ``fields``; null unless the body is strict JSON."""
+    return parse_strict_object("body", {name: _SQL_TYPES[kind] for name, kind in fields.items()})
 
 
-def parse_summaries(rows: DataFrame) -> DataFrame:
-    """As :func:`parse_replies`, for image and audio summaries."""
-    return parse_replies(rows, _SUMMARY_KEYS)
+def parse_replies(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Add :func:`parsed_body` as the column ``reply``, which the fault expressions read."""
+    return compute_once(rows, reply=parsed_body(fields))
 
 
 def syntax_fault() -> Column:
@@ -107,90 +82,41 @@ def decision_value_fault() -> Column:
     return F.expr(f"coalesce({', '.join(faults)})")
 
 
+def decision_fault() -> Column:
+    """For parsed rows: a decision's first fault of any kind."""
+    return F.coalesce(syntax_fault(), shape_fault(DECISION_FIELDS), decision_value_fault())
+
+
+def alert_fault() -> Column:
+    """For parsed rows: a safety verdict's first fault of any kind."""
+    faults = [_in_form(name, _field_fault(name, kind)) for name, kind in ALERT_FIELDS.items()]
+    faults += [_in_form("urgency", _choice_fault("urgency", URGENCIES)), _CONFIDENCE_FAULT]
+    return F.coalesce(syntax_fault(), *map(F.expr, faults))
+
+
+def with_outcome(parsed: DataFrame, fault: Column, values: Mapping[str, str]) -> DataFrame:
+    """Replace ``reply`` by its ``error`` and, where there is none, the SQL ``values``."""
+    valid = (f"if(error IS NULL, {value}, NULL) AS {name}" for name, value in values.items())
+    return compute_once(parsed, error=fault).selectExpr("* EXCEPT (reply)", *valid)
+
+
 def validate_decisions(rows: DataFrame) -> DataFrame:
     """Add the seven decision fields, unchanged, and the reply's first fault."""
     values = {name: f"reply.values.{name}" for name in DECISION_FIELDS}
-    return _checked(parse_replies(rows, DECISION_FIELDS), _decision_fault(), values)
+    return with_outcome(parse_replies(rows, DECISION_FIELDS), decision_fault(), values)
 
 
 def validate_alerts(rows: DataFrame) -> DataFrame:
     """Add the fields of an alert or of a no-danger record, and the reply's first fault."""
     values = {name: _in_form(name, f"reply.values.{name}") for name in ALERT_FIELDS}
-    return _checked(parse_replies(rows, ALERT_FIELDS), _alert_fault(), values)
+    return with_outcome(parse_replies(rows, ALERT_FIELDS), alert_fault(), values)
 
 
 def validate_fields(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add ``fields``, given with their JSON types, for replies that have no further rules."""
     fault = F.coalesce(syntax_fault(), shape_fault(fields))
     values = {name: f"reply.values.{name}" for name in fields}
-    return with_earlier_faults(_checked(parse_replies(rows, fields), fault, values))
-
-
-def with_raw_summary(rows: DataFrame, task: Column) -> DataFrame:
-    """Add ``raw``, the uncleaned items and summary. Values that aren't text become JSON text."""
-    schema = ", ".join(f"{name} {_SQL_TYPES[kind]}" for name, kind in _SUMMARY_PARTS.items())
-    parsed = compute_once(rows, raw=F.from_json("body", schema))
-    seen = F.expr("struct(raw.objects AS items, raw.scene_description AS summary)")
-    heard = F.expr("struct(raw.keywords AS items, raw.transcript AS summary)")
-    return parsed.withColumn("raw", _by_task(task, seen, heard))
-
-
-def clean_summaries(rows: DataFrame, task: Column) -> DataFrame:
-    """Add the cleaned ``items``, ``summary`` and ``confidence`` of image or audio summaries."""
-    cleaned = F.struct(
-        clean_string_list("raw.items").alias("items"),
-        strip_text("raw.summary").alias("summary"),
-        clamp_confidence("stated").alias("confidence"),
-    )
-    parsed = compute_once(with_raw_summary(parse_summaries(rows), task), stated=stated_confidence())
-    values = {name: f"raw.{name}" for name in SUMMARY_FIELDS}
-    fault = _summary_fault(task, F.col("stated"))
-    return _checked(parsed.withColumn("raw", cleaned), fault, values).drop("raw", "stated")
-
-
-def stated_confidence() -> Column:
-    """For parsed summaries: the confidence, if it is a JSON number or a text that spells one."""
-    text = strip_text("reply.values.confidence")
-    is_number = F.expr("reply.types.confidence = 'number'")
-    return F.when(is_number | is_decimal_text(text), text.try_cast("double"))
-
-
-def with_fault_by_task(calls: DataFrame) -> DataFrame:
-    """Add the ``error`` of each body by the rules of its ``task``. Plain text has no faults."""
-    task = F.col("task")
-    checks = {
-        SUMMARY_TASKS: (_SUMMARY_KEYS, _summary_fault(task, stated_confidence())),
-        (JUDGE_IMAGE.name,): (ALERT_FIELDS, _alert_fault()),
-        (DECIDE.name,): (DECISION_FIELDS, _decision_fault()),
-    }
-    judged = calls.withColumn("error", F.lit(None))
-    for names, (fields, fault) in checks.items():
-        applies = task.isin(*names)
-        parsed = compute_once(judged, reply=F.when(applies, _parsed(fields)))
-        error = F.when(applies, fault).otherwise(F.col("error"))
-        judged = parsed.withColumn("error", error).drop("reply")
-    return judged
-
-
-def enforce_summary_limits(summaries: DataFrame) -> DataFrame:
-    """Hold cleaned summaries to the promised list sizes and sentences for nothing to report.
-
-    A clip with nothing to report has no keywords; an image may still list its objects.
-    """
-    task = F.col("task")
-    nothing = _by_task(task, NOTHING_SEEN, NOTHING_HEARD)
-    fewest, most = (_by_task(task, *limits) for limits in zip(OBJECT_LIMITS, KEYWORD_LIMITS))
-    summary = F.coalesce(F.nullif("summary", F.lit("")), nothing)
-    reports = summary != nothing
-    items = F.slice("items", 1, F.when(reports | (task == DESCRIBE.name), most).otherwise(0))
-    return summaries.withColumns(
-        {
-            "summary": summary,
-            "items": items,
-            "shortened": F.size(items) < F.size("items"),
-            "too_few": reports & (F.size(items) < fewest),
-        }
-    )
+    return with_earlier_faults(with_outcome(parse_replies(rows, fields), fault, values))
 
 
 def with_earlier_faults(rows: DataFrame, fields: Iterable[str] = (), **faults: Column) -> DataFrame:
@@ -203,41 +129,6 @@ def with_earlier_faults(rows: DataFrame, fields: Iterable[str] = (), **faults: C
     return rows.withColumn("error", error).withColumns(valid)
 
 
-def _parsed(fields: Mapping[str, str]) -> Column:
-    return parse_strict_object("body", {name: _SQL_TYPES[kind] for name, kind in fields.items()})
-
-
-def _checked(parsed: DataFrame, fault: Column, values: Mapping[str, str]) -> DataFrame:
-    valid = (f"if(error IS NULL, {value}, NULL) AS {name}" for name, value in values.items())
-    return compute_once(parsed, error=fault).selectExpr("* EXCEPT (reply)", *valid)
-
-
-def _decision_fault() -> Column:
-    return F.coalesce(syntax_fault(), shape_fault(DECISION_FIELDS), decision_value_fault())
-
-
-def _alert_fault() -> Column:
-    faults = [_in_form(name, _field_fault(name, kind)) for name, kind in ALERT_FIELDS.items()]
-    faults += [_in_form("urgency", _choice_fault("urgency", URGENCIES)), _CONFIDENCE_FAULT]
-    return F.coalesce(syntax_fault(), *map(F.expr, faults))
-
-
-def _summary_fault(task: Column, confidence: Column) -> Column:
-    def type_of(for_image: str, for_audio: str) -> Column:
-        return _by_task(task, F.col(f"reply.types.{for_image}"), F.col(f"reply.types.{for_audio}"))
-
-    faults = {
-        "bad_list": type_of("objects", "keywords") != "array",
-        "bad_summary": F.nvl(type_of("scene_description", "transcript"), F.lit("null")) == "null",
-        "bad_confidence": F.isnull(confidence),
-    }
-    return F.coalesce(syntax_fault(), first_fault(faults))
-
-
-def _by_task(task: Column, for_image: Column | str | int, for_audio: Column | str | int) -> Column:
-    return F.when(task == DESCRIBE.name, for_image).otherwise(for_audio)
-
-
 def _in_form(name: str, value: str) -> str:
     """``value`` where an alert field belongs to the reply's form; else null."""
     if name not in _ALERT_FORMS:

@@ -10,6 +10,7 @@ from senseweave.functions.numbers import finite
 from senseweave.functions.text import item_set
 from senseweave.functions.time import MINUTE, format_event_time, seconds_between
 from senseweave.primitives.asof import as_of_join
+from senseweave.schemas import TRACKED_ITEMS
 
 # Where each of the decision model's features lies in a situation, in the order it sees them.
 FEATURES = {
@@ -34,7 +35,6 @@ SITUATION_KEY = ("situation_id", "user_id")
 
 WINDOW_SECONDS = 5 * MINUTE
 LOOK_AHEAD_SECONDS = 120 * MINUTE
-TRACKED_ITEMS = ("keys", "bag")
 
 # What :func:`condense` reads from each context.
 CONTEXT_FIELDS = (

@@ -1,4 +1,9 @@
-"""Jobs that publish images, clips and fixes as events. Topics are written below ``topics``."""
+"""Jobs that publish images, clips and fixes as events.
+
+The topics are written as a ``topic_messages`` table, so ``output_dir`` can be a ``data_dir``.
+The batch jobs publish one batch per output folder, so running one again only completes that batch.
+To pick up new inputs as well, use :func:`run_producers`.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +18,7 @@ from senseweave.session import run_together
 from senseweave.sources.media import scan_clips, scan_images
 from senseweave.sources.sinks import write_table
 from senseweave.sources.storage import output_folder
-from senseweave.sources.tables import read_table, stream_table
+from senseweave.sources.tables import read_table, stream_table, table_path
 from senseweave.sources.topics import FileTopics
 from senseweave.streaming.producers import Producers, account
 from senseweave.streaming.runner import await_all
@@ -95,7 +100,7 @@ def publish_everything(
 
 
 def _open(spark: SparkSession, folder: str) -> tuple[FileTopics, Producers]:
-    topics = FileTopics(spark, f"{folder}/topics")
+    topics = FileTopics(spark, table_path(folder, "topic_messages"))
     return topics, Producers(spark, topics, folder)
 
 

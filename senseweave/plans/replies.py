@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from senseweave.inference.tasks import JUDGE_IMAGE
-from senseweave.operators import replies
+from senseweave.operators import replies, summaries
 from senseweave.sources.tables import read_table
 
 
 def clean_media_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw image descriptions and audio summaries, and mark the unusable ones."""
-    calls = replies.calls_of(read_table(spark, data_dir, "media_replies"), *replies.SUMMARY_TASKS)
-    return replies.clean_summaries(calls, F.col("task")).select(
-        "reply_id", "file_id", "task", *replies.SUMMARY_FIELDS, "error"
+    calls = replies.calls_of(read_table(spark, data_dir, "media_replies"), *summaries.SUMMARY_TASKS)
+    return summaries.clean_summaries(calls, F.col("task")).select(
+        "reply_id", "file_id", "task", *summaries.SUMMARY_FIELDS, "error"
     )
 
 
 def enforce_summary_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold cleaned summaries to the promised list sizes and sentences for nothing to report."""
     usable = clean_media_replies(spark, data_dir).where("error IS NULL")
-    return replies.enforce_summary_limits(usable.select("reply_id", "task", "summary", "items"))
+    return summaries.enforce_summary_limits(usable.select("reply_id", "task", "summary", "items"))
 
 
 def validate_decision_replies(spark: SparkSession, data_dir: str) -> DataFrame:

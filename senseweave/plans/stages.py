@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from senseweave.functions import numbers, text, time
 from senseweave.inference.tasks import TRANSCRIBE
-from senseweave.operators import events, fusion, messages, replies
+from senseweave.operators import events, fusion, messages, replies, summaries
 from senseweave.plans.decisions import decide_situations
 from senseweave.plans.defaults import media_model
 from senseweave.plans.producers import publish_everything
 from senseweave.schemas import AUDIO, LATENESS_SECONDS, MODALITIES, TOPICS, VISION
-from senseweave.sources.sinks import RevisionTable
 from senseweave.sources.storage import output_folder
 from senseweave.sources.tables import read_messages, read_table, table_path
 from senseweave.sources.topics import FileTopics, Start
@@ -55,14 +54,14 @@ def context_update_sink(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the log a day at a time, and show every version of a context that a batch emits."""
-    return _replayed_updates(spark, data_dir, output_dir, lateness_seconds=None).revisions()
+    return _replayed_updates(spark, data_dir, output_dir, lateness_seconds=None).updates()
 
 
 def watermark_late_data(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the log a day at a time behind a watermark, so that contexts lack late events."""
-    return _replayed_updates(spark, data_dir, output_dir, LATENESS_SECONDS).read()
+    return _replayed_updates(spark, data_dir, output_dir, LATENESS_SECONDS).latest()
 
 
 def decision_json_sink(
@@ -169,7 +168,7 @@ def parse_model_reply(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_string_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the objects or keywords of each parsed summary, as stated and as cleaned."""
     parsed = _summaries(spark, data_dir).where("reply IS NOT NULL")
-    return replies.with_raw_summary(parsed, F.col("task")).select(
+    return summaries.with_raw_summary(parsed, F.col("task")).select(
         "reply_id",
         F.col("raw.items").alias("stated_items"),
         text.clean_string_list("raw.items").alias("items"),
@@ -179,7 +178,7 @@ def clean_string_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def clamp_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the confidence of each parsed summary, as stated and as forced into [0, 1]."""
     parsed = _summaries(spark, data_dir).where("reply IS NOT NULL")
-    stated = parsed.select("reply_id", replies.stated_confidence().alias("stated_confidence"))
+    stated = parsed.select("reply_id", summaries.stated_confidence().alias("stated_confidence"))
     return stated.withColumn("confidence", numbers.clamp_confidence("stated_confidence"))
 
 
@@ -198,7 +197,7 @@ def check_decision_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = read_table(spark, data_dir, "media_replies")
-    return replies.parse_summaries(replies.calls_of(logged, *replies.SUMMARY_TASKS))
+    return summaries.parse_summaries(replies.calls_of(logged, *summaries.SUMMARY_TASKS))
 
 
 def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +207,7 @@ def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None, lateness_seconds: int | None
-) -> RevisionTable:
+) -> contexts.ContextLog:
     job = StreamJob(output_folder(spark, output_dir, "context_updates"), CONTINUOUSLY)
     replay_by_arrival(
         read_messages(spark, data_dir),
@@ -216,4 +215,4 @@ def _replayed_updates(
         job.path("replay"),
         lambda log: contexts.start_context_updates(log, job, lateness_seconds=lateness_seconds),
     )
-    return contexts.context_table(spark, job)
+    return contexts.ContextLog(spark, job)

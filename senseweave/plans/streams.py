@@ -16,7 +16,7 @@ from senseweave.operators.fusion import latest_events
 from senseweave.operators.messages import decode_events
 from senseweave.plans.defaults import decision_model
 from senseweave.schemas import AUDIO, BUCKET_SECONDS, DEFAULT_USER_ID
-from senseweave.sources.sinks import BATCH, BatchLog, RevisionTable
+from senseweave.sources.sinks import SNAPSHOT_EVERY, BatchLog, RevisionTable
 from senseweave.sources.storage import output_folder
 from senseweave.sources.tables import (
     read_messages,
@@ -28,7 +28,7 @@ from senseweave.sources.tables import (
 from senseweave.sources.topics import FileTopics, Start
 from senseweave.streaming import contexts, events
 from senseweave.streaming.decisions import Notifier
-from senseweave.streaming.devices import SNAPSHOT_EVERY, FeedOutages, WearSessions
+from senseweave.streaming.devices import FeedOutages, WearSessions
 from senseweave.streaming.questions import QuestionScenes
 from senseweave.streaming.replay import replay_by_arrival
 from senseweave.streaming.runner import CONTINUOUSLY, StreamJob, await_all
@@ -50,7 +50,7 @@ def stream_contexts(
     messages = FileTopics(spark, table_path(data_dir, "topic_messages")).stream(start, job.folder)
     builder = contexts.start_context_updates(messages, job, bucket_seconds, user_id)
     await_all(builder, contexts.start_quarantine(messages, job))
-    return contexts.context_table(spark, job).read()
+    return contexts.ContextLog(spark, job).latest()
 
 
 def stream_contexts_unkeyed(
@@ -75,23 +75,25 @@ def resume_contexts(
     """
     job = _job(spark, output_dir, "resume_contexts")
     topics = FileTopics(spark, job.path("topics"))
-    table = contexts.context_table(spark, job)
+    sink = contexts.ContextLog(spark, job)
     log = read_messages(spark, data_dir)
     early = (F.col("arrived_at") < F.to_timestamp(F.lit(stop_at))) & (log.topic != delayed_topic)
 
-    def run(delivery: int, arrivals: DataFrame) -> int:
+    def run(delivery: int, arrivals: DataFrame) -> None:
         topics.publish(arrivals, "arrivals", delivery)
         messages = topics.stream("earliest", job.folder)
         builder = contexts.start_context_updates(messages, job)
         await_all(builder, contexts.start_quarantine(messages, job))
-        return table.next_batch_id()
 
-    restart = run(0, log.where(early))
+    if sink.next_update_id():
+        raise FileExistsError(f"A rehearsal needs a new folder, but {job.folder} has contexts.")
+    run(0, log.where(early))
+    restart = sink.next_update_id()
     run(1, log.where(~early))
-    run_number = F.when(F.col(BATCH) < restart, 1).otherwise(2)
-    histories = table.revisions().groupBy("context_id", "user_id")
+    run_number = F.when(F.col("update_id") < restart, 1).otherwise(2)
+    histories = sink.updates().groupBy("context_id", "user_id")
     return histories.agg(
-        F.max_by(F.struct("created_at", *SECTION_NAMES), BATCH).alias("latest"),
+        F.max_by(F.struct("created_at", *SECTION_NAMES), "update_id").alias("latest"),
         F.min(run_number).alias("first_run"),
         F.max(run_number).alias("last_run"),
     ).select("context_id", "user_id", "latest.*", "first_run", "last_run")

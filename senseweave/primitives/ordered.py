@@ -93,11 +93,8 @@ class OrderedGroups:
         starts = [start for group in cuts for start in group.starts]
         sliced = _with_slice_number(rows, position, starts, positions.schema[0].dataType)
         ends = accumulate((len(group.starts) for group in cuts), initial=1)
-        return cls(sliced, keys, order, [range(*bounds) for bounds in pairwise(ends)])
-
-    def stored_if_cut(self) -> OrderedGroups:
-        """Checkpoint rows that are costly to compute, if cuts will have them read twice."""
-        return self.transform(checkpoint) if self.cut_groups else self
+        # Each scan reads cut rows twice: for the windows, and for the summaries.
+        return cls(checkpoint(sliced), keys, order, [range(*bounds) for bounds in pairwise(ends)])
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
         """Apply a change that keeps the key, order and slice columns."""

@@ -14,6 +14,9 @@ DECISIONS = ("ignore", "notify", "notify_urgent")
 ACTION_TYPES = ("missing_item_alert", "late_risk_alert", "context_warning", "none")
 PRIORITIES = ("low", "medium", "high")
 
+# The items whose presence the decision model is told about.
+TRACKED_ITEMS = ("keys", "bag")
+
 # Urgency of a safety alert, in rising order.
 URGENCIES = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
 

@@ -13,6 +13,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from senseweave.sources.storage import StoragePath
 
 BATCH = "batch"
+SNAPSHOT_EVERY = 32
+# Asks for the `_SUCCESS` marker, even on a cluster that turns it off by default.
+WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _WITHDRAWN = "withdrawn"
 _MARKER = re.compile(rf"(?P<folder>.*/{BATCH}=(?P<batch>\d+)/[^/]+)/_SUCCESS")
 _MAX_LOOKUPS = 64
@@ -57,13 +61,15 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the log's columns of a batch. A replay of a finished batch changes nothing."""
-        if self._finished([batch_id]):
-            # Spark commits a stream's state only if the batch has been read to its end.
-            rows.write.format("noop").mode("append").save()
-            return
-        folder = f"{self._path}/{BATCH}={batch_id}/attempt={uuid.uuid4()}"
-        writer = rows.selectExpr(*self._schema.names).write.format(self._format)
-        writer.option("ignoreNullFields", False).save(folder)
+        self._append(rows, rows, batch_id)
+
+    def journal(self, batch: DataFrame, outcomes: DataFrame, batch_id: int) -> DataFrame:
+        """Store the costly ``outcomes`` of a batch and read them back.
+
+        A replay gets the stored outcomes, without computing them again.
+        """
+        self._append(batch, outcomes, batch_id)
+        return self.read([batch_id])
 
     def next_batch_id(self) -> int:
         """One more than the last finished batch."""
@@ -82,6 +88,15 @@ class BatchLog:
         reader = self._spark.read.format(self._format).schema(schema)
         return reader.option("basePath", self._path).load(folders).drop("attempt")
 
+    def _append(self, batch: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        if self._finished([batch_id]):
+            # Spark commits a stream's state only if the batch has been read to its end.
+            batch.write.format("noop").mode("append").save()
+            return
+        folder = f"{self._path}/{BATCH}={batch_id}/attempt={uuid.uuid4()}"
+        writer = rows.selectExpr(*self._schema.names).write.format(self._format)
+        writer.options(ignoreNullFields=False, **WRITE_MARKER).save(folder)
+
     def _finished(self, batch_ids: Sequence[int] | None) -> dict[int, str]:
         """The folder of each finished batch. A few are looked up by name, more by a listing."""
         by_name = batch_ids and len(batch_ids) <= _MAX_LOOKUPS
@@ -125,8 +140,7 @@ class RevisionTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as the batch ``before`` found it."""
         end = self._log.next_batch_id() if before is None else before
-        start = max(end - 1, 0)
-        start -= start % self._snapshot_every if self._snapshot_every else start
+        start = self._last_snapshot(max(end - 1, 0))
         revisions = self._log.read_numbered(range(start, end))
         columns = revisions.drop(BATCH, _WITHDRAWN).columns
         if end - start > 1:
@@ -135,20 +149,16 @@ class RevisionTable:
             revisions = latest.select(*self._keys, "latest.*")
         return revisions.where(f"NOT {_WITHDRAWN}").select(*columns)
 
-    def revisions(self) -> DataFrame:
-        """Every row ever written, with its batch id in the column ``batch``."""
-        return self._log.read_numbered().where(f"NOT {_WITHDRAWN}").drop(_WITHDRAWN)
-
-    def next_batch_id(self) -> int:
-        """One more than the last batch written."""
-        return self._log.next_batch_id()
+    def _last_snapshot(self, batch_id: int) -> int:
+        """The last batch up to this one that holds the whole table, as the first always does."""
+        return batch_id - batch_id % self._snapshot_every if self._snapshot_every else 0
 
     def _packed(self, rows: DataFrame, name: str) -> DataFrame:
         values = sorted(set(rows.columns) - set(self._keys))
         return rows.select(*self._keys, F.struct(*values).alias(name))
 
     def _write(self, changes: DataFrame, batch_id: int) -> None:
-        if self._snapshot_every and batch_id and batch_id % self._snapshot_every == 0:
+        if batch_id > 0 and batch_id == self._last_snapshot(batch_id):
             stored = self.read(before=batch_id).withColumn(_WITHDRAWN, F.lit(False))
             old, new = self._packed(stored, "old"), self._packed(changes, "new")
             merged = old.join(new, self._keys, "full").withColumn("new", F.coalesce("new", "old"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from senseweave.schemas import MESSAGE, TABLES
 from senseweave.sources.storage import StoragePath
@@ -19,8 +20,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read a table's declared columns."""
+    schema = StructType.fromDDL(TABLES[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +59,15 @@ def stream_parquet(
     A backlog is worked off in batches of ``spark.senseweave.maxBytesPerTrigger``, oldest files
     first. Turn ``split_backlog`` off where row order matters and file age doesn't follow it.
     """
+    columns = StructType.fromDDL(schema).names
+    # Subfolders that hold no column of the table may come and go, so they aren't partitions.
+    partitioned = StoragePath(spark, f"{path}/{{{','.join(columns)}}}=*").matches()
     if StoragePath(spark, path).file_size() is not None:
         # The file source insists on a folder unless its path is a glob.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", not partitioned)
     if split_backlog:
         limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
         reader = reader.option("maxBytesPerTrigger", limit)
-    return reader.parquet(path)
+    return reader.parquet(path).selectExpr(*columns)

@@ -33,7 +33,10 @@ class Topics(Protocol):
 
 @dataclass(frozen=True)
 class FileTopics:
-    """Topics as Parquet files below ``path``. A replayed batch is never published twice."""
+    """Topics as Parquet files below ``path``, which also reads as a ``topic_messages`` table.
+
+    A replayed batch is never published twice.
+    """
 
     spark: SparkSession
     path: str
@@ -57,28 +60,31 @@ class FileTopics:
         return spread_small_file(messages, self.path)
 
     def _log(self, topic: str) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/{topic}", MESSAGE)
+        return BatchLog(self.spark, f"{self.path}/feed={topic}", MESSAGE)
 
 
 @dataclass(frozen=True)
 class KafkaTopics:
     """Topics in Kafka, keyed by user. Needs Spark's Kafka connector on the class path.
 
-    Spark delivers to Kafka at least once; fusion is indifferent to such resends.
+    ``options`` go to the connector as they are. Spark delivers to Kafka at least once; fusion is
+    indifferent to such resends.
     """
 
     spark: SparkSession
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def publish(self, messages: DataFrame, topic: str, batch_id: int) -> None:
-        writer = to_kafka_records(messages).write.format("kafka")
+        writer = to_kafka_records(messages).write.format(self.connector).mode("append")
         writer.options(**self._options(topic=topic)).save()
 
     def stream(self, start: Start, state_dir: str) -> DataFrame:
         _check_start(start)
         options = self._options(subscribe=",".join(TOPICS), startingOffsets=start)
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        reader = self.spark.readStream.format(self.connector).options(**options)
+        return from_kafka_records(reader.load())
 
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **own, **self.options}

@@ -10,15 +10,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from senseweave.functions.time import bucket_of
 from senseweave.operators import fusion
+from senseweave.operators.contexts import SECTION_NAMES, current_contexts
 from senseweave.operators.messages import decode_events, rejected_messages, timed_messages
-from senseweave.schemas import BUCKET_SECONDS, CONTEXT, CONTEXT_KEY, LATENESS_SECONDS, MODALITIES
-from senseweave.sources.sinks import RevisionTable, append_run
+from senseweave.schemas import BUCKET_SECONDS, CONTEXT, LATENESS_SECONDS, MODALITIES, TABLES
+from senseweave.sources.sinks import BatchLog, append_run
+from senseweave.sources.tables import table_path
 from senseweave.streaming.runner import StreamJob
 
-CONTEXTS = "contexts"
 FINAL_CONTEXTS = "final_contexts"
 
 
+class ContextLog:
+    """The builder's sink: every version of every context, numbered by the batch that emitted it.
+
+    It is laid out as a ``context_updates`` table, so the job's folder can be a ``data_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, job: StreamJob) -> None:
+        name = "context_updates"
+        self._log = BatchLog(spark, table_path(job.folder, name), TABLES[name])
+
+    def append(self, contexts: DataFrame, batch_id: int) -> None:
+        """Log the contexts that a batch has changed."""
+        self._log.append(contexts.withColumn("update_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def next_update_id(self) -> int:
+        """The number that the next batch's versions will get."""
+        return self._log.next_batch_id()
+
+    def updates(self) -> DataFrame:
+        """All versions."""
+        return self._log.read()
+
+    def latest(self) -> DataFrame:
+        """The latest version of each context."""
+        fields = ("created_at", *SECTION_NAMES)
+        contexts = self.updates()
+        # One batch holds each context only once.
+        if self.next_update_id() > 1:
+            contexts = current_contexts(contexts, *fields)
+        return contexts.select("context_id", "user_id", *fields)
+
+
 def start_context_updates(
     messages: DataFrame,
     job: StreamJob,
@@ -29,8 +62,8 @@ def start_context_updates(
 ) -> StreamingQuery:
     """Emit a context at its bucket's first event, and again whenever the bucket gets more.
 
-    Updates go to :func:`context_table`, or to the ``console``. With a ``user_id``, message keys
-    are ignored and all contexts are that user's. Events count however late they come, at the
+    Updates go to the :class:`ContextLog`, or to the ``console``. With a ``user_id``, message
+    keys are ignored and all contexts are that user's. Events count however late they come, at the
     price of state that is never dropped, unless ``lateness_seconds`` sets a limit.
     """
     if lateness_seconds is None:
@@ -42,9 +75,9 @@ def start_context_updates(
     contexts = fusion.build_contexts(events, bucket_seconds)
 
     if console:
-        return job.print_updates(CONTEXTS, contexts)
-    table = context_table(messages.sparkSession, job)
-    return job.each_batch(CONTEXTS, contexts, table.upsert, mode="update")
+        return job.print_updates("contexts", contexts)
+    log = ContextLog(messages.sparkSession, job)
+    return job.each_batch("contexts", contexts, log.append, mode="update")
 
 
 def start_quarantine(messages: DataFrame, job: StreamJob) -> StreamingQuery:
@@ -52,11 +85,6 @@ def start_quarantine(messages: DataFrame, job: StreamJob) -> StreamingQuery:
     return job.append_to_table("quarantine", rejected_messages(messages))
 
 
-def context_table(spark: SparkSession, job: StreamJob) -> RevisionTable:
-    """The sink of :func:`start_context_updates`. It keeps every update and shows the latest."""
-    return RevisionTable(spark, job.path(CONTEXTS), CONTEXT, CONTEXT_KEY)
-
-
 def watermarked_events(
     messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS, per_topic: bool = True
 ) -> DataFrame:

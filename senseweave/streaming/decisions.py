@@ -34,7 +34,7 @@ class Notifier:
         self.outbox = BatchLog(spark, job.path("outbox"), f"{_SUBJECT}, {_NOTIFICATION}", "json")
         self.quarantine = BatchLog(spark, job.path("quarantine"), f"{_SUBJECT}, {_FAILURE}")
         entry = f"{_SUBJECT}, should_act BOOLEAN, {_NOTIFICATION}, {_FAILURE}"
-        self._journal = BatchLog(spark, job.path("journal"), entry)
+        self._decisions = BatchLog(spark, job.path("journal"), entry)
         self._spark = spark
         self._job = job
         self._model = model
@@ -68,8 +68,8 @@ class Notifier:
         return self._job.each_batch("decisions", windows, decide)
 
     def _decide(self, flat_situations: DataFrame, batch_id: int) -> None:
-        self._journal.append(decisions.decide(flat_situations, self._model), batch_id)
-        decided = self._journal.read([batch_id])
+        outcomes = decisions.decide(flat_situations, self._model)
+        decided = self._decisions.journal(flat_situations, outcomes, batch_id)
         run_together(
             self._spark,
             lambda: self.outbox.append(decisions.notifications(decided), batch_id),

@@ -16,13 +16,12 @@ from senseweave.functions.time import MINUTE, bucket_floor, bucket_of
 from senseweave.operators.messages import timed_messages
 from senseweave.primitives.timeline import merge_spans, span_cell
 from senseweave.schemas import BUCKET_SECONDS, MODALITIES, TOPICS
-from senseweave.sources.sinks import RevisionTable
+from senseweave.sources.sinks import SNAPSHOT_EVERY, RevisionTable
 from senseweave.sources.storage import checkpoint
 from senseweave.streaming.runner import StreamJob
 
 SESSION_GAP_SECONDS = 5 * MINUTE
 MIN_OUTAGE_BUCKETS = 4
-SNAPSHOT_EVERY = 32
 
 _SPAN = "started_at TIMESTAMP, ended_at TIMESTAMP"
 _BITMAP_BITS = 63

@@ -36,18 +36,18 @@ class Producers:
 
     def publish_images(self, files: DataFrame, model: Model, batch_id: int = 0) -> None:
         """Describe images and publish them as vision events."""
-        self._publish(VISION, events.vision_attempts(files, model), "file_id", batch_id)
+        self._publish(VISION, files, events.vision_attempts(files, model), batch_id)
 
     def publish_clips(
         self, files: DataFrame, speech_model: Model, text_model: Model, batch_id: int = 0
     ) -> None:
         """Transcribe and summarize clips, and publish them as audio events."""
         attempts = events.audio_attempts(files, speech_model, text_model)
-        self._publish(AUDIO, attempts, "file_id", batch_id)
+        self._publish(AUDIO, files, attempts, batch_id)
 
     def publish_fixes(self, distinct_fixes: DataFrame, batch_id: int = 0) -> None:
         """Publish fixes as location events."""
-        self._publish(LOCATION, events.location_attempts(distinct_fixes), "fix_id", batch_id)
+        self._publish(LOCATION, distinct_fixes, events.location_attempts(distinct_fixes), batch_id)
 
     def start(
         self,
@@ -74,12 +74,11 @@ class Producers:
         return BatchLog(self._spark, f"{self._folder}/quarantine/{topic}", _REJECT)
 
     def _publish(
-        self, modality: Modality, attempts: DataFrame, id_column: str, batch_id: int
+        self, modality: Modality, inputs: DataFrame, attempts: DataFrame, batch_id: int
     ) -> None:
-        topic = modality.topic
-        journal = BatchLog(self._spark, f"{self._folder}/journal/{topic}", attempts.schema.toDDL())
-        journal.append(attempts, batch_id)
-        outcomes = journal.read([batch_id])
+        topic, id_column = modality.topic, "fix_id" if modality is LOCATION else "file_id"
+        log = BatchLog(self._spark, f"{self._folder}/journal/{topic}", attempts.schema.toDDL())
+        outcomes = log.journal(inputs, attempts, batch_id)
 
         messages = encode_messages(outcomes.where("error IS NULL"), modality, id_column)
         rejects = outcomes.where("error IS NOT NULL").selectExpr(
@@ -99,7 +98,7 @@ class Producers:
 def account(published: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per topic and user, how many inputs were published and rejected, and the published span."""
     sent = published.selectExpr("topic", "user_id", "get_json_object(payload, '$.timestamp') AS at")
-    inputs = sent.unionByName(rejected.select("topic", "user_id", "reason"), True)
+    inputs = sent.unionByName(rejected, allowMissingColumns=True)
     return inputs.groupBy("topic", "user_id").agg(
         F.count_if(F.isnull("reason")).alias("published"),
         F.count("reason").alias("rejected"),

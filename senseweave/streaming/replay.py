@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from senseweave.functions.time import bucket_of
 from senseweave.schemas import MESSAGE
+from senseweave.sources.sinks import WRITE_MARKER
 from senseweave.sources.storage import StoragePath
 from senseweave.sources.tables import stream_parquet
 
@@ -29,7 +30,7 @@ def replay_by_arrival(
     waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
     if not StoragePath(spark, f"{waiting}/_SUCCESS").exists():
         periods = messages.withColumn("period", bucket_of("arrived_at", period_seconds))
-        periods.write.partitionBy("period").parquet(waiting)
+        periods.write.options(**WRITE_MARKER).partitionBy("period").parquet(waiting)
     StoragePath(spark, arrived).make_folder()
     paths = StoragePath(spark, f"{waiting}/period=*").matches()
 

@@ -11,9 +11,8 @@ from senseweave.operators.messages import decode_topic
 from senseweave.primitives.ordered import OrderedGroups, max_before
 from senseweave.schemas import LOCATION
 from senseweave.session import run_together
-from senseweave.sources.sinks import BatchLog, RevisionTable
+from senseweave.sources.sinks import SNAPSHOT_EVERY, BatchLog, RevisionTable
 from senseweave.sources.storage import checkpoint
-from senseweave.streaming.devices import SNAPSHOT_EVERY
 from senseweave.streaming.runner import StreamJob
 
 _ZONE = "user_id STRING, event_time TIMESTAMP, zone_type STRING"

@@ -27,7 +27,7 @@ def run_sql(sql: str, data_dir: Path | str) -> tuple[list[str], list[Record]]:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
+                files = path / "**/*.parquet" if path.is_dir() else path
                 database.read_parquet(str(files)).to_view(name)
         result = database.sql(sql)
         return result.columns, [dict(zip(result.columns, row)) for row in result.fetchall()]

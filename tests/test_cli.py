@@ -9,7 +9,7 @@ import pytest
 from senseweave import cli
 from senseweave.inference.models import LiveModel
 from senseweave.plans.catalog import JOBS
-from senseweave.streaming.contexts import context_table
+from senseweave.streaming.contexts import ContextLog
 from senseweave.streaming.runner import StreamJob
 from tests.building import add_file, fix
 from tests.comparing import assert_matches_sql
@@ -52,7 +52,7 @@ def test_the_services_chain_from_folders_to_contexts(run, spark, tmp_path, monke
     run("build-contexts", topics=topics, output=tmp_path / "builder")
     run("build-contexts", topics=topics, output=tmp_path / "watcher", sink="console")
 
-    contexts = context_table(spark, StreamJob(str(tmp_path / "builder"))).read()
+    contexts = ContextLog(spark, StreamJob(str(tmp_path / "builder"))).latest()
     fields = ("user_id", "vision.scene_description", "audio.transcript", "location.place_label")
     seen = contexts.selectExpr(*(f"max({field})" for field in fields)).first()
     assert seen == ("ann", "A desk.", "Hello.", "office")

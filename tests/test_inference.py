@@ -64,8 +64,9 @@ def test_each_image_is_sent_once_and_fails_alone(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", media_files=[*files, file(9, "a.txt", b"cup")])
     model = logging_model(tmp_path / "calls", describe)
 
-    (event,) = JOBS["produce_vision_events"](spark, data_dir, str(tmp_path), model).collect()
-    assert event[3:] == ("2024-01-01T00:00:15", ["cup"], "data:image/png;base64", 1.0, "a.png")
+    for _ in range(2):
+        (event,) = JOBS["produce_vision_events"](spark, data_dir, str(tmp_path), model).collect()
+        assert event[3:] == ("2024-01-01T00:00:15", ["cup"], "data:image/png;base64", 1.0, "a.png")
     assert calls(tmp_path / "calls") == {f"describe:{n}": 3 if n == 1 else 1 for n in range(6)}
 
     rejects = spark.read.parquet(str(tmp_path / "quarantine" / "video_stream"))

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from senseweave.operators import replies
+from senseweave.operators import replies, summaries
 from senseweave.schemas import NO_DANGER, NOTHING_HEARD, NOTHING_SEEN
 
 ABSENT = object()
@@ -41,7 +41,7 @@ def judge(spark, operator, bodies):
 
 
 def clean_descriptions(rows):
-    return replies.clean_summaries(rows, F.lit("describe"))
+    return summaries.clean_summaries(rows, F.lit("describe"))
 
 
 def test_a_decision_reports_its_first_fault(spark):
@@ -125,7 +125,7 @@ def test_summary_limits_differ_by_modality_and_are_stable(spark):
         ("summarize", "Talk.", ["a"]),
     ]
     rows = spark.createDataFrame(given, "task STRING, summary STRING, items ARRAY<STRING>")
-    once = replies.enforce_summary_limits(rows)
+    once = summaries.enforce_summary_limits(rows)
     assert once.drop("task").collect() == [
         (NOTHING_SEEN, many[:6], True, False),
         ("A wall.", [], False, True),
@@ -133,5 +133,5 @@ def test_summary_limits_differ_by_modality_and_are_stable(spark):
         ("Talk.", many[:5], True, False),
         ("Talk.", ["a"], False, True),
     ]
-    twice = replies.enforce_summary_limits(once)
+    twice = summaries.enforce_summary_limits(once)
     assert twice.select(*rows.columns).collect() == once.select(*rows.columns).collect()

@@ -4,20 +4,35 @@ from __future__ import annotations
 
 import json
 import math
+import pickle
+from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from senseweave.plans.catalog import JOBS
 from senseweave.schemas import DEFAULT_USER_ID
 from senseweave.sources.media import scan_clips, scan_images
 from senseweave.sources.sinks import BatchLog, RevisionTable, write_table
 from senseweave.sources.storage import shared_folder
-from senseweave.sources.topics import from_kafka_records, to_kafka_records
+from senseweave.sources.topics import KafkaTopics, from_kafka_records, to_kafka_records
+from senseweave.streaming.contexts import ContextLog, start_context_updates
+from senseweave.streaming.runner import StreamJob
 from tests.building import fix, frame, message, write_tables
 from tests.comparing import assert_same_rows, stated_rows
 
+KAFKA_COLUMNS = (
+    "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP"
+)
+
 
 def make_files(folder, *names):
     for name in names:
@@ -88,19 +103,66 @@ def test_passed_and_quarantined_messages_add_up(spark, awkward_dir, awkward_tabl
 def test_messages_survive_the_shape_of_kafka_records(spark):
     sent = message(0, "audio", 0, "Zoë") | {"payload": '{"transcript": "été"}'}
     record = to_kafka_records(frame(spark, "topic_messages", [sent])).first()
-    columns = (
-        "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP"
-    )
     records = [
         (key, record.value, sent["topic"], partition, offset, sent["arrived_at"])
         for key, partition, offset in [(record.key, 0, 0), (None, 1, 0), (None, 0, 1)]
     ]
-    keyed, *unkeyed = from_kafka_records(spark.createDataFrame(records, columns)).collect()
+    keyed, *unkeyed = from_kafka_records(spark.createDataFrame(records, KAFKA_COLUMNS)).collect()
     assert keyed.asDict() == sent
     assert [row.user_id for row in unkeyed] == [DEFAULT_USER_ID] * 2
     assert keyed.message_id < unkeyed[0].message_id < unkeyed[1].message_id
 
 
+def test_kafka_topics_publish_and_subscribe_through_the_connector(spark, tmp_path):
+    class Writer(DataSourceWriter):
+        def __init__(self, options):
+            self.folder, self.topic = options["kafka.bootstrap.servers"], options["topic"]
+
+        def write(self, rows):
+            for row in rows:
+                record = (bytes(row.key), bytes(row.value), self.topic, 0, 0, datetime.now())
+                Path(self.folder, f"{self.topic}.record").write_bytes(pickle.dumps(record))
+            return WriterCommitMessage()
+
+    class Reader(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            assert options["startingOffsets"] == "earliest" and options["minPartitions"] == "4"
+            folder, topics = options["kafka.bootstrap.servers"], options["subscribe"].split(",")
+            self.paths = [Path(folder, f"{topic}.record") for topic in topics]
+
+        def initialOffset(self):
+            return {"done": False}
+
+        def read(self, start):
+            records = [pickle.loads(path.read_bytes()) for path in self.paths if path.exists()]
+            return iter([] if start["done"] else records), {"done": True}
+
+        def readBetweenOffsets(self, start, end):
+            return self.read(start)[0]
+
+    class FolderBroker(DataSource):
+        """Stands in for Spark's Kafka connector, with a folder for a broker."""
+
+        def schema(self):
+            return KAFKA_COLUMNS
+
+        def writer(self, schema, overwrite):
+            return Writer(self.options)
+
+        def simpleStreamReader(self, schema):
+            return Reader(self.options)
+
+    spark.dataSource.register(FolderBroker)
+    topics = KafkaTopics(spark, str(tmp_path), {"minPartitions": "4"}, connector="FolderBroker")
+    for sent in (message(1, "audio", 0, transcript="été"), message(2, "video", 5, objects=["cup"])):
+        topics.publish(frame(spark, "topic_messages", [sent]), sent["topic"], 0)
+
+    job = StreamJob(str(tmp_path / "builder"))
+    start_context_updates(topics.stream("earliest", job.folder), job).awaitTermination()
+    built = ContextLog(spark, job).latest().select("user_id", "audio.transcript", "vision.objects")
+    assert built.collect() == [("ann", "été", ["cup"])]
+
+
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
     make_files(tmp_path, "precious.txt")
     with pytest.raises(AnalysisException, match="already exists"):

@@ -14,7 +14,7 @@ from senseweave.inference.models import LiveModel
 from senseweave.plans.catalog import JOBS
 from senseweave.plans.streams import USER_SETTING
 from senseweave.sources.sinks import BatchLog
-from senseweave.sources.tables import stream_table
+from senseweave.sources.tables import read_table, stream_table
 from senseweave.streaming import contexts
 from senseweave.streaming.runner import STATE_DEFAULTS, StreamJob
 from tests.building import add_file, at, context_id, message, time_text, write_tables
@@ -96,7 +96,7 @@ def test_a_partial_context_is_emitted_at_once_and_completed_later(spark, tmp_pat
     late_sound = message(3, "audio", 5, transcript="hello") | {"arrived_at": at(2 * 86_400)}
     log = [message(1, "video", 0, objects=["cup"]), message(2, "video", 86_400), late_sound]
     versions = JOBS["context_update_sink"](spark, write_tables(tmp_path, topic_messages=log))
-    seen = versions.select("batch", "context_id", "vision.objects", "audio.transcript")
+    seen = versions.select("update_id", "context_id", "vision.objects", "audio.transcript")
     assert sorted(seen.collect()) == [
         (0, context_id(0), ["cup"], None),
         (1, context_id(86_400), [], None),
@@ -115,11 +115,28 @@ def test_starting_from_latest_skips_the_backlog_but_not_a_later_downtime(spark,
     untimed = message(3, "audio", 0, timestamp=None)
     add_file(tmp_path / "in", "topic_messages", [message(2, "audio", 119), untimed])
     assert run() == run() == [context_id(60)]
-    assert contexts.context_table(spark, StreamJob(str(tmp_path))).revisions().count() == 1
+    assert contexts.ContextLog(spark, StreamJob(str(tmp_path))).updates().count() == 1
     assert spark.read.parquet(str(tmp_path / "quarantine")).first().reason == "no_timestamp"
     assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
 
 
+def test_each_stage_writes_the_table_that_the_next_one_reads(spark, awkward_dir, tmp_path):
+    published, built = str(tmp_path / "published"), str(tmp_path / "built")
+    JOBS["run_producers"](spark, awkward_dir, published)
+    fused = assert_matches_sql(JOBS["fuse_contexts"](spark, published), "fuse_contexts", published)
+    assert fused == len(stated_rows("media_to_contexts", awkward_dir))
+
+    JOBS["stream_contexts"](spark, published, built)
+    compacted = JOBS["compact_context_updates"](spark, built).drop("bucket_start", "versions")
+    assert_matches_sql(compacted, "fuse_contexts", published)
+
+
+def test_a_log_partitioned_by_topic_streams_like_any_other(spark, awkward_dir, tmp_path):
+    log = read_table(spark, awkward_dir, "topic_messages")
+    log.write.partitionBy("topic").parquet(str(tmp_path / "topic_messages.parquet"))
+    assert_matches_sql(JOBS["stream_contexts"](spark, str(tmp_path)), "fuse_contexts", awkward_dir)
+
+
 def test_unkeyed_feeds_take_their_user_from_a_setting(spark, configure, tmp_path):
     configure(USER_SETTING, "grandma")
     log = [message(1, "video", 0, "ann"), message(2, "audio", 0, "bob")]
@@ -164,7 +181,7 @@ def test_a_failing_producer_leaves_the_others_running(spark, awkward_dir, tmp_pa
 
     with pytest.raises(StreamingQueryException):
         JOBS["run_producers"](spark, awkward_dir, str(tmp_path), LiveModel(refuse_to_connect))
-    positions = spark.read.parquet(str(tmp_path / "topics" / "location_stream"))
+    positions = spark.read.parquet(str(tmp_path / "topic_messages.parquet/feed=location_stream"))
     assert positions.count() == len(stated_rows("produce_location_events", awkward_dir))
 
     resumed = JOBS["run_producers"](spark, awkward_dir, str(tmp_path))
@@ -190,7 +207,11 @@ def test_the_live_assistant_decides_each_closed_situation_once(spark, tmp_path):
     reminder = (time_text(300), "notify", "Remember your keys.")
     assert run() == [reminder]
     add_file(tmp_path / "in", "topic_messages", moment(1200, "street", []) + moment(1800, "", []))
-    assert run() == [reminder, (time_text(1200), "notify_urgent", "Your lesson starts in 5 min.")]
+    assert run() == [
+        reminder,
+        (time_text(1200), "notify_urgent", "Your lesson starts in 5 min."),
+        (time_text(1500), "notify_urgent", "Your lesson starts in 0 min."),
+    ]
 
     lines = [line for path in tmp_path.glob("outbox/*/*/*.json") for line in path.open()]
     assert Counter(json.loads(line)["user_id"] for line in lines) == {"ann": 2}
