@@ -15,7 +15,7 @@ from senseweave.functions.columns import bind
 from senseweave.functions.json import to_json_line
 from senseweave.functions.text import spaced_words
 from senseweave.inference.models import ExpressionModel, LiveModel, Request
-from senseweave.schemas import DECISIONS, PRIORITIES, TRACKED_ITEMS
+from senseweave.schemas import DECISIONS, NOTHING_SEEN, PRIORITIES, TRACKED_ITEMS
 
 LEAVE_MINUTES = 30
 URGENT_MINUTES = 10
@@ -89,12 +89,13 @@ def _answer(request: Column) -> Column:
     def answer(asked: Column) -> Column:
         seen = F.array_max(asked["sightings"])
         last_seen = F.format_string("%s: last seen %s UTC.", seen["object_name"], seen["seen_at"])
-        scene = F.concat(F.lit("In view: "), F.nullif(asked["scene_description"], F.lit("")))
+        scene = asked["scene_description"]
+        in_view = F.format_string("In view: %s", scene)
         clock = F.format_string("It is now %s UTC.", F.substring(asked["asked_at"], 12, 5))
         return (
             F.when(F.isnotnull(seen), reply("history", last_seen, place(seen)))
             .when(_mentions(asked["question"], ("what time is it",)), reply("clock", clock))
-            .when(F.isnotnull(scene), reply("scene", scene, place(asked)))
+            .when(~scene.isin("", NOTHING_SEEN), reply("scene", in_view, place(asked)))
             .otherwise(reply("none", F.lit("I have nothing to go on."), place(asked)))
         )
 

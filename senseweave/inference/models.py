@@ -109,10 +109,12 @@ class RecordedModel:
 
     @classmethod
     def of_media(cls, media_replies: DataFrame) -> RecordedModel:
+        """The model whose subjects are files."""
         return cls(media_replies.withColumnRenamed("file_id", "subject_id"))
 
     @classmethod
     def of_decisions(cls, decision_replies: DataFrame) -> RecordedModel:
+        """The model whose subjects are situations."""
         calls = decision_replies.withColumnRenamed("situation_id", "subject_id")
         return cls(calls.withColumn("task", F.lit(DECIDE.name)))
 

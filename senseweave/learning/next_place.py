@@ -27,6 +27,8 @@ LEVELS = {
 # A level gets half its weight once it has seen this many moves.
 HALF_TRUST_MOVES = 2
 DAY_PART_SECONDS = 3 * HOUR
+# The model remembers this many of the commonest destinations of each circumstance.
+MAX_DESTINATIONS = 20
 
 
 def learn_next_place(stays: DataFrame, model_dir: str) -> DataFrame:
@@ -38,9 +40,10 @@ def learn_next_place(stays: DataFrame, model_dir: str) -> DataFrame:
     )
     moves = _circumstances(examples.where("NOT held_out AND label IS NOT NULL"))
     counts = moves.groupBy("circumstance", "label").agg(F.count("*").alias("moves"))
+    commonest_first = F.expr("sort_array(collect_list((moves, label AS destination)), false)")
     model = counts.groupBy("circumstance").agg(
         F.sum("moves").alias("all_moves"),
-        F.expr("collect_list((label AS destination, moves)) AS destinations"),
+        F.slice(commonest_first, 1, MAX_DESTINATIONS).alias("destinations"),
     )
     write_table(model, model_dir)
     predictions = score_next_place(examples, model_dir)

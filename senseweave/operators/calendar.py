@@ -19,21 +19,7 @@ def attendance(calendar: DataFrame, fixes: DataFrame) -> DataFrame:
     Walking a track backwards in time counts the fixes still to come, and an entry's share is that
     count at its start less that at its end. So overlapping entries cost nothing extra.
     """
-    tracks = F.explode(F.array(F.lit(""), F.lower("place_label"))).alias("track")
-    marks = (
-        fixes.where(is_filled("place_label") & F.isnotnull("captured_at"))
-        .selectExpr("user_id", "place_label", "captured_at AS at", "fix_id AS id", "0 AS sign")
-        .distinct()
-    )
-    bounds = calendar.where(is_filled("place_label") & F.expr("ends_at > starts_at")).selectExpr(
-        "user_id",
-        "place_label",
-        "entry_id AS id",
-        "stack(2, starts_at, 1, ends_at, -1) AS (at, sign)",
-    )
-    timeline = marks.unionByName(bounds).select(
-        "*", tracks, F.expr("-unix_micros(at) AS backwards"), F.expr("sign != 0 AS is_bound")
-    )
+    timeline = _fixes_and_bounds(calendar, fixes)
     is_fix = F.expr("NOT is_bound")
     walked = OrderedGroups.of(timeline, ["user_id", "track"], ["backwards", "is_bound", "id"]).scan(
         to_come=running_count(is_fix), next_fix_at=latest(F.when(is_fix, F.col("at")))
@@ -72,3 +58,22 @@ def free_slots(calendar: DataFrame, min_minutes: int = MIN_SLOT_MINUTES) -> Data
         F.col("starts_at").alias("free_until"),
         minutes.alias("free_minutes"),
     )
+
+
+def _fixes_and_bounds(calendar: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Fixes (``sign`` 0), starts (1) and ends (-1), each on the track ``""`` and on its place's."""
+    tracks = F.explode(F.array(F.lit(""), F.lower("place_label"))).alias("track")
+    marks = (
+        fixes.where(is_filled("place_label") & F.isnotnull("captured_at"))
+        .selectExpr("user_id", "place_label", "captured_at AS at", "fix_id AS id", "0 AS sign")
+        .distinct()
+    )
+    bounds = calendar.where(is_filled("place_label") & F.expr("ends_at > starts_at")).selectExpr(
+        "user_id",
+        "place_label",
+        "entry_id AS id",
+        "stack(2, starts_at, 1, ends_at, -1) AS (at, sign)",
+    )
+    return marks.unionByName(bounds).select(
+        "*", tracks, F.expr("-unix_micros(at) AS backwards"), F.expr("sign != 0 AS is_bound")
+    )

@@ -84,7 +84,7 @@ def answers(updates: DataFrame, cue_terms: DataFrame, model: Model) -> DataFrame
     The evidence is the question's scene and place, and the last sighting of any object it names.
     """
     questions = checkpoint(questions_in_context(updates, cue_terms))
-    history = _last_sightings_of_named_objects(questions, sightings(updates))
+    history = _last_sightings_of_named_objects(questions, checkpoint(sightings(updates)))
     briefed = questions.join(history, list(CONTEXT_KEY), "left").withColumn(
         "question_id", F.concat_ws("/", *CONTEXT_KEY)
     )
@@ -145,8 +145,8 @@ def _last_sightings_of_named_objects(questions: DataFrame, seen: DataFrame) -> D
 
     def phrases(spoken: Column) -> Column:
         def starting_at(_: Column, index: Column) -> Column:
-            lengths = range(1, OBJECT_NAME_WORDS + 1)
-            return F.array(*(F.array_join(F.slice(spoken, index + 1, n), " ") for n in lengths))
+            run = [F.get(spoken, index + offset) for offset in range(OBJECT_NAME_WORDS)]
+            return F.array(*(F.concat_ws(" ", *run[: last + 1]) for last in range(len(run))))
 
         return F.array_distinct(F.flatten(F.transform(spoken, starting_at)))
 

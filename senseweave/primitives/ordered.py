@@ -156,8 +156,9 @@ def _find_cuts(positions: DataFrame) -> DataFrame:
     setting = positions.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))
     slice_rows = int(setting)
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+    # Drawing by a hash lets Spark push the sample below joins and aggregations, down to the scan.
     sample = (
-        positions.withColumn("draw", F.expr("shiftrightunsigned(xxhash64(position), 2)"))
+        positions.withColumn("draw", F.expr("shiftrightunsigned(xxhash64(position.order), 2)"))
         .where(F.col("draw") < 2**62 * per_slice // slice_rows)
         .orderBy("draw")
         .limit(MAX_CUTS * per_slice)

@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from senseweave.functions.columns import compute_once
 from senseweave.sources.storage import checkpoint
 
 
@@ -30,45 +31,51 @@ def similar_sets(
     ``eligible``. All bounds use whole numbers, so a pair exactly at the threshold is kept.
     """
     sets = checkpoint(_rarest_first(members, keys).where(F.size("members") >= min_size))
-    part, whole = threshold.numerator, threshold.denominator
+    low_id, high_id = F.least("small_id", "large_id"), F.greatest("small_id", "large_id")
+    pairs = _candidates(sets, keys, threshold).where(eligible(low_id, high_id)).distinct()
+    for side in ("small", "large"):
+        renamed = sets.withColumnsRenamed({"set_id": f"{side}_id", "members": side})
+        pairs = pairs.join(renamed, [*keys, f"{side}_id"])
+    measured = compute_once(pairs, shared=F.size(F.array_intersect("small", "large")))
+    return measured.where(_is_enough("shared", threshold)).select(
+        *keys,
+        low_id.alias("low_id"),
+        high_id.alias("high_id"),
+        F.expr("shared / (small_size + large_size - shared) AS similarity"),
+    )
 
-    def reaches(overlap: str) -> str:
-        return f"({overlap}) * {part + whole} >= (small_size + large_size) * {part}"
 
-    def prefix(side: str, needed: str) -> DataFrame:
-        """The members from which on enough are ``left`` to be the first shared one."""
-        listed = sets.selectExpr("*", "posexplode(members) AS (position, member)")
-        return listed.selectExpr(
+def _candidates(sets: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
+    """A smaller and a larger set, once for each early member that they share."""
+    part, whole = threshold.numerator, threshold.denominator
+
+    def listing(side: str) -> DataFrame:
+        """Each member of each set, with how many are ``left`` from it on."""
+        return sets.selectExpr("*", "posexplode(members) AS (position, member)").selectExpr(
             *keys,
             "member",
             f"set_id AS {side}_id",
             f"bigint(size(members)) AS {side}_size",
             f"bigint(size(members) - position) AS {side}_left",
-        ).where(needed)
+        )
 
-    small = prefix("small", f"small_left * {part + whole} >= small_size * {2 * part}")
-    large = prefix("large", f"large_left * {whole} >= large_size * {part}")
-    low_id, high_id = F.least("small_id", "large_id"), F.greatest("small_id", "large_id")
-    candidates = (
+    # From the first shared member on, each set must still hold the whole overlap.
+    small = listing("small").where(f"small_left * {part + whole} >= small_size * {2 * part}")
+    large = listing("large").where(f"large_left * {whole} >= large_size * {part}")
+    return (
         small.join(large, [*keys, "member"])
         .where("small_size < large_size OR (small_size = large_size AND small_id < large_id)")
-        .where(reaches("least(small_left, large_left)"))
-        .where(eligible(low_id, high_id))
+        .where(_is_enough("least(small_left, large_left)", threshold))
         .select(*keys, "small_id", "large_id", "small_size", "large_size")
-        .distinct()
-    )
-    for side in ("small", "large"):
-        renamed = sets.withColumnsRenamed({"set_id": f"{side}_id", "members": side})
-        candidates = candidates.join(renamed, [*keys, f"{side}_id"])
-    measured = candidates.withColumn("shared", F.size(F.array_intersect("small", "large")))
-    return measured.where(reaches("shared")).select(
-        *keys,
-        low_id.alias("low_id"),
-        high_id.alias("high_id"),
-        F.expr("shared / (small_size + large_size - shared) AS similarity"),
     )
 
 
+def _is_enough(overlap: str, threshold: Fraction) -> str:
+    """Whether two sets that share ``overlap`` members reach the threshold."""
+    part, whole = threshold.numerator, threshold.denominator
+    return f"{overlap} * {part + whole} >= (small_size + large_size) * {part}"
+
+
 def _rarest_first(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     frequency = F.count("*").over(Window.partitionBy(*keys, "member"))
     rated = members.distinct().withColumn("frequency", frequency)

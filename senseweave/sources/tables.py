@@ -10,13 +10,13 @@ from senseweave.sources.storage import StoragePath
 
 BATCH_BYTES_SETTING = "spark.senseweave.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 64 * 1024**3
-# Parquet's usual row group, which is the least that one task reads.
-_ROW_GROUP_BYTES = 128 * 1024**2
+# By default Spark gives no task less of a file than this.
+_LEAST_SPLIT_BYTES = 4 * 1024**2
 
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,12 +38,12 @@ def stream_messages(spark: SparkSession, data_dir: str, split_backlog: bool = Tr
 
 
 def spread_small_file(messages: DataFrame, path: str) -> DataFrame:
-    """Repartition messages from a lone small file, which one task would read. Else do nothing."""
+    """Repartition messages from a lone file too small to keep even half of the cores busy."""
     spark = messages.sparkSession
-    size = StoragePath(spark, path).file_size()
-    if size is None or size > _ROW_GROUP_BYTES:
+    size, cores = StoragePath(spark, path).file_size(), spark.sparkContext.defaultParallelism
+    if size is None or size / _LEAST_SPLIT_BYTES >= cores / 2:
         return messages
-    return messages.repartition(spark.sparkContext.defaultParallelism, "message_id")
+    return messages.repartition(cores, "message_id")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -42,6 +42,7 @@ class WearSessions:
         self._gap = gap_seconds
 
     def start(self, messages: DataFrame) -> StreamingQuery:
+        """Follow a stream of messages."""
         events = timed_messages(messages).selectExpr(
             "user_id", "topic", "unix_seconds(event_time) AS second"
         )
@@ -98,6 +99,7 @@ class FeedOutages:
         self._block_seconds = self._block_buckets * BUCKET_SECONDS
 
     def start(self, messages: DataFrame) -> StreamingQuery:
+        """Follow a stream of messages."""
         reach = self._margin * BUCKET_SECONDS
         events = timed_messages(messages).withColumn("bucket", bucket_of("event_time"))
         blocks = self._blocks_between(F.col("bucket") - reach, F.col("bucket") + reach)

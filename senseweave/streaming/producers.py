@@ -24,8 +24,8 @@ _REJECT = "topic STRING, input_id BIGINT, user_id STRING, reason STRING, detail
 class Producers:
     """Publishes batches of inputs to ``topics``, and quarantines the failures below ``folder``.
 
-    A batch's outcomes are journalled before anything is published. So each model call is paid
-    for once, and a replay publishes the same events even if a live model would answer otherwise.
+    A batch's outcomes are journalled before anything is published. So a replay asks no model
+    again, and publishes the same events even if a live model would now answer otherwise.
     New inputs need a new ``batch_id``; an old one only completes that batch.
     """
 
@@ -76,7 +76,8 @@ class Producers:
     def _publish(
         self, modality: Modality, inputs: DataFrame, attempts: DataFrame, batch_id: int
     ) -> None:
-        topic, id_column = modality.topic, "fix_id" if modality is LOCATION else "file_id"
+        topic = modality.topic
+        id_column = "fix_id" if modality is LOCATION else "file_id"
         log = BatchLog(self._spark, f"{self._folder}/journal/{topic}", attempts.schema.toDDL())
         outcomes = log.journal(inputs, attempts, batch_id)
 

@@ -43,6 +43,7 @@ class QuestionScenes:
         self._within = within_seconds
 
     def start(self, audio: DataFrame, video: DataFrame, cue_terms: DataFrame) -> StreamingQuery:
+        """Follow the audio topic of one stream of messages, and the video topic of another."""
         speech = decode_topic(audio, AUDIO.only("transcript"))
         questions = cue_book(cue_terms, QUESTION).explode(speech, ["message_id"], heard(), ["cue"])
         scenes = decode_topic(video, VISION.only("scene_description"))

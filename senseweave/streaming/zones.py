@@ -36,6 +36,7 @@ class ZoneChanges:
         self._job = job
 
     def start(self, messages: DataFrame) -> StreamingQuery:
+        """Follow a stream whose batches come in message order."""
         decoded = decode_topic(messages, LOCATION.only("zone_type", "place_label"))
         events = decoded.where(F.isnotnull("event_time") & is_filled("zone_type"))
         return self._job.each_batch("changes", events.drop("source", "timestamp"), self._update)

@@ -59,6 +59,17 @@ def test_every_question_and_meeting_gets_a_valid_reply(spark, awkward_dir):
         assert sorted(rows) == sorted(wanted)
 
 
+def test_texts_and_lists_are_read_to_their_end(spark, tmp_path):
+    clutter = [f"thing {number}" for number in range(50_000)]
+    rambling = " ".join([*clutter, "so where are my keys?"])
+    log = [update(0, vision={"objects": [*clutter, "keys", "whiteboard"]}), said(15, rambling)]
+    data_dir = write_tables(tmp_path, context_updates=log, cue_terms=CUE_TERMS)
+    cues = JOBS["primary_cue"](spark, data_dir).orderBy("context_id").collect()
+    assert [row[2:] for row in cues] == [(None, "meeting"), ("question", None)]
+    assert JOBS["answer_questions"](spark, data_dir).first().basis == "history"
+    assert JOBS["search_contexts"](spark, data_dir, ["keys"]).count() == 2
+
+
 def test_minutes_quote_what_was_said_during_the_meeting(spark, tmp_path):
     room = {"vision": {"objects": ["whiteboard"]}}
     log = [

@@ -214,4 +214,4 @@ def test_the_live_assistant_decides_each_closed_situation_once(spark, tmp_path):
     ]
 
     lines = [line for path in tmp_path.glob("outbox/*/*/*.json") for line in path.open()]
-    assert Counter(json.loads(line)["user_id"] for line in lines) == {"ann": 2}
+    assert Counter(json.loads(line)["user_id"] for line in lines) == {"ann": 3}
