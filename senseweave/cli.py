@@ -64,9 +64,13 @@ def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
 def _build_contexts(spark: SparkSession, args: argparse.Namespace) -> None:
     job = StreamJob(args.output, args.interval)
     messages = _topics(spark, args).stream(args.start, job.folder)
-    builder = contexts.start_context_updates(
-        messages, job, args.bucket_seconds, args.user, args.lateness, args.sink == "console"
-    )
+    shape = (job, args.bucket_seconds, args.user)
+    if args.sink == "final":
+        builder = contexts.start_final_contexts(messages, *shape, _watermark(args))
+    else:
+        watermark = None if args.lateness is None else _watermark(args)
+        console = args.sink == "console"
+        builder = contexts.start_context_updates(messages, *shape, watermark, console)
     await_all(builder, contexts.start_quarantine(messages, job))
 
 
@@ -75,7 +79,12 @@ def _notify(spark: SparkSession, args: argparse.Namespace) -> None:
     notifier = Notifier(spark, job, configured_model(spark) or RULE_DECIDER)
     messages = _topics(spark, args).stream(args.start, job.folder)
     read_calendar = partial(spark.read.schema(TABLES["calendar_entries"]).parquet, args.calendar)
-    await_all(notifier.follow_topics(messages, read_calendar, args.lateness))
+    await_all(notifier.follow_topics(messages, read_calendar, _watermark(args)))
+
+
+def _watermark(args: argparse.Namespace) -> contexts.Watermark:
+    lateness = LATENESS_SECONDS if args.lateness is None else args.lateness
+    return contexts.Watermark(lateness, per_topic=args.pace == "slowest")
 
 
 def _topics(spark: SparkSession, args: argparse.Namespace) -> Topics:
@@ -92,25 +101,10 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    settings = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
-    session = argparse.ArgumentParser(add_help=False)
-    session.add_argument("--master", help="Spark master; by default that of spark-submit")
-    session.add_argument("--conf", **settings, help="a Spark setting; may be repeated")
-
-    service = argparse.ArgumentParser(add_help=False, parents=[session])
-    place = service.add_mutually_exclusive_group(required=True)
-    place.add_argument("--topics", metavar="DIR", help="folder that holds the topics")
-    place.add_argument("--kafka", metavar="HOST:PORT", help="Kafka bootstrap servers")
-    service.add_argument("--kafka-option", **settings, help="an option of the Kafka connector")
-    service.add_argument("--output", required=True, help="folder for checkpoints and output")
-    service.add_argument("--interval", help='keep running, with a batch every e.g. "15 seconds"')
-
-    consumer = argparse.ArgumentParser(add_help=False, parents=[service])
-    consumer.add_argument("--start", choices=["earliest", "latest"], default="earliest")
-
     parser = argparse.ArgumentParser(prog="senseweave", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
+    session, service, consumer = _shared_options()
 
     run = commands.add_parser("run", parents=[session], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
@@ -129,14 +123,39 @@ def _parser() -> argparse.ArgumentParser:
     produce.set_defaults(action=_produce)
 
     build = commands.add_parser("build-contexts", parents=[consumer], help="fuse the topics")
-    build.add_argument("--sink", choices=["table", "console"], default="table")
+    build.add_argument("--sink", choices=["updates", "console", "final"], default="updates")
     build.add_argument("--bucket-seconds", type=int, default=BUCKET_SECONDS)
-    build.add_argument("--lateness", type=int, metavar="SECONDS", help="drop later events")
     build.add_argument("--user", help="ignore message keys and stamp this user on all contexts")
     build.set_defaults(action=_build_contexts)
 
     notify = commands.add_parser("notify", parents=[consumer], help="decide and notify")
     notify.add_argument("--calendar", required=True, help="Parquet table of appointments")
-    notify.add_argument("--lateness", type=int, metavar="SECONDS", default=LATENESS_SECONDS)
     notify.set_defaults(action=_notify)
     return parser
+
+
+def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
+    """The options of every Spark command, of the live services, and of those that read topics."""
+    settings = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master; by default that of spark-submit")
+    session.add_argument("--conf", **settings, help="a Spark setting; may be repeated")
+
+    service = argparse.ArgumentParser(add_help=False, parents=[session])
+    place = service.add_mutually_exclusive_group(required=True)
+    place.add_argument("--topics", metavar="DIR", help="folder that holds the topics")
+    place.add_argument("--kafka", metavar="HOST:PORT", help="Kafka bootstrap servers")
+    service.add_argument("--kafka-option", **settings, help="an option of the Kafka connector")
+    service.add_argument("--output", required=True, help="folder for checkpoints and output")
+    service.add_argument("--interval", help='keep running, with a batch every e.g. "15 seconds"')
+
+    consumer = argparse.ArgumentParser(add_help=False, parents=[service])
+    consumer.add_argument("--start", choices=["earliest", "latest"], default="earliest")
+    consumer.add_argument("--lateness", type=int, metavar="SECONDS", help="drop later events")
+    consumer.add_argument(
+        "--pace",
+        choices=["slowest", "fastest"],
+        default="slowest",
+        help="the topic by which lateness is measured",
+    )
+    return session, service, consumer

@@ -31,7 +31,11 @@ class Model(Protocol):
 
 @dataclass(frozen=True)
 class Request:
-    """One call to a backend. ``key`` stays the same when Spark retries a task."""
+    """One call to a backend.
+
+    ``key`` stays the same when Spark retries a task. ``file_name`` is set for rows that have a
+    ``file_path``, since speech services tell formats apart by it.
+    """
 
     task: Task
     key: str

@@ -5,9 +5,9 @@ Hashing fixes a model's size in advance, whatever the vocabulary, and needs no p
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from senseweave.sources.storage import checkpoint
 
 HASHED_FEATURES = 2**15
+MAX_LABELS = 256
 REGULARIZATION = 1e-3
 MAX_ITERATIONS = 25
 SMOOTHING = 0.1
@@ -46,16 +47,18 @@ def score_probability(examples: DataFrame, model_dir: str) -> DataFrame:
 def learn_class(examples: DataFrame, model_dir: str) -> DataFrame:
     """Learn a text label by naive Bayes, in one pass, and give every example its ``predicted``.
 
-    Without anything to learn from, no model is saved and the prediction is null.
+    The model knows the ``MAX_LABELS`` commonest labels, which bounds its size. Without anything to
+    learn from, no model is saved and the prediction is null.
     """
     examples = checkpoint(examples)
     training = _training_rows(examples)
-    if training.isEmpty():
+    commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label")
+    labels = [row.label for row in commonest.take(MAX_LABELS)]
+    if not labels:
         return examples.drop("tokens").withColumn("predicted", F.expr("string(NULL)"))
-    numbering = StringIndexer(inputCol="known_label", outputCol="target")
+    numbering = StringIndexerModel.from_labels(labels, "label", "target", handleInvalid="skip")
     learner = NaiveBayes(labelCol="target", smoothing=SMOOTHING)
-    pipeline = Pipeline(stages=[numbering, learner])
-    pipeline.fit(training.withColumnRenamed("label", "known_label")).save(model_dir)
+    PipelineModel([numbering, learner.fit(numbering.transform(training))]).save(model_dir)
     return score_class(examples, model_dir)
 
 

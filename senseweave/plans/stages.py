@@ -16,7 +16,7 @@ from senseweave.operators import events, fusion, messages, replies, summaries
 from senseweave.plans.decisions import decide_situations
 from senseweave.plans.defaults import media_model
 from senseweave.plans.producers import publish_everything
-from senseweave.schemas import AUDIO, LATENESS_SECONDS, MODALITIES, TOPICS, VISION
+from senseweave.schemas import AUDIO, MODALITIES, TOPICS, VISION
 from senseweave.sources.storage import output_folder
 from senseweave.sources.tables import read_messages, read_table, table_path
 from senseweave.sources.topics import FileTopics, Start
@@ -54,14 +54,14 @@ def context_update_sink(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the log a day at a time, and show every version of a context that a batch emits."""
-    return _replayed_updates(spark, data_dir, output_dir, lateness_seconds=None).updates()
+    return _replayed_updates(spark, data_dir, output_dir, watermark=None).updates()
 
 
 def watermark_late_data(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the log a day at a time behind a watermark, so that contexts lack late events."""
-    return _replayed_updates(spark, data_dir, output_dir, LATENESS_SECONDS).latest()
+    return _replayed_updates(spark, data_dir, output_dir, contexts.DEFAULT_WATERMARK).latest()
 
 
 def decision_json_sink(
@@ -206,13 +206,13 @@ def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None, lateness_seconds: int | None
+    spark: SparkSession, data_dir: str, output_dir: str | None, watermark: contexts.Watermark | None
 ) -> contexts.ContextLog:
     job = StreamJob(output_folder(spark, output_dir, "context_updates"), CONTINUOUSLY)
     replay_by_arrival(
         read_messages(spark, data_dir),
         time.DAY,
         job.path("replay"),
-        lambda log: contexts.start_context_updates(log, job, lateness_seconds=lateness_seconds),
+        lambda log: contexts.start_context_updates(log, job, watermark=watermark),
     )
     return contexts.ContextLog(spark, job)

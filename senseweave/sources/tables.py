@@ -51,6 +51,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
+def batch_limit(spark: SparkSession) -> dict[str, str]:
+    """The option that bounds a file stream's micro-batches."""
+    return {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))}
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, split_backlog: bool = True
 ) -> DataFrame:
@@ -68,6 +73,5 @@ def stream_parquet(
         path = f"{folder or '.'}/{{{name}}}"
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", not partitioned)
     if split_backlog:
-        limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-        reader = reader.option("maxBytesPerTrigger", limit)
+        reader = reader.options(**batch_limit(spark))
     return reader.parquet(path).selectExpr(*columns)

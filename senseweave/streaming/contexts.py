@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,28 @@ from senseweave.streaming.runner import StreamJob
 FINAL_CONTEXTS = "final_contexts"
 
 
+@dataclass(frozen=True)
+class Watermark:
+    """How long a stream waits for late events.
+
+    Per topic, the slowest feed sets the pace: a lagging producer loses nothing, but a silent one
+    holds everything back. Otherwise the newest event of any topic sets it.
+    """
+
+    lateness_seconds: int = LATENESS_SECONDS
+    per_topic: bool = True
+
+    def events(self, messages: DataFrame) -> DataFrame:
+        """Decode a stream of messages behind this watermark."""
+        feeds = [[modality] for modality in MODALITIES] if self.per_topic else [MODALITIES]
+        delay = f"{self.lateness_seconds} seconds"
+        streams = (decode_events(messages, f).withWatermark("event_time", delay) for f in feeds)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+
+
+DEFAULT_WATERMARK = Watermark()
+
+
 class ContextLog:
     """The builder's sink: every version of every context, numbered by the batch that emitted it.
 
@@ -57,23 +80,16 @@ def start_context_updates(
     job: StreamJob,
     bucket_seconds: int = BUCKET_SECONDS,
     user_id: str | None = None,
-    lateness_seconds: int | None = None,
+    watermark: Watermark | None = None,
     console: bool = False,
 ) -> StreamingQuery:
     """Emit a context at its bucket's first event, and again whenever the bucket gets more.
 
     Updates go to the :class:`ContextLog`, or to the ``console``. With a ``user_id``, message
     keys are ignored and all contexts are that user's. Events count however late they come, at the
-    price of state that is never dropped, unless ``lateness_seconds`` sets a limit.
+    price of state that is never dropped, unless a ``watermark`` sets a limit.
     """
-    if lateness_seconds is None:
-        events = decode_events(messages)
-    else:
-        events = watermarked_events(messages, lateness_seconds)
-    if user_id is not None:
-        events = events.withColumn("user_id", F.lit(user_id))
-    contexts = fusion.build_contexts(events, bucket_seconds)
-
+    contexts = fusion.build_contexts(_events(messages, user_id, watermark), bucket_seconds)
     if console:
         return job.print_updates("contexts", contexts)
     log = ContextLog(messages.sparkSession, job)
@@ -85,31 +101,15 @@ def start_quarantine(messages: DataFrame, job: StreamJob) -> StreamingQuery:
     return job.append_to_table("quarantine", rejected_messages(messages))
 
 
-def watermarked_events(
-    messages: DataFrame, lateness_seconds: int = LATENESS_SECONDS, per_topic: bool = True
-) -> DataFrame:
-    """Decode a stream of messages and give it a watermark.
-
-    Per topic, the slowest feed sets the pace: a lagging producer loses nothing, but a silent one
-    holds everything back. Otherwise the newest event of any topic sets it.
-    """
-    feeds = [[modality] for modality in MODALITIES] if per_topic else [MODALITIES]
-    streams = (
-        decode_events(messages, feed).withWatermark("event_time", f"{lateness_seconds} seconds")
-        for feed in feeds
-    )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
-
-
 def start_final_contexts(
     messages: DataFrame,
     job: StreamJob,
     bucket_seconds: int = BUCKET_SECONDS,
-    lateness_seconds: int = LATENESS_SECONDS,
-    per_topic: bool = True,
+    user_id: str | None = None,
+    watermark: Watermark = DEFAULT_WATERMARK,
 ) -> StreamingQuery:
     """Append each context once, when the watermark closes its bucket, and then forget it."""
-    events = watermarked_events(messages, lateness_seconds, per_topic)
+    events = _events(messages, user_id, watermark)
     contexts = fusion.assemble_contexts(fusion.fuse_first_values(events, bucket_seconds))
     return job.append_to_table(FINAL_CONTEXTS, contexts)
 
@@ -137,3 +137,8 @@ def report_dropped_events(
     balance = closed.selectExpr("1L AS events").union(fused.selectExpr("-events"))
     report = balance.agg(watermark, F.zeroifnull(F.sum("events")).alias("dropped_events"))
     append_run(report, job.path("dropped_events"))
+
+
+def _events(messages: DataFrame, user_id: str | None, watermark: Watermark | None) -> DataFrame:
+    events = watermark.events(messages) if watermark else decode_events(messages)
+    return events if user_id is None else events.withColumn("user_id", F.lit(user_id))

@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from senseweave.inference.models import Model
 from senseweave.operators import decisions, fusion, situations
-from senseweave.schemas import LATENESS_SECONDS
 from senseweave.session import run_together
 from senseweave.sources.sinks import BatchLog
 from senseweave.sources.storage import checkpoint
-from senseweave.streaming.contexts import watermarked_events
+from senseweave.streaming.contexts import DEFAULT_WATERMARK, Watermark
 from senseweave.streaming.dedup import first_arrivals
 from senseweave.streaming.runner import StreamJob
 
@@ -48,14 +47,14 @@ class Notifier:
         self,
         messages: DataFrame,
         read_calendar: Callable[[], DataFrame],
-        lateness_seconds: int = LATENESS_SECONDS,
+        watermark: Watermark = DEFAULT_WATERMARK,
     ) -> StreamingQuery:
         """Fuse messages into contexts, condense those into situations, and decide each one.
 
         Both steps are windowed aggregations behind one watermark. A situation is decided when its
         five minutes have closed, and its state is then dropped. Each batch reads the calendar anew.
         """
-        fused = fusion.fuse_first_values(watermarked_events(messages, lateness_seconds))
+        fused = fusion.fuse_first_values(watermark.events(messages))
         contexts = fused.selectExpr(
             "user_id", "window", "unix_seconds(window.start) AS second", *situations.CONTEXT_FIELDS
         )

@@ -11,7 +11,7 @@ from senseweave.inference.models import LiveModel
 from senseweave.plans.catalog import JOBS
 from senseweave.streaming.contexts import ContextLog
 from senseweave.streaming.runner import StreamJob
-from tests.building import add_file, fix
+from tests.building import add_file, fix, message, write_tables
 from tests.comparing import assert_matches_sql
 
 
@@ -37,6 +37,19 @@ def test_a_result_is_written_to_the_output_folder(run, spark, awkward_dir, tmp_p
     assert_matches_sql(spark.read.parquet(str(tmp_path / "slots")), "free_slots", awkward_dir)
 
 
+def test_final_contexts_and_notifications_follow_the_chosen_pace(run, spark, tmp_path):
+    # Speech made up for the test. Only one topic is sending.
+    log = [message(1, "audio", 0, transcript="An alarm rings."), message(2, "audio", 330)]
+    write_tables(tmp_path, topic_messages=log)
+    options = {"topics": tmp_path / "topic_messages.parquet", "pace": "fastest"}
+    run("build-contexts", **options, sink="final", output=tmp_path / "out")
+    calendar = tmp_path / "calendar_entries.parquet"
+    run("notify", **options, calendar=calendar, output=tmp_path / "out")
+
+    assert spark.read.parquet(str(tmp_path / "out" / "final_contexts")).count() == 1
+    assert spark.read.json(str(tmp_path / "out" / "outbox")).first().message == "An alarm rings."
+
+
 def test_the_services_chain_from_folders_to_contexts(run, spark, tmp_path, monkeypatch):
     # A reply made up for the test, which suits every task.
     reply = json.dumps({"scene_description": "A desk.", "transcript": "Hello.", "confidence": 1})

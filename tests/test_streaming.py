@@ -146,10 +146,11 @@ def test_unkeyed_feeds_take_their_user_from_a_setting(spark, configure, tmp_path
 
 def test_the_watermark_forgets_closed_buckets_and_survives_restarts(spark, tmp_path):
     data_dir, job = write_tables(tmp_path / "in"), StreamJob(str(tmp_path))
+    any_topic = contexts.Watermark(per_topic=False)
     for number, second in enumerate([1500, 1800, 2100, 1501]):
         add_file(tmp_path / "in", "topic_messages", [message(number, "video", second)])
         messages = stream_table(spark, data_dir, "topic_messages")
-        query = contexts.start_final_contexts(messages, job, per_topic=False)
+        query = contexts.start_final_contexts(messages, job, watermark=any_topic)
         query.awaitTermination()
     final = contexts.read_final_contexts(spark, job).select("context_id", "events")
     assert sorted(final.collect()) == [(context_id(1500), 1), (context_id(1800), 1)]
