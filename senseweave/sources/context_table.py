@@ -49,7 +49,8 @@ class ContextTable:
         self._finish_last_merge()
         merge_id = self._staged.next_batch_id()
         new = checkpoint(new)
-        # Context ids span under 40,000 years, so their dates always fit in a broadcast.
+        # Context ids span under 40,000 years, so their dates always fit in a broadcast. The filter
+        # drops nothing, but Spark prunes partitions by a join only if that side has one.
         dates = F.broadcast(new.select(DATE).where(F.col(DATE) >= "1970-01-01").distinct())
         merged = combine(self.read().join(dates, DATE, "left_semi"), new)
         self._staged.append(merged.withColumn("merge_id", F.lit(merge_id).cast("bigint")), merge_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from senseweave.functions.media import EXTENSIONS
 from senseweave.schemas import AUDIO, DEFAULT_USER_ID, MEDIA_FILE, VISION
 from senseweave.sources.storage import StoragePath
-from senseweave.sources.tables import batch_limit
+from senseweave.sources.tables import file_stream
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -47,7 +47,7 @@ def scan_clips(
 def _scan(
     spark: SparkSession, folder: str, modality: str, user_id: str | None, streaming: bool
 ) -> DataFrame:
-    reader = spark.readStream.options(**batch_limit(spark)) if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     files = (
         reader.format("binaryFile")
         .schema(_BINARY_FILE)

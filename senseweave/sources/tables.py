@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from senseweave.schemas import MESSAGE, TABLES
@@ -10,6 +11,7 @@ from senseweave.sources.storage import StoragePath
 
 BATCH_BYTES_SETTING = "spark.senseweave.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 64 * 1024**3
+_ANY_AGE = "36500d"
 # By default Spark gives no task less of a file than this.
 _LEAST_SPLIT_BYTES = 4 * 1024**2
 
@@ -51,19 +53,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def batch_limit(spark: SparkSession) -> dict[str, str]:
-    """The option that bounds a file stream's micro-batches."""
-    return {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))}
+def file_stream(spark: SparkSession, split_backlog: bool = True) -> DataStreamReader:
+    """A reader that takes every new file, even one dated long ago, which Spark would skip.
+
+    A backlog is worked off in batches of ``spark.senseweave.maxBytesPerTrigger``, oldest files
+    first. Turn ``split_backlog`` off where row order matters and file age doesn't follow it.
+    """
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return reader.option("maxBytesPerTrigger", limit) if split_backlog else reader
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, split_backlog: bool = True
 ) -> DataFrame:
-    """Stream a Parquet file, or all Parquet files below a folder.
-
-    A backlog is worked off in batches of ``spark.senseweave.maxBytesPerTrigger``, oldest files
-    first. Turn ``split_backlog`` off where row order matters and file age doesn't follow it.
-    """
+    """Stream a Parquet file, or all Parquet files below a folder, by :func:`file_stream`."""
     columns = StructType.fromDDL(schema).names
     # Subfolders that hold no column of the table may come and go, so they aren't partitions.
     partitioned = StoragePath(spark, f"{path}/{{{','.join(columns)}}}=*").matches()
@@ -71,7 +75,5 @@ def stream_parquet(
         # The file source insists on a folder unless its path is a glob.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", not partitioned)
-    if split_backlog:
-        reader = reader.options(**batch_limit(spark))
-    return reader.parquet(path).selectExpr(*columns)
+    reader = file_stream(spark, split_backlog).option("recursiveFileLookup", not partitioned)
+    return reader.schema(schema).parquet(path).selectExpr(*columns)

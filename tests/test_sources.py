@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import pickle
 from datetime import datetime
 from pathlib import Path
@@ -60,6 +61,16 @@ def test_a_folder_per_user(spark, tmp_path):
     assert len({row.file_id for row in found}) == 2
 
 
+def test_a_folder_stream_takes_a_picture_that_was_taken_long_ago(spark, tmp_path):
+    job = StreamJob(str(tmp_path / "out"))
+    for name, taken_at in (("new.jpg", 1_700_000_000), ("old.jpg", 1_000_000_000)):
+        make_files(tmp_path / "in", name)
+        os.utime(tmp_path / "in" / name, (taken_at, taken_at))
+        images = scan_images(spark, str(tmp_path / "in"), streaming=True)
+        job.append_to_table("seen", images).awaitTermination()
+    assert spark.read.parquet(job.path("seen")).count() == 2
+
+
 def test_a_missing_folder_is_an_error_for_images_only(spark, tmp_path):
     data_dir, missing = write_tables(tmp_path / "in"), str(tmp_path / "missing")
     with pytest.raises(FileNotFoundError):
