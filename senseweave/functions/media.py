@@ -12,6 +12,8 @@ EXTENSIONS = {
     "vision": ("jpg", "jpeg", "png", "webp"),
     "audio": ("mp3", "wav", "m4a", "flac", "ogg"),
 }
+# Extensions that are their own MIME subtype.
+_IMAGE_SUBTYPES = ("png", "webp", "gif", "bmp", "tiff", "heic")
 
 
 def file_extension(path: ColumnOrName) -> Column:
@@ -30,9 +32,9 @@ def media_status(modality: ColumnOrName, path: ColumnOrName) -> Column:
 
 
 def image_mime_type(path: ColumnOrName) -> Column:
-    """An image's MIME type by its extension; JPEG unless the name says PNG or WebP."""
+    """An image's MIME type by its extension; JPEG unless the name says otherwise."""
     extension = file_extension(path)
-    subtype = F.when(extension.isin("png", "webp"), extension).otherwise("jpeg")
+    subtype = F.when(extension.isin(*_IMAGE_SUBTYPES), extension).otherwise("jpeg")
     return F.concat(F.lit("image/"), subtype)
 
 

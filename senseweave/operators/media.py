@@ -53,10 +53,9 @@ def accepted_files(files: DataFrame, modality: Modality | None = None) -> DataFr
     return files.where(media_status("modality", "file_path") == "accepted")
 
 
-def image_requests(files: DataFrame) -> DataFrame:
+def as_data_urls(images: DataFrame) -> DataFrame:
     """Every readable image as a data URL."""
-    images = accepted_files(files, VISION).where("content IS NOT NULL")
-    return images.select(
+    return images.where("content IS NOT NULL").select(
         "file_id",
         F.col("file_path").alias("media_ref"),
         image_mime_type("file_path").alias("mime_type"),

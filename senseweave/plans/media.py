@@ -11,6 +11,7 @@ from senseweave.inference.reuse import infer_once
 from senseweave.inference.tasks import TRANSCRIBE
 from senseweave.operators import media
 from senseweave.plans.defaults import media_model, recorded_media
+from senseweave.schemas import VISION
 from senseweave.sources.storage import output_folder
 from senseweave.sources.tables import read_table
 
@@ -22,7 +23,8 @@ def media_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare every image as a base64 data URL for a vision model."""
-    return media.image_requests(read_table(spark, data_dir, "media_files"))
+    files = read_table(spark, data_dir, "media_files")
+    return media.as_data_urls(media.accepted_files(files, VISION))
 
 
 def describe_images(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:

@@ -11,10 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from senseweave.functions import numbers, text, time
+from senseweave.functions.json import to_json_text
 from senseweave.inference.tasks import TRANSCRIBE
-from senseweave.operators import events, fusion, messages, replies, summaries
+from senseweave.operators import (
+    decisions,
+    events,
+    fusion,
+    media,
+    messages,
+    replies,
+    situations,
+    summaries,
+)
 from senseweave.plans.decisions import decide_situations
-from senseweave.plans.defaults import media_model
+from senseweave.plans.defaults import decision_model, media_model
 from senseweave.plans.producers import publish_everything
 from senseweave.schemas import AUDIO, MODALITIES, TOPICS, VISION
 from senseweave.sources.storage import output_folder
@@ -75,6 +85,12 @@ def decision_json_sink(
     )
 
 
+def media_data_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every file of the image folders for a vision model, even those a producer skips."""
+    files = read_table(spark, data_dir, "media_files")
+    return media.as_data_urls(files.where(F.col("modality") == VISION.name))
+
+
 def vision_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each image's event, or tell why there is none, without publishing anything."""
     files = read_table(spark, data_dir, "media_files")
@@ -182,6 +198,25 @@ def clamp_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return stated.withColumn("confidence", numbers.clamp_confidence("stated_confidence"))
 
 
+def flatten_situation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the features of each situation as it was delivered, with user, time and repeats."""
+    return situations.features(read_table(spark, data_dir, "situations"))
+
+
+def decision_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the JSON that the decision model is sent for each situation, without writing it."""
+    flat = situations.flatten(read_table(spark, data_dir, "situations"))
+    request = to_json_text(situations.decision_request()).alias("request")
+    return flat.select(*situations.SITUATION_KEY, request)
+
+
+def decide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the model's raw answer beside each situation's decision, without writing anything."""
+    flat = situations.flatten(read_table(spark, data_dir, "situations"))
+    decided = decisions.decide(flat, decision_model(spark, data_dir))
+    return decided.select(*situations.SITUATION_KEY, *replies.DECISION_FIELDS, "error", "body")
+
+
 def check_decision_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first missing or wrongly typed field of each decision reply that is JSON."""
     fault = replies.shape_fault(replies.DECISION_FIELDS).alias("error")

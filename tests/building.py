@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+import zlib
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -52,7 +53,7 @@ def message(
 def update(seconds: int, user_id: str = "ann", **sections: Record) -> Record:
     """The only version of a context."""
     return {
-        "update_id": hash((user_id, seconds)),
+        "update_id": zlib.crc32(f"{user_id} {seconds}".encode()),
         "user_id": user_id,
         "context_id": context_id(seconds),
         "created_at": time_text(seconds),

@@ -137,6 +137,8 @@ def test_requests_give_back_the_features(spark, awkward_dir, tmp_path):
         assert row.known_features == sum(v is not None for v in request["context"].values())
         contexts.append({"situation_id": row.situation_id, **request["context"]})
     assert_same_rows(contexts, stated_rows("flatten_situations", awkward_dir))
+    previewed = JOBS["decision_request"](spark, awkward_dir).drop("user_id").collect()
+    assert sorted(previewed) == sorted(row[:2] for row in rows)
 
     written = "".join(path.read_text("utf-8") for path in (tmp_path / "requests").glob("*.json"))
     assert written.count("\n") == len(rows) and "café" in written
