@@ -10,6 +10,7 @@ from senseweave.functions.numbers import valid_confidence
 from senseweave.functions.text import item_set, words
 from senseweave.functions.time import MINUTE, parse_event_time
 from senseweave.operators.contexts import current_contexts
+from senseweave.schemas import TEXT_LIST
 
 # One block of time in every five is held out. Rows from the same minutes resemble each other, so
 # splitting them at random would flatter a model.
@@ -17,6 +18,20 @@ BLOCK_SECONDS = 5 * MINUTE
 BLOCKS_PER_CYCLE = 5
 
 _APPOINTMENT_STEPS_MINUTES = (0, 5, 10, 15, 20, 30, 45, 60)
+_DECISION_COMBINATIONS = (
+    ("location",),
+    ("activity",),
+    ("intent",),
+    ("urgency",),
+    ("due",),
+    ("intent", "keys"),
+    ("intent", "bag"),
+    ("intent", "keys", "keys_sure"),
+    ("intent", "bag", "bag_sure"),
+    ("due", "location"),
+    ("soon", "urgency"),
+    ("soon", "location", "calendar_event"),
+)
 
 
 def is_held_out(second: ColumnOrName) -> Column:
@@ -38,21 +53,8 @@ def decision_examples(decisions: DataFrame) -> DataFrame:
             "soon": F.expr("time_to_event_min BETWEEN 0 AND 30"),
         }
     )
-    combinations = (
-        ("location",),
-        ("activity",),
-        ("intent",),
-        ("urgency",),
-        ("due",),
-        ("intent", "keys"),
-        ("intent", "bag"),
-        ("intent", "keys", "keys_sure"),
-        ("intent", "bag", "bag_sure"),
-        ("due", "location"),
-        ("soon", "urgency"),
-        ("soon", "location", "calendar_event"),
-    )
-    crossed = F.array(*(F.to_json(F.struct(*names)) for names in combinations))
+    hashes = (F.xxhash64(F.lit("+".join(names)), *names) for names in _DECISION_COMBINATIONS)
+    crossed = F.array(*hashes).cast(TEXT_LIST)
     return coarse.select(
         "situation_id",
         is_held_out(F.unix_seconds(parse_event_time("timestamp_end"))),

@@ -18,7 +18,7 @@ SHARES = tuple(f"{zone}_share" for zone in ZONES)
 ROUTINES = 4
 STARTS = 4
 MAX_ITERATIONS = 100
-_PROFILES_PER_TASK = 500_000
+_PROFILES_PER_TASK = 20_000
 
 
 def zone_shares(fixes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -27,8 +28,14 @@ def replay_by_arrival(
     interrupted replay goes on where it stopped. Returns the stopped query.
     """
     spark = messages.sparkSession
-    waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-    if not StoragePath(spark, f"{waiting}/_SUCCESS").exists():
+    arrived = f"{folder}/arrived"
+    staged = StoragePath(spark, f"{folder}/waiting-*/_SUCCESS").matches()
+    if staged:
+        waiting = staged[0].removesuffix("/_SUCCESS")
+        # A restarted query acts on its last watermark only once a new file makes it run a batch.
+        messages.limit(0).write.mode("append").parquet(f"{arrived}/resumed")
+    else:
+        waiting = f"{folder}/waiting-{uuid.uuid4().hex}"
         periods = messages.withColumn("period", bucket_of("arrived_at", period_seconds))
         periods.write.options(**WRITE_MARKER).partitionBy("period").parquet(waiting)
     StoragePath(spark, arrived).make_folder()

@@ -6,6 +6,7 @@ import json
 import random
 from collections import Counter
 from functools import partial
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from senseweave.inference.models import LiveModel
 from senseweave.plans.catalog import JOBS
 from senseweave.plans.streams import USER_SETTING
 from senseweave.sources.sinks import BatchLog
+from senseweave.sources.storage import StoragePath
 from senseweave.sources.tables import read_table, stream_table
 from senseweave.streaming import contexts
 from senseweave.streaming.runner import STATE_DEFAULTS, StreamJob
@@ -173,7 +175,37 @@ def test_dropped_events_are_counted_one_by_one(spark, tmp_path):
         (context,) = JOBS["stream_final_contexts"](spark, data_dir, str(tmp_path)).collect()
         assert (context.context_id, context.vision.timestamp) == (context_id(0), None)
     reports = spark.read.parquet(str(tmp_path / "dropped_events"))
-    assert reports.select("watermark", "dropped_events").collect() == [(at(15), 3)]
+    assert reports.select("watermark", "dropped_events").collect() == [(at(15), 3)] * 2
+
+
+def test_a_replay_stopped_before_it_emitted_closed_buckets_emits_them_on_resuming(
+    spark, configure, tmp_path
+):
+    closing = [message(n, topic, 45) for n, topic in enumerate(["video", "audio", "location"])]
+    data_dir = write_tables(tmp_path / "in", topic_messages=[message(9, "audio", 0), *closing])
+
+    def run(reaches_the_emitting_batch):
+        configure("spark.sql.streaming.noDataMicroBatches.enabled", reaches_the_emitting_batch)
+        return JOBS["stream_final_contexts"](spark, data_dir, str(tmp_path)).count()
+
+    assert [run(False), run(True), run(True)] == [0, 1, 1]
+
+
+def test_an_interrupted_replay_ends_like_an_uninterrupted_one(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    move_to, moves = StoragePath.move_to, count()
+
+    def move_only_twice(source, target):
+        if next(moves) == 2:
+            raise OSError("The machine went down.")
+        move_to(source, target)
+
+    monkeypatch.setattr(StoragePath, "move_to", move_only_twice)
+    with pytest.raises(OSError):
+        JOBS["stream_final_contexts"](spark, awkward_dir, str(tmp_path))
+    resumed = JOBS["stream_final_contexts"](spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(resumed, "stream_final_contexts", awkward_dir)
 
 
 def test_a_failing_producer_leaves_the_others_running(spark, awkward_dir, tmp_path):
