@@ -1,8 +1,10 @@
-"""Exact set-similarity self-join by prefix, length and position filtering.
+"""Exact set-similarity self-join by prefix, position and bitmap filtering.
 
-See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008). With each
-set's members sorted rarest first, two sets can only be similar enough if they share one of their
-first few members. So sets meet through rare members, and common ones pair nothing.
+With each set's members sorted rarest first, two sets can only be similar enough if they share one
+of their first few members. So sets meet through rare members, and common ones pair nothing; see
+Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008). Most sets that
+meet are then told apart by small bitmaps of their members, before any pair is shuffled; see Sandes
+et al., "Bitmap Filter" (2017).
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from senseweave.functions.columns import compute_once
 from senseweave.sources.storage import checkpoint
 
+_BITMAP_WORDS = range(4)
+
 
 def similar_sets(
     members: DataFrame,
@@ -57,15 +61,19 @@ def _candidates(sets: DataFrame, keys: Sequence[str], threshold: Fraction) -> Da
             f"set_id AS {side}_id",
             f"bigint(size(members)) AS {side}_size",
             f"bigint(size(members) - position) AS {side}_left",
+            f"bitmap AS {side}_bitmap",
         )
 
     # From the first shared member on, each set must still hold the whole overlap.
     small = listing("small").where(f"small_left * {part + whole} >= small_size * {2 * part}")
     large = listing("large").where(f"large_left * {whole} >= large_size * {part}")
+    # Each bit in which the bitmaps differ stands for a member that only one of the sets has.
+    apart = " + ".join(f"bit_count(small_bitmap[{n}] ^ large_bitmap[{n}])" for n in _BITMAP_WORDS)
     return (
         small.join(large, [*keys, "member"])
         .where("small_size < large_size OR (small_size = large_size AND small_id < large_id)")
         .where(_is_enough("least(small_left, large_left)", threshold))
+        .where(_is_enough(f"((small_size + large_size - ({apart})) div 2)", threshold))
         .select(*keys, "small_id", "large_id", "small_size", "large_size")
     )
 
@@ -80,4 +88,6 @@ def _rarest_first(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     frequency = F.count("*").over(Window.partitionBy(*keys, "member"))
     rated = members.distinct().withColumn("frequency", frequency)
     in_order = F.expr("sort_array(collect_list((frequency, member))).member AS members")
-    return rated.groupBy(*keys, "set_id").agg(in_order)
+    hashed = rated.withColumn("bit", F.pmod(F.hash("member"), 64 * len(_BITMAP_WORDS)))
+    words = (F.expr(f"bit_or(if(bit div 64 = {n}, 1L << (bit & 63), 0L))") for n in _BITMAP_WORDS)
+    return hashed.groupBy(*keys, "set_id").agg(in_order, F.array(*words).alias("bitmap"))
