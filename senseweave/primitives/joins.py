@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from senseweave.sources.storage import checkpoint
 
 SALTS = 1024
+BROADCAST_SETTING = "spark.senseweave.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024**2
 
 
@@ -36,12 +37,33 @@ def salted_lookup(
     return _join_copies(salted, _salts_by_group(salted).join(entries, "_group"), "left")
 
 
-def checkpoint_for_lookup(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Checkpoint a join's lookup side, and mark it for broadcast if it measures small enough."""
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """As :func:`salted_lookup`, but without a shuffle if the ``table`` measures small enough."""
+    stored, is_small = _measured(table, None)
+    if not is_small:
+        return salted_lookup(rows, stored, keys, spread_by)
+    entries = F.broadcast(stored.withColumn("_group", F.struct(*keys)).drop(*keys))
+    return rows.withColumn("_group", F.struct(*keys)).join(entries, "_group", "left").drop("_group")
+
+
+def checkpoint_for_lookup(rows: DataFrame, limit: int | None = None) -> DataFrame:
+    """Checkpoint a join's lookup side, and mark it for broadcast if it measures small enough.
+
+    The ``limit`` in bytes defaults to the setting ``spark.senseweave.broadcastBytes``.
+    """
+    stored, is_small = _measured(rows, limit)
+    return F.broadcast(stored) if is_small else stored
+
+
+def _measured(rows: DataFrame, limit: int | None) -> tuple[DataFrame, bool]:
+    if limit is None:
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     measured = Observation()
     size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))).alias("bytes")
     stored = checkpoint(rows.observe(measured, size))
-    return F.broadcast(stored) if (measured.get.get("bytes") or 0) <= limit else stored
+    return stored, (measured.get.get("bytes") or 0) <= limit
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:

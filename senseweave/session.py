@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -46,3 +47,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 def ship_code_with_tasks() -> None:
     """Send this package's Python helpers inside each task, so executors needn't install it."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+def broadcast_with_code(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast an object of one of this package's classes, together with that class."""
+    ship_code_with_tasks()
+    return spark.sparkContext.broadcast(_Parcel(cloudpickle.dumps(value)))
+
+
+class _Parcel(bytes):
+    """A pickle that unpacks itself, as broadcasts use the plain pickler, which can't send code."""
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
