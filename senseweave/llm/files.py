@@ -1,0 +1,18 @@
+"""Reaching shared storage from Python tasks."""
+
+from __future__ import annotations
+
+import os
+from urllib.parse import quote, urlsplit
+
+from pyarrow import fs
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a plain path or a URI (file, hdfs, s3, s3a, gs, abfs), and its path."""
+    scheme = urlsplit(path).scheme
+    if not scheme:
+        return fs.LocalFileSystem(), os.path.abspath(path)
+    if scheme == "s3a":
+        path = "s3" + path.removeprefix(scheme)
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
