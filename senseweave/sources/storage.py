@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from urllib.parse import quote, urlsplit
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -37,6 +40,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """For Python tasks: the file system of a plain path or a URI, and the path within it.
+
+    The schemes are those that Arrow knows, such as file, hdfs, s3, gs and abfs, and also s3a.
+    """
+    scheme = urlsplit(path).scheme
+    if not scheme:
+        return fs.LocalFileSystem(), os.path.abspath(path)
+    if scheme == "s3a":
+        path = "s3" + path.removeprefix(scheme)
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+
+
 class StoragePath:
     """A path on any file system that Spark can read."""
 
@@ -75,6 +91,20 @@ class StoragePath:
         """Create an empty file here, unless there is one."""
         self._system.createNewFile(self._path)
 
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._system.create(self._path)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
     def move_to(self, target: StoragePath) -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self._path} to {target._path}")
