@@ -67,8 +67,8 @@ def read_pages(spark: SparkSession, folder: str, **derived: Column) -> DataFrame
     page_id = F.col("headers")[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id")
 
     def scan(record_type: str, *columns: str) -> DataFrame:
-        records = read_warc(spark, folder, ["record_type", "target_uri", "headers", *columns])
-        chosen = records.where(F.col("record_type") == record_type)
+        wanted = ["record_type", "target_uri", "headers", *columns]
+        chosen = read_warc(spark, folder, wanted, F.col("record_type") == record_type)
         return chosen.select(page_id, F.col("target_uri").alias("url"), "record_type", *columns)
 
     page = ["page_id", "url", "record_type"]

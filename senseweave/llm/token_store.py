@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from senseweave.llm import ragged
-from senseweave.llm.files import locate
 from senseweave.llm.plane_files import Layout, PlaneReader, PlaneWriter
 from senseweave.llm.texts import chunks, text_bytes, unpack
 from senseweave.llm.vocabulary import PieceMemo, read_tokenizer
 from senseweave.session import broadcast_with_code, ship_code_with_tasks
-from senseweave.sources.storage import StoragePath
+from senseweave.sources.storage import StoragePath, locate
 
 _ENCODE_BYTES = 64 * 1024
 _READ_IDS = 1024**2

@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from senseweave.llm.files import locate
 from senseweave.llm.texts import unpack
+from senseweave.sources.storage import locate
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MEMO_BYTES = 48 * 1024**2

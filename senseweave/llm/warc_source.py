@@ -17,12 +17,12 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from senseweave.llm.files import locate
 from senseweave.llm.warc_records import (
     NAMED_FIELDS,
     Record,
@@ -31,6 +31,7 @@ from senseweave.llm.warc_records import (
     read_headers,
 )
 from senseweave.session import ship_code_with_tasks
+from senseweave.sources.storage import locate
 
 _FILTERABLE = {"file": "string", **dict.fromkeys(NAMED_FIELDS, "string"), "content_length": "long"}
 _BLOCK = {"http_status": "int", "http_headers": "map<string, string>", "payload": "binary"}
@@ -53,19 +54,27 @@ _COMPARISONS = {
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available in a session, and allow filters to reach it."""
+    """Make ``format("warc")`` available in a session, and allow filters to reach it.
+
+    Spark 4.1 keeps the filters last pushed to a Python source for later scans of the same
+    ``load()``. So load once for each scan, or use :func:`read_warc`, which is safe to reuse.
+    """
     ship_code_with_tasks()
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), **options: object
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMNS),
+    where: Column | str = "true",
+    **options: object,
 ) -> DataFrame:
-    """The records of an archive, or of all archives below a folder.
+    """The records of an archive, or of all archives below a folder, that meet ``where``.
 
-    Spark doesn't prune the columns of a Python source, so name the ``columns`` that you need.
-    Spark also keeps pushed filters with the loaded source: call this anew for each query.
+    Spark pushes the header predicates of ``where`` into the scan. It doesn't prune the columns of a
+    Python source, so name the ``columns`` that you and ``where`` need.
 
     Options: ``partitionBytes`` of files per task at most (128 MiB), unless one file is larger;
     ``minPartitions`` (the default parallelism); and ``ignoreCorruptFiles``, to keep the records
@@ -74,7 +83,9 @@ def read_warc(
     register_warc(spark)
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
     options = {"minPartitions": spark.sparkContext.defaultParallelism, **options}
-    return spark.read.format("warc").schema(schema).options(**options).load(path)
+    records = spark.read.format("warc").schema(schema).options(**options).load(path).where(where)
+    # Filters aren't pushed past a metric, so those of later queries can't change this scan.
+    return records.observe(f"warc-{uuid.uuid4().hex}", F.count("*").alias("records"))
 
 
 class WarcSource(source.DataSource):
