@@ -78,19 +78,23 @@ class Lexicon:
         )
     )
     exceptions: tuple[str, ...] = HARMLESS_PHRASES
-    threshold: float = 0.08
+    threshold: float = 0.06
 
 
 class Folding(dict):
-    """Folds case, accents, width and look-alikes, drops invisible marks and blanks punctuation."""
+    """Folds case, width, styles and look-alikes, drops invisible marks and blanks punctuation.
+
+    Accented letters stay, as they tell words apart in many languages.
+    """
 
     _letters = {twin: letter for letter, twins in LOOK_ALIKES.items() for twin in twins}
 
     def words(self, text: str) -> list[str]:
+        text = unicodedata.normalize("NFC", text)
         return _SIGN_IN_WORD.sub(lambda sign: _SIGNS[sign[0]], text).translate(self).split()
 
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", chr(code)).casefold()
+        parts = unicodedata.normalize("NFKC", chr(code)).lower()
         visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Me", "Cf"))
         self[code] = "".join(self._letters.get(p, p) if p.isalnum() else " " for p in visible)
         return self[code]

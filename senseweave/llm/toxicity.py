@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -14,13 +16,16 @@ from senseweave.llm import ragged
 from senseweave.llm.keys import repeated_keys
 from senseweave.llm.lexicon import Folding, Lexicon, Matcher
 from senseweave.llm.minhash import Similarity, sketch_texts
-from senseweave.llm.texts import over_texts, unpack
+from senseweave.llm.texts import chunks, over_texts, text_bytes, unpack
 from senseweave.session import ship_code_with_tasks
 from senseweave.sources.storage import checkpoint
 
 _STEM_LENGTHS = range(4, 9)
-# A learned term must be this many times as common in toxic examples as in clean ones.
-_LEAST_LIFT = 40.0
+# Before any evidence, one term in a thousand is taken to be abusive.
+_PRIOR_ODDS = 1e-3
+# How many times as common a term is in toxic texts as in clean ones, for no and for full weight.
+_HARMLESS_LIFT, _ABUSIVE_LIFT = 8.0, 100.0
+_LEAST_WEIGHT = 0.1
 _COPY_TEST = Similarity(band_rows=1)
 
 
@@ -48,11 +53,12 @@ def learn_lexicon(
     examples_per_label: int = 10_000,
     max_terms: int = 20_000,
 ) -> Lexicon:
-    """Add the words and stems that mark ``labels.toxic`` to a lexicon, and fit its threshold.
+    """Add the words and stems that mark ``labels.toxic`` to a lexicon.
 
     It learns from a hash-random sample of at most ``examples_per_label`` toxic and as many clean
-    documents, and adds the ``max_terms`` surest terms at most. Near copies count once. Null ids and
-    labels are ignored; without examples of both kinds, ``base`` is returned as it is.
+    documents, and adds the ``max_terms`` surest terms at most. Near copies count once. The threshold
+    is raised if that tells the examples apart better. Null ids and labels are ignored; without
+    examples of both kinds, ``base`` is returned as it is.
     """
     labelled = labels.select("doc_id", "toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     examples = _without_near_copies(_sample(documents, labelled, examples_per_label))
@@ -60,13 +66,14 @@ def learn_lexicon(
     if len(sampled) < 2:
         return base
     learned = _telling_terms(examples, sampled[1], sampled[0], max_terms)
-    lexicon = replace(base, weights={**base.weights, **learned})
+    raised = {term: max(weight, base.weights.get(term, 0.0)) for term, weight in learned.items()}
+    lexicon = replace(base, weights={**base.weights, **raised})
 
     measured = examples.select("toxic", _measure(lexicon)["density"]).toArrow()
     toxic, density = (column.to_numpy() for column in measured.columns)
     totals = dict(labelled.groupBy("toxic").count().collect())
     gains = np.where(toxic == 1, totals[1] / sampled[1], -totals[0] / sampled[0])
-    return replace(lexicon, threshold=_best_threshold(density, gains) or base.threshold)
+    return replace(lexicon, threshold=max(base.threshold, _best_threshold(density, gains)))
 
 
 def _score(density: Column, lexicon: Lexicon) -> Column:
@@ -107,41 +114,47 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(copies), "id", "anti")
 
 
-def _terms(texts: pa.Array) -> pa.Array:
-    """The distinct folded words and stems of each text."""
-    folding, terms, counts = Folding(), [], []
-    for text in unpack(texts):
-        words = set(folding.words(text.decode(errors="replace")))
-        words |= {f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n}
-        terms += words
-        counts.append(len(words))
-    return ragged.as_lists(pa.array(terms, pa.string()), counts)
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per chunk of examples and label, how many have each folded word and stem."""
+    folding = Folding()
+    for batch, label in ((batch, label) for batch in batches for label in (0, 1)):
+        for texts in chunks(batch["text"].filter(batch["toxic"].to_numpy() == label)):
+            uses = Counter()
+            for text in unpack(texts):
+                words = set(folding.words(text.decode(errors="replace")))
+                uses.update(words)
+                uses.update({f"{w[:n]}*" for n in _STEM_LENGTHS for w in words if len(w) >= n})
+            if uses:
+                labels = np.full(len(uses), label)
+                yield pa.record_batch({"term": [*uses], "toxic": labels, "uses": [*uses.values()]})
 
 
 def _telling_terms(examples: DataFrame, toxic: int, clean: int, most: int) -> dict[str, float]:
-    """The terms that toxic examples have far more often than chance would allow, with weights."""
-    terms = examples.select(
-        "toxic", F.explode(over_texts(_terms, "array<string>", 512 * 1024)).alias("term")
-    )
-    counted = terms.groupBy("term").agg(F.sum("toxic").alias("hits"), F.count("*").alias("uses"))
-    hits, uses, share = F.col("hits"), F.col("uses"), toxic / (toxic + clean)
-
-    def surprise(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    """Weigh each term by how strongly it marks toxic examples, times the chance that it's no fluke.
 
-    evidence = surprise(hits, uses * share) + surprise(uses - hits, uses * (1 - share))
-    lift = (hits / toxic) / ((uses - hits + 0.5) / clean)
-    # The more examples, the more terms are tried, and the more evidence arises by chance.
-    telling = counted.where((lift >= _LEAST_LIFT) & (evidence >= math.log(10 * (toxic + clean))))
-    weight = F.pow(1 - 1 / F.greatest(lift / _LEAST_LIFT * 2, F.lit(1.0)), 2)
+    That chance sets an abusive term against one that is equally common in both kinds of example.
+    """
+    counted = (
+        examples.select("toxic", text_bytes().alias("text"))
+        .mapInArrow(_count_terms, "term string, toxic long, uses long")
+        .groupBy("term")
+        .agg(F.expr("sum(uses * toxic) AS in_toxic"), F.expr("sum(uses * (1 - toxic)) AS in_clean"))
+    )
+    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
+    cost = math.log((_ABUSIVE_LIFT * toxic + clean) / (toxic + clean))
+    evidence = in_toxic * math.log(_ABUSIVE_LIFT) - (in_toxic + in_clean) * cost
+    lift = (in_toxic / toxic) / ((in_clean + 0.5) / clean)
+    strength = F.least(F.log(_ABUSIVE_LIFT / _HARMLESS_LIFT, lift / _HARMLESS_LIFT), F.lit(1.0))
+    weight = strength / (1 + F.exp(-evidence) / _PRIOR_ODDS)
+    telling = counted.where((in_toxic > 1) & (weight >= _LEAST_WEIGHT))
     return dict(telling.orderBy(evidence.desc(), "term").select("term", weight).take(most))
 
 
-def _best_threshold(density: np.ndarray, gains: np.ndarray) -> float | None:
-    """The middle of the gap above which flagging the examples gains most, if it gains at all."""
+def _best_threshold(density: np.ndarray, gains: np.ndarray) -> float:
+    """The middle of the gap above which flagging the examples gains most; 0 if none gains."""
     levels, level_of = np.unique(np.append(density, 0.0), return_inverse=True)
     gain_above = gains.sum() - np.cumsum(np.bincount(level_of[:-1], gains, len(levels)))[:-1]
     if not np.any(gain_above > 0):
-        return None
+        return 0.0
     best = gain_above.argmax()
     return float(levels[best : best + 2].mean())
