@@ -30,6 +30,17 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
+def running_states(
+    items: Column, start: Column, step: Callable[[Column, Column], Column]
+) -> Column:
+    """``start``, and then the state after each item of a short list."""
+
+    def extend(states: Column, item: Column) -> Column:
+        return F.concat(states, F.array(step(F.element_at(states, -1), item)))
+
+    return F.aggregate(items, F.array(start), extend)
+
+
 def first_fault(faults: Mapping[str, Column]) -> Column:
     """The name of the first condition that holds, or null if none does."""
     return F.coalesce(*(F.when(condition, name) for name, condition in faults.items()))

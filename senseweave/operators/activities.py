@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from senseweave.functions.columns import compute_once
+from senseweave.functions.columns import bind, compute_once
 from senseweave.functions.numbers import valid_confidence
 from senseweave.functions.time import MINUTE, parse_event_time
 from senseweave.primitives.fold import fold
@@ -23,8 +23,11 @@ SWITCH_COST = 0.4
 DEFAULT_CONFIDENCE = 0.5
 CHAIN_GAP_SECONDS = 10 * MINUTE
 
-# The leading label, how far each close label is behind it, and how far all others are.
-Race = tuple[str, dict[str, float], float]
+# The leading label, how far each close label is behind it, and how far all others are. Then the
+# label that the best path to the observed one comes from, and the rise in the leader's cost.
+_RACE = """STRUCT<
+    leader STRING, behind ARRAY<STRUCT<label STRING, gap DOUBLE>>, others DOUBLE,
+    came_from STRING, cost DOUBLE>"""
 
 
 def smooth(
@@ -55,51 +58,42 @@ def smooth(
         .transform(lambda rows: rows.withColumn("opens", opens).drop("before"))
         .scan(chain_id=latest(F.expr("if(opens, situation_id, NULL)")))
     )
-    raced = fold(
-        chains,
-        partial(_race_forward, switch_cost),
-        ["opens", "observed", "weight"],
-        "step STRUCT<came_from STRING, leader STRING, cost DOUBLE>",
-    ).transform(lambda rows: rows.select("*", "step.*").drop("step"))
-    traced = fold(
-        raced,
-        _trace_back,
-        ["opens", "observed", "came_from", "leader"],
-        "smoothed STRING",
-        reverse=True,
-    )
+    raced = fold(chains, partial(_race_forward, switch_cost), f"race {_RACE}", opens="opens")
+    steps = raced.transform(lambda rows: rows.select("*", "race.*").drop("race", "behind"))
+    traced = fold(steps, _trace_back, "path STRUCT<label STRING, earlier STRING>", reverse=True)
     totalled = traced.with_totals(["chain_id"], chain_cost=F.sum("cost")).result()
-    return totalled.select("situation_id", "chain_id", "observed", "smoothed", "chain_cost")
-
+    return totalled.selectExpr(
+        "situation_id", "chain_id", "observed", "path.label AS smoothed", "chain_cost"
+    )
 
-def _race_forward(
-    switch_cost: float, race: Race | None, opens: bool, observed: str, weight: float
-) -> tuple[Race, tuple[str, str, float]]:
-    """Charge every label but the observed one.
 
-    Gives the label that the best path to ``observed`` comes from, the new leader, and the rise in
-    the leader's cost.
-    """
-    leader, behind, others = (observed, {}, 0.0) if opens or race is None else race
-    handicap = behind.get(observed, others)
-    came_from = observed if handicap < switch_cost else leader
-    if handicap < weight:
-        leader = observed
-    cost = min(handicap, weight)
-
-    others = min(others + (weight - cost), switch_cost)
-    charged = {label: gap + (weight - cost) for label, gap in behind.items()}
-    charged[observed] = handicap - cost
-    close = {label: gap for label, gap in charged.items() if gap < others}
-    return (leader, close, others), (came_from, leader, cost)
-
-
-def _trace_back(
-    label: str | None, opens: bool, observed: str, came_from: str, leader: str
-) -> tuple[str | None, str]:
+def _race_forward(switch_cost: float, race: Column, row: Column) -> Column:
+    """Charge every label but the observed one."""
+    observed, weight = row["observed"], row["weight"]
+    leader, others = F.coalesce(race["leader"], observed), F.zeroifnull(race["others"])
+    behind = F.coalesce(race["behind"], F.array())
+    own = F.get(F.filter(behind, lambda entry: entry["label"] == observed), 0)
+
+    def advance(handicap: Column) -> Column:
+        cost = F.least(handicap, weight)
+        field = F.least(others + (weight - cost), F.lit(switch_cost))
+        rivals = F.filter(behind, lambda entry: entry["label"] != observed)
+        charged = F.transform(rivals, lambda e: e.withField("gap", e["gap"] + (weight - cost)))
+        renewed = F.struct(observed.alias("label"), (handicap - cost).alias("gap"))
+        close = F.filter(F.concat(charged, F.array(renewed)), lambda entry: entry["gap"] < field)
+        return F.struct(
+            F.when(handicap < weight, observed).otherwise(leader).alias("leader"),
+            F.sort_array(close).alias("behind"),
+            field.alias("others"),
+            F.when(handicap < switch_cost, observed).otherwise(leader).alias("came_from"),
+            cost.alias("cost"),
+        )
+
+    return bind(F.coalesce(own["gap"], others), advance)
+
+
+def _trace_back(path: Column, row: Column) -> Column:
     """Follow the best path backwards, starting from the leader at a chain's last situation."""
-    if label is None:
-        label = leader
-    if opens:
-        return None, label
-    return (came_from if label == observed else label), label
+    label = F.coalesce(path["earlier"], row["leader"])
+    earlier = F.when(label == row["observed"], row["came_from"]).otherwise(label)
+    return F.struct(label.alias("label"), F.when(~row["opens"], earlier).alias("earlier"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +11,9 @@ from senseweave.inference.models import Model
 from senseweave.inference.tasks import DECIDE
 from senseweave.operators import replies
 from senseweave.operators.situations import FEATURES, decision_request
-from senseweave.primitives.fold import fold
 from senseweave.primitives.joins import with_group_totals
 from senseweave.primitives.ordered import OrderedGroups, latest
+from senseweave.primitives.timer import due_seconds
 from senseweave.sources.storage import checkpoint
 
 COOLDOWN_SECONDS = 10 * MINUTE
@@ -46,15 +44,10 @@ def apply_cooldown(decisions: DataFrame, wait_seconds: int = COOLDOWN_SECONDS) -
         )
     )
     seconds = candidates.groupBy(*keys, F.unix_seconds("decided_at").alias("second")).agg(
-        F.min("situation_id").alias("situation_id"), F.max("urgent").alias("urgent")
-    )
-    timers = fold(
-        OrderedGroups.of(seconds, keys, ["second"]),
-        partial(_wait_is_over, wait_seconds),
-        ["second", "urgent"],
-        "due BOOLEAN",
+        F.min("situation_id").alias("situation_id"), F.max("urgent").alias("forced")
     )
-    due = timers.result().where("due").select("situation_id", "due")
+    due = seconds.join(due_seconds(seconds, keys, wait_seconds), [*keys, "second"])
+    due = due.selectExpr("situation_id", "true AS due")
 
     sent = F.expr("urgent OR due IS NOT NULL")
     paced = (
@@ -109,10 +102,3 @@ def inconsistencies(decisions: DataFrame) -> DataFrame:
 def _timed(decisions: DataFrame) -> DataFrame:
     timed = decisions.withColumn("decided_at", parse_event_time("timestamp_end"))
     return timed.where("error IS NULL AND decided_at IS NOT NULL")
-
-
-def _wait_is_over(
-    wait_seconds: int, last_sent: int | None, second: int, urgent: bool
-) -> tuple[int, bool]:
-    due = last_sent is None or second - last_sent >= wait_seconds
-    return (second if due or urgent else last_sent), due

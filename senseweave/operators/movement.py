@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from senseweave.functions.columns import first_non_null
-from senseweave.functions.geo import (
-    EARTH_RADIUS_METRES,
-    great_circle_metres,
-    has_usable_coordinates,
-)
+from senseweave.functions.geo import great_circle_metres, has_usable_coordinates
 from senseweave.functions.text import is_filled
 from senseweave.functions.time import HOUR, MINUTE, seconds_between, utc_date
 from senseweave.primitives.fold import fold
@@ -26,7 +19,7 @@ MAX_METRES_PER_SECOND = 60
 SPELL_RADIUS_METRES = 100
 MIN_SPELL_SECONDS = HOUR
 
-Anchor = tuple[int, float, float]
+_ANCHOR = "STRUCT<fix_id BIGINT, latitude DOUBLE, longitude DOUBLE>"
 
 
 def visits(fixes: DataFrame, max_pause_seconds: int = MAX_PAUSE_SECONDS) -> DataFrame:
@@ -75,13 +68,10 @@ def travel_times(fixes: DataFrame, max_trip_seconds: int = MAX_TRIP_SECONDS) ->
     ).where(f"origin != destination AND seconds > 0 AND seconds <= {max_trip_seconds}")
 
     route = ["user_id", "origin", "destination"]
-    median = F.median("seconds")
-    if tracks.cut_groups:
-        # Spark's median holds a whole group in memory. Where a route may be too large for that,
-        # rank its trips across tasks and average the middle ones.
-        routes = OrderedGroups.of(checkpoint(trips), route, ["seconds", "fix_id"])
-        trips = routes.scan(rank=running_count()).with_totals([], total=F.count("*")).result()
-        median = F.expr("avg(seconds) FILTER (WHERE 2 * rank BETWEEN total AND total + 2)")
+    # Spark's median holds a whole group in memory, so the trips are ranked instead.
+    routes = OrderedGroups.of(checkpoint(trips), route, ["seconds", "fix_id"])
+    trips = routes.scan(rank=running_count()).with_totals([], total=F.count("*")).result()
+    median = F.expr("avg(seconds) FILTER (WHERE 2 * rank BETWEEN total AND total + 2)")
     return trips.groupBy(*route).agg(
         F.count("*").alias("trips"),
         median.alias("median_seconds"),
@@ -121,19 +111,23 @@ def stationary_spells(
     max_pause_seconds: int = MAX_PAUSE_SECONDS,
 ) -> DataFrame:
     """The long spells in which a user stayed near the fix that began the spell, its anchor."""
-    unbroken = _pause() <= max_pause_seconds
+
+    def keep_or_move(anchor: Column, fix: Column) -> Column:
+        own = F.struct(fix["fix_id"], fix["latitude"], fix["longitude"]).cast(_ANCHOR)
+        return F.when(great_circle_metres(anchor, fix) <= radius_metres, anchor).otherwise(own)
+
+    # Two fixes that are further apart than a spell is wide can't be near one anchor.
+    stride = great_circle_metres("before", F.struct("latitude", "longitude"))
+    breaks = (_pause() > max_pause_seconds) | (stride > 2 * radius_metres + 1)
     tracks = (
         _tracks(fixes.where(has_usable_coordinates()), "latitude", "longitude")
-        .scan(before=previous("captured_at"))
-        .transform(lambda rows: rows.withColumn("unbroken", unbroken).drop("before"))
+        .scan(before=previous("captured_at", "latitude", "longitude"))
+        .transform(lambda rows: rows.withColumn("breaks", breaks).drop("before"))
     )
-    anchored = fold(
-        tracks,
-        partial(_keep_or_move_anchor, radius_metres),
-        ["unbroken", "fix_id", "latitude", "longitude"],
-        "anchor_fix_id BIGINT",
+    anchored = fold(tracks, keep_or_move, f"anchor {_ANCHOR}", opens="breaks").result()
+    spells = anchored.withColumn("anchor_fix_id", F.col("anchor.fix_id")).groupBy(
+        "anchor_fix_id", "user_id"
     )
-    spells = anchored.result().groupBy("anchor_fix_id", "user_id")
     return spells.agg(
         F.min("captured_at").alias("started_at"),
         F.max("captured_at").alias("ended_at"),
@@ -156,24 +150,3 @@ def _labelled(fixes: DataFrame) -> DataFrame:
 
 def _pause() -> Column:
     return seconds_between("before.captured_at", "captured_at")
-
-
-def _keep_or_move_anchor(
-    radius_metres: float,
-    anchor: Anchor | None,
-    unbroken: bool | None,
-    fix_id: int,
-    latitude: float,
-    longitude: float,
-) -> tuple[Anchor, int]:
-    if not (anchor and unbroken and _metres_from(anchor, latitude, longitude) <= radius_metres):
-        anchor = (fix_id, latitude, longitude)
-    return anchor, anchor[0]
-
-
-def _metres_from(anchor: Anchor, latitude: float, longitude: float) -> float:
-    _, from_latitude, from_longitude = anchor
-    north = math.sin(math.radians(latitude - from_latitude) / 2)
-    east = math.sin(math.radians(longitude - from_longitude) / 2)
-    narrowing = math.cos(math.radians(from_latitude)) * math.cos(math.radians(latitude))
-    return 2 * EARTH_RADIUS_METRES * math.asin(min(1.0, math.sqrt(north**2 + narrowing * east**2)))

@@ -1,124 +1,128 @@
-"""Recurrences that no window can express, such as "at least ten minutes after the last one sent".
-
-Each slice of :class:`OrderedGroups` is streamed through a small Python step function. A slice
-in the middle of an oversized group needs the state that the slice before it leaves. Those states
-are found by speculation: all slices run in parallel from a guess, and any whose guess turns out
-wrong runs again. The result is always that of a sequential run. Recurrences that forget their
-past, as they do at every pause or reset, settle in two or three passes.
+"""Recurrences that no window can express, such as "still near the fix that began the spell".
+
+Rows are cut where the recurrence is known to start afresh, and each run is stepped through by
+Spark's ``aggregate``. Only a run that crosses a cut of :class:`OrderedGroups` needs the state that
+the slice before leaves. Those states are found by speculation: all slices run in parallel from a
+guess, and any whose guess turns out wrong runs again. The result is always that of a sequential
+run. The passes don't grow with the number of slices, unless one run spans many of them and never
+forgets how it entered.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
+from senseweave.functions.columns import compute_once, running_states
 from senseweave.primitives.ordered import SLICE, OrderedGroups
-from senseweave.session import ship_code_with_tasks
 from senseweave.sources.storage import checkpoint
 
-Step = Callable[..., tuple[Any, Any]]
+# A list of states is copied whenever it grows, so long runs are stepped through in stretches.
+_STRETCH_ROWS = 512
 
 
 def fold(
     groups: OrderedGroups,
-    step: Step,
-    inputs: Sequence[str],
-    output: str,
+    step: Callable[[Column, Column], Column],
+    state: str,
+    opens: str = "false",
     reverse: bool = False,
 ) -> OrderedGroups:
-    """Add the column ``output``, given as ``"name TYPE"``, by stepping through each group.
+    """Add the column ``state``, given as ``"name TYPE"``, by stepping through each group.
 
-    ``step(state, *inputs)`` returns the next state and the row's value. The state is ``None``
-    on a group's first row, or its last with ``reverse``. States must be small, made of built-in
-    types, and never changed in place.
+    ``step(state, row)`` gives the state after a row. The state before is null on a group's first
+    row, or its last with ``reverse``, and on every row for which the SQL condition ``opens`` holds.
     """
-    ship_code_with_tasks()
-    walker = _Walker(step, list(groups.keys), list(inputs), entry_states={})
+    recurrence = _Recurrence(groups, step, *state.split(maxsplit=1), reverse)
+    runs, entries = recurrence.runs(opens), {}
     if groups.cut_groups:
-        groups = groups.transform(checkpoint)
-        oversized = groups.rows.where(F.col(SLICE) > 0)
-        arranged = checkpoint(_arrange(oversized, groups, reverse).select(*walker.columns))
+        runs = checkpoint(runs)
         chains = [slices[::-1] if reverse else slices for slices in groups.cut_groups]
-        walker = replace(walker, entry_states=_settle(arranged, walker, chains))
-
-    (field,) = StructType.fromDDL(output).fields
-    name, arrow_type = field.name, to_arrow_type(field.dataType)
-
-    def add_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, values in walker.walk(batches, exit_states={}):
-            yield batch.append_column(name, pa.array(values, arrow_type))
-
-    rows = _arrange(groups.rows, groups, reverse)
-    return replace(groups, rows=rows.mapInArrow(add_values, StructType([*rows.schema, field])))
+        entries = _settle(recurrence, checkpoint(runs.where(f"{SLICE} > 0 AND _is_last")), chains)
+    return replace(groups, rows=recurrence.rows_with_states(runs, entries))
 
 
 @dataclass(frozen=True)
-class _Walker:
-    """Runs a step function over a partition whose slices are contiguous and sorted."""
-
-    step: Step
-    keys: list[str]
-    inputs: list[str]
-    entry_states: Mapping[int, Any]
-
-    @property
-    def columns(self) -> list[str]:
-        return list(dict.fromkeys([SLICE, *self.keys, *self.inputs]))
-
-    def walk(
-        self, batches: Iterable[pa.RecordBatch], exit_states: dict[int, Any]
-    ) -> Iterator[tuple[pa.RecordBatch, list]]:
-        """Yield each batch with its values, noting in ``exit_states`` where each slice ends."""
-        current, state = None, None
-        for batch in batches:
-            slices = zip(*(batch[name].to_pylist() for name in (SLICE, *self.keys)))
-            arguments = zip(*(batch[name].to_pylist() for name in self.inputs))
-            values = []
-            for this, row in zip(slices, arguments):
-                if this != current:
-                    current, state = this, self.entry_states.get(this[0])
-                state, value = self.step(state, *row)
-                exit_states[this[0]] = state
-                values.append(value)
-            yield batch, values
-
-    def exits(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Yield only the state that each slice ends in."""
-        states: dict[int, Any] = {}
-        for _ in self.walk(batches, states):
-            pass
-        numbers = pa.array(list(states), pa.int32())
-        pickled = pa.array([pickle.dumps(state) for state in states.values()], pa.binary())
-        yield pa.record_batch([numbers, pickled], names=["number", "state"])
-
-
-def _arrange(rows: DataFrame, groups: OrderedGroups, reverse: bool) -> DataFrame:
-    order = [F.desc(name) if reverse else F.asc(name) for name in groups.order]
-    return rows.repartition(*groups.keys, SLICE).sortWithinPartitions(*groups.keys, SLICE, *order)
-
-
-def _settle(arranged: DataFrame, walker: _Walker, chains: Sequence[range]) -> dict[int, Any]:
+class _Recurrence:
+    """States at the start and end of slices are given as JSON, by slice number."""
+
+    groups: OrderedGroups
+    step: Callable[[Column, Column], Column]
+    name: str
+    kind: str
+    reverse: bool
+
+    def runs(self, opens: str) -> DataFrame:
+        """The ``_rows`` of each run within a slice. Run 0 goes on from the slice before."""
+        rows, keys = self.groups.rows, [*self.groups.keys, SLICE]
+        order = [F.desc(name) if self.reverse else F.asc(name) for name in self.groups.order]
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        opened = F.count_if(F.expr(opens))
+        numbered = rows.select(
+            *keys,
+            opened.over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
+            opened.over(whole).alias("_runs"),
+            F.row_number().over(in_order).alias("_place"),
+            F.struct("*").alias("_row"),
+        )
+        return numbered.groupBy(*keys, "_run").agg(
+            F.expr("max(_runs) = _run AS _is_last"),
+            F.expr("sort_array(collect_list((_place, _row)))._row AS _rows"),
+        )
+
+    def exits(self, last_runs: DataFrame, entries: Mapping[int, str | None]) -> dict[int, str]:
+        state = F.aggregate("_rows", "_entry", self._step)
+        text = F.nullif(F.to_json(F.struct(state.alias("state"))), F.lit("{}"))
+        return dict(self._entered(last_runs, entries).select(SLICE, text).collect())
+
+    def rows_with_states(self, runs: DataFrame, entries: Mapping[int, str | None]) -> DataFrame:
+        starts = f"sequence(1, size(_rows), {_STRETCH_ROWS})"
+        cut = compute_once(
+            self._entered(runs, entries),
+            _parts=F.expr(f"transform({starts}, start -> slice(_rows, start, {_STRETCH_ROWS}))"),
+        )
+        before_each = running_states(
+            F.expr("slice(_parts, 1, size(_parts) - 1)"),
+            F.col("_entry"),
+            lambda state, rows: F.aggregate(rows, state, self._step),
+        )
+        stretches = cut.select(F.inline(F.arrays_zip("_parts", before_each)).alias("rows", "entry"))
+        states = running_states(F.col("rows"), F.col("entry"), self._step)
+        pairs = F.arrays_zip("rows", F.slice(states, 2, _STRETCH_ROWS))
+        stepped = stretches.select(F.inline(pairs).alias("_row", self.name))
+        return stepped.select("_row.*", self.name)
+
+    def _step(self, state: Column, row: Column) -> Column:
+        return self.step(state, row).cast(self.kind)
+
+    def _entered(self, runs: DataFrame, entries: Mapping[int, str | None]) -> DataFrame:
+        """Add the state in which each run starts."""
+        if not any(entries.values()):
+            return runs.withColumn("_entry", F.lit(None).cast(self.kind))
+        # There are at most two slices for each of the bounded number of cuts.
+        known = runs.sparkSession.createDataFrame([*entries.items()], f"{SLICE} INT, _entry STRING")
+        entry = F.when(F.col("_run") == 0, F.from_json("_entry", f"state {self.kind}")["state"])
+        return runs.join(F.broadcast(known), SLICE, "left").withColumn("_entry", entry)
+
+
+def _settle(
+    recurrence: _Recurrence, last_runs: DataFrame, chains: Sequence[range]
+) -> dict[int, str | None]:
     """The true state at the start of every slice.
 
     Each pass proves at least one more slice per group, and collects one state per slice.
     """
-    entries: dict[int, Any] = {number: None for chain in chains for number in chain}
-    exits: dict[int, Any] = {}
+    entries: dict[int, str | None] = {number: None for chain in chains for number in chain}
+    exits: dict[int, str | None] = {}
     stale = list(entries)
     while stale:
-        rows = arranged.where(f"{SLICE} IN ({','.join(map(str, stale))})")
-        attempt = replace(walker, entry_states=entries)
-        found = rows.mapInArrow(attempt.exits, "number INT, state BINARY").collect()
+        runs = last_runs.where(f"{SLICE} IN ({','.join(map(str, stale))})")
         exits.update({number: entries[number] for number in stale})
-        exits.update({row.number: pickle.loads(row.state) for row in found})
+        exits.update(recurrence.exits(runs, entries))
 
         stale = []
         for chain in chains:

@@ -58,9 +58,12 @@ def test_a_filter_on_a_reply_does_not_parse_it_again(plan):
         "hydration_reminders",
         "late_risk_alerts",
         "missing_item_alerts",
+        "notification_cooldown",
         "pending_inference",
         "question_context",
         "similar_moments",
+        "smooth_activities",
+        "stationary_spells",
     ],
 )
 def test_no_python_no_pairing_of_all_rows_and_no_single_task(plan, name):
