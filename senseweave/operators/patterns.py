@@ -56,8 +56,8 @@ def frequent_object_sets(
 ) -> DataFrame:
     """The sets of two to ``max_size`` objects that are often seen together in a kind of zone.
 
-    Sets grow one object at a time, and only frequent ones grow further (Apriori). Contexts with
-    equal objects are counted once, with a weight.
+    Sets grow one object at a time, and only frequent ones grow further (Apriori). Contexts first
+    lose the objects that are rare on their own; those that are then equal count once, by weight.
     """
     contexts = current_contexts(updates, "vision.objects", "location.zone_type")
     basket = F.sort_array(item_set("objects")).alias("basket")
@@ -74,17 +74,33 @@ def frequent_object_sets(
     )
 
     key = ["zone_type", "objects"]
-    occurrences = baskets.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS objects", "0 AS used")
+
+    def frequent(occurrences: DataFrame) -> DataFrame:
+        counted = occurrences.groupBy(*key).agg(F.sum("weight").alias("contexts"))
+        return checkpoint_for_lookup(counted.join(zones, "zone_type").where(often))
+
+    singles = baskets.selectExpr(
+        "zone_type",
+        "weight",
+        "sha2(to_json(basket), 256) AS basket_id",
+        "explode(transform(basket, name -> array(name))) AS objects",
+    )
+    occurrences = checkpoint(
+        singles.join(frequent(singles), key, "left_semi")
+        .groupBy("zone_type", "weight", "basket_id")
+        .agg(F.sort_array(F.flatten(F.collect_list("objects"))).alias("basket"))
+        .groupBy("zone_type", "basket")
+        .agg(F.sum("weight").alias("weight"))
+    ).selectExpr("*", "posexplode(transform(basket, name -> array(name))) AS (last, objects)")
     levels = []
-    for _ in range(max_size):
-        grown = occurrences.where("used < size(basket)").withColumn(
-            "used", F.explode(F.expr("sequence(used + 1, size(basket))"))
+    for _ in range(1, max_size):
+        grown = occurrences.where("last + 1 < size(basket)").withColumn(
+            "last", F.explode(F.expr("sequence(last + 1, size(basket) - 1)"))
         )
-        grown = grown.withColumn("objects", F.expr("array_append(objects, basket[used - 1])"))
-        counted = grown.groupBy(*key).agg(F.sum("weight").alias("contexts"))
-        levels.append(checkpoint_for_lookup(counted.join(zones, "zone_type").where(often)))
+        grown = grown.withColumn("objects", F.expr("array_append(objects, basket[last])"))
+        levels.append(frequent(grown))
         occurrences = grown.join(levels[-1], key, "left_semi")
-    return reduce(DataFrame.unionByName, levels[1:]).selectExpr(
+    return reduce(DataFrame.unionByName, levels).selectExpr(
         *key, "contexts", "contexts / total AS support"
     )
 

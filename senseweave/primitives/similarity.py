@@ -5,6 +5,9 @@ of their first few members. So sets meet through rare members, and common ones p
 Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008). Most sets that
 meet are then told apart by small bitmaps of their members, before any pair is shuffled; see Sandes
 et al., "Bitmap Filter" (2017).
+
+Equal sets are compared as one. The sets that hold a member are cut into blocks, and each pair of
+blocks is joined on its own, so the work for a common member spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -12,12 +15,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from senseweave.functions.columns import compute_once
+from senseweave.primitives.joins import lookup
 from senseweave.sources.storage import checkpoint
 
+BLOCK_SETS = 2000
+
 _BITMAP_WORDS = range(4)
 
 
@@ -27,6 +33,7 @@ def similar_sets(
     threshold: Fraction,
     min_size: int,
     eligible: Callable[[Column, Column], Column],
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """All pairs of sets with equal ``keys`` whose Jaccard similarity reaches ``threshold``.
 
@@ -34,44 +41,63 @@ def similar_sets(
     has the ``keys``, ``low_id``, ``high_id`` and ``similarity``, for the pairs of ids that are
     ``eligible``. All bounds use whole numbers, so a pair exactly at the threshold is kept.
     """
-    sets = checkpoint(_rarest_first(members, keys).where(F.size("members") >= min_size))
-    low_id, high_id = F.least("small_id", "large_id"), F.greatest("small_id", "large_id")
-    pairs = _candidates(sets, keys, threshold).where(eligible(low_id, high_id)).distinct()
+    lists = members.groupBy(*keys, "set_id").agg(F.sort_array(F.collect_set("member")).alias("all"))
+    digest = F.sha2(F.to_json(F.struct(*keys, "all")), 256).alias("digest")
+    lists = checkpoint(lists.where(F.size("all") >= min_size).select("*", digest))
+    kinds = lists.groupBy(*keys, "digest", "all").agg(F.min("set_id").alias("set_id"))
+    sets = checkpoint(_rarest_first(kinds, keys, block_sets))
+
+    pairs = _candidates(sets, keys, threshold).distinct()
     for side in ("small", "large"):
-        renamed = sets.withColumnsRenamed({"set_id": f"{side}_id", "members": side})
+        names = {"set_id": f"{side}_id", "members": side, "digest": f"{side}_digest"}
+        renamed = sets.select(*keys, *names).withColumnsRenamed(names)
         pairs = pairs.join(renamed, [*keys, f"{side}_id"])
     measured = compute_once(pairs, shared=F.size(F.array_intersect("small", "large")))
-    return measured.where(_is_enough("shared", threshold)).select(
+    similar = measured.where(_is_enough("shared", threshold)).selectExpr(
         *keys,
-        low_id.alias("low_id"),
-        high_id.alias("high_id"),
-        F.expr("shared / (small_size + large_size - shared) AS similarity"),
+        "small_digest",
+        "large_digest",
+        "shared / (small_size + large_size - shared) AS similarity",
+    )
+    for side, spread_by in (("small", "large_digest"), ("large", "small_id")):
+        copies = lists.selectExpr(f"digest AS {side}_digest", f"set_id AS {side}_id")
+        similar = lookup(similar.repartition(spread_by), copies, [f"{side}_digest"], [spread_by])
+    low_id, high_id = F.least("small_id", "large_id"), F.greatest("small_id", "large_id")
+    return (
+        similar.where("small_digest != large_digest OR small_id < large_id")
+        .where(eligible(low_id, high_id))
+        .select(*keys, low_id.alias("low_id"), high_id.alias("high_id"), "similarity")
     )
 
 
 def _candidates(sets: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
-    """A smaller and a larger set, once for each early member that they share."""
-    part, whole = threshold.numerator, threshold.denominator
+    """A smaller and a larger set, or one set twice, for each early member that they share."""
 
-    def listing(side: str) -> DataFrame:
-        """Each member of each set, with how many are ``left`` from it on."""
-        return sets.selectExpr("*", "posexplode(members) AS (position, member)").selectExpr(
+    def listing(side: str, other: str, least_share: Fraction) -> DataFrame:
+        """Each member with enough ``left`` from it on, once per block of the other side."""
+        part, whole = least_share.as_integer_ratio()
+        early = sets.selectExpr("*", "posexplode(members) AS (position, member)").where(
+            f"(size(members) - position) * {whole}L >= size(members) * {part}L"
+        )
+        return early.selectExpr(
             *keys,
             "member",
             f"set_id AS {side}_id",
             f"bigint(size(members)) AS {side}_size",
             f"bigint(size(members) - position) AS {side}_left",
             f"bitmap AS {side}_bitmap",
+            f"pmod(hash(set_id), blocks[position]) AS {side}_block",
+            f"explode(sequence(0, blocks[position] - 1)) AS {other}_block",
         )
 
     # From the first shared member on, each set must still hold the whole overlap.
-    small = listing("small").where(f"small_left * {part + whole} >= small_size * {2 * part}")
-    large = listing("large").where(f"large_left * {whole} >= large_size * {part}")
+    small = listing("small", "large", 2 * threshold / (1 + threshold))
+    large = listing("large", "small", threshold)
     # Each bit in which the bitmaps differ stands for a member that only one of the sets has.
     apart = " + ".join(f"bit_count(small_bitmap[{n}] ^ large_bitmap[{n}])" for n in _BITMAP_WORDS)
     return (
-        small.join(large, [*keys, "member"])
-        .where("small_size < large_size OR (small_size = large_size AND small_id < large_id)")
+        small.join(large, [*keys, "member", "small_block", "large_block"])
+        .where("small_size < large_size OR (small_size = large_size AND small_id <= large_id)")
         .where(_is_enough("least(small_left, large_left)", threshold))
         .where(_is_enough(f"((small_size + large_size - ({apart})) div 2)", threshold))
         .select(*keys, "small_id", "large_id", "small_size", "large_size")
@@ -84,10 +110,16 @@ def _is_enough(overlap: str, threshold: Fraction) -> str:
     return f"{overlap} * {part + whole} >= (small_size + large_size) * {part}"
 
 
-def _rarest_first(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    frequency = F.count("*").over(Window.partitionBy(*keys, "member"))
-    rated = members.distinct().withColumn("frequency", frequency)
-    in_order = F.expr("sort_array(collect_list((frequency, member))).member AS members")
+def _rarest_first(kinds: DataFrame, keys: Sequence[str], block_sets: int) -> DataFrame:
+    """Each set's ``members``, the number of ``blocks`` of each member, and its ``bitmap``."""
+    members = kinds.withColumn("member", F.explode("all")).drop("all")
+    frequencies = members.groupBy(*keys, "member").agg(F.count("*").alias("frequency"))
+    rated = lookup(members, frequencies, [*keys, "member"], ["set_id"])
     hashed = rated.withColumn("bit", F.pmod(F.hash("member"), 64 * len(_BITMAP_WORDS)))
     words = (F.expr(f"bit_or(if(bit div 64 = {n}, 1L << (bit & 63), 0L))") for n in _BITMAP_WORDS)
-    return hashed.groupBy(*keys, "set_id").agg(in_order, F.array(*words).alias("bitmap"))
+    sets = hashed.groupBy(*keys, "set_id", "digest").agg(
+        F.expr("sort_array(collect_list((frequency, member))) AS rated"),
+        F.array(*words).alias("bitmap"),
+    )
+    blocks = f"transform(rated.frequency, sets -> ceil(sets / {block_sets})) AS blocks"
+    return sets.selectExpr("* EXCEPT (rated)", "rated.member AS members", blocks)

@@ -10,7 +10,7 @@ from itertools import combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from senseweave.primitives import ordered
+from senseweave.primitives import ordered, similarity
 from senseweave.primitives.asof import as_of_join
 from senseweave.primitives.components import connected_components
 from senseweave.primitives.fold import fold
@@ -18,6 +18,7 @@ from senseweave.primitives.joins import checkpoint_for_lookup, with_group_totals
 from senseweave.primitives.ordered import SLICE, SLICE_ROWS_SETTING, OrderedGroups
 from senseweave.primitives.similarity import similar_sets
 from senseweave.primitives.timeline import merge_spans, over_neighbours
+from senseweave.primitives.timer import due_seconds
 
 
 @pytest.fixture
@@ -80,31 +81,30 @@ def test_the_number_of_cuts_is_bounded(spark, configure, skewed, monkeypatch):
     assert groups.rows.count() == len(skewed)
 
 
-@pytest.mark.parametrize("reverse", [False, True])
-def test_a_fold_that_never_forgets_is_still_exact(spark, configure, skewed, reverse):
-    def checksum(state, value):
-        state = ((state or 0) * 31 + (value or 0)) % 1_000_003
-        return state, state
+@pytest.mark.parametrize(("reverse", "slice_rows"), [(False, 200), (True, 200), (False, 10**9)])
+def test_a_fold_that_never_forgets_is_still_exact(spark, configure, skewed, reverse, slice_rows):
+    def checksum(state, row):
+        return (F.zeroifnull(state) * 31 + F.zeroifnull(row["value"])) % 1_000_003
 
-    configure(SLICE_ROWS_SETTING, 200)
-    folded = fold(grouped(spark, skewed), checksum, ["value"], "sum BIGINT", reverse)
+    configure(SLICE_ROWS_SETTING, slice_rows)
+    folded = fold(grouped(spark, skewed), checksum, "sum BIGINT", reverse=reverse)
     expected = {}
     for group in in_order(skewed, reverse):
-        state = None
+        state = 0
         for _, _, row_id, value in group:
-            state, expected[row_id] = checksum(state, value)
-    assert folded.cut_groups
+            state = expected[row_id] = (state * 31 + (value or 0)) % 1_000_003
+    assert bool(folded.cut_groups) == (slice_rows == 200)
     assert dict(folded.result().select("id", "sum").collect()) == expected
 
 
 def test_a_state_that_never_changes_needs_few_passes(spark, configure, skewed):
-    def first_id(state, row_id):
-        return (row_id, row_id) if state is None else (state, state)
+    def first_id(state, row):
+        return F.coalesce(state, row["id"])
 
     configure(SLICE_ROWS_SETTING, 10)
     groups = grouped(spark, skewed)
     spark.sparkContext.setJobGroup("settling", "count the passes")
-    folded = fold(groups, first_id, ["id"], "first INT")
+    folded = fold(groups, first_id, "first INT")
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("settling")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
@@ -179,10 +179,36 @@ def test_similar_sets_are_all_found(spark, threshold):
     sets = [set(draw.choices(range(14), weights, k=draw.randint(1, 12))) for _ in range(150)]
     members = [("k", number, member) for number, items in enumerate(sets) for member in items]
     rows = spark.createDataFrame(members * 2, "key STRING, set_id INT, member INT")
-    pairs = similar_sets(rows, ["key"], threshold, 2, lambda low, high: high - low > 1)
+    pairs = similar_sets(rows, ["key"], threshold, 2, lambda low, high: high - low > 1, 20)
     expected = [
         ("k", low, high, len(a & b) / len(a | b))
         for (low, a), (high, b) in combinations(enumerate(sets), 2)
         if min(len(a), len(b)) >= 2 and high - low > 1 and len(a & b) >= threshold * len(a | b)
     ]
     assert expected and sorted(pairs.collect()) == expected
+
+
+def test_the_pairs_of_one_common_member_form_in_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    kinds = spark.range(200).selectExpr("'k' key", "id set_id", "id digest", "array(-1, id) `all`")
+    sets = similarity._rarest_first(kinds, ["key"], block_sets=20).checkpoint()
+    pairs = similarity._candidates(sets, ["key"], Fraction(1, 3)).where("small_id < large_id")
+    tasks = Counter(pairs.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 200 * 199 / 2 and max(tasks.values()) < tasks.total() / 3
+
+
+@pytest.mark.parametrize("wait", [0, 600, 200_000])
+def test_a_timer_runs_on_across_any_number_of_days(spark, wait):
+    draw = random.Random(1)
+    ticks = [("busy", second, False) for second in range(0, 20 * 86_400, 277)]
+    ticks += [("some", s, draw.random() < 0.1) for s in sorted(draw.sample(range(10**6), 2500))]
+    ticks += [("edge", second, False) for second in (85_801, 86_400, 86_401, 172_799, 400_000)]
+    last, expected = {}, []
+    for key, second, forced in ticks:
+        if due := key not in last or second - last[key] >= wait:
+            expected.append((key, second))
+        if due or forced:
+            last[key] = second
+    rows = spark.createDataFrame(ticks, "key STRING, second LONG, forced BOOLEAN")
+    assert sorted(due_seconds(rows, ["key"], wait).collect()) == sorted(expected)
