@@ -1,25 +1,26 @@
-"""Spark ML classifiers over hashed tokens: train, save, and score with the saved model.
-
-Hashing fixes a model's size in advance, whatever the vocabulary, and needs no pass over the data.
-"""
+"""Classifiers over tokens: train, save, and score with the saved model."""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from senseweave.primitives.joins import lookup
+from senseweave.sources.sinks import write_table
 from senseweave.sources.storage import checkpoint
 
+# Hashing fixes the size of a regression in advance, whatever the vocabulary.
 HASHED_FEATURES = 2**15
-MAX_LABELS = 256
 REGULARIZATION = 1e-3
 MAX_ITERATIONS = 25
 SMOOTHING = 0.1
 
+_TRAINS = "NOT held_out AND label IS NOT NULL"
+_TOKENS_AND_NULL = "array_union(tokens, array(NULL))"
+
 
 def learn_probability(examples: DataFrame, model_dir: str) -> DataFrame:
     """Learn a true-or-false label, and give every example its ``probability``.
@@ -27,7 +28,7 @@ def learn_probability(examples: DataFrame, model_dir: str) -> DataFrame:
     Without anything to learn from, no model is saved and the probability is one half.
     """
     examples = checkpoint(examples)
-    training = _training_rows(examples)
+    training = _hashed(examples.where(_TRAINS))
     if training.isEmpty():
         return examples.drop("tokens").withColumn("probability", F.lit(0.5))
     learner = LogisticRegression(
@@ -47,31 +48,42 @@ def score_probability(examples: DataFrame, model_dir: str) -> DataFrame:
 def learn_class(examples: DataFrame, model_dir: str) -> DataFrame:
     """Learn a text label by naive Bayes, in one pass, and give every example its ``predicted``.
 
-    The model knows the ``MAX_LABELS`` commonest labels, which bounds its size. Without anything to
-    learn from, no model is saved and the prediction is null.
+    The model is a table with a row for each label and token that occur together, so it holds any
+    number of labels. Without anything to learn from, the prediction is null.
     """
     examples = checkpoint(examples)
-    training = _training_rows(examples)
-    commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in commonest.take(MAX_LABELS)]
-    if not labels:
-        return examples.drop("tokens").withColumn("predicted", F.expr("string(NULL)"))
-    numbering = StringIndexerModel.from_labels(labels, "label", "target", handleInvalid="skip")
-    learner = NaiveBayes(labelCol="target", smoothing=SMOOTHING)
-    PipelineModel([numbering, learner.fit(numbering.transform(training))]).save(model_dir)
+    # Each example also has the token null, which counts the examples of its label.
+    uses = examples.where(_TRAINS).selectExpr("label", f"explode({_TOKENS_AND_NULL}) AS token")
+    counts = checkpoint(uses.groupBy("label", "token").agg(F.count("*").alias("uses")))
+    vocabulary = counts.select("token").distinct().count()
+    labels = counts.groupBy("label").agg(
+        F.expr("ln(sum(if(token IS NULL, uses, 0))) AS prior"),
+        F.expr(f"ln(sum(if(token IS NULL, 0, uses)) / {SMOOTHING}D + {vocabulary}) AS token_cost"),
+    )
+    gains = counts.selectExpr("label", "token", f"ln(1 + uses / {SMOOTHING}D) AS gain")
+    write_table(lookup(gains, labels, ["label"], ["token"]), model_dir)
     return score_class(examples, model_dir)
 
 
 def score_class(examples: DataFrame, model_dir: str) -> DataFrame:
-    """Replace ``tokens`` by the label that a saved model has ``predicted`` for them."""
-    numbering, classifier = PipelineModel.load(model_dir).stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=numbering.labels)
-    scored = naming.transform(classifier.transform(_hashed(examples)))
-    return scored.select(*examples.drop("tokens").columns, "predicted")
+    """Replace ``tokens`` by the label that a saved model has ``predicted`` for them.
 
-
-def _training_rows(examples: DataFrame) -> DataFrame:
-    return _hashed(examples.where("NOT held_out AND label IS NOT NULL"))
+    That is the likeliest of the labels seen with any of the tokens, or else the commonest label.
+    """
+    model = examples.sparkSession.read.parquet(model_dir)
+    commonest = model.agg(F.expr("min_by(label, (-prior, label))")).first()[0]
+    examples = examples.withColumn("tokens", F.sort_array(F.array_distinct("tokens")))
+    identified = examples.withColumn("wording", F.sha2(F.to_json("tokens"), 256))
+    cases = identified.select("wording", "tokens").distinct()
+    uses = cases.selectExpr("wording", "size(tokens) AS length", "explode(tokens) AS token")
+    evidence = lookup(uses, model.where("token IS NOT NULL"), ["token"], ["wording"]).dropna()
+    # Whole numbers add up the same in any order, so ties always break the same way.
+    score = "sum(bigint(1e9 * gain)) + max(bigint(1e9 * (prior - length * token_cost))) AS score"
+    scores = evidence.groupBy("wording", "label").agg(F.expr(score))
+    best = scores.groupBy("wording").agg(F.expr("min_by(label, (-score, label)) AS best"))
+    predicted = F.coalesce("best", F.lit(commonest)).alias("predicted")
+    kept = examples.drop("tokens").columns
+    return lookup(identified.drop("tokens"), best, ["wording"], kept).select(*kept, predicted)
 
 
 def _hashed(examples: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from senseweave.functions.time import DAY, HOUR, seconds_between
 from senseweave.learning.examples import is_held_out
-from senseweave.primitives.joins import salted_lookup
+from senseweave.primitives.joins import lookup, with_group_totals
 from senseweave.sources.sinks import write_table
 from senseweave.sources.storage import checkpoint
 
@@ -27,8 +27,6 @@ LEVELS = {
 # A level gets half its weight once it has seen this many moves.
 HALF_TRUST_MOVES = 2
 DAY_PART_SECONDS = 3 * HOUR
-# The model remembers this many of the commonest destinations of each circumstance.
-MAX_DESTINATIONS = 20
 
 
 def learn_next_place(stays: DataFrame, model_dir: str) -> DataFrame:
@@ -39,12 +37,12 @@ def learn_next_place(stays: DataFrame, model_dir: str) -> DataFrame:
         )
     )
     moves = _circumstances(examples.where("NOT held_out AND label IS NOT NULL"))
-    counts = moves.groupBy("circumstance", "label").agg(F.count("*").alias("moves"))
-    commonest_first = F.expr("sort_array(collect_list((moves, label AS destination)), false)")
-    model = counts.groupBy("circumstance").agg(
-        F.sum("moves").alias("all_moves"),
-        F.slice(commonest_first, 1, MAX_DESTINATIONS).alias("destinations"),
+    counts = checkpoint(
+        moves.groupBy("level", "circumstance", F.col("label").alias("destination")).agg(
+            F.count("*").alias("moves"), F.max("weight").alias("weight")
+        )
     )
+    model = with_group_totals(counts, ["circumstance"], ["destination"], all_moves=F.sum("moves"))
     write_table(model, model_dir)
     predictions = score_next_place(examples, model_dir)
     return examples.join(predictions, "first_fix_id", "left").select(
@@ -54,15 +52,21 @@ def learn_next_place(stays: DataFrame, model_dir: str) -> DataFrame:
 
 def score_next_place(stays: DataFrame, model_dir: str) -> DataFrame:
     """The ``predicted`` next place of each stay, by ``first_fix_id``, from a saved model."""
-    model = stays.sparkSession.read.parquet(model_dir)
-    asked = _circumstances(stays).select("first_fix_id", "circumstance", "weight")
-    votes = salted_lookup(asked, model, ["circumstance"], ["first_fix_id"]).select(
-        "first_fix_id", "weight", "all_moves", F.inline("destinations")
-    )
     # Whole numbers add up the same in any order, so ties always break the same way.
-    vote = f"bigint(1e12 * weight * moves / (all_moves + {HALF_TRUST_MOVES}))"
-    blended = votes.groupBy("first_fix_id", "destination").agg(F.expr(f"sum({vote}) AS score"))
-    best = F.expr("min_by(destination, (-score, destination)) AS predicted")
+    vote = f"bigint(1e12 * weight * moves / (all_moves + {HALF_TRUST_MOVES})) AS vote"
+    model = stays.sparkSession.read.parquet(model_dir).selectExpr("*", vote)
+    fleet = model.where("level = 0").selectExpr("circumstance", "destination", "vote AS fleet_vote")
+
+    # The fleet's votes are the same for every stay. Of the destinations that have no others, only
+    # the fleet's favourite can win, so the rest needn't be paired with any stay.
+    favourite = fleet.orderBy(F.desc("fleet_vote"), "destination").limit(1)
+    ballot = model.where("level > 0").select("circumstance", "destination", "vote")
+    ballot = ballot.union(favourite.withColumn("fleet_vote", F.lit(0)))
+    asked = _circumstances(stays).select("first_fix_id", "circumstance")
+    votes = lookup(asked, ballot, ["circumstance"], ["first_fix_id"]).dropna()
+    summed = votes.groupBy("first_fix_id", "destination").agg(F.sum("vote").alias("votes"))
+    blended = lookup(summed, fleet.drop("circumstance"), ["destination"], ["first_fix_id"])
+    best = F.expr("min_by(destination, (-votes - fleet_vote, destination)) AS predicted")
     return blended.groupBy("first_fix_id").agg(best)
 
 
@@ -75,7 +79,11 @@ def _circumstances(stays: DataFrame) -> DataFrame:
         }
     )
     levels = (
-        F.struct(F.xxhash64(F.lit(n), *names).alias("circumstance"), F.lit(weight).alias("weight"))
-        for n, (names, weight) in enumerate(LEVELS.items())
+        F.struct(
+            F.lit(level).alias("level"),
+            F.xxhash64(F.lit(level), *names).alias("circumstance"),
+            F.lit(weight).alias("weight"),
+        )
+        for level, (names, weight) in enumerate(LEVELS.items())
     )
     return described.select("*", F.inline(F.array(*levels)))

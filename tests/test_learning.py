@@ -10,12 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from senseweave.learning import classifiers, routines
+from senseweave.learning import classifiers, next_place, routines
 from senseweave.operators import activities, places
 from senseweave.plans.catalog import JOBS
 from senseweave.primitives.ordered import SLICE_ROWS_SETTING
 from senseweave.sources.tables import read_table
-from tests.building import fix, frame, time_text, write_tables
+from tests.building import at, fix, frame, time_text, write_tables
 from tests.comparing import assert_matches_sql, stated_rows
 
 
@@ -105,6 +105,26 @@ def test_learning_from_one_label_or_none(spark, tmp_path, label):
     assert [row.predicted for row in scored] == [scored[0].label] * 2
 
 
+def test_any_number_of_labels_can_be_predicted(spark, tmp_path):
+    examples = spark.range(300).selectExpr(
+        "false AS held_out", "string(id) AS label", "array('shared', string(id)) AS tokens"
+    )
+    scored = classifiers.learn_class(examples, f"{tmp_path}/model")
+    assert scored.where("predicted = label").count() == 300
+
+
+def test_a_rare_destination_keeps_its_votes(spark, tmp_path):
+    # The user has been to "y" and "z" equally often. For everyone else, "z" is the 21st choice.
+    moves = [(f"user {n}", f"place {n % 20}") for n in range(100)]
+    moves += [("bob", "z"), ("ann", "y"), ("ann", "z")]
+    stays = spark.createDataFrame(
+        [(n, user, "home", at(600), at(700), place) for n, (user, place) in enumerate(moves)],
+        ["first_fix_id", "user_id", "place_label", "arrived_at", "left_at", "next_place"],
+    )
+    predicted = next_place.learn_next_place(stays, f"{tmp_path}/model").where("user_id = 'ann'")
+    assert [row.predicted for row in predicted.collect()] == ["z", "z"]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_routines_are_tight_settled_and_repeatable(spark, data_root, scale):
     fixes = read_table(spark, str(data_root / scale), "gps_fixes")
