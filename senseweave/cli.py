@@ -9,19 +9,21 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from senseweave.inference.baselines import RULE_DECIDER
 from senseweave.inference.endpoint import SETTING_PREFIX, configured_model
+from senseweave.inference.models import Model
 from senseweave.plans.catalog import JOBS
 from senseweave.schemas import BUCKET_SECONDS, DEFAULT_USER_ID, LATENESS_SECONDS, TABLES
 from senseweave.session import build_session
-from senseweave.sources.media import scan_clips, scan_images
+from senseweave.sources.media import audio_folder, image_folder, media_folders
 from senseweave.sources.sinks import write_table
 from senseweave.sources.tables import stream_parquet
 from senseweave.sources.topics import FileTopics, KafkaTopics, Topics
 from senseweave.streaming import contexts
 from senseweave.streaming.decisions import Notifier
+from senseweave.streaming.guard import FolderGuard
 from senseweave.streaming.producers import Producers
 from senseweave.streaming.runner import StreamJob, await_all
+from senseweave.streaming.watermark import Watermark
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -47,13 +49,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
-    model = configured_model(spark)
-    if model is None:
-        raise SystemExit(f"The producers need a live model; set {SETTING_PREFIX}.url.")
+    model = _live_model(spark, "image", "audio", "text")
     user_id = None if args.per_user else args.user
     queries = Producers(spark, _topics(spark, args), args.output).start(
-        scan_images(spark, args.images, user_id, streaming=True),
-        scan_clips(spark, args.audio, user_id, streaming=True),
+        image_folder(spark, args.images, user_id),
+        audio_folder(spark, args.audio, user_id),
         stream_parquet(spark, args.fixes, TABLES["gps_fixes"]),
         model,
         args.interval,
@@ -61,30 +61,46 @@ def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
     await_all(*queries)
 
 
+def _guard(spark: SparkSession, args: argparse.Namespace) -> None:
+    if not (args.images or args.audio):
+        raise SystemExit("Name a folder with --images, --audio or both.")
+    kinds = ["image"] * bool(args.images) + ["audio", "text"] * bool(args.audio)
+    guard = FolderGuard(spark, args.output, _live_model(spark, *kinds))
+    folders = media_folders(spark, args.images, args.audio, None if args.per_user else args.user)
+    job = StreamJob(args.output, args.interval)
+    await_all(job.repeatedly(spark, "guard", partial(guard.check, *folders)))
+
+
 def _build_contexts(spark: SparkSession, args: argparse.Namespace) -> None:
     job = StreamJob(args.output, args.interval)
-    messages = _topics(spark, args).stream(args.start, job.folder)
-    shape = (job, args.bucket_seconds, args.user)
+    watermark = None if args.lateness is None and args.sink != "final" else _watermark(args)
+    messages = _topics(spark, args).stream(args.start, job.folder, split_backlog=not watermark)
+    shape = (job, args.bucket_seconds, args.user, watermark)
     if args.sink == "final":
-        builder = contexts.start_final_contexts(messages, *shape, _watermark(args))
+        builder = contexts.start_final_contexts(messages, *shape)
     else:
-        watermark = None if args.lateness is None else _watermark(args)
-        console = args.sink == "console"
-        builder = contexts.start_context_updates(messages, *shape, watermark, console)
+        builder = contexts.start_context_updates(messages, *shape, args.sink == "console")
     await_all(builder, contexts.start_quarantine(messages, job))
 
 
 def _notify(spark: SparkSession, args: argparse.Namespace) -> None:
     job = StreamJob(args.output, args.interval)
-    notifier = Notifier(spark, job, configured_model(spark) or RULE_DECIDER)
-    messages = _topics(spark, args).stream(args.start, job.folder)
+    notifier = Notifier(spark, job, _live_model(spark, "text"))
+    messages = _topics(spark, args).stream(args.start, job.folder, split_backlog=False)
     read_calendar = partial(spark.read.schema(TABLES["calendar_entries"]).parquet, args.calendar)
     await_all(notifier.follow_topics(messages, read_calendar, _watermark(args)))
 
 
-def _watermark(args: argparse.Namespace) -> contexts.Watermark:
+def _live_model(spark: SparkSession, *kinds: str) -> Model:
+    model = configured_model(spark, *kinds)
+    if model is None:
+        raise SystemExit(f"This service needs a live model; set {SETTING_PREFIX}.url.")
+    return model
+
+
+def _watermark(args: argparse.Namespace) -> Watermark:
     lateness = LATENESS_SECONDS if args.lateness is None else args.lateness
-    return contexts.Watermark(lateness, per_topic=args.pace == "slowest")
+    return Watermark(lateness, per_topic=args.pace == "slowest")
 
 
 def _topics(spark: SparkSession, args: argparse.Namespace) -> Topics:
@@ -104,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="senseweave", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    session, service, consumer = _shared_options()
+    session, running, service, consumer = _shared_options()
 
     run = commands.add_parser("run", parents=[session], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
@@ -117,11 +133,17 @@ def _parser() -> argparse.ArgumentParser:
     produce.add_argument("--images", required=True, help="folder of images")
     produce.add_argument("--audio", required=True, help="folder of audio clips")
     produce.add_argument("--fixes", required=True, help="Parquet table of position fixes")
-    owner = produce.add_mutually_exclusive_group()
-    owner.add_argument("--user", default=DEFAULT_USER_ID, help="owner of all media files")
-    owner.add_argument("--per-user", action="store_true", help="media lie in a folder per user")
     produce.set_defaults(action=_produce)
 
+    guard = commands.add_parser("guard", parents=[running], help="judge new media for danger")
+    guard.add_argument("--images", help="folder of images")
+    guard.add_argument("--audio", help="folder of audio clips")
+    guard.set_defaults(action=_guard)
+    for command in (produce, guard):
+        owner = command.add_mutually_exclusive_group()
+        owner.add_argument("--user", default=DEFAULT_USER_ID, help="owner of all media files")
+        owner.add_argument("--per-user", action="store_true", help="media lie in a folder per user")
+
     build = commands.add_parser("build-contexts", parents=[consumer], help="fuse the topics")
     build.add_argument("--sink", choices=["updates", "console", "final"], default="updates")
     build.add_argument("--bucket-seconds", type=int, default=BUCKET_SECONDS)
@@ -135,19 +157,21 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    """The options of every Spark command, of the live services, and of those that read topics."""
+    """The options of all Spark commands, of live ones, and of those that use and read topics."""
     settings = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default that of spark-submit")
     session.add_argument("--conf", **settings, help="a Spark setting; may be repeated")
 
-    service = argparse.ArgumentParser(add_help=False, parents=[session])
+    running = argparse.ArgumentParser(add_help=False, parents=[session])
+    running.add_argument("--output", required=True, help="folder for checkpoints and output")
+    running.add_argument("--interval", help='keep running, with a batch every e.g. "15 seconds"')
+
+    service = argparse.ArgumentParser(add_help=False, parents=[running])
     place = service.add_mutually_exclusive_group(required=True)
     place.add_argument("--topics", metavar="DIR", help="folder that holds the topics")
     place.add_argument("--kafka", metavar="HOST:PORT", help="Kafka bootstrap servers")
     service.add_argument("--kafka-option", **settings, help="an option of the Kafka connector")
-    service.add_argument("--output", required=True, help="folder for checkpoints and output")
-    service.add_argument("--interval", help='keep running, with a batch every e.g. "15 seconds"')
 
     consumer = argparse.ArgumentParser(add_help=False, parents=[service])
     consumer.add_argument("--start", choices=["earliest", "latest"], default="earliest")
@@ -158,4 +182,4 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
         default="slowest",
         help="the topic by which lateness is measured",
     )
-    return session, service, consumer
+    return session, running, service, consumer

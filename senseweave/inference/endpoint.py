@@ -9,9 +9,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from urllib import error, parse, request
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from senseweave.inference.models import LiveModel, Model, Request
+from senseweave.inference.tasks import Task
 
 SETTING_PREFIX = "spark.senseweave.model"
 API_KEY_VARIABLE = "SENSEWEAVE_API_KEY"
@@ -83,26 +84,42 @@ class Endpoint:
         return json.loads(self.post(f"{self.url.rstrip('/')}/{route}", headers, body))
 
 
-def configured_model(spark: SparkSession) -> Model | None:
-    """The live model that the session's settings describe, or ``None`` if they name no URL.
+@dataclass(frozen=True)
+class ServiceModel:
+    """A live model behind an :class:`Endpoint`. It refuses a task for which no model is named."""
+
+    endpoint: Endpoint
+    concurrency: int
+    partitions: int | None
+
+    def require(self, *kinds: str) -> None:
+        """Raise unless a model is named for each of these kinds of input."""
+        if unnamed := [f"{SETTING_PREFIX}.{k}" for k in kinds if not self.endpoint.models.get(k)]:
+            raise ValueError(f"Name a model in {' and '.join(unnamed)}.")
+
+    def ask(self, rows: DataFrame, task: Task, subject: str, content: Column) -> DataFrame:
+        self.require(task.takes)
+        live = LiveModel(lambda: self.endpoint, self.concurrency, partitions=self.partitions)
+        return live.ask(rows, task, subject, content)
+
+
+def configured_model(spark: SparkSession, *required: str) -> Model | None:
+    """The live model that the session's settings describe, or ``None`` if they describe none.
 
-    The settings are ``spark.senseweave.model.`` followed by ``url``, by ``image``, ``audio`` and
-    ``text`` for the names of the models that take those inputs, and optionally by
-    ``concurrency`` and ``partitions``.
+    The settings are ``spark.senseweave.model.`` followed by ``url``; by ``image``, ``audio`` or
+    ``text`` for the names of the models that take those inputs, as far as they are used or
+    ``required``; and optionally by ``concurrency`` and ``partitions``.
     """
 
     def setting(name: str, default: str | None = None) -> str | None:
         return spark.conf.get(f"{SETTING_PREFIX}.{name}", default)
 
-    url = setting("url")
+    url, models = setting("url"), {kind: setting(kind) for kind in ("image", "audio", "text")}
     if not url:
+        if any(models.values()):
+            raise ValueError(f"A model is named, but {SETTING_PREFIX}.url isn't set.")
         return None
-    models = {kind: setting(kind) for kind in ("image", "audio", "text")}
-    if unnamed := [f"{SETTING_PREFIX}.{kind}" for kind, name in models.items() if not name]:
-        raise ValueError(f"Name a model in {' and '.join(unnamed)}.")
-    endpoint = Endpoint(url, models)
-    return LiveModel(
-        lambda: endpoint,
-        concurrency=int(setting("concurrency", "4")),
-        partitions=int(setting("partitions", "0")) or None,
-    )
+    partitions = int(setting("partitions", "0")) or None
+    model = ServiceModel(Endpoint(url, models), int(setting("concurrency", "4")), partitions)
+    model.require(*required)
+    return model

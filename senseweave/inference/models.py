@@ -1,9 +1,9 @@
-"""Three interchangeable kinds of model: live, recorded, and written as an expression."""
+"""Two interchangeable kinds of model: live and recorded."""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
@@ -13,8 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from senseweave.functions.columns import compute_once
-from senseweave.inference.tasks import DECIDE, Task
+from senseweave.inference.tasks import Task
 from senseweave.session import ship_code_with_tasks
 
 
@@ -117,10 +116,17 @@ class RecordedModel:
         return cls(media_replies.withColumnRenamed("file_id", "subject_id"))
 
     @classmethod
-    def of_decisions(cls, decision_replies: DataFrame) -> RecordedModel:
-        """The model whose subjects are situations."""
-        calls = decision_replies.withColumnRenamed("situation_id", "subject_id")
-        return cls(calls.withColumn("task", F.lit(DECIDE.name)))
+    def of_task(cls, task: Task, replies: DataFrame, subject: Column) -> RecordedModel:
+        """The model of a log that holds the calls of one task, each about its ``subject``."""
+        return cls(replies.withColumns({"task": F.lit(task.name), "subject_id": subject}))
+
+    @classmethod
+    def of_results(
+        cls, task: Task, results: DataFrame, subject: str, fields: Iterable[str]
+    ) -> RecordedModel:
+        """The model that gives back the valid answers that a job has stored as ``fields``."""
+        calls = results.withColumns({"body": F.to_json(F.struct(*fields)), "reply_id": F.lit(0)})
+        return cls.of_task(task, calls, F.col(subject))
 
     def answers(self, task: Task, subject: str) -> DataFrame:
         """The answer's ``body`` for each subject that has one, its id in the column ``subject``."""
@@ -132,13 +138,3 @@ class RecordedModel:
         # The log grows with the data and compresses well enough to look small; never broadcast it.
         answered = rows.join(self.answers(task, subject).hint("merge"), subject, "left")
         return answered.withColumn("failure", F.expr("string(NULL)"))
-
-
-@dataclass(frozen=True)
-class ExpressionModel:
-    """A model written as a column expression from the input to the answer's text."""
-
-    answer: Callable[[Column], Column]
-
-    def ask(self, rows: DataFrame, task: Task, subject: str, content: Column) -> DataFrame:
-        return compute_once(rows, body=self.answer(content), failure=F.expr("string(NULL)"))

@@ -69,7 +69,9 @@ JUDGE_TRANSCRIPT = Task(
     "noisy play, is the child in danger of any kind? Think of distress, trouble breathing, "
     "crashes, fire, water, traffic, threats, adults urging secrecy, poison, animals and being "
     "left alone. Calls for help, trouble breathing, a crash followed by crying or silence, fire, "
-    f"threats, and distress near traffic or water are especially urgent. {_VERDICT}",
+    "threats, and distress near traffic or water are especially urgent. Distress that is repeated "
+    "weighs more than a single outburst. Where the words leave you uncertain, say so in your "
+    f"evidence instead of guessing. {_VERDICT}",
 )
 DECIDE = Task(
     "decide",
@@ -84,7 +86,7 @@ ANSWER = Task(
     "text",
     "You get a spoken question, what its speaker was seeing, where they were, and when they last "
     f'saw the things they name. Use only that. {_JSON_ONLY} "answer", one or two sentences; '
-    '"basis", one of history, clock, scene or none, for what the answer rests on.',
+    f"{_CONFIDENCE}.",
 )
 TAKE_MINUTES = Task(
     "minutes",

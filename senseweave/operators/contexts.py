@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from senseweave.functions.columns import ColumnOrName
 from senseweave.functions.numbers import valid_confidence
 from senseweave.functions.time import context_second, is_context_id, utc_date
 from senseweave.primitives.timeline import over_neighbours
@@ -31,6 +32,11 @@ def current_contexts(updates: DataFrame, *fields: str) -> DataFrame:
     return latest.select(*CONTEXT_KEY, context_second("context_id").alias("second"), "version.*")
 
 
+def context_reference(context_id: ColumnOrName = "context_id") -> Column:
+    """One text that names a user's context, as the subject of a model call."""
+    return F.concat("user_id", F.lit("/"), context_id)
+
+
 def malformed_updates(updates: DataFrame) -> DataFrame:
     """The updates that belong to no context, because their id is null or misshapen."""
     return updates.where(~is_context_id("context_id").eqNullSafe(True))

@@ -36,14 +36,17 @@ def fuse_first_values(
     events: DataFrame,
     bucket_seconds: int = BUCKET_SECONDS,
     modalities: Sequence[Modality] = MODALITIES,
+    **aggregates: Column,
 ) -> DataFrame:
     """Per user and ``window``, each field's first non-null value, and the number of ``events``.
 
-    Fields are chosen independently, so a section can combine several events.
+    Fields are chosen independently, so a section can combine several events. Any further
+    ``aggregates`` over the bucket's events are added.
     """
     sections = (_first_values(modality) for modality in modalities)
     buckets = events.groupBy("user_id", F.window("event_time", f"{bucket_seconds} seconds"))
-    return buckets.agg(*sections, F.count("*").alias("events"))
+    further = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return buckets.agg(*sections, F.count("*").alias("events"), *further)
 
 
 def assemble_contexts(fused: DataFrame, modalities: Sequence[Modality] = MODALITIES) -> DataFrame:

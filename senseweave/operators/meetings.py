@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from senseweave.functions.json import to_json_line
-from senseweave.functions.text import is_filled, item_set
-from senseweave.functions.time import HOUR
+from senseweave.functions.text import clean_string_list, is_filled, item_set
+from senseweave.functions.time import HOUR, context_id
 from senseweave.inference.models import Model
 from senseweave.inference.tasks import TAKE_MINUTES
 from senseweave.operators import replies
-from senseweave.operators.contexts import current_contexts, with_context_date
+from senseweave.operators.contexts import context_reference, current_contexts, with_context_date
 from senseweave.operators.cues import HEARD_FIELDS, MEETING, SEEN_FIELDS, flag_cue
 from senseweave.operators.rules import heard, seen
 from senseweave.primitives.ordered import OrderedGroups, latest
@@ -72,9 +72,11 @@ def minutes(
 ) -> DataFrame:
     """Ask for the summary, decisions and action items of each meeting from :func:`sessions`.
 
-    The model gets all that was heard during the meeting, in order. A long meeting is minuted in
-    parts of ``part_seconds``, which keeps each request bounded without leaving anything out.
+    The model gets all that was heard during the meeting, in order. A long meeting is sent in
+    ``parts`` of ``part_seconds``, which keeps each request bounded, and their minutes are put
+    together in order. ``error`` is that of the first part that failed, or ``no_speech``.
     """
+    meetings, meeting = checkpoint(meetings), ["user_id", "started_at", "ended_at"]
     first, last = F.unix_seconds("started_at"), F.unix_seconds("ended_at") - 1
     cells = F.sequence(
         span_cell(first, GAP_SECONDS), span_cell(last, GAP_SECONDS), F.lit(GAP_SECONDS + 1)
@@ -85,19 +87,33 @@ def minutes(
         .where(is_filled("transcript") & (F.col("transcript") != NOTHING_HEARD))
         .select("user_id", "second", "transcript", span_cell("second", GAP_SECONDS))
     )
-    during = F.col("second").between(first, last)
-    part = F.when(during, F.floor((F.col("second") - first) / part_seconds)).otherwise(0) + 1
-    lines = F.sort_array(F.collect_list(F.when(during, F.struct("second", "transcript"))))
+    part = F.floor((F.col("second") - first) / part_seconds).alias("part")
     parts = (
-        covered.join(speech, ["user_id", "cell"], "left")
-        .groupBy("user_id", "started_at", "ended_at", "top_keywords", part.alias("part"))
-        .agg(F.array_distinct(lines["transcript"]).alias("lines"))
-        .withColumn("part_id", F.concat_ws("/", "user_id", first, "part"))
+        covered.join(speech, ["user_id", "cell"])
+        .where(F.col("second").between(first, last))
+        .groupBy(*meeting, "top_keywords", part)
+        .agg(
+            F.expr("sort_array(collect_list((second, transcript))).transcript AS lines"),
+            F.min("second").alias("opening"),
+        )
+        .withColumn("part_id", context_reference(context_id("opening")))
     )
     request = to_json_line(F.col("top_keywords").alias("keywords"), "lines")
     answered = model.ask(parts, TAKE_MINUTES, "part_id", request)
-    return replies.validate_fields(answered, _MINUTES_FIELDS).select(
-        "user_id", "started_at", "ended_at", "part", *_MINUTES_FIELDS, "error"
+    in_order = F.sort_array(F.collect_list(F.struct("part", *_MINUTES_FIELDS, "error")))
+    minuted = replies.validate_fields(answered, _MINUTES_FIELDS).groupBy(*meeting)
+
+    def merged(name: str) -> Column:
+        items = clean_string_list(F.flatten(F.array_compact(f"minuted.{name}")))
+        return F.array_distinct(items).alias(name)
+
+    return meetings.join(minuted.agg(in_order.alias("minuted")), meeting, "left").select(
+        *meeting,
+        F.expr("coalesce(array_size(minuted), 0) AS parts"),
+        F.expr("nullif(array_join(minuted.summary, ' '), '') AS summary"),
+        merged("decisions"),
+        merged("action_items"),
+        F.expr("if(minuted IS NULL, 'no_speech', get(array_compact(minuted.error), 0)) AS error"),
     )
 
 

@@ -7,18 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from senseweave.functions.columns import bind, compute_once
+from senseweave.functions.columns import compute_once
 from senseweave.functions.json import to_json_line
-from senseweave.functions.text import item_set, words
+from senseweave.functions.text import item_set, spaced_words, words
 from senseweave.functions.time import format_event_time
 from senseweave.inference.models import Model
 from senseweave.inference.tasks import ANSWER
 from senseweave.operators import replies
-from senseweave.operators.contexts import current_contexts
+from senseweave.operators.contexts import context_reference, current_contexts
 from senseweave.operators.cues import HEARD_FIELDS, QUESTION, SEEN_FIELDS, flag_cue
 from senseweave.operators.rules import heard
 from senseweave.primitives.asof import as_of_join
-from senseweave.primitives.joins import with_group_totals
+from senseweave.primitives.joins import lookup, with_group_totals
 from senseweave.primitives.timeline import over_neighbours
 from senseweave.schemas import CONTEXT_KEY
 from senseweave.sources.storage import checkpoint
@@ -26,9 +26,9 @@ from senseweave.sources.storage import checkpoint
 LOOK_BACK_SECONDS = 120
 PLACE_AGE_SECONDS = 300
 TOP_HITS = 5
-OBJECT_NAME_WORDS = 3
 
-_ANSWER_FIELDS = {"answer": "string", "basis": "string"}
+_CUT_OUT = "transform(spans, span -> array_join(slice(spoken, span.place + 1, span.length), ' '))"
+_ANSWER_FIELDS = {"answer": "string", "confidence": "number"}
 
 
 def questions_in_context(
@@ -86,7 +86,7 @@ def answers(updates: DataFrame, cue_terms: DataFrame, model: Model) -> DataFrame
     questions = checkpoint(questions_in_context(updates, cue_terms))
     history = _last_sightings_of_named_objects(questions, checkpoint(sightings(updates)))
     briefed = questions.join(history, list(CONTEXT_KEY), "left").withColumn(
-        "question_id", F.concat_ws("/", *CONTEXT_KEY)
+        "question_id", context_reference()
     )
     request = to_json_line(
         "question",
@@ -142,18 +142,26 @@ def search(updates: DataFrame, searches: Sequence[str], top: int = TOP_HITS) ->
 
 def _last_sightings_of_named_objects(questions: DataFrame, seen: DataFrame) -> DataFrame:
     """Per question, the latest sighting up to then of each object whose name it holds."""
-
-    def phrases(spoken: Column) -> Column:
-        def starting_at(_: Column, index: Column) -> Column:
-            run = [F.get(spoken, index + offset) for offset in range(OBJECT_NAME_WORDS)]
-            return F.array(*(F.concat_ws(" ", *run[: last + 1]) for last in range(len(run))))
-
-        return F.array_distinct(F.flatten(F.transform(spoken, starting_at)))
+    names = seen.select("user_id", "object_name").distinct()
+    names = checkpoint(names.withColumn("parts", words("object_name")))
+    openings = names.selectExpr("user_id", "get(parts, 0) AS word", "size(parts) AS length")
+    names = names.selectExpr("user_id", "object_name", "array_join(parts, ' ') AS phrase")
+
+    # Only where a word opens some name, and only at such names' lengths, is a phrase cut out.
+    worded = compute_once(questions, spoken=words("question"))
+    spoken = worded.selectExpr(*CONTEXT_KEY, "posexplode(spoken) AS (place, word)")
+    opened = lookup(spoken, openings.distinct(), ["user_id", "word"], ["context_id"])
+    spans = opened.where("length > 0").groupBy(*CONTEXT_KEY)
+    phrases = (
+        spans.agg(F.expr("collect_list((place, length)) AS spans"))
+        .join(worded, list(CONTEXT_KEY))
+        .selectExpr(*CONTEXT_KEY, "second", f"explode(array_distinct({_CUT_OUT})) AS phrase")
+    )
+    named = lookup(phrases, names, ["user_id", "phrase"], ["context_id"]).dropna()
 
     at = F.timestamp_seconds("second").alias("at")
-    named = F.explode(bind(words("question"), phrases)).alias("object_name")
     traced = as_of_join(
-        questions.select(*CONTEXT_KEY, at, named),
+        checkpoint(named.select(*CONTEXT_KEY, at, "object_name")),
         seen.select("user_id", "object_name", "second", "place_label", at),
         ["user_id", "object_name"],
         row_time="at",

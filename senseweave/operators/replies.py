@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from senseweave.functions.columns import compute_once, first_fault
 from senseweave.functions.json import parse_strict_object
+from senseweave.functions.text import strip_text
 from senseweave.schemas import ACTION_TYPES, DECISIONS, PRIORITIES, TEXT_LIST, URGENCIES
 
 # The JSON type of each field, in the order in which faults are reported.
@@ -56,6 +57,11 @@ def calls_of(media_replies: DataFrame, *task_names: str) -> DataFrame:
     return calls.select("reply_id", "file_id", "task", "body").distinct()
 
 
+def schema_of(fields: Mapping[str, str]) -> str:
+    """The columns in which ``fields`` are stored."""
+    return ", ".join(f"{name} {_SQL_TYPES[kind]}" for name, kind in fields.items())
+
+
 def parsed_body(fields: Mapping[str, str]) -> Column:
     """The JSON ``types`` and the ``values`` of ``fields``; null unless the body is strict JSON."""
     return parse_strict_object("body", {name: _SQL_TYPES[kind] for name, kind in fields.items()})
@@ -113,8 +119,14 @@ def validate_alerts(rows: DataFrame) -> DataFrame:
 
 
 def validate_fields(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``fields``, given with their JSON types, for replies that have no further rules."""
-    fault = F.coalesce(syntax_fault(), shape_fault(fields))
+    """Add ``fields``, given with their JSON types, and the reply's first fault.
+
+    Beyond the types, no text may be blank, and a ``confidence`` must lie from 0 to 1.
+    """
+    texts = (name for name, kind in fields.items() if kind == "string")
+    faults = [F.when(strip_text(f"reply.values.{name}") == "", f"empty:{name}") for name in texts]
+    faults += [F.expr(_CONFIDENCE_FAULT)] if "confidence" in fields else []
+    fault = F.coalesce(syntax_fault(), shape_fault(fields), *faults)
     values = {name: f"reply.values.{name}" for name in fields}
     return with_earlier_faults(with_outcome(parse_replies(rows, fields), fault, values))
 

@@ -66,10 +66,18 @@ class RuleBook:
         listed = rows.join(lists, list(key), "left")
         return listed.withColumn("rules", F.coalesce("rules", F.array()))
 
+    def hits(self, rows: DataFrame, texts: Texts) -> DataFrame:
+        """One row per input row and fired ``rule``. It keeps no state, so it suits streams."""
+        if self._inlined is None:
+            return self._joined(rows, texts)
+        return self._looked_up(rows, texts).selectExpr(*rows.columns, "explode(rules) AS rule")
+
     def explode(
         self, rows: DataFrame, key: Sequence[str], texts: Texts, columns: Sequence[str]
     ) -> DataFrame:
-        """One row per input row and distinct ``columns`` of its fired rules. Works on streams."""
+        """One row per input row and distinct ``columns`` of its fired rules."""
+        if rows.isStreaming:
+            raise ValueError("Match a stream by its hits, or one micro-batch at a time.")
         picked = [f"rule.{name} AS {name}" for name in columns]
         if self._inlined is None:
             hits = self._joined(rows, texts).selectExpr(*rows.columns, *picked)

@@ -103,6 +103,11 @@ def condense(contexts: DataFrame, time: Column, window_seconds: int = WINDOW_SEC
     )
 
 
+def derived_id(start_second: Column) -> Column:
+    """The id of the situation that is derived from a user's window of time."""
+    return F.xxhash64("user_id").bitwiseXOR(start_second)
+
+
 def nest(
     windows: DataFrame, calendar: DataFrame, look_ahead_seconds: int = LOOK_AHEAD_SECONDS
 ) -> DataFrame:
@@ -110,7 +115,7 @@ def nest(
     start, end = F.unix_seconds("window.start"), F.unix_seconds("window.end")
     timed = windows.withColumns(
         {
-            "situation_id": F.xxhash64("user_id").bitwiseXOR(start),
+            "situation_id": derived_id(start),
             "ends": F.col("window.end"),
             "timestamp_start": format_event_time(start),
             "timestamp_end": format_event_time(end),

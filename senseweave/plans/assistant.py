@@ -6,10 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from senseweave.inference.baselines import LOOKUP_ANSWERER, QUOTING_MINUTE_TAKER
-from senseweave.inference.endpoint import configured_model
 from senseweave.inference.models import Model
 from senseweave.operators import calendar, cues, meetings, patterns, recall, reminders
+from senseweave.plans.defaults import minutes_model, question_model
 from senseweave.sources.tables import read_table
 
 DEFAULT_SEARCHES = ("keys door", "budget deadline", "water bottle")
@@ -38,8 +37,8 @@ def meeting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_meeting_minutes(
     spark: SparkSession, data_dir: str, model: Model | None = None
 ) -> DataFrame:
-    """Write each meeting's minutes: by the session's live model, or else by quoting from it."""
-    model = model or configured_model(spark) or QUOTING_MINUTE_TAKER
+    """Have a model write the summary, decisions and action items of each meeting."""
+    model = model or minutes_model(spark, data_dir)
     return meetings.minutes(meeting_sessions(spark, data_dir), _updates(spark, data_dir), model)
 
 
@@ -54,8 +53,8 @@ def question_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
-    """Answer each spoken question: by the session's live model, or else by looking things up."""
-    model = model or configured_model(spark) or LOOKUP_ANSWERER
+    """Have a model answer each spoken question from the scene, place and history around it."""
+    model = model or question_model(spark, data_dir)
     return recall.answers(*_contexts_and_terms(spark, data_dir), model)
 
 

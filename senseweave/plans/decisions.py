@@ -1,4 +1,8 @@
-"""Jobs of the decision stage: from contexts to situations, and from situations to decisions."""
+"""Jobs of the decision stage: from contexts to situations, and from situations to decisions.
+
+The cooldown and the reports never ask the session's live model. They read the logged replies, or
+what :func:`decide_situations` wrote if they are given ``stored_decisions`` as their model.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from senseweave.functions.json import to_json_text
-from senseweave.inference.baselines import RULE_DECIDER
-from senseweave.inference.endpoint import configured_model
 from senseweave.inference.models import Model
 from senseweave.operators import activities, decisions, situations
 from senseweave.operators.contexts import current_contexts
 from senseweave.operators.replies import DECISION_FIELDS
-from senseweave.plans.defaults import decision_model
+from senseweave.plans.defaults import decision_model, recorded_decisions
 from senseweave.session import run_together
 from senseweave.sources.sinks import write_table
 from senseweave.sources.storage import checkpoint, output_folder
@@ -76,8 +78,7 @@ def decide_situations(
 
 
 def decide_with_model(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
-    """Decide every situation afresh: by the session's live model, or else by a few fixed rules."""
-    model = model or configured_model(spark) or RULE_DECIDER
+    """Have a model decide for every situation whether to notify, and with which words."""
     return _decided(spark, data_dir, model).select(*_DECISION, "error")
 
 
@@ -85,19 +86,19 @@ def notification_cooldown(
     spark: SparkSession, data_dir: str, model: Model | None = None
 ) -> DataFrame:
     """Hold back repeated notifications for ten minutes, unless they are urgent."""
-    return decisions.apply_cooldown(_decided(spark, data_dir, model))
+    return decisions.apply_cooldown(_on_record(spark, data_dir, model))
 
 
 def decision_report(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
     """Report how often, for how many users and how surely the assistant acts, with totals."""
-    return decisions.report(_decided(spark, data_dir, model))
+    return decisions.report(_on_record(spark, data_dir, model))
 
 
 def decision_consistency(
     spark: SparkSession, data_dir: str, model: Model | None = None
 ) -> DataFrame:
     """Audit decisions that contradict themselves, or that differ on equal features."""
-    return decisions.inconsistencies(_decided(spark, data_dir, model))
+    return decisions.inconsistencies(_on_record(spark, data_dir, model))
 
 
 def smooth_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +112,7 @@ def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decided(spark: SparkSession, data_dir: str, model: Model | None) -> DataFrame:
     return decisions.decide(_flat(spark, data_dir), model or decision_model(spark, data_dir))
+
+
+def _on_record(spark: SparkSession, data_dir: str, model: Model | None) -> DataFrame:
+    return _decided(spark, data_dir, model or recorded_decisions(spark, data_dir))

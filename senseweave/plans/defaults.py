@@ -1,29 +1,94 @@
-"""The models that jobs use when the caller passes none."""
+"""The models that jobs use when the caller passes none.
+
+That is the session's live model, or else the log of that model's earlier replies. With neither, a
+job fails: nothing ever makes up an answer.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from senseweave.inference.endpoint import configured_model
+from senseweave.functions.time import parse_event_time
+from senseweave.inference import tasks
+from senseweave.inference.endpoint import SETTING_PREFIX, configured_model
 from senseweave.inference.models import Model, RecordedModel
-from senseweave.sources.tables import read_table
+from senseweave.operators.contexts import context_reference
+from senseweave.operators.replies import ALERT_FIELDS, DECISION_FIELDS, schema_of
+from senseweave.operators.situations import derived_id
+from senseweave.sources.media import folder_file_id
+from senseweave.sources.tables import has_table, read_table
+
 
+def recorded_media(spark: SparkSession, data_dir: str, in_folders: bool = False) -> RecordedModel:
+    """The logged answers about images and clips.
 
-def recorded_media(spark: SparkSession, data_dir: str) -> RecordedModel:
-    """The logged answers about images and clips."""
-    return RecordedModel.of_media(read_table(spark, data_dir, "media_replies"))
+    A file ``in_folders`` gets those of the first row of ``media_files`` with its owner and name.
+    """
+    calls = _replies(spark, data_dir, "media_replies")
+    if in_folders:
+        names = read_table(spark, data_dir, "media_files").groupBy(folder_file_id().alias("named"))
+        calls = calls.join(names.agg(F.min("file_id").alias("file_id")), "file_id")
+        calls = calls.withColumn("file_id", F.col("named"))
+    return RecordedModel.of_media(calls)
 
 
 def recorded_decisions(spark: SparkSession, data_dir: str) -> RecordedModel:
     """The logged answers about situations."""
-    return RecordedModel.of_decisions(read_table(spark, data_dir, "decision_replies"))
+    calls = _replies(spark, data_dir, "decision_replies")
+    return RecordedModel.of_task(tasks.DECIDE, calls, F.col("situation_id"))
+
+
+def stored_decisions(spark: SparkSession, output_dir: str) -> RecordedModel:
+    """The decisions that ``decide_situations`` wrote, for reports on what users really got."""
+    schema = f"situation_id BIGINT, {schema_of(DECISION_FIELDS)}"
+    decisions = spark.read.json(f"{output_dir}/decisions", schema)
+    return RecordedModel.of_results(tasks.DECIDE, decisions, "situation_id", DECISION_FIELDS)
 
 
-def media_model(spark: SparkSession, data_dir: str) -> Model:
-    """The session's live model if it has one, else the logged answers about images and clips."""
-    return configured_model(spark) or recorded_media(spark, data_dir)
+def stored_verdicts(spark: SparkSession, *output_dirs: str) -> RecordedModel:
+    """The transcripts and verdicts that the safety jobs wrote, for reports on them."""
+    schema = f"file_id BIGINT, transcript STRING, error STRING, {schema_of(ALERT_FIELDS)}"
+    stored = spark.read.schema(schema).parquet(*(f"{folder}/verdicts" for folder in output_dirs))
+    valid = stored.where("error IS NULL")
+    judged = RecordedModel.of_results(tasks.JUDGE_IMAGE, valid, "file_id", ALERT_FIELDS).calls
+    heard = judged.withColumns({"task": F.lit(tasks.TRANSCRIBE.name), "body": F.col("transcript")})
+    return RecordedModel(judged.union(heard))
+
+
+def media_model(spark: SparkSession, data_dir: str, in_folders: bool = False) -> Model:
+    """The model that is asked about images and clips."""
+    return configured_model(spark) or recorded_media(spark, data_dir, in_folders)
 
 
 def decision_model(spark: SparkSession, data_dir: str) -> Model:
-    """The session's live model if it has one, else the logged answers about situations."""
-    return configured_model(spark) or recorded_decisions(spark, data_dir)
+    """The model that is asked about the rows of ``situations``."""
+    return configured_model(spark, "text") or recorded_decisions(spark, data_dir)
+
+
+def window_model(spark: SparkSession, data_dir: str) -> Model:
+    """The model that is asked about situations derived from the topics."""
+    subject = derived_id(F.unix_seconds(parse_event_time("timestamp_start")))
+    return configured_model(spark, "text") or RecordedModel.of_task(
+        tasks.DECIDE, _replies(spark, data_dir, "window_replies"), subject
+    )
+
+
+def question_model(spark: SparkSession, data_dir: str) -> Model:
+    """The model that answers spoken questions."""
+    return configured_model(spark, "text") or RecordedModel.of_task(
+        tasks.ANSWER, _replies(spark, data_dir, "question_replies"), context_reference()
+    )
+
+
+def minutes_model(spark: SparkSession, data_dir: str) -> Model:
+    """The model that takes minutes. A stretch of speech is known by its first line's context."""
+    return configured_model(spark, "text") or RecordedModel.of_task(
+        tasks.TAKE_MINUTES, _replies(spark, data_dir, "minutes_replies"), context_reference()
+    )
+
+
+def _replies(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    if not has_table(spark, data_dir, table):
+        raise ValueError(f"There is no model: pass one, set {SETTING_PREFIX}.url or add {table}.")
+    return read_table(spark, data_dir, table)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from senseweave.functions.text import strip_text
-from senseweave.inference.baselines import CHECKSUM_MODEL
+from senseweave.inference.checksum import CHECKSUM_MODEL
 from senseweave.inference.models import Model
 from senseweave.inference.reuse import infer_once
 from senseweave.inference.tasks import TRANSCRIBE

@@ -1,12 +1,13 @@
 """Jobs that publish images, clips and fixes as events.
 
 The topics are written as a ``topic_messages`` table, so ``output_dir`` can be a ``data_dir``.
-The batch jobs publish one batch per output folder, so running one again only completes that batch.
-To pick up new inputs as well, use :func:`run_producers`.
+Running a job again on the same ``output_dir`` publishes the inputs that are new.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from senseweave.inference.models import Model
@@ -15,7 +16,7 @@ from senseweave.operators.messages import decode_events, decode_topic
 from senseweave.plans.defaults import media_model
 from senseweave.schemas import AUDIO, LOCATION, VISION, Modality
 from senseweave.session import run_together
-from senseweave.sources.media import scan_clips, scan_images
+from senseweave.sources.media import audio_folder, image_folder
 from senseweave.sources.sinks import write_table
 from senseweave.sources.storage import output_folder
 from senseweave.sources.tables import read_table, stream_table, table_path
@@ -32,9 +33,9 @@ def produce_vision_events(
     image_dir: str | None = None,
 ) -> DataFrame:
     """Publish a vision event for each image, from the table or ``image_dir``; skip failures."""
-    files = scan_images(spark, image_dir) if image_dir else _files(spark, data_dir)
+    files = image_folder(spark, image_dir) if image_dir else _files(spark, data_dir)
     topics, producers = _open(spark, output_folder(spark, output_dir, "produce_vision_events"))
-    producers.publish_images(files, model or media_model(spark, data_dir))
+    producers.publish_images(files, model or media_model(spark, data_dir, bool(image_dir)))
     return _published_events(topics, VISION, "file_id")
 
 
@@ -47,10 +48,10 @@ def produce_audio_events(
     audio_dir: str | None = None,
 ) -> DataFrame:
     """Publish an audio event for each clip, from the table or ``audio_dir``; skip failures."""
-    files = scan_clips(spark, audio_dir) if audio_dir else _files(spark, data_dir)
+    files = audio_folder(spark, audio_dir) if audio_dir else _files(spark, data_dir)
     topics, producers = _open(spark, output_folder(spark, output_dir, "produce_audio_events"))
-    models = (model or media_model(spark, data_dir) for model in (speech_model, text_model))
-    producers.publish_clips(files, *models)
+    default = partial(media_model, spark, data_dir, bool(audio_dir))
+    producers.publish_clips(files, speech_model or default(), text_model or default())
     return _published_events(topics, AUDIO, "file_id")
 
 

@@ -1,16 +1,25 @@
-"""Child-safety jobs: verdicts from a model, and hazards found by rules."""
+"""Child-safety jobs: verdicts from a model, and hazards found by rules.
+
+The jobs that locate and compare verdicts never ask the session's live model. They read the logged
+replies; to locate the alerts that the safety jobs wrote, pass ``stored_verdicts`` as the model.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from senseweave.inference.models import Model
 from senseweave.operators import hazards, media
 from senseweave.operators.replies import ALERT_FIELDS
-from senseweave.plans.defaults import media_model
+from senseweave.plans.defaults import media_model, recorded_media
+from senseweave.schemas import AUDIO, VISION
+from senseweave.sources.media import MediaFolder, audio_folder, image_folder, media_folders
 from senseweave.sources.sinks import write_table
 from senseweave.sources.storage import checkpoint, output_folder
 from senseweave.sources.tables import read_table
+from senseweave.streaming.guard import FolderGuard
 
 
 def audio_safety_alerts(
@@ -19,23 +28,54 @@ def audio_safety_alerts(
     output_dir: str | None = None,
     speech_model: Model | None = None,
     text_model: Model | None = None,
+    audio_dir: str | None = None,
 ) -> DataFrame:
-    """Transcribe each clip and get a child-safety verdict on it; quarantine failed clips."""
-    models = (model or media_model(spark, data_dir) for model in (speech_model, text_model))
-    verdicts = media.judge_clips(read_table(spark, data_dir, "media_files"), *models)
+    """Transcribe and judge each clip of the table or ``audio_dir``; quarantine failed clips."""
+    files = audio_folder(spark, audio_dir).read() if audio_dir else _files(spark, data_dir)
+    default = partial(media_model, spark, data_dir, bool(audio_dir))
+    verdicts = media.judge_clips(files, speech_model or default(), text_model or default())
     return _store(verdicts, "transcript", output_folder(spark, output_dir, "audio_safety_alerts"))
 
 
 def vision_safety_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Model | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Model | None = None,
+    image_dir: str | None = None,
 ) -> DataFrame:
-    """Get a child-safety verdict on each image; quarantine failed images."""
-    files = read_table(spark, data_dir, "media_files")
-    verdicts = media.judge_images(files, model or media_model(spark, data_dir))
+    """Judge each image of the table or ``image_dir``; quarantine failed images."""
+    files = image_folder(spark, image_dir).read() if image_dir else _files(spark, data_dir)
+    verdicts = media.judge_images(files, model or media_model(spark, data_dir, bool(image_dir)))
     folder = output_folder(spark, output_dir, "vision_safety_alerts")
     return _store(verdicts, "file_path AS media_ref", folder)
 
 
+def guard_media_folders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    image_dir: str | None = None,
+    audio_dir: str | None = None,
+    model: Model | None = None,
+    speech_model: Model | None = None,
+) -> DataFrame:
+    """Judge the files that are new in the users' folders, and put each alert in the outbox once.
+
+    ``image_dir`` and ``audio_dir`` hold a subfolder per user. If neither is named, they are
+    ``vision`` and ``audio`` in the data folder. Run it on the same ``output_dir`` to keep watch.
+    """
+    folders = media_folders(spark, image_dir, audio_dir) or [
+        MediaFolder(spark, f"{data_dir}/{feed.name}", feed.name, None) for feed in (VISION, AUDIO)
+    ]
+    folder = output_folder(spark, output_dir, "guard_media_folders")
+    guard = FolderGuard(spark, folder, model or media_model(spark, data_dir, True), speech_model)
+    guard.check(*folders)
+    return guard.verdicts().select(
+        "user_id", "modality", "file_path", "size_bytes", "first_run", *ALERT_FIELDS, "error"
+    )
+
+
 def judge_safety_with_model(
     spark: SparkSession, data_dir: str, model: Model | None = None
 ) -> DataFrame:
@@ -50,6 +90,7 @@ def locate_safety_alerts(
 ) -> DataFrame:
     """Tell the guardian where each alert happened, from the wearer's last known position."""
     columns = ("file_id", "user_id", "modified_at AS alerted_at", "urgency", "hazard")
+    model = model or recorded_media(spark, data_dir)
     alerts = _verdicts(spark, data_dir, model).where("alert").selectExpr(*columns)
     return hazards.locate_alerts(checkpoint(alerts), read_table(spark, data_dir, "gps_fixes"))
 
@@ -58,8 +99,7 @@ def rule_model_agreement(
     spark: SparkSession, data_dir: str, model: Model | None = None
 ) -> DataFrame:
     """Compare the hazard rules with the safety model, to see what either one misses."""
-    files = read_table(spark, data_dir, "media_files")
-    model = model or media_model(spark, data_dir)
+    files, model = _files(spark, data_dir), model or recorded_media(spark, data_dir)
     return hazards.agreement(
         media.judge_media(files, model),
         media.describe_images(files, model),
@@ -92,13 +132,16 @@ def corroborated_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     return hazards.corroborated(hazards.detections(*_contexts_and_rules(spark, data_dir)))
 
 
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "media_files")
+
+
 def _contexts_and_rules(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("context_updates", "hazard_rules")]
 
 
 def _verdicts(spark: SparkSession, data_dir: str, model: Model | None) -> DataFrame:
-    files = read_table(spark, data_dir, "media_files")
-    return media.judge_media(files, model or media_model(spark, data_dir))
+    return media.judge_media(_files(spark, data_dir), model or media_model(spark, data_dir))
 
 
 def _store(verdicts: DataFrame, subject: str, folder: str) -> DataFrame:

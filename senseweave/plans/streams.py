@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from senseweave.functions.time import HOUR
-from senseweave.inference.baselines import RULE_DECIDER
-from senseweave.inference.endpoint import configured_model
 from senseweave.inference.models import Model
 from senseweave.operators.contexts import SECTION_NAMES
 from senseweave.operators.fusion import latest_events
 from senseweave.operators.messages import decode_events
-from senseweave.plans.defaults import decision_model
+from senseweave.plans.defaults import decision_model, window_model
 from senseweave.schemas import AUDIO, BUCKET_SECONDS, DEFAULT_USER_ID
-from senseweave.sources.sinks import SNAPSHOT_EVERY, BatchLog, RevisionTable
+from senseweave.sources.sinks import BatchLog, RevisionTable
 from senseweave.sources.storage import output_folder
 from senseweave.sources.tables import (
+    read_calendar,
     read_messages,
     read_table,
     stream_messages,
@@ -32,6 +31,7 @@ from senseweave.streaming.devices import FeedOutages, WearSessions
 from senseweave.streaming.questions import QuestionScenes
 from senseweave.streaming.replay import replay_by_arrival
 from senseweave.streaming.runner import CONTINUOUSLY, StreamJob, await_all
+from senseweave.streaming.watermark import DEFAULT_WATERMARK, Watermark
 from senseweave.streaming.zones import ZoneChanges
 
 USER_SETTING = "spark.senseweave.userId"
@@ -140,10 +140,10 @@ def stream_cue_trends(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a rolling ten-minute count of each user's cues."""
+    trends = events.CueTrends(spark, _job(spark, output_dir, "stream_cue_trends"))
     terms = read_table(spark, data_dir, "cue_terms")
-    trends = events.cue_trends(stream_messages(spark, data_dir), terms)
-    job = _job(spark, output_dir, "stream_cue_trends")
-    return _upsert(job, "trends", trends, ["user_id", "window_start", "cue"])
+    await_all(trends.start(stream_messages(spark, data_dir), terms))
+    return trends.table.read()
 
 
 def stream_latest_state(
@@ -152,7 +152,9 @@ def stream_latest_state(
     """Keep a serving table with every user's latest sight, sound and position."""
     latest = latest_events(decode_events(stream_messages(spark, data_dir)))
     job = _job(spark, output_dir, "stream_latest_state")
-    return _upsert(job, "users", latest, ["user_id"], SNAPSHOT_EVERY)
+    users = RevisionTable(spark, job.path("users"), latest.schema.toDDL(), ["user_id"])
+    await_all(job.each_batch("users", latest, users.upsert, mode="update"))
+    return users.read()
 
 
 def stream_wear_sessions(
@@ -161,7 +163,7 @@ def stream_wear_sessions(
     """Track the sessions in which each device is being worn."""
     sessions = WearSessions(spark, _job(spark, output_dir, "stream_wear_sessions"))
     await_all(sessions.start(stream_messages(spark, data_dir)))
-    return sessions.table.read()
+    return sessions.read()
 
 
 def stream_feed_outages(
@@ -170,7 +172,7 @@ def stream_feed_outages(
     """Notice when one of a device's feeds goes silent while the others keep sending."""
     outages = FeedOutages(spark, _job(spark, output_dir, "stream_feed_outages"))
     await_all(outages.start(stream_messages(spark, data_dir)))
-    return outages.table.read()
+    return outages.read()
 
 
 def stream_zone_changes(
@@ -203,17 +205,24 @@ def stream_decisions(
 
 
 def contexts_to_decisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Model | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Model | None = None,
+    watermark: Watermark = DEFAULT_WATERMARK,
 ) -> DataFrame:
     """Run the assistant from the topics through contexts and situations to notifications.
 
-    It decides by the session's live model, or else by a few fixed rules.
+    A situation is decided once the ``watermark`` closes it. By default that waits for the slowest
+    topic; pass ``Watermark(per_topic=False)`` where a feed may be silent. The situations that are
+    still open at the end are listed in the table ``open_situations``.
     """
     job = _job(spark, output_dir, "contexts_to_decisions")
-    notifier = Notifier(spark, job, model or configured_model(spark) or RULE_DECIDER)
+    notifier = Notifier(spark, job, model or window_model(spark, data_dir))
     messages = stream_messages(spark, data_dir, split_backlog=False)
-    read_calendar = partial(read_table, spark, data_dir, "calendar_entries")
-    await_all(notifier.follow_topics(messages, read_calendar))
+    query = notifier.follow_topics(messages, partial(read_calendar, spark, data_dir), watermark)
+    await_all(query)
+    notifier.report_open_situations(read_messages(spark, data_dir), query)
     return notifier.outbox.read()
 
 
@@ -223,14 +232,5 @@ def _job(spark: SparkSession, output_dir: str | None, name: str) -> StreamJob:
 
 def _append(job: StreamJob, name: str, rows: DataFrame) -> DataFrame:
     log = BatchLog(rows.sparkSession, job.path(name), rows.schema.toDDL())
-    await_all(job.each_batch(name, rows, log.append, mode="update"))
+    await_all(job.each_batch(name, rows, log.append))
     return log.read()
-
-
-def _upsert(
-    job: StreamJob, name: str, rows: DataFrame, keys: list[str], snapshot_every: int | None = None
-) -> DataFrame:
-    schema = rows.schema.toDDL()
-    table = RevisionTable(rows.sparkSession, job.path(name), schema, keys, snapshot_every)
-    await_all(job.each_batch(name, rows, table.upsert, mode="update"))
-    return table.read()

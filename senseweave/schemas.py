@@ -111,6 +111,10 @@ SITUATION = """
     signals STRUCT<video_summary STRING, audio_summary STRING, location STRING>
 """
 _CALL = "requested_at TIMESTAMP, latency_ms INT, http_status INT, body STRING"
+_APPOINTMENT = (
+    "entry_id BIGINT, user_id STRING, calendar_event STRING, starts_at TIMESTAMP, "
+    "ends_at TIMESTAMP, place_label STRING, urgency STRING"
+)
 
 TABLES = {
     "topic_messages": MESSAGE,
@@ -123,10 +127,11 @@ TABLES = {
     "media_replies": f"reply_id BIGINT, file_id BIGINT, task STRING, {_CALL}",
     "situations": SITUATION,
     "decision_replies": f"reply_id BIGINT, situation_id BIGINT, {_CALL}",
-    "calendar_entries": (
-        "entry_id BIGINT, user_id STRING, calendar_event STRING, starts_at TIMESTAMP, "
-        "ends_at TIMESTAMP, place_label STRING, urgency STRING"
-    ),
+    "window_replies": f"reply_id BIGINT, user_id STRING, timestamp_start STRING, {_CALL}",
+    "question_replies": f"reply_id BIGINT, user_id STRING, context_id STRING, {_CALL}",
+    "minutes_replies": f"reply_id BIGINT, user_id STRING, context_id STRING, {_CALL}",
+    "calendar_entries": _APPOINTMENT,
+    "upcoming_entries": _APPOINTMENT,
     "cue_terms": "term_id BIGINT, modality STRING, cue STRING, cue_rank INT, term STRING",
     "hazard_rules": (
         "rule_id BIGINT, modality STRING, hazard STRING, terms ARRAY<STRING>, "

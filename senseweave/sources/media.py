@@ -1,76 +1,133 @@
-"""Folders of images and audio clips, read into the shape of the ``media_files`` table."""
+"""Folders of images and audio clips, read into the shape of the ``media_files`` table.
+
+Spark's file sources skip empty files and names that start with a dot or an underscore, such as a
+camera's ``_DSC0001.JPG``. So the executors list the folders and read the files themselves.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import chain
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from senseweave.functions.media import EXTENSIONS
+from senseweave.functions.media import media_status
 from senseweave.schemas import AUDIO, DEFAULT_USER_ID, MEDIA_FILE, VISION
-from senseweave.sources.storage import StoragePath
-from senseweave.sources.tables import file_stream
+from senseweave.session import ship_code_with_tasks
+from senseweave.sources.storage import StoragePath, checkpoint, locate
+
+_TASK_BYTES = 128 * 1024**2
+_BATCH_BYTES = 8 * 1024**2
+_ENTRY = "folder STRING, name STRING, is_file BOOLEAN, size BIGINT, modified_at TIMESTAMP"
 
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+def folder_file_id() -> Column:
+    """The id that a file gets in a folder, where only its owner and name identify it."""
+    return F.xxhash64("user_id", "modality", "file_path")
 
-def scan_images(
-    spark: SparkSession,
-    folder: str,
-    user_id: str | None = DEFAULT_USER_ID,
-    streaming: bool = False,
-) -> DataFrame:
-    """Read the images directly inside ``folder``. A missing folder is an error.
 
-    With ``user_id=None``, the folder holds one subfolder per user, named by the user's id.
-    Spark never lists empty files, nor names that start with a dot or an underscore.
+@dataclass(frozen=True)
+class MediaFolder:
+    """The files of one modality directly inside ``path``, by their extension in any letter case.
+
+    With ``user_id=None``, the folder holds one subfolder per user, named by the user's id. A folder
+    that doesn't exist has no files.
     """
-    if not StoragePath(spark, folder).is_folder():
-        raise FileNotFoundError(f"There is no image folder at {folder}")
-    return _scan(spark, folder, VISION.name, user_id, streaming)
-
-
-def scan_clips(
-    spark: SparkSession,
-    folder: str,
-    user_id: str | None = DEFAULT_USER_ID,
-    streaming: bool = False,
-) -> DataFrame:
-    """As :func:`scan_images`, for audio. A missing folder gives no files; a stream creates it."""
-    location = StoragePath(spark, folder)
-    if not location.exists():
-        if not streaming:
-            return spark.createDataFrame([], MEDIA_FILE)
-        location.make_folder()
-    return _scan(spark, folder, AUDIO.name, user_id, streaming)
-
-
-def _scan(
-    spark: SparkSession, folder: str, modality: str, user_id: str | None, streaming: bool
-) -> DataFrame:
-    reader = file_stream(spark) if streaming else spark.read
-    files = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .option("pathGlobFilter", _any_case_glob(EXTENSIONS[modality]))
-        .load(f"{folder}/*" if user_id is None else folder)
-    )
-    owner = F.lit(user_id)
-    if user_id is None:
-        # The glob also matches files that lie beside the users' folders and belong to nobody.
-        steps, depth = F.split("path", "/"), StoragePath(spark, folder).absolute().count("/")
-        files, owner = files.where(F.size(steps) == depth + 3), F.element_at(steps, -2)
-    name = F.substring_index("path", "/", -1)
-    return files.select(
-        F.xxhash64(owner, F.lit(modality), name).alias("file_id"),
-        owner.alias("user_id"),
-        F.lit(modality).alias("modality"),
-        name.alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
-
-
-def _any_case_glob(extensions: tuple[str, ...]) -> str:
-    """A glob for the extensions in any letter case, so that other files are never opened."""
-    spellings = ("".join(f"[{c}{c.upper()}]" for c in extension) for extension in extensions)
-    return f"?*.{{{','.join(spellings)}}}"
+
+    spark: SparkSession
+    path: str
+    modality: str
+    user_id: str | None = DEFAULT_USER_ID
+
+    def read(self, without: DataFrame | None = None) -> DataFrame:
+        """List the files now, but for the ``file_id``s of ``without``, and read them when asked.
+
+        A file that can't be read has null ``content``.
+        """
+        ship_code_with_tasks()
+        root = StoragePath(self.spark, self.path).absolute()
+        cores = self.spark.sparkContext.defaultParallelism
+        top = self.spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
+        entries = top.mapInArrow(partial(_list_folders, root), _ENTRY)
+        if self.user_id is None:
+            users = entries.where("NOT is_file").select("name").repartition(cores, "name")
+            entries = users.mapInArrow(partial(_list_folders, root), _ENTRY)
+
+        owner = F.col("folder") if self.user_id is None else F.lit(self.user_id)
+        files = (
+            entries.withColumnRenamed("name", "file_path")
+            .withColumns({"user_id": owner, "modality": F.lit(self.modality)})
+            .where(F.col("is_file") & (media_status("modality", "file_path") == "accepted"))
+            .withColumn("file_id", folder_file_id())
+        )
+        files = checkpoint(files if without is None else files.join(without, "file_id", "anti"))
+        count, size = files.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+        tasks = max(1, min(count, max(cores, size // _TASK_BYTES)))
+        return files.repartition(tasks, "file_id").mapInArrow(partial(_read, root), MEDIA_FILE)
+
+
+def image_folder(
+    spark: SparkSession, path: str, user_id: str | None = DEFAULT_USER_ID
+) -> MediaFolder:
+    """A folder of images. A missing one is an error."""
+    if not StoragePath(spark, path).is_folder():
+        raise FileNotFoundError(f"There is no image folder at {path}")
+    return MediaFolder(spark, path, VISION.name, user_id)
+
+
+def audio_folder(
+    spark: SparkSession, path: str, user_id: str | None = DEFAULT_USER_ID
+) -> MediaFolder:
+    """A folder of audio clips, which need not exist yet."""
+    return MediaFolder(spark, path, AUDIO.name, user_id)
+
+
+def media_folders(
+    spark: SparkSession, image_dir: str | None, audio_dir: str | None, user_id: str | None = None
+) -> list[MediaFolder]:
+    """Those of the two folders that are named. By default, each has a subfolder per user."""
+    named = ((image_folder, image_dir), (audio_folder, audio_dir))
+    return [folder(spark, path, user_id) for folder, path in named if path]
+
+
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, path = locate(root)
+    for folder in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
+        if found := system.get_file_info(fs.FileSelector(f"{path}/{folder}", allow_not_found=True)):
+            yield pa.record_batch(
+                {
+                    "folder": [folder] * len(found),
+                    "name": [entry.base_name for entry in found],
+                    "is_file": [entry.is_file for entry in found],
+                    "size": [entry.size or 0 for entry in found],
+                    "modified_at": pa.array([e.mtime for e in found], pa.timestamp("us", "UTC")),
+                }
+            )
+
+
+def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, path = locate(root)
+    for batch in batches:
+        described = batch.select(["file_id", "user_id", "modality", "file_path", "modified_at"])
+        names = zip(batch["folder"].to_pylist(), batch["file_path"].to_pylist())
+        contents, filled = [], 0
+        for number, steps in enumerate(names, start=1):
+            contents.append(_content(system, "/".join(filter(None, (path, *steps)))))
+            filled += len(contents[-1] or b"")
+            if filled >= _BATCH_BYTES or number == len(batch):
+                rows = described[number - len(contents) : number]
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, filled = [], 0
+
+
+def _content(system: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with system.open_input_file(path) as file:
+            return file.read()
+    except OSError:
+        return None

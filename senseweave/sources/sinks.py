@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ SNAPSHOT_EVERY = 32
 WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _WITHDRAWN = "withdrawn"
+_PART = "part"
 _MARKER = re.compile(rf"(?P<folder>.*/{BATCH}=(?P<batch>\d+)/[^/]+)/_SUCCESS")
 _MAX_LOOKUPS = 64
 
@@ -33,8 +36,8 @@ def write_table(
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Replace the partitions that ``rows`` cover, keep the others, and read the table back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+    writer = rows.hint("rebalance", column).write.partitionBy(column).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -52,12 +55,18 @@ class BatchLog:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
         self._format = file_format
+        self._partition_by = partition_by
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the log's columns of a batch. A replay of a finished batch changes nothing."""
@@ -72,8 +81,18 @@ class BatchLog:
         return self.read([batch_id])
 
     def next_batch_id(self) -> int:
-        """One more than the last finished batch."""
-        return max(self._finished(None), default=-1) + 1
+        """One more than the last finished batch of a log that is numbered from 0 without gaps.
+
+        It is found by bisection, as a listing would grow with the age of the log.
+        """
+        beyond = 1
+        while self._finished([beyond - 1]):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, key=lambda n: not self._finished([n]))
+
+    def folder_of(self, batch_id: int) -> str:
+        """Where the files of a finished batch lie."""
+        return self._finished([batch_id])[batch_id]
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -81,8 +100,11 @@ class BatchLog:
 
     def read_numbered(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """As :meth:`read`, with each row's batch id in the column ``batch``."""
+        return self.read_folders(list(self._finished(batch_ids).values()))
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """As :meth:`read_numbered`, for the folders of some batches or of their partitions."""
         schema = StructType([*self._schema, StructField(BATCH, LongType())])
-        folders = list(self._finished(batch_ids).values())
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.format(self._format).schema(schema)
@@ -94,11 +116,13 @@ class BatchLog:
             batch.write.format("noop").mode("append").save()
             return
         folder = f"{self._path}/{BATCH}={batch_id}/attempt={uuid.uuid4()}"
-        writer = rows.selectExpr(*self._schema.names).write.format(self._format)
-        writer.options(ignoreNullFields=False, **WRITE_MARKER).save(folder)
+        writer = rows.selectExpr(*self._schema.names).write.partitionBy(*self._partition_by)
+        writer.options(ignoreNullFields=False, **WRITE_MARKER).save(folder, self._format)
 
     def _finished(self, batch_ids: Sequence[int] | None) -> dict[int, str]:
         """The folder of each finished batch. A few are looked up by name, more by a listing."""
+        if batch_ids is not None and not batch_ids:
+            return {}
         by_name = batch_ids and len(batch_ids) <= _MAX_LOOKUPS
         wanted = f"{{{','.join(map(str, batch_ids))}}}" if by_name else "*"
         markers = StoragePath(self._spark, f"{self._path}/{BATCH}={wanted}/attempt=*/_SUCCESS")
@@ -109,9 +133,10 @@ class BatchLog:
 class RevisionTable:
     """A keyed table that a stream keeps up to date. Readers see each key's latest revision.
 
-    A batch writes only the rows that it changes. With ``snapshot_every``, every so many batches
-    write the whole table instead, and readers skip all that came before. Use one value for the
-    life of a table.
+    ``partition`` is an SQL expression over the keys that gives a whole number, such as a day. A
+    batch writes only the rows that it changes, and rewrites a partition once that has gathered
+    ``snapshot_every`` revisions. It also leaves an index of each partition's folders. So what it
+    costs to read or revise a partition doesn't grow with the age of the table.
     """
 
     def __init__(
@@ -120,10 +145,15 @@ class RevisionTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int | None = None,
+        partition: str = "0",
+        snapshot_every: int = SNAPSHOT_EVERY,
     ) -> None:
-        self._log = BatchLog(spark, path, f"{schema}, {_WITHDRAWN} BOOLEAN")
+        revision = f"{schema}, {_WITHDRAWN} BOOLEAN, {_PART} BIGINT"
+        self._log = BatchLog(spark, path, revision, partition_by=[_PART])
+        self._spark = spark
+        self._path = path
         self._keys = list(keys)
+        self._partition = F.expr(f"bigint({partition})")
         self._snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -137,30 +167,56 @@ class RevisionTable:
         gone = F.isnull("new").alias(_WITHDRAWN)
         self._write(changes.select(*self._keys, "new.*", gone), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as the batch ``before`` found it."""
-        end = self._log.next_batch_id() if before is None else before
-        start = self._last_snapshot(max(end - 1, 0))
-        revisions = self._log.read_numbered(range(start, end))
+    def next_batch_id(self) -> int:
+        """One more than the last batch that has been written and indexed."""
+        end = self._log.next_batch_id()
+        return end if end == 0 or self._index_file(end - 1).exists() else end - 1
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as the batch ``before`` found it.
+
+        With ``near``, only the partitions are read in which its rows would lie.
+        """
+        index = self._index(self.next_batch_id() if before is None else before)
+        if index and near is not None:
+            wanted = {str(part) for (part,) in near.select(self._partition).distinct().collect()}
+            index = {part: folders for part, folders in index.items() if part in wanted}
+        return self._current(index.values())
+
+    def _current(self, partitions: Collection[list[str]]) -> DataFrame:
+        folders = [f"{self._path}/{folder}" for own in partitions for folder in own]
+        revisions = self._log.read_folders(folders).drop(_PART)
         columns = revisions.drop(BATCH, _WITHDRAWN).columns
-        if end - start > 1:
+        if any(len(own) > 1 for own in partitions):
             values = F.struct(*revisions.drop(*self._keys).columns)
             latest = revisions.groupBy(*self._keys).agg(F.max_by(values, BATCH).alias("latest"))
             revisions = latest.select(*self._keys, "latest.*")
         return revisions.where(f"NOT {_WITHDRAWN}").select(*columns)
 
-    def _last_snapshot(self, batch_id: int) -> int:
-        """The last batch up to this one that holds the whole table, as the first always does."""
-        return batch_id - batch_id % self._snapshot_every if self._snapshot_every else 0
-
     def _packed(self, rows: DataFrame, name: str) -> DataFrame:
         values = sorted(set(rows.columns) - set(self._keys))
         return rows.select(*self._keys, F.struct(*values).alias(name))
 
+    def _index_file(self, name: int | str) -> StoragePath:
+        return StoragePath(self._spark, f"{self._path}/_index/{name}.json")
+
+    def _index(self, before: int) -> dict[str, list[str]]:
+        return json.loads(self._index_file(before - 1).read_text()) if before else {}
+
     def _write(self, changes: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and batch_id == self._last_snapshot(batch_id):
-            stored = self.read(before=batch_id).withColumn(_WITHDRAWN, F.lit(False))
-            old, new = self._packed(stored, "old"), self._packed(changes, "new")
-            merged = old.join(new, self._keys, "full").withColumn("new", F.coalesce("new", "old"))
-            changes = merged.select(*self._keys, "new.*").where(f"NOT {_WITHDRAWN}")
-        self._log.append(changes, batch_id)
+        index = self._index(batch_id)
+        if full := [part for part, own in index.items() if len(own) >= self._snapshot_every]:
+            stored = self._current([index.pop(part) for part in full])
+            old = self._packed(stored.withColumn(_WITHDRAWN, F.lit(False)), "old")
+            sides = old.join(self._packed(changes, "new"), self._keys, "full")
+            changes = sides.withColumn("new", F.coalesce("new", "old")).select(*self._keys, "new.*")
+        self._log.append(changes.withColumn(_PART, self._partition), batch_id)
+        if self._index_file(batch_id).exists():
+            return
+        written = StoragePath(self._spark, f"{self._log.folder_of(batch_id)}/{_PART}=*").matches()
+        for folder in written:
+            within_table = folder[folder.rindex(f"{BATCH}=") :]
+            index.setdefault(folder.rpartition("=")[2], []).append(within_table)
+        draft = self._index_file(f"draft-{uuid.uuid4()}")
+        draft.write_text(json.dumps(index))
+        draft.move_to(self._index_file(batch_id))

@@ -27,6 +27,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(*schema.names)
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds a table."""
+    return StoragePath(spark, table_path(data_dir, name)).exists()
+
+
+def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The appointments of the past, and those to come if the folder has them."""
+    entries = read_table(spark, data_dir, "calendar_entries")
+    if has_table(spark, data_dir, "upcoming_entries"):
+        return entries.union(read_table(spark, data_dir, "upcoming_entries"))
+    return entries
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the message log, spread over all cores, as parsing costs far more than reading."""
     path = table_path(data_dir, "topic_messages")

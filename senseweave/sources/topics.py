@@ -27,8 +27,11 @@ class Topics(Protocol):
     def publish(self, messages: DataFrame, topic: str, batch_id: int) -> None:
         """Append one batch of messages to a topic."""
 
-    def stream(self, start: Start, state_dir: str) -> DataFrame:
-        """Follow the topics. ``start`` applies only to a consumer's first run in ``state_dir``."""
+    def stream(self, start: Start, state_dir: str, split_backlog: bool = True) -> DataFrame:
+        """Follow the topics. ``start`` applies only to a consumer's first run in ``state_dir``.
+
+        Turn ``split_backlog`` off in front of a watermark, or a backlog's later parts will be late.
+        """
 
 
 @dataclass(frozen=True)
@@ -48,9 +51,9 @@ class FileTopics:
         """All messages published to the topics so far."""
         return reduce(DataFrame.union, (self._log(topic).read() for topic in topics))
 
-    def stream(self, start: Start, state_dir: str) -> DataFrame:
+    def stream(self, start: Start, state_dir: str, split_backlog: bool = True) -> DataFrame:
         _check_start(start)
-        messages = stream_parquet(self.spark, self.path, MESSAGE)
+        messages = stream_parquet(self.spark, self.path, MESSAGE, split_backlog)
         if start == "latest":
             # The first run leaves a marker, so that a restart still reads what it missed.
             marker = StoragePath(self.spark, f"{state_dir}/_subscribed")
@@ -80,7 +83,7 @@ class KafkaTopics:
         writer = to_kafka_records(messages).write.format(self.connector).mode("append")
         writer.options(**self._options(topic=topic)).save()
 
-    def stream(self, start: Start, state_dir: str) -> DataFrame:
+    def stream(self, start: Start, state_dir: str, split_backlog: bool = True) -> DataFrame:
         _check_start(start)
         options = self._options(subscribe=",".join(TOPICS), startingOffsets=start)
         reader = self.spark.readStream.format(self.connector).options(**options)

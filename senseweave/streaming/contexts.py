@@ -2,60 +2,51 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from senseweave.functions.time import bucket_of
+from senseweave.functions.json import to_json_line
+from senseweave.functions.time import DAY, bucket_of
 from senseweave.operators import fusion
 from senseweave.operators.contexts import SECTION_NAMES, current_contexts
 from senseweave.operators.messages import decode_events, rejected_messages, timed_messages
-from senseweave.schemas import BUCKET_SECONDS, CONTEXT, LATENESS_SECONDS, MODALITIES, TABLES
-from senseweave.sources.sinks import BatchLog, append_run
+from senseweave.schemas import BUCKET_SECONDS, CONTEXT, CONTEXT_KEY, TABLES
+from senseweave.sources.sinks import SNAPSHOT_EVERY, BatchLog, RevisionTable, append_run
 from senseweave.sources.tables import table_path
 from senseweave.streaming.runner import StreamJob
+from senseweave.streaming.watermark import DEFAULT_WATERMARK, Watermark, reached_watermark
 
 FINAL_CONTEXTS = "final_contexts"
-
-
-@dataclass(frozen=True)
-class Watermark:
-    """How long a stream waits for late events.
-
-    Per topic, the slowest feed sets the pace: a lagging producer loses nothing, but a silent one
-    holds everything back. Otherwise the newest event of any topic sets it.
-    """
-
-    lateness_seconds: int = LATENESS_SECONDS
-    per_topic: bool = True
-
-    def events(self, messages: DataFrame) -> DataFrame:
-        """Decode a stream of messages behind this watermark."""
-        feeds = [[modality] for modality in MODALITIES] if self.per_topic else [MODALITIES]
-        delay = f"{self.lateness_seconds} seconds"
-        streams = (decode_events(messages, f).withWatermark("event_time", delay) for f in feeds)
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
-
-
-DEFAULT_WATERMARK = Watermark()
+_UPDATES = "contexts"
+_FIELDS = ("created_at", *SECTION_NAMES)
 
 
 class ContextLog:
     """The builder's sink: every version of every context, numbered by the batch that emitted it.
 
-    It is laid out as a ``context_updates`` table, so the job's folder can be a ``data_dir``.
+    It is laid out as a ``context_updates`` table, so the job's folder can be a ``data_dir``. Every
+    few batches are also folded into a table of latest versions by day.
     """
 
     def __init__(self, spark: SparkSession, job: StreamJob) -> None:
-        name = "context_updates"
+        name, by_day = "context_updates", f"bigint(substring(context_id, 5)) div {DAY}"
         self._log = BatchLog(spark, table_path(job.folder, name), TABLES[name])
+        self._folded = RevisionTable(spark, job.path("latest"), CONTEXT, CONTEXT_KEY, by_day)
 
     def append(self, contexts: DataFrame, batch_id: int) -> None:
         """Log the contexts that a batch has changed."""
         self._log.append(contexts.withColumn("update_id", F.lit(batch_id).cast("bigint")), batch_id)
+        fold, place = divmod(batch_id, SNAPSHOT_EVERY)
+        if place == SNAPSHOT_EVERY - 1:
+            versions = self._log.read(range(batch_id - place, batch_id + 1))
+            self._folded.upsert(_latest(versions), fold)
+
+    def append_and_print(self, contexts: DataFrame, batch_id: int) -> None:
+        """Log a batch, and print all of it as JSON lines, fetching one partition at a time."""
+        self.append(contexts, batch_id)
+        for (line,) in self._log.read([batch_id]).select(to_json_line("*")).toLocalIterator():
+            print(line)
 
     def next_update_id(self) -> int:
         """The number that the next batch's versions will get."""
@@ -66,13 +57,14 @@ class ContextLog:
         return self._log.read()
 
     def latest(self) -> DataFrame:
-        """The latest version of each context."""
-        fields = ("created_at", *SECTION_NAMES)
-        contexts = self.updates()
-        # One batch holds each context only once.
-        if self.next_update_id() > 1:
-            contexts = current_contexts(contexts, *fields)
-        return contexts.select("context_id", "user_id", *fields)
+        """The latest version of each context. Only the batches since the last fold are opened."""
+        folds, end = self._folded.next_batch_id(), self.next_update_id()
+        recent = self._log.read(range(folds * SNAPSHOT_EVERY, end))
+        if not folds:
+            # One batch holds each context only once.
+            return _latest(recent) if end > 1 else recent.drop("update_id")
+        older = self._folded.read(folds).withColumn("update_id", F.lit(-1))
+        return _latest(recent.unionByName(older))
 
 
 def start_context_updates(
@@ -85,15 +77,19 @@ def start_context_updates(
 ) -> StreamingQuery:
     """Emit a context at its bucket's first event, and again whenever the bucket gets more.
 
-    Updates go to the :class:`ContextLog`, or to the ``console``. With a ``user_id``, message
-    keys are ignored and all contexts are that user's. Events count however late they come, at the
-    price of state that is never dropped, unless a ``watermark`` sets a limit.
+    Updates go to the :class:`ContextLog`, and to the ``console`` if asked. With a ``user_id``,
+    message keys are ignored and all contexts are that user's. Events count however late they come,
+    at the price of state that is never dropped, unless a ``watermark`` sets a limit.
     """
-    contexts = fusion.build_contexts(_events(messages, user_id, watermark), bucket_seconds)
-    if console:
-        return job.print_updates("contexts", contexts)
+    messages = _stamped(messages, user_id)
+    if watermark:
+        fused = watermark.fuse(messages, job, _UPDATES, bucket_seconds)
+        contexts = fusion.assemble_contexts(fused.drop("events"))
+    else:
+        contexts = fusion.build_contexts(decode_events(messages), bucket_seconds)
     log = ContextLog(messages.sparkSession, job)
-    return job.each_batch("contexts", contexts, log.append, mode="update")
+    write = log.append_and_print if console else log.append
+    return job.each_batch(_UPDATES, contexts, write, mode="update")
 
 
 def start_quarantine(messages: DataFrame, job: StreamJob) -> StreamingQuery:
@@ -109,9 +105,8 @@ def start_final_contexts(
     watermark: Watermark = DEFAULT_WATERMARK,
 ) -> StreamingQuery:
     """Append each context once, when the watermark closes its bucket, and then forget it."""
-    events = _events(messages, user_id, watermark)
-    contexts = fusion.assemble_contexts(fusion.fuse_first_values(events, bucket_seconds))
-    return job.append_to_table(FINAL_CONTEXTS, contexts)
+    fused = watermark.fuse(_stamped(messages, user_id), job, FINAL_CONTEXTS, bucket_seconds)
+    return job.append_to_table(FINAL_CONTEXTS, fusion.assemble_contexts(fused))
 
 
 def read_final_contexts(spark: SparkSession, job: StreamJob) -> DataFrame:
@@ -127,10 +122,9 @@ def report_dropped_events(
     Spark's own metric counts late rows after they have been combined, so it understates this.
     ``query`` has ended, having read ``consumed``. If it ran no batch, the last report stands.
     """
-    reached = query.lastProgress and query.lastProgress.eventTime.get("watermark")
-    if not reached:
+    watermark = reached_watermark(query)
+    if watermark is None:
         return
-    watermark = F.to_timestamp(F.lit(reached)).alias("watermark")
     bucket_end = bucket_of("event_time", bucket_seconds) + bucket_seconds
     closed = timed_messages(consumed).where(bucket_end <= F.unix_seconds(watermark))
     fused = read_final_contexts(consumed.sparkSession, job)
@@ -139,6 +133,9 @@ def report_dropped_events(
     append_run(report, job.path("dropped_events"))
 
 
-def _events(messages: DataFrame, user_id: str | None, watermark: Watermark | None) -> DataFrame:
-    events = watermark.events(messages) if watermark else decode_events(messages)
-    return events if user_id is None else events.withColumn("user_id", F.lit(user_id))
+def _stamped(messages: DataFrame, user_id: str | None) -> DataFrame:
+    return messages if user_id is None else messages.withColumn("user_id", F.lit(user_id))
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return current_contexts(versions, *_FIELDS).select("context_id", "user_id", *_FIELDS)

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from senseweave.functions.time import bucket_of, format_event_time
 from senseweave.inference.models import Model
-from senseweave.operators import decisions, fusion, situations
+from senseweave.operators import decisions, situations
+from senseweave.operators.messages import timed_messages
 from senseweave.session import run_together
-from senseweave.sources.sinks import BatchLog
+from senseweave.sources.sinks import BatchLog, append_run
 from senseweave.sources.storage import checkpoint
-from senseweave.streaming.contexts import DEFAULT_WATERMARK, Watermark
 from senseweave.streaming.dedup import first_arrivals
 from senseweave.streaming.runner import StreamJob
+from senseweave.streaming.watermark import DEFAULT_WATERMARK, Watermark, reached_watermark
 
 _SUBJECT = "situation_id BIGINT, user_id STRING, timestamp_end STRING"
 _NOTIFICATION = "decision STRING, action_type STRING, priority STRING, message STRING"
@@ -41,7 +43,7 @@ class Notifier:
     def follow_situations(self, arriving: DataFrame) -> StreamingQuery:
         """Decide each situation once, however often and however late it is delivered."""
         new = first_arrivals(situations.features(arriving), situations.SITUATION_KEY)
-        return self._job.each_batch("decisions", new, self._decide, mode="update")
+        return self._job.each_batch("decisions", new, self._decide)
 
     def follow_topics(
         self,
@@ -54,7 +56,7 @@ class Notifier:
         Both steps are windowed aggregations behind one watermark. A situation is decided when its
         five minutes have closed, and its state is then dropped. Each batch reads the calendar anew.
         """
-        fused = fusion.fuse_first_values(watermark.events(messages))
+        fused = watermark.fuse(messages, self._job, "decisions")
         contexts = fused.selectExpr(
             "user_id", "window", "unix_seconds(window.start) AS second", *situations.CONTEXT_FIELDS
         )
@@ -66,6 +68,19 @@ class Notifier:
         windows = situations.condense(contexts, F.col("window"))
         return self._job.each_batch("decisions", windows, decide)
 
+    def report_open_situations(self, consumed: DataFrame, query: StreamingQuery) -> None:
+        """List in ``open_situations`` what is still undecided, as the watermark hasn't closed it.
+
+        ``query`` has ended, having read ``consumed``. If it ran no batch, the last report stands.
+        """
+        watermark = reached_watermark(query)
+        if watermark is None:
+            return
+        end = bucket_of("event_time", situations.WINDOW_SECONDS) + situations.WINDOW_SECONDS
+        waiting = timed_messages(consumed).where(end > F.unix_seconds(watermark))
+        report = waiting.select("user_id", format_event_time(end).alias("timestamp_end"), watermark)
+        append_run(report.distinct(), self._job.path("open_situations"))
+
     def _decide(self, flat_situations: DataFrame, batch_id: int) -> None:
         outcomes = decisions.decide(flat_situations, self._model)
         decided = self._decisions.journal(flat_situations, outcomes, batch_id)

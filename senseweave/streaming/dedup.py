@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from senseweave.session import ship_code_with_tasks
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, in the batch that first brings it. Write the result in update mode.
+    """One row per key, in the batch that first brings it. The stream remembers only the keys.
 
-    Spark's streaming ``dropDuplicates`` shuffles every copy to the task that owns its key, so a
-    device stuck in a retry loop can swamp that task. An aggregation combines copies before the
-    shuffle. A key is new exactly when all of its copies carry the time of one and the same batch.
+    On its own, ``dropDuplicates`` shuffles every copy to the task that owns its key, so a device
+    stuck in a retry loop could swamp that task. Copies within an Arrow batch are dropped first.
     """
-    others = [name for name in stream.columns if name not in keys]
-    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*keys)
-    merged = seen.agg(
-        F.expr("min(_batch) = max(_batch) AS _is_new"),
-        *(F.first(name).alias(name) for name in others),
-    )
-    return merged.where("_is_new").select(*stream.columns)
+    ship_code_with_tasks()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))

@@ -1,7 +1,8 @@
 """Live tables about the devices: when each is worn, and when one of its feeds is silent.
 
-A late event can join, shorten or withdraw rows that were reported long before. So each batch
-reworks the stored rows of the users that it touches, and writes only the differences.
+A late event can join, shorten or withdraw rows that were reported long before. So the tables hold
+pieces by day, and each batch reworks the pieces of just the users and days that it touches. Reading
+a table joins the pieces across midnight.
 """
 
 from __future__ import annotations
@@ -12,32 +13,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from senseweave.functions.time import MINUTE, bucket_floor, bucket_of
+from senseweave.functions.time import DAY, MINUTE, bucket_floor, bucket_of
 from senseweave.operators.messages import timed_messages
 from senseweave.primitives.timeline import merge_spans, span_cell
 from senseweave.schemas import BUCKET_SECONDS, MODALITIES, TOPICS
-from senseweave.sources.sinks import SNAPSHOT_EVERY, RevisionTable
+from senseweave.sources.sinks import RevisionTable
 from senseweave.sources.storage import checkpoint
 from senseweave.streaming.runner import StreamJob
 
 SESSION_GAP_SECONDS = 5 * MINUTE
 MIN_OUTAGE_BUCKETS = 4
 
-_SPAN = "started_at TIMESTAMP, ended_at TIMESTAMP"
+_PIECE = "user_id STRING, day BIGINT, first_second BIGINT, last_second BIGINT"
 _BITMAP_BITS = 63
 
 
 class WearSessions:
-    """Keeps ``table`` up to date with each user's runs of events without a long gap."""
+    """Keeps track of each user's runs of events without a long gap."""
 
     _COUNTS = ("events", *(f"{modality.name}_events" for modality in MODALITIES))
 
     def __init__(
         self, spark: SparkSession, job: StreamJob, gap_seconds: int = SESSION_GAP_SECONDS
     ) -> None:
-        schema = f"user_id STRING, {_SPAN}, {', '.join(f'{n} BIGINT' for n in self._COUNTS)}"
-        keys = ["user_id", "started_at"]
-        self.table = RevisionTable(spark, job.path("sessions"), schema, keys, SNAPSHOT_EVERY)
+        schema = f"{_PIECE}, {', '.join(f'{n} BIGINT' for n in self._COUNTS)}"
+        keys = ["user_id", "day", "first_second"]
+        self._pieces = RevisionTable(spark, job.path("sessions"), schema, keys, "day")
         self._job = job
         self._gap = gap_seconds
 
@@ -48,9 +49,19 @@ class WearSessions:
         )
         return self._job.each_batch("sessions", events, self._update)
 
+    def read(self) -> DataFrame:
+        """The sessions as they stand."""
+        return self._merged(self._pieces.read(), ["user_id"]).selectExpr(
+            "user_id",
+            "timestamp_seconds(first_second) AS started_at",
+            "timestamp_seconds(last_second) AS ended_at",
+            *self._COUNTS,
+        )
+
     def _update(self, events: DataFrame, batch_id: int) -> None:
+        cell = span_cell("second", self._gap)
         pieces = checkpoint(
-            events.groupBy("user_id", span_cell("second", self._gap))
+            events.groupBy("user_id", F.expr(f"second div {DAY} AS day"), cell)
             .agg(
                 F.min("second").alias("first_second"),
                 F.max("second").alias("last_second"),
@@ -59,26 +70,16 @@ class WearSessions:
             )
             .drop("cell")
         )
-        stored = _of_same_users(self.table.read(before=batch_id), pieces)
-        spans = stored.selectExpr(
-            "user_id",
-            "unix_seconds(started_at) AS first_second",
-            "unix_seconds(ended_at) AS last_second",
-            *self._COUNTS,
-        )
-        totals = dict.fromkeys(self._COUNTS, F.sum)
-        merged = merge_spans(spans.unionByName(pieces), ["user_id"], self._gap, **totals)
-        sessions = merged.selectExpr(
-            "user_id",
-            "timestamp_seconds(first_second) AS started_at",
-            "timestamp_seconds(last_second) AS ended_at",
-            *self._COUNTS,
-        )
-        self.table.replace(stored, sessions, batch_id)
+        user_day = ["user_id", "day"]
+        stored = self._pieces.read(batch_id, near=pieces).join(pieces, user_day, "left_semi")
+        self._pieces.replace(stored, self._merged(stored.unionByName(pieces), user_day), batch_id)
+
+    def _merged(self, pieces: DataFrame, keys: list[str]) -> DataFrame:
+        return merge_spans(pieces, keys, self._gap, **dict.fromkeys(self._COUNTS, F.sum))
 
 
 class FeedOutages:
-    """Keeps ``table`` up to date with the runs of buckets in which a user lacked one feed.
+    """Keeps track of the runs of buckets in which a user lacked one feed.
 
     The stream's state is one bitmap of buckets per topic, for each user and block of time. A
     bitmap reaches a few buckets into the neighbouring blocks, just far enough that a block alone
@@ -90,9 +91,9 @@ class FeedOutages:
     ) -> None:
         if not 1 <= min_buckets <= 16:
             raise ValueError("min_buckets must be from 1 to 16; filter the table for longer runs.")
-        schema = f"user_id STRING, topic STRING, {_SPAN}, buckets BIGINT"
-        keys = ["user_id", "topic", "started_at"]
-        self.table = RevisionTable(spark, job.path("outages"), schema, keys, SNAPSHOT_EVERY)
+        schema = f"{_PIECE}, topic STRING, block BIGINT"
+        keys = ["user_id", "day", "topic", "first_second"]
+        self._pieces = RevisionTable(spark, job.path("outages"), schema, keys, "day")
         self._job = job
         self._margin = min_buckets - 1
         self._block_buckets = _BITMAP_BITS - 2 * self._margin
@@ -111,19 +112,22 @@ class FeedOutages:
         )
         return self._job.each_batch("outages", bitmaps, self._update, mode="update")
 
-    def _update(self, bitmaps: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(bitmaps)
-        stored = _of_same_users(self.table.read(before=batch_id), changed)
-        untouched = self._cut_into_blocks(stored).join(changed, ["user_id", "block"], "left_anti")
-        pieces = untouched.drop("block").unionByName(self._outage_buckets(changed))
-        outages = merge_spans(pieces, ["user_id", "topic"], BUCKET_SECONDS).selectExpr(
+    def read(self) -> DataFrame:
+        """The outages as they stand."""
+        return merge_spans(self._pieces.read(), ["user_id", "topic"], BUCKET_SECONDS).selectExpr(
             "user_id",
             "topic",
             "timestamp_seconds(first_second) AS started_at",
             f"timestamp_seconds(last_second + {BUCKET_SECONDS}) AS ended_at",
             f"(last_second - first_second) div {BUCKET_SECONDS} + 1 AS buckets",
         )
-        self.table.replace(stored, outages, batch_id)
+
+    def _update(self, bitmaps: DataFrame, batch_id: int) -> None:
+        block = ["user_id", "day", "block"]
+        changed = checkpoint(bitmaps.withColumn("day", F.expr(f"block div {DAY}")))
+        stored = self._pieces.read(batch_id, near=changed).join(changed, block, "left_semi")
+        pieces = merge_spans(self._outage_buckets(changed), [*block, "topic"], BUCKET_SECONDS)
+        self._pieces.replace(stored, pieces, batch_id)
 
     def _outage_buckets(self, bitmaps: DataFrame) -> DataFrame:
         """One span per topic and bucket of the given blocks that lies in an outage."""
@@ -133,29 +137,14 @@ class FeedOutages:
         in_run = reduce(Column.bitwiseOR, (F.shiftleft(run_starts, n) for n in shifts))
         second = f"block + offset * {BUCKET_SECONDS}"
         return (
-            bitmaps.selectExpr("user_id", "block", f"explode(map({lacking})) AS (topic, lacking)")
+            bitmaps.selectExpr("*", f"explode(map({lacking})) AS (topic, lacking)")
             .withColumn("in_run", F.shiftright(in_run, self._margin))
             .where("in_run != 0")
             .withColumn("offset", F.expr(f"explode(sequence(0, {self._block_buckets - 1}))"))
             .where("getbit(in_run, offset) = 1")
-            .selectExpr("user_id", "topic", f"{second} AS first_second", f"{second} AS last_second")
-        )
-
-    def _cut_into_blocks(self, outages: DataFrame) -> DataFrame:
-        first, last = F.unix_seconds("started_at"), F.unix_seconds("ended_at") - BUCKET_SECONDS
-        last_in_block = F.col("block") + (self._block_seconds - BUCKET_SECONDS)
-        return outages.withColumn("block", self._blocks_between(first, last)).select(
-            "user_id",
-            "topic",
-            "block",
-            F.greatest(first, "block").alias("first_second"),
-            F.least(last, last_in_block).alias("last_second"),
+            .selectExpr("*", f"{second} AS first_second", f"{second} AS last_second")
         )
 
     def _blocks_between(self, first: Column, last: Column) -> Column:
         ends = (bucket_floor(second, self._block_seconds) for second in (first, last))
         return F.explode(F.sequence(*ends, F.lit(self._block_seconds)))
-
-
-def _of_same_users(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return stored.join(batch.select("user_id").distinct(), "user_id", "left_semi")

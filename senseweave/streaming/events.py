@@ -1,54 +1,89 @@
-"""Streams that act on single events, without waiting for fusion. Write them in update mode."""
+"""Streams that act on single events, without waiting for fusion."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from senseweave.functions.time import MINUTE
+from senseweave.functions.json import to_json_line
+from senseweave.functions.time import DAY, MINUTE
 from senseweave.operators.cues import cue_book
 from senseweave.operators.hazards import RULE_COLUMNS, hazard_book
 from senseweave.operators.messages import decode_events, timed_messages
-from senseweave.operators.rules import RuleBook, heard, seen
+from senseweave.operators.rules import RuleBook, Texts, heard, seen
 from senseweave.schemas import AUDIO, VISION
+from senseweave.sources.sinks import RevisionTable
+from senseweave.sources.storage import checkpoint
 from senseweave.streaming.dedup import first_arrivals
+from senseweave.streaming.runner import StreamJob
 
 TREND_SECONDS = 10 * MINUTE
 TREND_STEP_SECONDS = 5 * MINUTE
 
+_WORDED_FEEDS = (VISION.only("scene_description", "objects"), AUDIO.only("transcript"))
+
 
 def drop_resends(messages: DataFrame) -> DataFrame:
-    """The first copy of each event, however late the others come."""
-    keys = ["topic", "user_id", "payload"]
-    return first_arrivals(timed_messages(messages).select(*keys, "event_time", "message_id"), keys)
+    """The first copy of each event, however late the others come. Only a digest is remembered."""
+    content = ["topic", "user_id", "payload"]
+    digest = F.unhex(F.sha2(to_json_line(*content), 256)).alias("digest")
+    events = timed_messages(messages).select(*content, "event_time", "message_id", digest)
+    return first_arrivals(events, ["digest"]).drop("digest")
 
 
 def hazard_alerts(messages: DataFrame, hazard_rules: DataFrame) -> DataFrame:
     """One alert per user, second and fired rule, in the batch that first brings it."""
-    columns = [*RULE_COLUMNS, "recommended_action"]
-    fired = _match_events(messages, hazard_book(hazard_rules), columns)
+    columns = (f"rule.{name}" for name in (*RULE_COLUMNS, "recommended_action"))
+    fired = hazard_book(hazard_rules).hits(decode_events(messages, _WORDED_FEEDS), _texts())
     alerts = fired.select("user_id", "event_time", *columns)
     return first_arrivals(alerts, ["user_id", "event_time", "rule_id"])
 
 
-def cue_trends(
-    messages: DataFrame,
-    cue_terms: DataFrame,
-    window_seconds: int = TREND_SECONDS,
-    step_seconds: int = TREND_STEP_SECONDS,
-) -> DataFrame:
-    """Count each user's events per cue in sliding windows of event time."""
-    window = F.window("event_time", f"{window_seconds} seconds", f"{step_seconds} seconds")
-    cues = _match_events(messages, cue_book(cue_terms), ["cue"])
-    counts = cues.groupBy("user_id", window, "cue").agg(
-        *(F.count_if(F.col("topic") == m.topic).alias(f"{m.name}_events") for m in (VISION, AUDIO))
-    )
-    return counts.selectExpr(
-        "user_id", "window.start AS window_start", "cue", "vision_events", "audio_events"
-    )
-
-
-def _match_events(messages: DataFrame, book: RuleBook, columns: list[str]) -> DataFrame:
-    feeds = [VISION.only("scene_description", "objects"), AUDIO.only("transcript")]
-    texts = heard("audio.transcript") | seen("vision.scene_description", "vision.objects")
-    return book.explode(decode_events(messages, feeds), ["topic", "message_id"], texts, columns)
+class CueTrends:
+    """Keeps ``table`` up to date with each user's events per cue in sliding windows of event time.
+
+    Each batch adds its counts to those stored for the days that it touches. The stream itself has
+    no state, so events count however late they come, and the cue terms can change between runs.
+    """
+
+    _KEYS = ("user_id", "window_start", "cue")
+    _COUNTS = {f"{feed.name}_events": feed.topic for feed in _WORDED_FEEDS}
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        job: StreamJob,
+        window_seconds: int = TREND_SECONDS,
+        step_seconds: int = TREND_STEP_SECONDS,
+    ) -> None:
+        counts = ", ".join(f"{name} BIGINT" for name in self._COUNTS)
+        schema = f"user_id STRING, window_start TIMESTAMP, cue STRING, {counts}"
+        by_day = f"unix_seconds(window_start) div {DAY}"
+        self.table = RevisionTable(spark, job.path("trends"), schema, self._KEYS, by_day)
+        self._window = F.window("event_time", f"{window_seconds} second", f"{step_seconds} second")
+        self._job = job
+
+    def start(self, messages: DataFrame, cue_terms: DataFrame) -> StreamingQuery:
+        """Follow a stream of messages."""
+        update = partial(self._update, cue_book(cue_terms))
+        return self._job.each_batch("trends", decode_events(messages, _WORDED_FEEDS), update)
+
+    def _update(self, book: RuleBook, events: DataFrame, batch_id: int) -> None:
+        cues = book.explode(events, ["topic", "message_id"], _texts(), ["cue"])
+        counted = cues.groupBy("user_id", self._window, "cue").agg(
+            *(F.count_if(F.col("topic") == t).alias(name) for name, t in self._COUNTS.items())
+        )
+        counts = counted.withColumn("window_start", F.col("window.start")).drop("window")
+        if batch_id:
+            new = checkpoint(counts)
+            stored = self.table.read(batch_id, near=new).join(new, list(self._KEYS), "left_semi")
+            totals = (F.sum(name).alias(name) for name in self._COUNTS)
+            counts = stored.unionByName(new).groupBy(*self._KEYS).agg(*totals)
+        self.table.upsert(counts, batch_id)
+
+
+def _texts() -> Texts:
+    return heard("audio.transcript") | seen("vision.scene_description", "vision.objects")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +14,26 @@ from senseweave.operators import events
 from senseweave.operators.messages import encode_messages
 from senseweave.schemas import AUDIO, LOCATION, TOPICS, VISION, Modality
 from senseweave.session import run_together
+from senseweave.sources.media import MediaFolder
 from senseweave.sources.sinks import BatchLog
 from senseweave.sources.topics import Topics
 from senseweave.streaming.dedup import first_arrivals
+from senseweave.streaming.journal import Journal
 from senseweave.streaming.runner import StreamJob
 
+Inputs = DataFrame | MediaFolder
+Attempt = Callable[[DataFrame], DataFrame]
+
 _REJECT = "topic STRING, input_id BIGINT, user_id STRING, reason STRING, detail STRING"
 
 
 class Producers:
-    """Publishes batches of inputs to ``topics``, and quarantines the failures below ``folder``.
+    """Publishes inputs to ``topics``, and quarantines the failures below ``folder``.
 
     A batch's outcomes are journalled before anything is published. So a replay asks no model
-    again, and publishes the same events even if a live model would now answer otherwise.
-    New inputs need a new ``batch_id``; an old one only completes that batch.
+    again, and publishes the same events even if a live model would now answer otherwise. The
+    ``publish`` methods take just the inputs that the journal doesn't hold yet. Streams number
+    their own batches, so a folder serves either streams or those methods.
     """
 
     def __init__(self, spark: SparkSession, topics: Topics, folder: str) -> None:
@@ -34,36 +41,33 @@ class Producers:
         self._topics = topics
         self._folder = folder
 
-    def publish_images(self, files: DataFrame, model: Model, batch_id: int = 0) -> None:
-        """Describe images and publish them as vision events."""
-        self._publish(VISION, files, events.vision_attempts(files, model), batch_id)
+    def publish_images(self, files: Inputs, model: Model) -> None:
+        """Describe new images and publish them as vision events."""
+        self._publish_new(VISION, files, partial(events.vision_attempts, model=model))
 
-    def publish_clips(
-        self, files: DataFrame, speech_model: Model, text_model: Model, batch_id: int = 0
-    ) -> None:
-        """Transcribe and summarize clips, and publish them as audio events."""
-        attempts = events.audio_attempts(files, speech_model, text_model)
-        self._publish(AUDIO, files, attempts, batch_id)
+    def publish_clips(self, files: Inputs, speech_model: Model, text_model: Model) -> None:
+        """Transcribe and summarize new clips, and publish them as audio events."""
+        attempt = partial(events.audio_attempts, speech_model=speech_model, text_model=text_model)
+        self._publish_new(AUDIO, files, attempt)
 
-    def publish_fixes(self, distinct_fixes: DataFrame, batch_id: int = 0) -> None:
-        """Publish fixes as location events."""
-        self._publish(LOCATION, distinct_fixes, events.location_attempts(distinct_fixes), batch_id)
+    def publish_fixes(self, distinct_fixes: DataFrame) -> None:
+        """Publish new fixes as location events."""
+        self._publish_new(LOCATION, distinct_fixes, events.location_attempts)
 
     def start(
         self,
-        images: DataFrame,
-        clips: DataFrame,
+        images: Inputs,
+        clips: Inputs,
         fixes: DataFrame,
         model: Model,
         interval: str | None = None,
     ) -> list[StreamingQuery]:
-        """Start one independent query per producer, so that one can fail without the others."""
-        job = StreamJob(self._folder, interval)
-        new_fixes = first_arrivals(fixes, ["fix_id"])
+        """Follow streams or folders, with one query each so that a producer can fail alone."""
+        follow = partial(self._follow, StreamJob(self._folder, interval))
         return [
-            job.each_batch(VISION.topic, images, lambda b, n: self.publish_images(b, model, n)),
-            job.each_batch(AUDIO.topic, clips, lambda b, n: self.publish_clips(b, model, model, n)),
-            job.each_batch(LOCATION.topic, new_fixes, self.publish_fixes, mode="update"),
+            follow(VISION, images, lambda files: events.vision_attempts(files, model)),
+            follow(AUDIO, clips, lambda files: events.audio_attempts(files, model, model)),
+            follow(LOCATION, first_arrivals(fixes, ["fix_id"]), events.location_attempts),
         ]
 
     def rejected(self) -> DataFrame:
@@ -73,14 +77,37 @@ class Producers:
     def _quarantine(self, topic: str) -> BatchLog:
         return BatchLog(self._spark, f"{self._folder}/quarantine/{topic}", _REJECT)
 
-    def _publish(
-        self, modality: Modality, inputs: DataFrame, attempts: DataFrame, batch_id: int
-    ) -> None:
-        topic = modality.topic
-        id_column = "fix_id" if modality is LOCATION else "file_id"
-        log = BatchLog(self._spark, f"{self._folder}/journal/{topic}", attempts.schema.toDDL())
-        outcomes = log.journal(inputs, attempts, batch_id)
-
+    def _journal(self, modality: Modality) -> Journal:
+        subject = f"{_id_column(modality)} BIGINT, user_id STRING"
+        schema = f"{subject}, {modality.event_schema}, error STRING, detail STRING"
+        path = f"{self._folder}/journal/{modality.topic}"
+        return Journal(self._spark, path, schema, partial(self._deliver, modality))
+
+    def _publish_new(self, modality: Modality, inputs: Inputs, attempt: Attempt) -> None:
+        journal, key = self._journal(modality), _id_column(modality)
+        seen = journal.log.read().select(key) if journal.settle() else None
+        if isinstance(inputs, MediaFolder):
+            inputs = inputs.read(without=seen)
+        elif seen is not None:
+            inputs = inputs.join(seen, key, "anti")
+        if seen is None or not inputs.isEmpty():
+            journal.add(attempt(inputs))
+
+    def _follow(
+        self, job: StreamJob, modality: Modality, inputs: Inputs, attempt: Attempt
+    ) -> StreamingQuery:
+        if isinstance(inputs, MediaFolder):
+            poll = partial(self._publish_new, modality, inputs, attempt)
+            return job.repeatedly(self._spark, modality.topic, poll)
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            outcomes = self._journal(modality).log.journal(batch, attempt(batch), batch_id)
+            self._deliver(modality, outcomes, batch_id)
+
+        return job.each_batch(modality.topic, inputs, publish)
+
+    def _deliver(self, modality: Modality, outcomes: DataFrame, batch_id: int) -> None:
+        topic, id_column = modality.topic, _id_column(modality)
         messages = encode_messages(outcomes.where("error IS NULL"), modality, id_column)
         rejects = outcomes.where("error IS NOT NULL").selectExpr(
             f"'{topic}' AS topic",
@@ -96,6 +123,10 @@ class Producers:
         )
 
 
+def _id_column(modality: Modality) -> str:
+    return "fix_id" if modality is LOCATION else "file_id"
+
+
 def account(published: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per topic and user, how many inputs were published and rejected, and the published span."""
     sent = published.selectExpr("topic", "user_id", "get_json_object(payload, '$.timestamp') AS at")

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from senseweave.functions.time import HOUR, bucket_floor, bucket_of
+from senseweave.functions.time import DAY, HOUR, bucket_floor, bucket_of
 from senseweave.operators.cues import QUESTION, cue_book
 from senseweave.operators.messages import decode_topic
-from senseweave.operators.rules import heard
+from senseweave.operators.rules import RuleBook, heard
 from senseweave.primitives.asof import as_of_join
 from senseweave.schemas import AUDIO, VISION
-from senseweave.sources.sinks import BatchLog, RevisionTable
+from senseweave.sources.sinks import RevisionTable
+from senseweave.sources.storage import checkpoint
 from senseweave.streaming.runner import StreamJob
 
 SCENE_AGE_SECONDS = 30
-# A batch that touches more hours than this is matched against the whole log.
-_MAX_PRUNING_HOURS = 1000
 
-_INPUT = "user_id STRING, at TIMESTAMP, message_id BIGINT, text STRING, asks BOOLEAN, hour BIGINT"
+_INPUT = "user_id STRING, at TIMESTAMP, message_id BIGINT, text STRING, asks BOOLEAN"
 _PAIR = (
     "message_id BIGINT, user_id STRING, asked_at TIMESTAMP, question STRING, "
     "scene_message_id BIGINT, scene_description STRING"
@@ -30,22 +31,23 @@ class QuestionScenes:
     """Keeps ``table`` up to date with the latest scene shortly before each question.
 
     Spark's own stream-stream join would form every pair of question and nearby scene, and could
-    never take one back for a better scene that comes late. Instead both sides are logged, and
-    each batch redoes an as-of join around the moments that it touches.
+    never take one back for a better scene that comes late. Instead both sides are stored by hour,
+    and each batch redoes an as-of join around the moments that it touches.
     """
 
     def __init__(
         self, spark: SparkSession, job: StreamJob, within_seconds: int = SCENE_AGE_SECONDS
     ) -> None:
-        self.table = RevisionTable(spark, job.path("pairs"), _PAIR, ["message_id"])
-        self._log = BatchLog(spark, job.path("inputs"), _INPUT)
+        by_day, by_hour = f"unix_seconds(asked_at) div {DAY}", f"unix_seconds(at) div {HOUR}"
+        question, either = ["message_id", "asked_at"], ["message_id", "at", "asks"]
+        self.table = RevisionTable(spark, job.path("pairs"), _PAIR, question, by_day)
+        self._inputs = RevisionTable(spark, job.path("inputs"), _INPUT, either, by_hour)
         self._job = job
         self._within = within_seconds
 
     def start(self, audio: DataFrame, video: DataFrame, cue_terms: DataFrame) -> StreamingQuery:
         """Follow the audio topic of one stream of messages, and the video topic of another."""
         speech = decode_topic(audio, AUDIO.only("transcript"))
-        questions = cue_book(cue_terms, QUESTION).explode(speech, ["message_id"], heard(), ["cue"])
         scenes = decode_topic(video, VISION.only("scene_description"))
 
         def side(events: DataFrame, text: str, asks: bool) -> DataFrame:
@@ -53,23 +55,25 @@ class QuestionScenes:
                 "user_id", "event_time AS at", "message_id", f"{text} AS text", f"{asks} AS asks"
             )
 
-        both = side(questions, "transcript", True).union(side(scenes, "scene_description", False))
-        inputs = both.dropna(subset=["at", "text"]).withColumn("hour", bucket_of("at", HOUR))
-        return self._job.each_batch("pairs", inputs, self._update)
+        both = side(speech, "transcript", True).union(side(scenes, "scene_description", False))
+        update = partial(self._update, cue_book(cue_terms, QUESTION))
+        return self._job.each_batch("pairs", both.dropna(subset=["at", "text"]), update)
 
-    def _update(self, inputs: DataFrame, batch_id: int) -> None:
-        self._log.append(inputs, batch_id)
-        new = self._log.read([batch_id])
+    def _update(self, book: RuleBook, events: DataFrame, batch_id: int) -> None:
+        events = checkpoint(events)
+        asked = book.explode(events.where("asks"), ["message_id"], heard("text"), ["cue"])
+        new = checkpoint(asked.drop("cue").union(events.where("NOT asks")))
+        self._inputs.upsert(new, batch_id)
         questions, scenes = new.where("asks"), new.where("NOT asks")
         if batch_id:
             # With cells as wide as the look-back, a new scene can serve old questions up to one
             # cell later, and any question can be served by old scenes up to one cell earlier.
-            earlier = self._log.read(range(batch_id)).where(self._in_hours_near(new))
+            earlier = self._inputs.read(batch_id, near=self._hours_near(new))
             questions = questions.unionByName(self._near(earlier.where("asks"), scenes, [0, 1]))
             scenes = scenes.unionByName(self._near(earlier.where("NOT asks"), new, [-1, 0, 1]))
         paired = as_of_join(
-            questions.drop("asks", "hour"),
-            scenes.drop("asks", "hour"),
+            questions.drop("asks"),
+            scenes.drop("asks"),
             ["user_id"],
             row_time="at",
             row_id="message_id",
@@ -98,9 +102,9 @@ class QuestionScenes:
         cells = self._cells(others, offsets).distinct()
         return placed.join(cells, ["user_id", "cell"], "left_semi").drop("cell")
 
-    def _in_hours_near(self, new: DataFrame) -> Column:
-        """A filter that lets Parquet skip the logged batches that are far from the new rows."""
-        hours = self._cells(new, [-1, 0, 1, 2]).select(bucket_floor("cell", HOUR)).distinct()
-        found = [hour for (hour,) in hours.take(_MAX_PRUNING_HOURS + 1)]
-        prunable = len(found) <= _MAX_PRUNING_HOURS and self._within <= HOUR
-        return F.col("hour").isin(found) if prunable else F.lit(True)
+    def _hours_near(self, new: DataFrame) -> DataFrame:
+        """An instant in each hour that the cells around the new rows reach into."""
+        first, last = (bucket_floor(F.col("cell") + late, HOUR) for late in (0, self._within - 1))
+        hours = F.explode(F.sequence(first, last, F.lit(HOUR))).alias("hour")
+        reached = self._cells(new, [-1, 0, 1]).select(hours)
+        return reached.select(F.timestamp_seconds("hour").alias("at"))

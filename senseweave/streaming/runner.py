@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -53,6 +54,10 @@ class StreamJob:
         """The folder of one of the job's outputs."""
         return f"{self.folder}/{name}"
 
+    def checkpoint(self, name: str) -> str:
+        """The checkpoint folder of one of the job's queries."""
+        return self.path(f"checkpoints/{name}")
+
     def each_batch(
         self, name: str, rows: DataFrame, write: BatchWriter, mode: str = "append"
     ) -> StreamingQuery:
@@ -64,14 +69,17 @@ class StreamJob:
         table = rows.writeStream.format("parquet").option("path", self.path(name))
         return self._start(name, rows, table)
 
-    def print_updates(self, name: str, rows: DataFrame) -> StreamingQuery:
-        """Show updated rows on the console, untruncated, for watching a small feed."""
-        console = rows.writeStream.format("console").options(truncate=False, numRows=1000)
-        return self._start(name, rows, console.outputMode("update"))
+    def repeatedly(
+        self, spark: SparkSession, name: str, action: Callable[[], None]
+    ) -> StreamingQuery:
+        """Run an ``action`` that keeps track of its own progress, once or at every interval."""
+        beats = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        # The beats carry no progress, so each run starts with a checkpoint of its own.
+        return self.each_batch(f"{name}-{uuid.uuid4().hex}", beats, lambda *_: action())
 
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
+        writer = writer.option("checkpointLocation", self.checkpoint(name))
         with _unless_set(rows.sparkSession, self._defaults(rows.sparkSession)):
             return writer.trigger(**trigger).start()
 

@@ -11,10 +11,11 @@ from senseweave.operators.messages import decode_topic
 from senseweave.primitives.ordered import OrderedGroups, max_before
 from senseweave.schemas import LOCATION
 from senseweave.session import run_together
-from senseweave.sources.sinks import SNAPSHOT_EVERY, BatchLog, RevisionTable
+from senseweave.sources.sinks import BatchLog, RevisionTable
 from senseweave.sources.storage import checkpoint
 from senseweave.streaming.runner import StreamJob
 
+_USER_BUCKET = "pmod(hash(user_id), 16)"
 _ZONE = "user_id STRING, event_time TIMESTAMP, zone_type STRING"
 _CHANGE = (
     "message_id BIGINT, user_id STRING, event_time TIMESTAMP, previous_time TIMESTAMP, "
@@ -31,7 +32,7 @@ class ZoneChanges:
 
     def __init__(self, spark: SparkSession, job: StreamJob) -> None:
         self.changes = BatchLog(spark, job.path("changes"), _CHANGE)
-        self.zones = RevisionTable(spark, job.path("zones"), _ZONE, ["user_id"], SNAPSHOT_EVERY)
+        self.zones = RevisionTable(spark, job.path("zones"), _ZONE, ["user_id"], _USER_BUCKET)
         self._spark = spark
         self._job = job
 
@@ -45,7 +46,8 @@ class ZoneChanges:
         first = F.expr("min((message_id, zone_type, place_label)) AS first")
         seconds = events.groupBy("user_id", "event_time").agg(first)
         new = checkpoint(seconds.selectExpr("user_id", "event_time", "first.*", "true AS is_new"))
-        known = self.zones.read(before=batch_id).join(new.select("user_id").distinct(), "user_id")
+        users = new.select("user_id").distinct()
+        known = self.zones.read(batch_id, near=new).join(users, "user_id")
         rows = new.unionByName(known.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
 
         # On equal times, the remembered event beats a new one.

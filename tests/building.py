@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from senseweave.inference.models import LiveModel
 from senseweave.schemas import TABLES
 
 Record = dict[str, Any]
@@ -68,6 +69,17 @@ def fix(fix_id: int, seconds: float, user_id: str = "ann", **fields: Any) -> Rec
     return {"fix_id": fix_id, "user_id": user_id, "captured_at": at(seconds), **position, **fields}
 
 
+def notifying_model() -> LiveModel:
+    """A decision model made up for the tests. Its message is the JSON of the features it got."""
+    verdict = {"should_act": True, "decision": "notify", "action_type": "context_warning"}
+    verdict |= {"priority": "low", "confidence": 1, "reason": "Always."}
+
+    def decide(call: Any) -> str:
+        return json.dumps(verdict | {"message": json.dumps(json.loads(call.content)["context"])})
+
+    return LiveModel(lambda: decide)
+
+
 def frame(spark: SparkSession, table: str, rows: Iterable[Record]) -> DataFrame:
     """Rows of one of the input tables, in memory."""
     return spark.createDataFrame(_arrow(table, rows), StructType.fromDDL(TABLES[table]))

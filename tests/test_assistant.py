@@ -9,7 +9,7 @@ import pytest
 
 from senseweave.inference.models import LiveModel
 from senseweave.plans.catalog import JOBS
-from tests.building import at, context_id, update, write_tables
+from tests.building import at, context_id, notifying_model, update, write_tables
 from tests.comparing import stated_rows
 
 CUE_TERMS = [
@@ -23,7 +23,24 @@ def said(second, transcript, **sections):
     return update(second, audio={"transcript": transcript, "keywords": ["budget"]}, **sections)
 
 
-def test_answers_rest_only_on_the_askers_past(spark, tmp_path):
+@pytest.fixture
+def echoing():
+    """A model that hands back what it was given, in a reply that suits questions and minutes."""
+
+    def echo(call):
+        lines = json.loads(call.content).get("lines", [])
+        minutes = {"summary": " ".join(lines), "decisions": lines, "action_items": [None, " "]}
+        return json.dumps({"answer": call.content, "confidence": 1, **minutes})
+
+    return LiveModel(lambda: echo)
+
+
+def evidence(spark, data_dir, model):
+    answers = JOBS["answer_questions"](spark, data_dir, model).collect()
+    return [json.loads(row.answer) for row in sorted(answers)]
+
+
+def test_answers_rest_only_on_the_askers_past(spark, tmp_path, echoing):
     def saw_bottle(second, place, user_id="ann"):
         sections = {"vision": {"objects": ["Water Bottle"]}, "location": {"place_label": place}}
         return update(second, user_id, **sections)
@@ -39,65 +56,89 @@ def test_answers_rest_only_on_the_askers_past(spark, tmp_path):
         said(9600, "What is this?", vision={"scene_description": "A fern."}),
     ]
     data_dir = write_tables(tmp_path, context_updates=log, cue_terms=CUE_TERMS)
-    answers = JOBS["answer_questions"](spark, data_dir).orderBy("context_id")
-    assert answers.select("basis", "answer").collect() == [
-        ("none", "I have nothing to go on."),
-        ("history", "water bottle: last seen 2024-01-01T00:10:00 UTC. Place: gym."),
-        ("clock", "It is now 02:30 UTC."),
-        ("scene", "In view: A fern."),
+    too_early, bottle, clock, scene = evidence(spark, data_dir, echoing)
+    assert too_early["sightings"] == []
+    assert bottle["sightings"] == [
+        {"seen_at": "2024-01-01T00:10:00", "object_name": "water bottle", "place_label": "gym"}
+    ]
+    assert (clock["asked_at"], scene["scene_description"]) == ("2024-01-01T02:30:00", "A fern.")
+
+
+def test_objects_are_found_by_names_of_any_length_and_spelling(spark, tmp_path, echoing):
+    named = ["big red first aid kit", "kid's hat", "t-shirt"]
+    question = "Where are my T-Shirt, the kid's hat and the big red first-aid kit?"
+    log = [update(0, vision={"objects": [*named, "big hat", "shirts", "?"]}), said(15, question)]
+    data_dir = write_tables(tmp_path, context_updates=log, cue_terms=CUE_TERMS)
+    (given,) = evidence(spark, data_dir, echoing)
+    assert [seen["object_name"] for seen in given["sightings"]] == named
+
+
+def test_recorded_answers_are_matched_by_context_and_validated(spark, tmp_path):
+    bodies = ["Sure!", {"answer": "Here.", "confidence": 1}, {"answer": " ", "confidence": 1}]
+    bodies += [{"answer": "Here.", "confidence": 1.5}, None]
+    replies = [
+        {"reply_id": n, "user_id": "ann", "context_id": context_id(s), "body": b and json.dumps(b)}
+        for n, (s, b) in enumerate(zip((0, 0, 15, 30, 45), bodies))
+    ]
+    tables = {"context_updates": [said(second, "Where?") for second in (0, 15, 30, 45)]}
+    data_dir = write_tables(tmp_path, **tables, cue_terms=CUE_TERMS, question_replies=replies)
+    assert [row[3:] for row in sorted(JOBS["answer_questions"](spark, data_dir).collect())] == [
+        ("Here.", 1.0, None),
+        (None, None, "empty:answer"),
+        (None, None, "range:confidence"),
+        (None, None, "no_reply"),
     ]
 
 
-def test_every_question_and_meeting_gets_a_valid_reply(spark, awkward_dir):
+def test_every_question_and_meeting_gets_a_row_and_most_a_recorded_reply(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
     for job, source, key in (
         ("answer_questions", "question_context", "context_id"),
         ("write_meeting_minutes", "meeting_sessions", "started_at"),
         ("decide_with_model", "decide_situations", "situation_id"),
     ):
-        rows = JOBS[job](spark, awkward_dir).select("user_id", key, "error").collect()
-        wanted = [(row["user_id"], row[key], None) for row in stated_rows(source, awkward_dir)]
-        assert sorted(rows) == sorted(wanted)
+        rows = JOBS[job](spark, data_dir).select("user_id", key, "error").collect()
+        wanted = [(row["user_id"], row[key]) for row in stated_rows(source, data_dir)]
+        assert sorted(row[:2] for row in rows) == sorted(wanted)
+        assert sum(row.error is None for row in rows) > 0.6 * len(rows)
+    assert not JOBS["contexts_to_decisions"](spark, data_dir).isEmpty()
 
 
-def test_texts_and_lists_are_read_to_their_end(spark, tmp_path):
+def test_texts_and_lists_are_read_to_their_end(spark, tmp_path, echoing):
     clutter = [f"thing {number}" for number in range(50_000)]
     rambling = " ".join([*clutter, "so where are my keys?"])
     log = [update(0, vision={"objects": [*clutter, "keys", "whiteboard"]}), said(15, rambling)]
     data_dir = write_tables(tmp_path, context_updates=log, cue_terms=CUE_TERMS)
     cues = JOBS["primary_cue"](spark, data_dir).orderBy("context_id").collect()
     assert [row[2:] for row in cues] == [(None, "meeting"), ("question", None)]
-    assert JOBS["answer_questions"](spark, data_dir).first().basis == "history"
+    assert len(evidence(spark, data_dir, echoing)[0]["sightings"]) == len(clutter) + 1
     assert JOBS["search_contexts"](spark, data_dir, ["keys"]).count() == 2
 
 
-def test_minutes_quote_what_was_said_during_the_meeting(spark, tmp_path):
+def test_the_minute_taker_gets_every_line_of_the_meeting_and_no_other(spark, tmp_path, echoing):
     room = {"vision": {"objects": ["whiteboard"]}}
     log = [
-        said(0, "We decided on lunch."),
-        said(15, "Welcome, all.", **room),
-        said(30, "We agreed to cut costs."),
-        *(said(second, "Kim will send the figures.", **room) for second in (45, 60, 180)),
+        said(0, "Lunch?"),
+        said(15, "Ship on Friday?", **room),
+        said(30, "Agreed."),
+        said(45, "Cut the budget?", **room),
+        *(said(second, "Agreed.", **room) for second in (60, 180)),
         said(195, "I will go home."),
+        *(update(second, **room) for second in range(9000, 9060, 15)),
     ]
     data_dir = write_tables(tmp_path, context_updates=log, cue_terms=CUE_TERMS)
-    (minutes,) = JOBS["write_meeting_minutes"](spark, data_dir).collect()
+    minutes, silent = sorted(JOBS["write_meeting_minutes"](spark, data_dir, echoing).collect())
     assert (minutes.started_at, minutes.ended_at) == (at(15), at(195))
-    assert minutes.summary == "A meeting on budget. It opened with: Welcome, all."
-    assert minutes.decisions == ["We agreed to cut costs."]
-    assert minutes.action_items == ["Kim will send the figures."]
-
+    assert minutes.summary == "Ship on Friday? Agreed. Cut the budget? Agreed. Agreed."
+    assert silent[3:] == (0, None, [], [], "no_speech")
 
-def test_a_long_meeting_is_minuted_in_parts_that_leave_nothing_out(spark, tmp_path):
-    def repeat_lines(call):
-        lines = json.loads(call.content)["lines"]
-        return json.dumps({"summary": "", "decisions": lines, "action_items": []})
 
-    lines = [f"Point {number}." for number in range(150)]
+def test_a_three_hour_meeting_gives_one_row_that_leaves_nothing_out(spark, tmp_path, echoing):
+    lines = [f"Point {number}." for number in range(180)]
     log = [said(60 * n, line, vision={"objects": ["whiteboard"]}) for n, line in enumerate(lines)]
     data_dir = write_tables(tmp_path, context_updates=log, cue_terms=CUE_TERMS)
-    parts = JOBS["write_meeting_minutes"](spark, data_dir, LiveModel(lambda: repeat_lines))
-    expected = [(1, lines[:60]), (2, lines[60:120]), (3, lines[120:])]
-    assert sorted(parts.select("part", "decisions").collect()) == expected
+    (minutes,) = JOBS["write_meeting_minutes"](spark, data_dir, echoing).collect()
+    assert minutes[3:] == (3, " ".join(lines), lines, [], None)
 
 
 def test_search_weighs_rare_words_and_takes_any_search_text(spark, tmp_path):
@@ -116,5 +157,6 @@ def test_derived_situations_feed_the_decision_stage(spark, tmp_path):
     (situation,) = JOBS["contexts_to_situations"](spark, data_dir, str(tmp_path)).collect()
     assert situation.time_to_event_min == 20
 
-    (decision,) = JOBS["decide_with_model"](spark, str(tmp_path)).collect()
-    assert (decision.action_type, decision.message) == ("missing_item_alert", "Remember your keys.")
+    (decision,) = JOBS["decide_with_model"](spark, str(tmp_path), notifying_model()).collect()
+    features = json.loads(decision.message)
+    assert (features["keys_present"], features["time_to_event_min"]) == ("false", 20)

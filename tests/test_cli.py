@@ -9,9 +9,10 @@ import pytest
 from senseweave import cli
 from senseweave.inference.models import LiveModel
 from senseweave.plans.catalog import JOBS
+from senseweave.sources.tables import BATCH_BYTES_SETTING
 from senseweave.streaming.contexts import ContextLog
 from senseweave.streaming.runner import StreamJob
-from tests.building import add_file, fix, message, write_tables
+from tests.building import add_file, fix, message, notifying_model, write_tables
 from tests.comparing import assert_matches_sql
 
 
@@ -37,23 +38,26 @@ def test_a_result_is_written_to_the_output_folder(run, spark, awkward_dir, tmp_p
     assert_matches_sql(spark.read.parquet(str(tmp_path / "slots")), "free_slots", awkward_dir)
 
 
-def test_final_contexts_and_notifications_follow_the_chosen_pace(run, spark, tmp_path):
+def test_final_contexts_and_notifications_follow_the_chosen_pace(run, spark, tmp_path, monkeypatch):
     # Speech made up for the test. Only one topic is sending.
     log = [message(1, "audio", 0, transcript="An alarm rings."), message(2, "audio", 330)]
     write_tables(tmp_path, topic_messages=log)
     options = {"topics": tmp_path / "topic_messages.parquet", "pace": "fastest"}
     run("build-contexts", **options, sink="final", output=tmp_path / "out")
     calendar = tmp_path / "calendar_entries.parquet"
+    with pytest.raises(SystemExit, match="live model"):
+        run("notify", **options, calendar=calendar, output=tmp_path / "out")
+    monkeypatch.setattr(cli, "configured_model", lambda *_: notifying_model())
     run("notify", **options, calendar=calendar, output=tmp_path / "out")
 
     assert spark.read.parquet(str(tmp_path / "out" / "final_contexts")).count() == 1
-    assert spark.read.json(str(tmp_path / "out" / "outbox")).first().message == "An alarm rings."
+    assert "An alarm rings." in spark.read.json(str(tmp_path / "out" / "outbox")).first().message
 
 
 def test_the_services_chain_from_folders_to_contexts(run, spark, tmp_path, monkeypatch):
     # A reply made up for the test, which suits every task.
     reply = json.dumps({"scene_description": "A desk.", "transcript": "Hello.", "confidence": 1})
-    monkeypatch.setattr(cli, "configured_model", lambda _: LiveModel(lambda: lambda call: reply))
+    monkeypatch.setattr(cli, "configured_model", lambda *_: LiveModel(lambda: lambda call: reply))
     media, topics = tmp_path / "media", tmp_path / "topics"
     media.mkdir()
     for name in ("a.jpg", "b.wav"):
@@ -63,9 +67,27 @@ def test_the_services_chain_from_folders_to_contexts(run, spark, tmp_path, monke
     inputs = {"images": media, "audio": media, "fixes": tmp_path / "gps_fixes.parquet"}
     run("produce", **inputs, user="ann", topics=topics, output=tmp_path / "producers")
     run("build-contexts", topics=topics, output=tmp_path / "builder")
-    run("build-contexts", topics=topics, output=tmp_path / "watcher", sink="console")
+    run("guard", images=media, output=tmp_path / "guard")
+    assert spark.read.parquet(f"{tmp_path}/guard/quarantine").first().error == "missing:alert"
 
     contexts = ContextLog(spark, StreamJob(str(tmp_path / "builder"))).latest()
     fields = ("user_id", "vision.scene_description", "audio.transcript", "location.place_label")
     seen = contexts.selectExpr(*(f"max({field})" for field in fields)).first()
     assert seen == ("ann", "A desk.", "Hello.", "office")
+
+
+def test_a_backlog_is_never_cut_in_front_of_a_watermark(run, spark, configure, tmp_path):
+    configure(BATCH_BYTES_SETTING, 1)
+    for second in (4500, 3000, 1500, 0):
+        add_file(tmp_path, "topic_messages", [message(second, "video", second)])
+    topics = tmp_path / "topic_messages.parquet"
+    run("build-contexts", topics=topics, pace="fastest", sink="final", output=tmp_path / "out")
+    assert spark.read.parquet(f"{tmp_path}/out/final_contexts").count() == 3
+
+
+def test_the_console_shows_a_large_batch_in_full(run, spark, tmp_path, capsys):
+    add_file(tmp_path, "topic_messages", [message(n, "video", 15 * n) for n in range(1500)])
+    topics = tmp_path / "topic_messages.parquet"
+    run("build-contexts", topics=topics, sink="console", output=tmp_path / "out")
+    shown = {json.loads(line)["context_id"] for line in capsys.readouterr().out.splitlines()}
+    assert len(shown) == ContextLog(spark, StreamJob(f"{tmp_path}/out")).latest().count() == 1500

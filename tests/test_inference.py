@@ -18,8 +18,10 @@ from senseweave.inference.models import LiveModel, Request
 from senseweave.operators import media
 from senseweave.operators.situations import FEATURES
 from senseweave.plans.catalog import JOBS
-from tests.building import at, frame, write_tables
-from tests.comparing import assert_same_rows, records, stated_rows
+from senseweave.plans.defaults import stored_decisions, stored_verdicts
+from senseweave.streaming.guard import FolderGuard
+from tests.building import add_file, at, frame, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, records, stated_rows
 
 
 def file(file_id, name, content, user_id="ann"):
@@ -215,11 +217,70 @@ def test_only_passing_troubles_are_worth_a_retry(monkeypatch, problem, raised):
         endpoint.http_post("https://models.invalid", {}, b"")
 
 
-def test_a_live_model_is_used_only_when_fully_configured(spark, configure):
+def test_a_job_needs_only_the_live_models_that_it_asks(spark, configure, awkward_dir):
     assert configured_model(spark) is None
-    configure(f"{endpoint.SETTING_PREFIX}.url", "https://models.invalid")
-    with pytest.raises(ValueError, match="model.image"):
+    configure(f"{endpoint.SETTING_PREFIX}.text", "any")
+    with pytest.raises(ValueError, match="model.url"):
         configured_model(spark)
-    for kind in ("image", "audio", "text"):
-        configure(f"{endpoint.SETTING_PREFIX}.{kind}", "any")
-    assert isinstance(configured_model(spark), LiveModel)
+    configure(f"{endpoint.SETTING_PREFIX}.url", "not an address")
+    with pytest.raises(ValueError, match="model.image"):
+        JOBS["describe_images"](spark, awkward_dir)
+    decided = JOBS["decide_with_model"](spark, awkward_dir)
+    assert decided.select("error").distinct().collect() == [("no_reply",)]
+    for report in ("decision_report", "locate_safety_alerts"):
+        assert_matches_sql(JOBS[report](spark, awkward_dir), report, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["answer_questions", "contexts_to_decisions", "decide_with_model", "write_meeting_minutes"],
+)
+def test_nothing_stands_in_for_a_missing_model(spark, tmp_path, name):
+    add_file(tmp_path, "situations", [])
+    with pytest.raises(ValueError, match="There is no model"):
+        JOBS[name](spark, str(tmp_path))
+
+
+def test_reports_read_the_answers_that_were_stored(spark, awkward_dir, tmp_path):
+    writers = ("decide_situations", "audio_safety_alerts", "vision_safety_alerts")
+    decided, *judged = folders = [str(tmp_path / name) for name in writers]
+    for name, folder in zip(writers, folders):
+        JOBS[name](spark, awkward_dir, folder)
+    for report, stored in (
+        ("decision_report", stored_decisions(spark, decided)),
+        ("locate_safety_alerts", stored_verdicts(spark, *judged)),
+    ):
+        assert_matches_sql(JOBS[report](spark, awkward_dir, stored), report, awkward_dir)
+
+
+def test_the_guard_asks_once_per_file_and_alerts_once_across_a_crash(spark, tmp_path, monkeypatch):
+    def judge(call):
+        if call.task.takes == "audio":
+            return call.content.decode()
+        said = dict.fromkeys(["hazard", "evidence", "recommended_action", "status"], "Made up.")
+        return json.dumps(said | {"alert": "!" in call.content, "urgency": "HIGH", "confidence": 1})
+
+    def arrive(name, content):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+
+    def run():
+        model = logging_model(tmp_path / "calls", judge)
+        rows = JOBS["guard_media_folders"](spark, str(tmp_path), f"{tmp_path}/out", model=model)
+        return sorted((*row[2:6], row.error) for row in rows.collect())
+
+    arrive("audio/ann/.cry.wav", b"Help!")
+    arrive("vision/ann/empty.jpg", b"")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FolderGuard, "_deliver", lambda *_: 1 / 0)
+        run()
+    arrive("vision/bob/_DSC0001.JPG", b"pixels")
+    expected = [
+        (".cry.wav", 5, 1, True, None),
+        ("_DSC0001.JPG", 6, 2, False, None),
+        ("empty.jpg", 0, 1, None, "no_content"),
+    ]
+    assert run() == run() == expected
+    assert list(calls(tmp_path / "calls").values()) == [1, 1, 1]
+    assert spark.read.json(f"{tmp_path}/out/outbox").select("user_id").collect() == [("ann",)]
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 1

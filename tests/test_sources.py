@@ -19,15 +19,16 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from senseweave.inference.models import LiveModel
 from senseweave.plans.catalog import JOBS
 from senseweave.schemas import DEFAULT_USER_ID
-from senseweave.sources.media import scan_clips, scan_images
+from senseweave.sources.media import audio_folder, image_folder
 from senseweave.sources.sinks import BatchLog, RevisionTable, write_table
 from senseweave.sources.storage import shared_folder
 from senseweave.sources.topics import KafkaTopics, from_kafka_records, to_kafka_records
 from senseweave.streaming.contexts import ContextLog, start_context_updates
 from senseweave.streaming.runner import StreamJob
-from tests.building import fix, frame, message, write_tables
+from tests.building import add_file, fix, frame, message, write_tables
 from tests.comparing import assert_same_rows, stated_rows
 
 KAFKA_COLUMNS = (
@@ -46,29 +47,44 @@ def pairs(spark, **values):
 
 
 def test_a_folder_scan_takes_supported_names_in_any_case_and_no_subfolders(spark, tmp_path):
-    images = ["a.jpg", "B.JPeG", "c d+%20.png", "e.webp"]
+    images = ["a.jpg", "B.JPeG", "c d+%20.png", "e.webp", "_DSC0001.JPG", ".b.jpg"]
     make_files(tmp_path, *images, "f.gif", "g.M4A", "jpg", "sub/h.jpg", "folder.jpg/i.png")
-    found = scan_images(spark, str(tmp_path)).collect()
+    found = image_folder(spark, str(tmp_path)).read().collect()
     assert {row.file_path: row.content for row in found} == {name: name.encode() for name in images}
     assert {row.user_id for row in found} == {DEFAULT_USER_ID}
-    assert [row.file_path for row in scan_clips(spark, str(tmp_path)).collect()] == ["g.M4A"]
+    assert audio_folder(spark, str(tmp_path)).read().select("file_path").collect() == [("g.M4A",)]
 
 
 def test_a_folder_per_user(spark, tmp_path):
     make_files(tmp_path, "ann/a.jpg", "bob/a.jpg", "bob/old/b.jpg", "stray.jpg")
-    found = scan_images(spark, str(tmp_path), user_id=None).collect()
+    found = image_folder(spark, str(tmp_path), user_id=None).read().collect()
     assert sorted(f"{row.user_id}/{row.file_path}" for row in found) == ["ann/a.jpg", "bob/a.jpg"]
     assert len({row.file_id for row in found}) == 2
 
 
-def test_a_folder_stream_takes_a_picture_that_was_taken_long_ago(spark, tmp_path):
-    job = StreamJob(str(tmp_path / "out"))
-    for name, taken_at in (("new.jpg", 1_700_000_000), ("old.jpg", 1_000_000_000)):
-        make_files(tmp_path / "in", name)
-        os.utime(tmp_path / "in" / name, (taken_at, taken_at))
-        images = scan_images(spark, str(tmp_path / "in"), streaming=True)
-        job.append_to_table("seen", images).awaitTermination()
-    assert spark.read.parquet(job.path("seen")).count() == 2
+def test_a_rerun_publishes_every_new_file_however_old_hidden_or_empty(spark, tmp_path):
+    # A reply made up for the test.
+    model = LiveModel(lambda: lambda call: '{"scene_description": "A desk.", "confidence": 1}')
+
+    def run():
+        events = JOBS["produce_vision_events"](spark, "", str(tmp_path), model, f"{tmp_path}/in")
+        return sorted(row.media_ref for row in events.collect())
+
+    make_files(tmp_path / "in", "a.jpg", "_DSC0001.JPG")
+    (tmp_path / "in" / "empty.jpg").touch()
+    assert run() == ["_DSC0001.JPG", "a.jpg"]
+    make_files(tmp_path / "in", ".b.jpg")
+    os.utime(tmp_path / "in" / ".b.jpg", (1_000_000_000, 1_000_000_000))
+    assert run() == run() == [".b.jpg", "_DSC0001.JPG", "a.jpg"]
+    rejects = spark.read.parquet(f"{tmp_path}/quarantine/video_stream")
+    assert rejects.select("reason").collect() == [("no_content",)]
+
+
+def test_a_rerun_publishes_the_new_rows_of_a_table(spark, tmp_path):
+    for count in (1, 2):
+        add_file(tmp_path / "in", "gps_fixes", [fix(number, 0) for number in range(count)])
+        events = JOBS["produce_location_events"](spark, f"{tmp_path}/in", str(tmp_path))
+        assert events.count() == count
 
 
 def test_a_missing_folder_is_an_error_for_images_only(spark, tmp_path):
@@ -196,9 +212,10 @@ def test_a_log_holds_each_batch_once_and_hides_unfinished_attempts(spark, tmp_pa
     assert log.read([]).isEmpty()
 
 
-@pytest.mark.parametrize("snapshot_every", [None, 2])
+@pytest.mark.parametrize("snapshot_every", [2, 32])
 def test_a_revision_table_shows_each_state_of_its_history(spark, tmp_path, snapshot_every):
-    table = RevisionTable(spark, str(tmp_path), "key STRING, value INT", ["key"], snapshot_every)
+    layout = ("key STRING, value INT", ["key"], "ascii(key) % 2", snapshot_every)
+    table = RevisionTable(spark, str(tmp_path), *layout)
     table.upsert(pairs(spark, a=1, b=1, c=1), 0)
     table.replace(pairs(spark, a=1, b=1), pairs(spark, b=None, d=1), 1)
     table.replace(pairs(spark, c=1), pairs(spark), 2)
@@ -212,6 +229,14 @@ def test_a_revision_table_shows_each_state_of_its_history(spark, tmp_path, snaps
     ]
 
 
+def test_a_partition_is_read_from_a_few_folders_however_old_the_table(spark, tmp_path):
+    table = RevisionTable(spark, str(tmp_path), "key STRING, value INT", ["key"], "ascii(key)", 3)
+    for batch_id in range(8):
+        table.upsert(pairs(spark, a=batch_id, b=batch_id).coalesce(1), batch_id)
+    near = table.read(near=pairs(spark, a=0))
+    assert near.collect() == [("a", 7)] and len(near.inputFiles()) == 2
+
+
 def test_a_cluster_must_name_its_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -6,12 +6,13 @@ import json
 import random
 from collections import Counter
 from functools import partial
-from itertools import count
+from itertools import count, cycle
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from senseweave.inference.models import LiveModel
+from senseweave.operators.rules import INLINE_RULES_SETTING
 from senseweave.plans.catalog import JOBS
 from senseweave.plans.streams import USER_SETTING
 from senseweave.sources.sinks import BatchLog
@@ -19,7 +20,16 @@ from senseweave.sources.storage import StoragePath
 from senseweave.sources.tables import read_table, stream_table
 from senseweave.streaming import contexts
 from senseweave.streaming.runner import STATE_DEFAULTS, StreamJob
-from tests.building import add_file, at, context_id, message, time_text, write_tables
+from senseweave.streaming.watermark import Watermark
+from tests.building import (
+    add_file,
+    at,
+    context_id,
+    message,
+    notifying_model,
+    time_text,
+    write_tables,
+)
 from tests.comparing import assert_matches_sql, stated_rows
 
 # Each job that tolerates any arrival order, with the SQL file that states its final result.
@@ -148,7 +158,7 @@ def test_unkeyed_feeds_take_their_user_from_a_setting(spark, configure, tmp_path
 
 def test_the_watermark_forgets_closed_buckets_and_survives_restarts(spark, tmp_path):
     data_dir, job = write_tables(tmp_path / "in"), StreamJob(str(tmp_path))
-    any_topic = contexts.Watermark(per_topic=False)
+    any_topic = Watermark(per_topic=False)
     for number, second in enumerate([1500, 1800, 2100, 1501]):
         add_file(tmp_path / "in", "topic_messages", [message(number, "video", second)])
         messages = stream_table(spark, data_dir, "topic_messages")
@@ -231,20 +241,104 @@ def test_the_live_assistant_decides_each_closed_situation_once(spark, tmp_path):
 
     lesson = {"entry_id": 1, "user_id": "ann", "calendar_event": "lesson", "starts_at": at(1500)}
     morning = [*moment(0, "home", ["Bag"]), *moment(900, "home", ["bag", "keys"])]
-    data_dir = write_tables(tmp_path / "in", topic_messages=morning, calendar_entries=[lesson])
+    data_dir = write_tables(tmp_path / "in", topic_messages=morning, upcoming_entries=[lesson])
 
     def run():
-        outbox = JOBS["contexts_to_decisions"](spark, data_dir, str(tmp_path))
-        return sorted(outbox.select("timestamp_end", "decision", "message").collect())
+        outbox = JOBS["contexts_to_decisions"](spark, data_dir, str(tmp_path), notifying_model())
+        told = ((row.timestamp_end, json.loads(row.message)) for row in outbox.collect())
+        return sorted((end, got["keys_present"], got["time_to_event_min"]) for end, got in told)
 
-    reminder = (time_text(300), "notify", "Remember your keys.")
-    assert run() == [reminder]
+    first = (time_text(300), "false", 20)
+    assert run() == [first]
     add_file(tmp_path / "in", "topic_messages", moment(1200, "street", []) + moment(1800, "", []))
-    assert run() == [
-        reminder,
-        (time_text(1200), "notify_urgent", "Your lesson starts in 5 min."),
-        (time_text(1500), "notify_urgent", "Your lesson starts in 0 min."),
-    ]
+    assert run() == [first, (time_text(1200), "true", 5), (time_text(1500), "false", 0)]
 
     lines = [line for path in tmp_path.glob("outbox/*/*/*.json") for line in path.open()]
     assert Counter(json.loads(line)["user_id"] for line in lines) == {"ann": 3}
+
+
+def test_with_a_silent_feed_situations_stay_open_unless_the_fastest_sets_the_pace(spark, tmp_path):
+    log = [message(1, "audio", 0), message(2, "audio", 3600)]
+    data_dir = write_tables(tmp_path / "in", topic_messages=log)
+    for per_topic, decided in ((True, 0), (False, 1)):
+        folder, pace = f"{tmp_path}/{per_topic}", Watermark(per_topic=per_topic)
+        outbox = JOBS["contexts_to_decisions"](spark, data_dir, folder, notifying_model(), pace)
+        assert outbox.count() == decided
+        assert spark.read.parquet(f"{folder}/open_situations").count() == 2 - decided
+
+
+@pytest.mark.parametrize("stop_after", [1, 2])
+def test_each_topics_newest_event_survives_a_restart(spark, tmp_path, monkeypatch, stop_after):
+    days = [[("video", 1000), ("audio", 1000), ("location", 100)], [("location", 1000)]]
+    log = [
+        message(10 * day + number, topic, second) | {"arrived_at": at(day * 86_400)}
+        for day, sent in enumerate([*days, [("video", 500)]])
+        for number, (topic, second) in enumerate(sent)
+    ]
+    data_dir = write_tables(tmp_path / "in", topic_messages=log)
+    move_to, moves = StoragePath.move_to, count()
+
+    def move_until_the_stop(source, target):
+        if next(moves) == stop_after:
+            raise OSError("The machine went down.")
+        move_to(source, target)
+
+    monkeypatch.setattr(StoragePath, "move_to", move_until_the_stop)
+    with pytest.raises(OSError):
+        JOBS["stream_final_contexts"](spark, data_dir, str(tmp_path))
+    resumed = JOBS["stream_final_contexts"](spark, data_dir, str(tmp_path))
+    assert resumed.select("user_id", "context_id").collect() == [("ann", context_id(90))]
+    assert spark.read.parquet(f"{tmp_path}/dropped_events").first().dropped_events == 1
+
+
+def test_streams_resume_when_their_rules_outgrow_the_inline_limit_and_shrink_again(
+    spark, configure, awkward_tables, awkward_dir, tmp_path
+):
+    def restart(name, limits, *dirs):
+        configure(INLINE_RULES_SETTING, next(limits))
+        return JOBS[name](spark, *dirs)
+
+    for name in ("stream_cue_trends", "stream_hazard_alerts", "stream_question_scenes"):
+        job = partial(restart, name, cycle([2000, 0]))
+        result = run_in_instalments(job, awkward_tables, tmp_path / name)
+        assert_matches_sql(result, name, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_cue_trends", "stream_feed_outages", "stream_question_scenes", "stream_wear_sessions"],
+)
+def test_a_late_batch_reads_only_the_partitions_that_it_touches(
+    spark, tmp_path, monkeypatch, side_by_side, name
+):
+    read_folders, opened = BatchLog.read_folders, []
+
+    def note_folders(log, folders):
+        opened.append(folders)
+        return read_folders(log, folders)
+
+    def check(name):
+        # Speech made up for the test, around noon of three days.
+        seconds = [day * 86_400 + 45_000 + 15 * step for day in range(3) for step in range(5)]
+        log = [message(second, "audio", second, transcript="Where?") for second in seconds]
+        term = dict(term_id=1, modality="audio", cue="question", cue_rank=1, term="where")
+        data_dir = write_tables(tmp_path / name, topic_messages=log, cue_terms=[term])
+        JOBS[name](spark, data_dir, f"{data_dir}/out")
+        late = message(1, "video", seconds[7], scene_description="A desk.")
+        add_file(tmp_path / name, "topic_messages", [late, log[7] | {"message_id": 2}])
+        assert_matches_sql(JOBS[name](spark, data_dir, f"{data_dir}/out"), name, data_dir)
+
+        *_, in_the_batch, _ = [folders for folders in opened if name in "".join(folders)]
+        assert len(in_the_batch) == 1
+
+    monkeypatch.setattr(BatchLog, "read_folders", note_folders)
+    side_by_side(check)
+
+
+def test_the_latest_contexts_come_from_folds_and_the_batches_since(
+    spark, awkward_tables, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(contexts, "SNAPSHOT_EVERY", 2)
+    latest = run_in_instalments(partial(JOBS["stream_contexts"], spark), awkward_tables, tmp_path)
+    assert_matches_sql(latest, "fuse_contexts", awkward_dir)
+    assert all("/latest/" in file or "/batch=2/" in file for file in latest.inputFiles())
