@@ -19,6 +19,7 @@ from senseweave.plans import (
     movement,
     producers,
     replies,
+    retention,
     safety,
     stages,
     streams,
@@ -39,6 +40,7 @@ _MODULES = (
     movement,
     monitoring,
     learning,
+    retention,
     stages,
 )
 
