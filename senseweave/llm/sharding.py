@@ -1,7 +1,7 @@
 """Sharding by vector bin packing: bytes, tokens and rows are balanced together.
 
-Groups are placed from the largest down, each in the shard whose remaining capacity has the highest
-dot product with it. See Panigrahy et al., "Heuristics for Vector Bin Packing" (2011).
+Groups are placed one by one, each in the shard whose remaining capacity has the highest dot product
+with it. See Panigrahy et al., "Heuristics for Vector Bin Packing" (2011).
 
 That rule is sequential, so it runs in two steps. The few groups that are heavy beside a shard are
 placed first, by one task. The others are dealt into lanes of similar groups, and each lane packs
@@ -29,6 +29,8 @@ DIMENSIONS = ("size", "n_tokens", "n_rows")
 _HEAVY = 1 / 256
 # The groups of one lane differ in weight by less than this factor.
 _TIER_RATIO = 16.0
+# From this fraction of a shard on, groups are placed before all others.
+_FIRST_FROM = 1 / 16
 
 
 def assign_shards(
@@ -134,15 +136,27 @@ def _pack_lanes(
     capacity = room / total
 
     def pack_lane(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by([("weight", "descending"), ("text_sha256", "ascending")])
+        lane = lane.sort_by("text_sha256")
+        rng = np.random.default_rng([lane["tier"][0].as_py(), lane["lane"][0].as_py()])
         demands = np.column_stack([lane[name].to_numpy() for name in DIMENSIONS])
-        unit = np.maximum(demands.sum(axis=0), 1) if shared else total
+        shares = demands / np.maximum(demands.sum(axis=0), 1)
+        turns = _turns(shares.max(axis=1) * len(capacity), rng)
         # Each lane breaks ties in another order, so that their small errors don't add up.
-        seed = [lane["tier"][0].as_py(), lane["lane"][0].as_py()]
-        order = np.random.default_rng(seed).permutation(len(capacity)).astype(np.int32)
-        shard = order[pack(demands / unit, capacity[order], priorities)]
-        return lane.select(["text_sha256", *DIMENSIONS]).append_column("shard", [shard])
+        shards = rng.permutation(len(capacity)).astype(np.int32)
+        bins = pack((shares if shared else demands / total)[turns], capacity[shards], priorities)
+        placed = lane.select(["text_sha256", *DIMENSIONS]).take(turns)
+        return placed.append_column("shard", [shards[bins]])
 
     return groups.groupBy("tier", "lane").applyInArrow(
         pack_lane, "text_sha256 binary, size long, n_tokens long, n_rows long, shard int"
     )
+
+
+def _turns(weights: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """An order for groups that weigh these fractions of a shard: random, but large ones early.
+
+    Strictly by size, a shard that a large group has half filled would get only the smallest groups
+    after it, and so far too many rows.
+    """
+    lead = weights / _FIRST_FROM
+    return np.argsort(-lead - np.maximum(1 - lead, 0) * rng.random(len(weights)), kind="stable")
