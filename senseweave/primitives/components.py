@@ -2,6 +2,7 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
 passes grows with the logarithm of a component's size, not with the length of its longest chain.
+A node's links never meet in one task, however many it has.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from senseweave.primitives.joins import lookup
 from senseweave.sources.storage import checkpoint
 
 
@@ -35,12 +37,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    joined = lookup(links, lowest, ["root"], ["node"])
+    return joined.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node, and its lower neighbours, to its lowest neighbour."""
-    joined = links.join(_lowest_neighbours(links), "node")
+    joined = lookup(links, _lowest_neighbours(links), ["node"], ["root"])
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 
