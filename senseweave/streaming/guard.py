@@ -44,8 +44,7 @@ class FolderGuard:
 
     def check(self, *folders: MediaFolder) -> None:
         """Judge the files that no earlier check has seen. Only those are opened."""
-        self._verdicts.settle()
-        seen = self._verdicts.log.read().select("file_id")
+        seen = self._verdicts.seen()
         new = ((folder.modality, folder.read(without=seen)) for folder in folders)
         if judged := [self._judge(kind, files) for kind, files in new if not files.isEmpty()]:
             both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), judged)

@@ -6,30 +6,48 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from senseweave.sources.sinks import BatchLog
+from senseweave.sources.sinks import SNAPSHOT_EVERY, BatchLog, RevisionTable
 from senseweave.sources.storage import StoragePath
 
 
 class Journal:
     """A log of costly outcomes. Each batch is stored, then delivered, and then ticked off.
 
-    ``deliver`` gets a stored batch and its number, and must tolerate getting them again.
+    The first column of ``schema`` identifies an input. ``deliver`` gets a stored batch and its
+    number, and must tolerate getting them again.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, deliver: Callable[[DataFrame, int], None]
     ) -> None:
+        id_field = schema.partition(",")[0]
         self.log = BatchLog(spark, path, schema)
+        self._id = id_field.split()[0]
+        self._older_ids = RevisionTable(spark, f"{path}-ids", id_field, [self._id])
         self._spark = spark
         self._path = path
         self._deliver = deliver
 
+    def seen(self) -> DataFrame | None:
+        """Settle the log, and give the ids in it, or ``None`` if it is new.
+
+        The ids of older batches are gathered in a table, so only the last few batches are opened.
+        """
+        end = self._settle()
+        if not end:
+            return None
+        for fold in range(self._older_ids.next_batch_id(), end // SNAPSHOT_EVERY):
+            batches = range(fold * SNAPSHOT_EVERY, (fold + 1) * SNAPSHOT_EVERY)
+            self._older_ids.upsert(self.log.read(batches).select(self._id).distinct(), fold)
+        recent = self.log.read(range(end - end % SNAPSHOT_EVERY, end))
+        return self._older_ids.read().union(recent.select(self._id))
+
     def add(self, outcomes: DataFrame) -> None:
         """Store and deliver the next batch."""
-        self.log.append(outcomes, self.settle())
-        self.settle()
+        self.log.append(outcomes, self._settle())
+        self._settle()
 
-    def settle(self) -> int:
+    def _settle(self) -> int:
         """Deliver the last batch if a run stopped short of that, and give the next one's number."""
         last = self.log.next_batch_id() - 1
         tick = StoragePath(self._spark, f"{self._path}/_delivered/{last}")

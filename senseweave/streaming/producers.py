@@ -85,7 +85,7 @@ class Producers:
 
     def _publish_new(self, modality: Modality, inputs: Inputs, attempt: Attempt) -> None:
         journal, key = self._journal(modality), _id_column(modality)
-        seen = journal.log.read().select(key) if journal.settle() else None
+        seen = journal.seen()
         if isinstance(inputs, MediaFolder):
             inputs = inputs.read(without=seen)
         elif seen is not None:

@@ -11,7 +11,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from senseweave.plans.sql import load_sql
-from senseweave.schemas import TABLES
 
 Record = dict[str, Any]
 
@@ -24,11 +23,10 @@ def records(rows: DataFrame) -> list[Record]:
 def run_sql(sql: str, data_dir: Path | str) -> tuple[list[str], list[Record]]:
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "**/*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).to_view(name)
+                database.read_parquet(str(files)).to_view(path.stem)
         result = database.sql(sql)
         return result.columns, [dict(zip(result.columns, row)) for row in result.fetchall()]
 

@@ -26,6 +26,7 @@ from senseweave.sources.media import audio_folder, image_folder
 from senseweave.sources.sinks import BatchLog, RevisionTable, write_table
 from senseweave.sources.storage import shared_folder
 from senseweave.sources.topics import KafkaTopics, from_kafka_records, to_kafka_records
+from senseweave.streaming import journal
 from senseweave.streaming.contexts import ContextLog, start_context_updates
 from senseweave.streaming.runner import StreamJob
 from tests.building import add_file, fix, frame, message, write_tables
@@ -80,8 +81,9 @@ def test_a_rerun_publishes_every_new_file_however_old_hidden_or_empty(spark, tmp
     assert rejects.select("reason").collect() == [("no_content",)]
 
 
-def test_a_rerun_publishes_the_new_rows_of_a_table(spark, tmp_path):
-    for count in (1, 2):
+def test_a_rerun_publishes_the_new_rows_of_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "SNAPSHOT_EVERY", 2)
+    for count in (1, 2, 3, 3):
         add_file(tmp_path / "in", "gps_fixes", [fix(number, 0) for number in range(count)])
         events = JOBS["produce_location_events"](spark, f"{tmp_path}/in", str(tmp_path))
         assert events.count() == count
