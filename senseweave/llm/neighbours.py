@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from senseweave.llm import ragged
@@ -69,6 +69,21 @@ class LearnedIndex:
         depths = index._search(trials, k).select("probe").toArrow()["probe"].to_numpy()
         return replace(index, probes=int(np.quantile(depths, recall, method="higher")) + 1)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LearnedIndex:
+        """The index that :meth:`save` wrote."""
+        weights, biases, probes, block_rows = spark.read.parquet(f"{folder}/router").first()
+        router = Router(np.array(weights), np.array(biases))
+        return cls(spark.read.parquet(f"{folder}/rows"), router, probes, block_rows)
+
+    def save(self, folder: str) -> None:
+        """Write the rows and the router as Parquet tables. An existing index is never replaced."""
+        self.rows.write.parquet(f"{folder}/rows")
+        model = (self.router.weights.tolist(), self.router.biases.tolist())
+        self.rows.sparkSession.createDataFrame(
+            [(*model, self.probes, self.block_rows)], ["weights", "biases", "probes", "block_rows"]
+        ).write.parquet(f"{folder}/router")
+
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """Each query's ``k`` nearest rows in its probed parts, leaving out the row with its own id.
 
@@ -166,6 +181,7 @@ def _fit_router(vectors: DataFrame, sample: np.ndarray, seed: int) -> Router:
 
 def _routed(vectors: DataFrame, router: Router, probes: int) -> DataFrame:
     """One row for each of a vector's most probable parts; ``probe`` numbers them from 0."""
+    ship_code_with_tasks()
 
     @F.arrow_udf("array<int>")
     def route(column: pa.Array) -> pa.Array:

@@ -87,6 +87,12 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     return rows.join(firsts, "identity").selectExpr("row.*", "shard", slot)
 
 
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write a new Parquet table with a folder per shard, whose files hold the slots in order."""
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
 def pack(demands: np.ndarray, capacity: np.ndarray, priorities: np.ndarray) -> np.ndarray:
     """The bin of each demand vector, taken in order. Ties go to the first bin."""
     residual, bins = capacity.copy(), np.empty(len(demands), np.int32)

@@ -29,7 +29,8 @@ def by_brute_force(points, queries):
 
 def test_few_probes_find_the_neighbours_of_clustered_vectors(spark):
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(30, 16))[rng.integers(30, size=3000)] * 3 + rng.normal(size=(3000, 16))
+    centres = rng.normal(scale=3, size=(30, 16))
+    points = centres[rng.integers(30, size=3000)] + rng.normal(size=(3000, 16))
     points[1::3] = points[1]
     vectors = table(spark, list(enumerate(points.tolist())))
     queries, exact = vectors.where("vec_id % 50 = 0"), by_brute_force(points, range(0, 3000, 50))
@@ -43,11 +44,12 @@ def test_few_probes_find_the_neighbours_of_clustered_vectors(spark):
     assert sorted(replace(index, probes=parts, block_rows=40).search(queries).collect()) == exact
 
 
-def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
+def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark, tmp_path):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0]]
     good = [(1, [1.0, 0.0]), (2, [1.0, 2.0]), (3, [1.0, -2.0]), (4, [1.0, 0.0])]
     vectors = table(spark, [*good * 2, *enumerate(odd, start=10), (None, [1.0, 0.0])])
-    found = LearnedIndex.build(vectors).search(vectors.where("vec_id NOT IN (2, 3, 4)"))
+    LearnedIndex.build(vectors).save(str(tmp_path))
+    found = LearnedIndex.load(spark, str(tmp_path)).search(vectors.where("vec_id NOT IN (2, 3, 4)"))
     assert sorted(found.collect()) == [(1, 1, 4, 0.0), (1, 2, 2, 2.0), (1, 3, 3, 2.0)]
 
 

@@ -6,9 +6,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from senseweave.llm.sharding import assign_shards, pack, shard_documents
+from senseweave.llm.sharding import assign_shards, pack, shard_documents, write_shards
 from tests.llm.corpora import ODD_TEXTS, documents, same_rows, text_of
 
 
@@ -44,7 +45,7 @@ def test_a_crowd_of_empty_texts_leaves_the_sizes_even(spark):
     assert max(size for _, size in sizes) < 1.02 * min(size for _, size in sizes)
 
 
-def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark):
+def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark, tmp_path):
     rows = [*enumerate([*ODD_TEXTS, text_of(0, 30_000)]), (None, "one")] * 2
     corpus = documents(spark, rows)
     encoded = [(number, (text or "").encode()) for number, text in rows]
@@ -56,6 +57,10 @@ def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark):
     assert_gapless(sharded)
     assert same_rows(*(frame.drop("shard", "slot").collect() for frame in (sharded, corpus)))
 
+    write_shards(sharded, f"{tmp_path}/shards")
+    slots = [pq.read_table(folder)["slot"].to_pylist() for folder in tmp_path.glob("*/shard=*")]
+    assert sum(map(len, slots)) == len(rows) and all(own == sorted(own) for own in slots)
+
 
 def test_no_documents(spark):
     assert shard_documents(documents(spark, []), 4).collect() == []
