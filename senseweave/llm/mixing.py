@@ -101,9 +101,10 @@ def _budgets(sizes: DataFrame, weight: Column, scale: float, max_epochs: int) ->
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     limit = F.col("source_size") * max_epochs
-    order = Window.orderBy(F.try_divide("source_size", "weight").asc_nulls_last(), "source")
+    ratio = F.try_divide("source_size", "weight")
+    order = Window.orderBy(ratio.asc_nulls_last(), "source")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    others = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    others = Window.orderBy(ratio.desc_nulls_first(), F.desc("source"))
     everyone = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left = F.sum("source_size").over(everyone) * scale - F.zeroifnull(F.sum(limit).over(earlier))
     bounded = weighted.withColumn("level", F.try_divide(left, F.sum("weight").over(others)))

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from senseweave.llm import ragged
 from senseweave.llm.keys import repeated_keys
 from senseweave.llm.lexicon import Folding, Lexicon, Matcher
 from senseweave.llm.minhash import Similarity, sketch_texts
@@ -56,9 +55,9 @@ def learn_lexicon(
     """Add the words and stems that mark ``labels.toxic`` to a lexicon.
 
     It learns from a hash-random sample of at most ``examples_per_label`` toxic and as many clean
-    documents, and adds the ``max_terms`` surest terms at most. Near copies count once. The threshold
-    is raised if that tells the examples apart better. Null ids and labels are ignored; without
-    examples of both kinds, ``base`` is returned as it is.
+    documents, and adds the ``max_terms`` surest terms at most. Repeats and near copies count once.
+    The threshold is raised if that tells the examples apart better. Null ids and labels are
+    ignored; without examples of both kinds, ``base`` is returned as it is.
     """
     labelled = labels.select("doc_id", "toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     examples = _without_near_copies(_sample(documents, labelled, examples_per_label))
@@ -99,7 +98,8 @@ def _sample(documents: DataFrame, labelled: DataFrame, size: int) -> DataFrame:
     )
     chosen = F.broadcast(clean.union(toxic))
     examples = documents.select("doc_id", "text").join(chosen, "doc_id")
-    return checkpoint(examples.withColumnRenamed("doc_id", "id"))
+    once = examples.groupBy(F.col("doc_id").alias("id"), "toxic").agg(F.max("text").alias("text"))
+    return checkpoint(once)
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
