@@ -7,6 +7,8 @@ repeated rows and empty tables as the operator that it calls does.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from senseweave.llm.mixing import Mix, cycling_weights
 from senseweave.llm.near_duplicates import drop_near_duplicates
 from senseweave.llm.sharding import shard_documents
 from senseweave.llm.toxicity import drop_toxic
+from senseweave.session import build_session
 from senseweave.sources.storage import output_folder
 
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the table of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output)

@@ -143,6 +143,7 @@ def remove_repeated_passages(
     return marked.withColumn("cut", cut(affected, "lines", "words")).selectExpr(
         "doc_id",
         "coalesce(cut.text, text) AS text",
+        "lines IS NOT NULL AS has_repeats",
         "cut.removed",
         "bigint(coalesce(length(text) - length(cut.text), 0)) AS n_removed_chars",
         "coalesce(array_size(lines), 0) AS n_removed_paragraphs",

@@ -6,7 +6,6 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -79,7 +78,7 @@ def test_no_documents(spark):
 
 def test_min_max_signatures_are_unbiased_and_vary_no_more_than_plain_ones():
     pairs = [prose(seed, 8) for seed in range(1500)]
-    texts = pa.array([" ".join(part).encode() for words in pairs for part in (words[:7], words[1:])])
+    texts = pa.array([" ".join(part).encode() for both in pairs for part in (both[:7], both[1:])])
 
     def estimates(min_max):
         similarity = Similarity(min_max=min_max)

@@ -41,7 +41,7 @@ def by_id(cleaned):
 
 def test_first_occurrences_short_repeats_and_odd_rows_stay(cleaned):
     rows = [row for row in cleaned if row.doc_id not in CHANGED]
-    assert same_rows(rows, [(*row, [], 0, 0) for row in UNTOUCHED])
+    assert same_rows(rows, [(*row, False, [], 0, 0) for row in UNTOUCHED])
 
 
 def test_a_paragraph_with_small_changes_goes_whole(by_id):
