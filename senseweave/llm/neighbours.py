@@ -8,6 +8,7 @@ Repeated rows count once, other columns are ignored, and an empty table gives no
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -62,7 +63,8 @@ class LearnedIndex:
         trials = sample[: min(trial_queries, len(sample) // 4)]
 
         router = _fit_router(vectors, _matrix(sample["vector"][len(trials) :], dimension), seed)
-        index = cls(checkpoint(_routed(usable, router, 1)), router, len(router.biases), block_rows)
+        rows = checkpoint(_routed(usable, router, lambda _: 1))
+        index = cls(rows, router, len(router.biases), block_rows)
         if index.probes == 1 or not len(trials):
             return index
         trials = vectors.sparkSession.createDataFrame(trials, usable.schema)
@@ -88,7 +90,7 @@ class LearnedIndex:
         """Each query's ``k`` nearest rows in its probed parts, leaving out the row with its own id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the distance as ``score``. Ties go to
-        the lower id.
+        the lower id. A query probes further parts where that is needed to meet ``k`` other rows.
         """
         return self._search(_usable(queries), k).select("query_id", "rank", "vec_id", "score")
 
@@ -100,8 +102,13 @@ class LearnedIndex:
         return compared.agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
 
     def _search(self, queries: DataFrame, k: int) -> DataFrame:
-        probes = checkpoint(_routed(queries, self.router, self.probes))
-        row_blocks, query_blocks = (self._blocks_of_part(side) for side in (self.rows, probes))
+        sizes, least = self._part_sizes(self.rows), self.probes
+
+        def depth(ranked: np.ndarray) -> np.ndarray:
+            return np.maximum(least, (sizes[ranked].cumsum(axis=1) <= k).sum(axis=1) + 1)
+
+        probes = checkpoint(_routed(queries, self.router, depth))
+        row_blocks, query_blocks = map(self._blocks_of_part, (sizes, self._part_sizes(probes)))
         tile = ["part", "row_block", "query_block"]
         rows = _tiled(self.rows, "row_block", row_blocks, "query_block", query_blocks)
         asked = _tiled(probes, "query_block", query_blocks, "row_block", row_blocks)
@@ -118,12 +125,13 @@ class LearnedIndex:
         ranked = reranked.withColumn("rank", F.dense_rank().over(nearest))
         return ranked.where(F.col("rank") <= k).dropDuplicates(["query_id", "rank"])
 
-    def _blocks_of_part(self, routed: DataFrame) -> Column:
+    def _part_sizes(self, routed: DataFrame) -> np.ndarray:
+        sizes = dict(routed.groupBy("part").agg(F.count_distinct("id")).collect())
+        return np.array([sizes.get(part, 0) for part in range(len(self.router.biases))])
+
+    def _blocks_of_part(self, sizes: np.ndarray) -> Column:
         """Into how many blocks the part of a row is cut."""
-        sizes = dict(routed.groupBy("part").count().collect())
-        parts = range(len(self.router.biases))
-        blocks = [math.ceil(sizes.get(part, 1) / self.block_rows) for part in parts]
-        return F.get(F.lit(np.array(blocks, np.int32)), "part")
+        return F.get(F.lit((sizes // self.block_rows + 1).astype(np.int32)), "part")
 
 
 def nearest_pairs(
@@ -179,14 +187,20 @@ def _fit_router(vectors: DataFrame, sample: np.ndarray, seed: int) -> Router:
     return Router.fit(sample, graph, balanced_parts(graph, parts, rng), rng)
 
 
-def _routed(vectors: DataFrame, router: Router, probes: int) -> DataFrame:
-    """One row for each of a vector's most probable parts; ``probe`` numbers them from 0."""
+def _routed(
+    vectors: DataFrame, router: Router, depth: Callable[[np.ndarray], np.ndarray | int]
+) -> DataFrame:
+    """One row for each of a vector's most probable parts; ``probe`` numbers them from 0.
+
+    ``depth`` tells from the ranked parts of some vectors how many to take for each.
+    """
     ship_code_with_tasks()
 
     @F.arrow_udf("array<int>")
     def route(column: pa.Array) -> pa.Array:
-        parts = router.rank(_matrix(column, len(router.weights)))[:, :probes]
-        return ragged.as_lists(parts.astype(np.int32).ravel(), np.full(len(column), probes))
+        ranked = router.rank(_matrix(column, len(router.weights))).astype(np.int32)
+        counts = np.minimum(depth(ranked), np.full(len(ranked), ranked.shape[1]))
+        return ragged.as_lists(ranked[np.arange(ranked.shape[1]) < counts[:, None]], counts)
 
     fitting = vectors.where(F.size("vector") == len(router.weights))
     return fitting.select("id", "vector", F.posexplode(route("vector")).alias("probe", "part"))

@@ -42,6 +42,7 @@ def test_few_probes_find_the_neighbours_of_clustered_vectors(spark):
     recall = len(found & {(row[0], row[2]) for row in exact}) / len(exact)
     assert index.measure_recall(queries) == pytest.approx(recall) and recall >= 0.9
     assert sorted(replace(index, probes=parts, block_rows=40).search(queries).collect()) == exact
+    assert replace(index, probes=1).search(queries, k=300).count() == 300 * queries.count()
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark, tmp_path):
