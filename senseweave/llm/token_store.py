@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -26,7 +26,7 @@ from senseweave.llm.vocabulary import PieceMemo, read_tokenizer
 from senseweave.session import broadcast_with_code, ship_code_with_tasks
 from senseweave.sources.storage import StoragePath, locate
 
-_ENCODE_BYTES = 64 * 1024
+_ENCODE_BYTES = 4096
 _READ_IDS = 1024**2
 
 
@@ -46,6 +46,15 @@ class TextEncoder:
         tokenizer.no_truncation()
         return tokenizer
 
+    @cached_property
+    def _word_ends(self) -> np.ndarray:
+        """For each id, whether its token ends a word."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        vocabulary = self._tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
         encoded, pieces = self._memo.apply(texts, self._encode_pieces)
@@ -54,11 +63,20 @@ class TextEncoder:
         return ids, lengths + 1
 
     def _encode_pieces(self, pieces: list[str]) -> pa.Array:
-        encoded = []
-        for batch in chunks(pa.array(pieces, pa.string()), _ENCODE_BYTES):
-            results = self._tokenizer.encode_batch_fast(unpack(batch), add_special_tokens=False)
-            encoded.append(pa.array([result.ids for result in results], pa.list_(pa.uint32())))
-        return pa.concat_arrays(encoded)
+        order = np.argsort([piece.isalpha() for piece in pieces], kind="stable")
+        batches = chunks(pa.array(pieces, pa.string()).take(order), _ENCODE_BYTES)
+        encoded = pa.concat_arrays([self._encode_batch(unpack(batch)) for batch in batches])
+        return encoded.take(np.argsort(order))
+
+    def _encode_batch(self, pieces: list[str]) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        # One text costs less than many. If it has just one word end for each piece, they part it.
+        if self._memo.by_word and self._word_ends.any() and all(map(str.isalpha, pieces)):
+            ids = np.array(encode([" ".join(pieces)])[0].ids, np.uint32)
+            ends = np.flatnonzero(self._word_ends[ids]) + 1
+            if len(ends) == len(pieces):
+                return ragged.as_lists(ids, np.diff(ends, prepend=0))
+        return pa.array([result.ids for result in encode(pieces)], pa.list_(pa.uint32()))
 
 
 def write_tokens(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -16,8 +17,10 @@ from senseweave.sources.storage import locate
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MEMO_BYTES = 48 * 1024**2
 
-# Split patterns whose matches hold no white space and don't depend on what lies beyond it.
-_SPACE_FREE_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
+# A split pattern whose matches hold no white space and don't depend on what lies beyond it.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Nor does a match hold both a letter and the punctuation after it, so those can be set apart too.
+_PUNCTUATED = "([a-z])([!#$%*,.:;?])"
 # Normalizers that never look across white space.
 _WORD_NORMALIZERS = (
     {"type": "NFC"},
@@ -40,15 +43,13 @@ def works_word_by_word(definition: str) -> bool:
     normalizer, splitter = tokenizer["normalizer"], tokenizer["pre_tokenizer"] or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first, *rest = splitter.get("pretokenizers") or [splitter]
-    drops_spaces = first.get("type") in ("Whitespace", "WhitespaceSplit") or (
-        first.get("pattern", {}).get("Regex") in _SPACE_FREE_PATTERNS
-        and (first["behavior"], first["invert"]) == ("Removed", True)
-    )
+    split = (first.get("pattern"), first.get("behavior"), first.get("invert"))
+    added = [token["content"] for token in tokenizer["added_tokens"]]
     return (
-        drops_spaces
-        and all(step["type"] == "ByteLevel" for step in rest)
+        split == ({"Regex": _WORD_PATTERN}, "Removed", True)
+        and [step["type"] for step in rest] == ["ByteLevel"]
         and all(step in _WORD_NORMALIZERS for step in normalizers)
-        and all(len(f"<{token['content']}>".split()) == 1 for token in tokenizer["added_tokens"])
+        and all(re.fullmatch(r"<[\w|/]+>", token) for token in added)
     )
 
 
@@ -60,7 +61,7 @@ class PieceMemo:
     """
 
     def __init__(self, definition: str) -> None:
-        self._by_word = works_word_by_word(definition)
+        self.by_word = works_word_by_word(definition)
         self._pieces = self._results = None
 
     def apply(
@@ -68,9 +69,9 @@ class PieceMemo:
     ) -> tuple[pa.Array, np.ndarray]:
         """The result of ``work`` for every piece in order, and how many pieces each text has."""
         texts = texts.cast(pa.string())
-        if not self._by_word:
+        if not self.by_word:
             return work(unpack(texts)), np.ones(len(texts), np.int64)
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _PUNCTUATED, r"\1 \2"))
         encoded = words.flatten().dictionary_encode()
         results = self._look_up(encoded.dictionary, work)
         return results.take(encoded.indices), words.value_lengths().to_numpy()
