@@ -32,7 +32,7 @@ def current_contexts(updates: DataFrame, *fields: str) -> DataFrame:
     return latest.select(*CONTEXT_KEY, context_second("context_id").alias("second"), "version.*")
 
 
-def context_reference(context_id: ColumnOrName = "context_id") -> Column:
+def context_subject(context_id: ColumnOrName = "context_id") -> Column:
     """One text that names a user's context, as the subject of a model call."""
     return F.concat("user_id", F.lit("/"), context_id)
 

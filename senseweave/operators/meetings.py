@@ -11,7 +11,7 @@ from senseweave.functions.time import HOUR, context_id
 from senseweave.inference.models import Model
 from senseweave.inference.tasks import TAKE_MINUTES
 from senseweave.operators import replies
-from senseweave.operators.contexts import context_reference, current_contexts, with_context_date
+from senseweave.operators.contexts import context_subject, current_contexts, with_context_date
 from senseweave.operators.cues import HEARD_FIELDS, MEETING, SEEN_FIELDS, flag_cue
 from senseweave.operators.rules import heard, seen
 from senseweave.primitives.ordered import OrderedGroups, latest
@@ -96,7 +96,7 @@ def minutes(
             F.expr("sort_array(collect_list((second, transcript))).transcript AS lines"),
             F.min("second").alias("opening"),
         )
-        .withColumn("part_id", context_reference(context_id("opening")))
+        .withColumn("part_id", context_subject(context_id("opening")))
     )
     request = to_json_line(F.col("top_keywords").alias("keywords"), "lines")
     answered = model.ask(parts, TAKE_MINUTES, "part_id", request)

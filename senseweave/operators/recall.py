@@ -14,7 +14,7 @@ from senseweave.functions.time import format_event_time
 from senseweave.inference.models import Model
 from senseweave.inference.tasks import ANSWER
 from senseweave.operators import replies
-from senseweave.operators.contexts import context_reference, current_contexts
+from senseweave.operators.contexts import context_subject, current_contexts
 from senseweave.operators.cues import HEARD_FIELDS, QUESTION, SEEN_FIELDS, flag_cue
 from senseweave.operators.rules import heard
 from senseweave.primitives.asof import as_of_join
@@ -86,7 +86,7 @@ def answers(updates: DataFrame, cue_terms: DataFrame, model: Model) -> DataFrame
     questions = checkpoint(questions_in_context(updates, cue_terms))
     history = _last_sightings_of_named_objects(questions, checkpoint(sightings(updates)))
     briefed = questions.join(history, list(CONTEXT_KEY), "left").withColumn(
-        "question_id", context_reference()
+        "question_id", context_subject()
     )
     request = to_json_line(
         "question",

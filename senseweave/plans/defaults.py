@@ -13,7 +13,7 @@ from senseweave.functions.time import parse_event_time
 from senseweave.inference import tasks
 from senseweave.inference.endpoint import SETTING_PREFIX, configured_model
 from senseweave.inference.models import Model, RecordedModel
-from senseweave.operators.contexts import context_reference
+from senseweave.operators.contexts import context_subject
 from senseweave.operators.replies import ALERT_FIELDS, DECISION_FIELDS, schema_of
 from senseweave.operators.situations import derived_id
 from senseweave.sources.media import folder_file_id
@@ -77,14 +77,14 @@ def window_model(spark: SparkSession, data_dir: str) -> Model:
 def question_model(spark: SparkSession, data_dir: str) -> Model:
     """The model that answers spoken questions."""
     return configured_model(spark, "text") or RecordedModel.of_task(
-        tasks.ANSWER, _replies(spark, data_dir, "question_replies"), context_reference()
+        tasks.ANSWER, _replies(spark, data_dir, "question_replies"), context_subject()
     )
 
 
 def minutes_model(spark: SparkSession, data_dir: str) -> Model:
     """The model that takes minutes. A stretch of speech is known by its first line's context."""
     return configured_model(spark, "text") or RecordedModel.of_task(
-        tasks.TAKE_MINUTES, _replies(spark, data_dir, "minutes_replies"), context_reference()
+        tasks.TAKE_MINUTES, _replies(spark, data_dir, "minutes_replies"), context_subject()
     )
 
 

@@ -31,7 +31,7 @@ def with_group_totals(
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Left-join a large ``table`` with unique ``keys``, salted as in :func:`with_group_totals`."""
+    """Left-join a large ``table`` with few rows per key, salted as in :func:`with_group_totals`."""
     salted = _salted(rows, keys, spread_by)
     entries = table.withColumn("_group", F.struct(*keys)).drop(*keys)
     return _join_copies(salted, _salts_by_group(salted).join(entries, "_group"), "left")

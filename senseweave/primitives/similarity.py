@@ -59,6 +59,7 @@ def similar_sets(
         "large_digest",
         "shared / (small_size + large_size - shared) AS similarity",
     )
+    # Pairs of kinds become pairs of sets one side at a time, spread anew before each grows.
     for side, spread_by in (("small", "large_digest"), ("large", "small_id")):
         copies = lists.selectExpr(f"digest AS {side}_digest", f"set_id AS {side}_id")
         similar = lookup(similar.repartition(spread_by), copies, [f"{side}_digest"], [spread_by])

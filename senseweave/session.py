@@ -17,7 +17,7 @@ T = TypeVar("T")
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Streams checkpoint intermediate results in every batch; let Spark reclaim them.
+    # Jobs checkpoint intermediate results; let Spark reclaim them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operator makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

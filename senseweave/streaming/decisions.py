@@ -14,9 +14,8 @@ from senseweave.operators import decisions, situations
 from senseweave.operators.messages import timed_messages
 from senseweave.session import run_together
 from senseweave.sources.sinks import BatchLog, append_run
-from senseweave.sources.storage import checkpoint
 from senseweave.streaming.dedup import first_arrivals
-from senseweave.streaming.runner import StreamJob
+from senseweave.streaming.runner import StreamJob, cached
 from senseweave.streaming.watermark import DEFAULT_WATERMARK, Watermark, reached_watermark
 
 _SUBJECT = "situation_id BIGINT, user_id STRING, timestamp_end STRING"
@@ -62,8 +61,9 @@ class Notifier:
         )
 
         def decide(windows: DataFrame, batch_id: int) -> None:
-            nested = situations.nest(checkpoint(windows), read_calendar())
-            self._decide(situations.features(nested), batch_id)
+            with cached(windows):
+                nested = situations.nest(windows, read_calendar())
+                self._decide(situations.features(nested), batch_id)
 
         windows = situations.condense(contexts, F.col("window"))
         return self._job.each_batch("decisions", windows, decide)

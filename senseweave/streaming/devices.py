@@ -18,8 +18,7 @@ from senseweave.operators.messages import timed_messages
 from senseweave.primitives.timeline import merge_spans, span_cell
 from senseweave.schemas import BUCKET_SECONDS, MODALITIES, TOPICS
 from senseweave.sources.sinks import RevisionTable
-from senseweave.sources.storage import checkpoint
-from senseweave.streaming.runner import StreamJob
+from senseweave.streaming.runner import StreamJob, cached
 
 SESSION_GAP_SECONDS = 5 * MINUTE
 MIN_OUTAGE_BUCKETS = 4
@@ -60,19 +59,16 @@ class WearSessions:
 
     def _update(self, events: DataFrame, batch_id: int) -> None:
         cell = span_cell("second", self._gap)
-        pieces = checkpoint(
-            events.groupBy("user_id", F.expr(f"second div {DAY} AS day"), cell)
-            .agg(
-                F.min("second").alias("first_second"),
-                F.max("second").alias("last_second"),
-                F.count("*").alias("events"),
-                *(F.expr(f"count_if(topic = '{m.topic}') AS {m.name}_events") for m in MODALITIES),
-            )
-            .drop("cell")
+        cells = events.groupBy("user_id", F.expr(f"second div {DAY} AS day"), cell).agg(
+            F.min("second").alias("first_second"),
+            F.max("second").alias("last_second"),
+            F.count("*").alias("events"),
+            *(F.expr(f"count_if(topic = '{m.topic}') AS {m.name}_events") for m in MODALITIES),
         )
         user_day = ["user_id", "day"]
-        stored = self._pieces.read(batch_id, near=pieces).join(pieces, user_day, "left_semi")
-        self._pieces.replace(stored, self._merged(stored.unionByName(pieces), user_day), batch_id)
+        with cached(cells.drop("cell")) as new:
+            stored = self._pieces.read(batch_id, near=new).join(new, user_day, "left_semi")
+            self._pieces.replace(stored, self._merged(stored.unionByName(new), user_day), batch_id)
 
     def _merged(self, pieces: DataFrame, keys: list[str]) -> DataFrame:
         return merge_spans(pieces, keys, self._gap, **dict.fromkeys(self._COUNTS, F.sum))
@@ -124,10 +120,10 @@ class FeedOutages:
 
     def _update(self, bitmaps: DataFrame, batch_id: int) -> None:
         block = ["user_id", "day", "block"]
-        changed = checkpoint(bitmaps.withColumn("day", F.expr(f"block div {DAY}")))
-        stored = self._pieces.read(batch_id, near=changed).join(changed, block, "left_semi")
-        pieces = merge_spans(self._outage_buckets(changed), [*block, "topic"], BUCKET_SECONDS)
-        self._pieces.replace(stored, pieces, batch_id)
+        with cached(bitmaps.withColumn("day", F.expr(f"block div {DAY}"))) as changed:
+            stored = self._pieces.read(batch_id, near=changed).join(changed, block, "left_semi")
+            pieces = merge_spans(self._outage_buckets(changed), [*block, "topic"], BUCKET_SECONDS)
+            self._pieces.replace(stored, pieces, batch_id)
 
     def _outage_buckets(self, bitmaps: DataFrame) -> DataFrame:
         """One span per topic and bucket of the given blocks that lies in an outage."""

@@ -16,9 +16,8 @@ from senseweave.operators.messages import decode_events, timed_messages
 from senseweave.operators.rules import RuleBook, Texts, heard, seen
 from senseweave.schemas import AUDIO, VISION
 from senseweave.sources.sinks import RevisionTable
-from senseweave.sources.storage import checkpoint
 from senseweave.streaming.dedup import first_arrivals
-from senseweave.streaming.runner import StreamJob
+from senseweave.streaming.runner import StreamJob, cached
 
 TREND_SECONDS = 10 * MINUTE
 TREND_STEP_SECONDS = 5 * MINUTE
@@ -77,12 +76,10 @@ class CueTrends:
             *(F.count_if(F.col("topic") == t).alias(name) for name, t in self._COUNTS.items())
         )
         counts = counted.withColumn("window_start", F.col("window.start")).drop("window")
-        if batch_id:
-            new = checkpoint(counts)
+        totals = [F.sum(name).alias(name) for name in self._COUNTS]
+        with cached(counts) as new:
             stored = self.table.read(batch_id, near=new).join(new, list(self._KEYS), "left_semi")
-            totals = (F.sum(name).alias(name) for name in self._COUNTS)
-            counts = stored.unionByName(new).groupBy(*self._KEYS).agg(*totals)
-        self.table.upsert(counts, batch_id)
+            self.table.upsert(stored.unionByName(new).groupBy(*self._KEYS).agg(*totals), batch_id)
 
 
 def _texts() -> Texts:

@@ -15,8 +15,7 @@ from senseweave.operators.rules import RuleBook, heard
 from senseweave.primitives.asof import as_of_join
 from senseweave.schemas import AUDIO, VISION
 from senseweave.sources.sinks import RevisionTable
-from senseweave.sources.storage import checkpoint
-from senseweave.streaming.runner import StreamJob
+from senseweave.streaming.runner import StreamJob, cached
 
 SCENE_AGE_SECONDS = 30
 
@@ -60,9 +59,12 @@ class QuestionScenes:
         return self._job.each_batch("pairs", both.dropna(subset=["at", "text"]), update)
 
     def _update(self, book: RuleBook, events: DataFrame, batch_id: int) -> None:
-        events = checkpoint(events)
-        asked = book.explode(events.where("asks"), ["message_id"], heard("text"), ["cue"])
-        new = checkpoint(asked.drop("cue").union(events.where("NOT asks")))
+        with cached(events):
+            asked = book.explode(events.where("asks"), ["message_id"], heard("text"), ["cue"])
+            with cached(asked.drop("cue").union(events.where("NOT asks"))) as new:
+                self._pair(new, batch_id)
+
+    def _pair(self, new: DataFrame, batch_id: int) -> None:
         self._inputs.upsert(new, batch_id)
         questions, scenes = new.where("asks"), new.where("NOT asks")
         if batch_id:

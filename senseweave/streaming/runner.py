@@ -92,6 +92,16 @@ class StreamJob:
         return STATE_DEFAULTS | partitions | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch uses more than once. Unlike a checkpoint, this leaves no files."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for every query to end. One that fails doesn't stop the others; it raises last."""
     failures = []

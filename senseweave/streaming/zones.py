@@ -12,8 +12,7 @@ from senseweave.primitives.ordered import OrderedGroups, max_before
 from senseweave.schemas import LOCATION
 from senseweave.session import run_together
 from senseweave.sources.sinks import BatchLog, RevisionTable
-from senseweave.sources.storage import checkpoint
-from senseweave.streaming.runner import StreamJob
+from senseweave.streaming.runner import StreamJob, cached
 
 _USER_BUCKET = "pmod(hash(user_id), 16)"
 _ZONE = "user_id STRING, event_time TIMESTAMP, zone_type STRING"
@@ -45,7 +44,11 @@ class ZoneChanges:
     def _update(self, events: DataFrame, batch_id: int) -> None:
         first = F.expr("min((message_id, zone_type, place_label)) AS first")
         seconds = events.groupBy("user_id", "event_time").agg(first)
-        new = checkpoint(seconds.selectExpr("user_id", "event_time", "first.*", "true AS is_new"))
+        flat = seconds.selectExpr("user_id", "event_time", "first.*", "true AS is_new")
+        with cached(flat) as new:
+            self._note_moves(new, batch_id)
+
+    def _note_moves(self, new: DataFrame, batch_id: int) -> None:
         users = new.select("user_id").distinct()
         known = self.zones.read(batch_id, near=new).join(users, "user_id")
         rows = new.unionByName(known.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
