@@ -35,8 +35,7 @@ def recorded_media(spark: SparkSession, data_dir: str, in_folders: bool = False)
 
 def recorded_decisions(spark: SparkSession, data_dir: str) -> RecordedModel:
     """The logged answers about situations."""
-    calls = _replies(spark, data_dir, "decision_replies")
-    return RecordedModel.of_task(tasks.DECIDE, calls, F.col("situation_id"))
+    return RecordedModel.of_decisions(_replies(spark, data_dir, "decision_replies"))
 
 
 def stored_decisions(spark: SparkSession, output_dir: str) -> RecordedModel:

@@ -61,8 +61,9 @@ class Notifier:
         )
 
         def decide(windows: DataFrame, batch_id: int) -> None:
-            with cached(windows):
-                nested = situations.nest(windows, read_calendar())
+            # Spark fails to cache these rows with the sort order that their aggregation leaves.
+            with cached(windows.repartition("user_id", "window.start")) as closed:
+                nested = situations.nest(closed, read_calendar())
                 self._decide(situations.features(nested), batch_id)
 
         windows = situations.condense(contexts, F.col("window"))
