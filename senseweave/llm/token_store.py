@@ -95,6 +95,8 @@ def write_tokens(
     """
     spark = documents.sparkSession
     folder = StoragePath(spark, folder).absolute()
+    if StoragePath(spark, f"{folder}/manifest").exists():
+        raise FileExistsError(f"A token store already exists at {folder}")
     definition = read_tokenizer(tokenizer_path)
     largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     layout = Layout(largest.bit_length(), plane_bits, block_ids)

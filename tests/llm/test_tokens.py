@@ -12,7 +12,6 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, models
 
 from senseweave.llm import vocabulary
@@ -23,7 +22,7 @@ from senseweave.llm.vocabulary import read_tokenizer, works_word_by_word
 from tests.llm.corpora import ODD_TEXTS, documents, same_rows, text_of
 
 ROWS = [*enumerate([*ODD_TEXTS, text_of(0, 30_000)]), (3, "one"), (3, "a twin id"), (None, "no id")]
-TRICKY = st.sampled_from([" ", "\n", "'s", "'", "́", "<|endoftext|>", "Σ", "aa", "1", "\xa0"])
+TRICKY = st.sampled_from([" ", "\n", "'s", "'", "́", "<|endoftext|>", "Σ", "aa", "1", "\xa0", "."])
 TEXTS = st.lists(st.lists(TRICKY | st.text(max_size=5)).map("".join), min_size=1)
 
 
@@ -94,7 +93,7 @@ def test_stored_ids_come_back_in_id_order(spark, library, tmp_path, plane_bits):
     assert [(*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in stored] == [
         (row[0], start, len(own), own) for row, start, own in zip(ordered, starts, ids)
     ]
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_tokens(documents(spark, ROWS), folder, 1)
 
 
