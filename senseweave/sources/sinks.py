@@ -210,7 +210,8 @@ class RevisionTable:
             old = self._packed(stored.withColumn(_WITHDRAWN, F.lit(False)), "old")
             sides = old.join(self._packed(changes, "new"), self._keys, "full")
             changes = sides.withColumn("new", F.coalesce("new", "old")).select(*self._keys, "new.*")
-        self._log.append(changes.withColumn(_PART, self._partition), batch_id)
+        gathered = changes.withColumn(_PART, self._partition).hint("rebalance", _PART)
+        self._log.append(gathered, batch_id)
         if self._index_file(batch_id).exists():
             return
         written = StoragePath(self._spark, f"{self._log.folder_of(batch_id)}/{_PART}=*").matches()
