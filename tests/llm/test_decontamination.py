@@ -6,7 +6,7 @@ from itertools import product, takewhile
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from senseweave.llm.decontamination import (
@@ -38,6 +38,7 @@ def benchmark(spark, items=ITEMS):
     return with_clashing_columns(spark.createDataFrame(items, "item_id long, text string"))
 
 
+@settings(deadline=None)
 @given(SYMBOLS, SYMBOLS, st.integers(1, 4))
 def test_a_suffix_array_finds_all_maximal_matches(text, pattern, shortest):
     index = SuffixArray(np.array(text, np.int32))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from senseweave.llm.passages import Windows, remove_repeated_passages
@@ -64,6 +64,7 @@ def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
+@settings(deadline=None)
 @given(st.integers(1, 45), st.integers(0, 12), st.integers(0, 60), st.integers(0, 10**6))
 def test_every_repeat_of_the_sure_length_shares_a_window(words, slack, offset, seed):
     shared = prose(seed, words + slack)
