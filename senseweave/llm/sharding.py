@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from senseweave.llm.keys import with_prefix_sums
@@ -25,6 +25,7 @@ from senseweave.session import ship_code_with_tasks
 from senseweave.sources.storage import checkpoint
 
 DIMENSIONS = ("size", "n_tokens", "n_rows")
+_IDENTITY = ("doc_id", "text_sha256")
 # A group is heavy from this fraction of a shard on, so each dimension has 256 per shard at most.
 _HEAVY = 1 / 256
 # The groups of one lane differ in weight by less than this factor.
@@ -48,43 +49,46 @@ def assign_shards(
     stays in one shard even if it overfills it. A null text equals the empty one.
 
     Returns ``doc_id``, ``size``, ``n_tokens``, ``text_crc32``, ``text_sha256``, ``shard`` and
-    ``slot``. Repeated rows and null ids get slots of their own, other columns are ignored, and an
-    empty table gives no rows. The result doesn't depend on partitioning.
+    ``slot``. Repeated rows and null ids get slots of their own, and the repeats are scattered over
+    their shard, so that a reader doesn't meet a document's epochs in a row. Other columns are
+    ignored, and an empty table gives no rows. The result doesn't depend on partitioning.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    rows = checkpoint(
-        documents.select(
-            "doc_id",
-            (F.length(text_bytes()).cast("long") + row_bytes).alias("size"),
-            F.zeroifnull(word_count() if tokens is None else tokens).cast("long").alias("n_tokens"),
-            F.crc32(text_bytes()).alias("text_crc32"),
-            _digest().alias("text_sha256"),
-        )
+    measured = documents.select(
+        "doc_id",
+        (F.length(text_bytes()).cast("long") + row_bytes).alias("size"),
+        F.zeroifnull(word_count() if tokens is None else tokens).cast("long").alias("n_tokens"),
+        F.crc32(text_bytes()).alias("text_crc32"),
+        _digest().alias("text_sha256"),
     )
+    repeat = F.row_number().over(Window.partitionBy(*_IDENTITY).orderBy("n_tokens"))
+    rows = checkpoint(measured.withColumn("key", F.xxhash64(*_IDENTITY, repeat)))
     groups = checkpoint(_add_up(rows.withColumn("n_rows", F.lit(1)), "text_sha256"))
     placed = _place_groups(groups, shards, np.array(priorities), lane_groups)
-    keyed = rows.withColumn("key", F.xxhash64("doc_id", "text_sha256"))
-    sharded = checkpoint(salted_lookup(keyed, placed, ["text_sha256"], ["key"]))
+    sharded = checkpoint(salted_lookup(rows, placed, ["text_sha256"], ["key"]))
     numbered = with_prefix_sums(sharded, "shard", F.lit(1))
-    return numbered.select(*rows.columns, "shard", F.col("before").alias("slot"))
+    return numbered.select(*measured.columns, "shard", F.col("before").alias("slot"))
 
 
-def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
+def shard_documents(documents: DataFrame, shards: int, tokens: Column | None = None) -> DataFrame:
     """The rows with all their columns and the ``shard`` and ``slot`` of :func:`assign_shards`.
 
-    Input columns with these two names are replaced.
+    Input columns with these two names are replaced. The texts are shuffled once.
     """
-    identity = F.struct("doc_id", "text_sha256").alias("identity")
-    places = assign_shards(documents, shards).groupBy(identity)
-    firsts = places.agg(F.min("shard").alias("shard"), F.min("slot").alias("slot"))
+    places = assign_shards(documents, shards, tokens).select(
+        *_IDENTITY, F.struct("shard", "slot").alias("place")
+    )
     rows = documents.drop("shard", "slot").select(
-        F.struct("doc_id", _digest().alias("text_sha256")).alias("identity"),
-        F.struct("*").alias("row"),
+        "doc_id", _digest().alias("text_sha256"), F.struct("*").alias("row")
     )
-    # Repeats of a row hold consecutive slots.
-    slot = "slot - 1 + row_number() OVER (PARTITION BY identity ORDER BY identity) AS slot"
-    return rows.join(firsts, "identity").selectExpr("row.*", "shard", slot)
+    # A row's repeats and their places are numbered alike, so that each sorts just after its place.
+    both = rows.unionByName(places, allowMissingColumns=True).repartition(*_IDENTITY)
+    is_row = F.isnull("place")
+    repeat = F.row_number().over(Window.partitionBy(*_IDENTITY, is_row).orderBy("place"))
+    own = F.lag("place").over(Window.partitionBy(*_IDENTITY).orderBy("repeat", is_row))
+    paired = both.withColumn("repeat", repeat).withColumn("own", own)
+    return paired.where(is_row).select("row.*", "own.*")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -62,5 +63,14 @@ def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark, tmp_path):
     assert sum(map(len, slots)) == len(rows) and all(own == sorted(own) for own in slots)
 
 
+def test_the_epochs_of_a_document_are_scattered_over_its_shard(spark):
+    corpus = documents(spark, [(n, text_of(n, 20), epoch) for n in range(300) for epoch in "abc"])
+    rows = sorted(shard_documents(corpus, 2).select("shard", "slot", "doc_id", "source").collect())
+    assert same_rows([row[2:] for row in rows], corpus.select("doc_id", "source").collect())
+    assert len({row[:2] for row in rows}) == 900
+    assert len({(row.doc_id, row.shard) for row in rows}) == 300
+    assert sum(row.doc_id == following.doc_id for row, following in pairwise(rows)) < 20
+
+
 def test_no_documents(spark):
     assert shard_documents(documents(spark, []), 4).collect() == []
