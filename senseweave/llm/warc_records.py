@@ -1,11 +1,11 @@
-"""Records of the WARC format (ISO 28500), read in two steps: the header, then perhaps the block."""
+"""Records of the WARC format (ISO 28500), read in steps: header, HTTP head, then payload."""
 
 from __future__ import annotations
 
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import UTC, datetime
 from http.client import responses
 from typing import Any, BinaryIO
@@ -30,15 +30,15 @@ _STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})")
 
 
 def read_headers(stream: BinaryIO) -> Iterator[Record]:
-    """The header of each record. Call :func:`read_block` before the next one to get its block.
+    """The header of each record. Open a :class:`Block` before the next one to read further.
 
-    Any block that isn't asked for is passed over by seeking. Header names are in lower case.
+    Whatever isn't asked for is passed over by seeking. Header names are in lower case.
     Raises ``ValueError`` if the archive is malformed or ends inside a record.
     """
     while line := stream.readline(_LINE_BYTES):
         if not line.strip():
             continue
-        fields = _read_fields(stream) if line.startswith(b"WARC/") else {}
+        fields = _read_fields(stream.readline) if line.startswith(b"WARC/") else {}
         if not fields.get("content-length", "").isdecimal():
             raise ValueError(f"Expected a WARC header with a length, found {line[:40]!r}")
         length = int(fields["content-length"])
@@ -50,23 +50,36 @@ def read_headers(stream: BinaryIO) -> Iterator[Record]:
             raise ValueError(f"Record {named['record_id']} doesn't end where its header says")
 
 
-def read_block(stream: BinaryIO, header: Record, with_payload: bool = True) -> Record:
-    """A record's ``payload``, and its ``http_status`` and ``http_headers`` if it has them.
+class Block:
+    """The block after a header that was just read. Opening it reads no more than its HTTP head.
 
-    An HTTP payload comes back without its chunking and its gzip or deflate encoding. If those are
-    damaged, it comes back as it was recorded.
+    ``head`` has the ``http_status`` and ``http_headers``, which are null in other blocks.
     """
-    block = stream.read(header["content_length"])
-    if len(block) < header["content_length"]:
-        raise ValueError(f"The archive ends inside record {header['record_id']}")
-    is_http = (header["content_type"] or "").startswith("application/http")
-    if not (is_http and (status := _STATUS_LINE.match(block))):
-        return {"payload": block}
-    message = io.BytesIO(block)
-    message.readline()
-    fields = _read_fields(message)
-    payload = _decoded(message.read(), fields) if with_payload else None
-    return {"http_status": int(status[1]), "http_headers": fields, "payload": payload}
+
+    def __init__(self, stream: BinaryIO, header: Record) -> None:
+        self._stream, self._header, self._unread = stream, header, header["content_length"]
+        is_http = (header["content_type"] or "").startswith("application/http")
+        self._opening = self._read_line(_LINE_BYTES) if is_http else b""
+        self.head: Record = {"http_status": None, "http_headers": None}
+        if status := _STATUS_LINE.match(self._opening):
+            fields, self._opening = _read_fields(self._read_line), b""
+            self.head = {"http_status": int(status[1]), "http_headers": fields}
+
+    def read_payload(self) -> bytes:
+        """The rest of the block.
+
+        An HTTP payload comes back without its chunking and its gzip or deflate encoding. If those
+        are damaged, it comes back as it was recorded.
+        """
+        body = self._stream.read(self._unread)
+        if len(body) < self._unread:
+            raise ValueError(f"The archive ends inside record {self._header['record_id']}")
+        return _decoded(self._opening + body, self.head["http_headers"] or {})
+
+    def _read_line(self, most: int) -> bytes:
+        line = self._stream.readline(min(most, self._unread))
+        self._unread -= len(line)
+        return line
 
 
 def format_record(record: Record) -> bytes:
@@ -95,10 +108,10 @@ def _format_head(first_line: str, fields: Mapping[str, str | None]) -> bytes:
     return "\r\n".join([first_line, *escaped, "", ""]).encode()
 
 
-def _read_fields(stream: BinaryIO) -> dict[str, str]:
+def _read_fields(read_line: Callable[[int], bytes]) -> dict[str, str]:
     """The fields up to an empty line. Folded lines are joined, and so are repeated fields."""
     fields, name = {}, None
-    while line := stream.readline(_LINE_BYTES).rstrip(b"\r\n").decode(errors="replace"):
+    while line := read_line(_LINE_BYTES).rstrip(b"\r\n").decode(errors="replace"):
         if line[0] in " \t" and name:
             fields[name] += f" {line.strip()}"
         else:
@@ -110,9 +123,10 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
 
 def _date(fields: Mapping[str, str]) -> datetime | None:
     try:
-        return datetime.fromisoformat(fields.get("warc-date", ""))
+        date = datetime.fromisoformat(fields.get("warc-date", ""))
     except ValueError:
         return None
+    return date if date.tzinfo else date.replace(tzinfo=UTC)
 
 
 def _decoded(body: bytes, fields: Mapping[str, str]) -> bytes:

@@ -1,7 +1,8 @@
 """The data source ``warc``: reads and writes ``.warc`` and ``.warc.gz`` files.
 
-Filters on the record type and on other header columns are pushed down. A block is parsed and
-decoded only if its header passes them and the schema has a column that needs it.
+Filters on the record type, the date, other header columns and the HTTP status are pushed down. A
+record is read only as far as it passes them and the schema needs it: first its header, then its
+HTTP head, and last its payload.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ import io
 import operator
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,19 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from senseweave.llm.warc_records import (
-    NAMED_FIELDS,
-    Record,
-    format_record,
-    read_block,
-    read_headers,
-)
+from senseweave.llm.warc_records import NAMED_FIELDS, Block, Record, format_record, read_headers
 from senseweave.session import ship_code_with_tasks
 from senseweave.sources.storage import locate
 
-_FILTERABLE = {"file": "string", **dict.fromkeys(NAMED_FIELDS, "string"), "content_length": "long"}
-_BLOCK = {"http_status": "int", "http_headers": "map<string, string>", "payload": "binary"}
-COLUMNS = {**_FILTERABLE, "date": "timestamp", "headers": "map<string, string>", **_BLOCK}
+_HEADER = {
+    "file": "string",
+    **dict.fromkeys(NAMED_FIELDS, "string"),
+    "content_length": "long",
+    "date": "timestamp",
+}
+_STATUS = "http_status"
+_BLOCK = {_STATUS: "int", "http_headers": "map<string, string>", "payload": "binary"}
+COLUMNS = {**_HEADER, "headers": "map<string, string>", **_BLOCK}
 
 _BATCH_BYTES = 4 * 1024**2
 _HEADER_BYTES = 1024
@@ -108,12 +110,19 @@ class WarcSource(source.DataSource):
 class WarcReader(source.DataSourceReader):
     def __init__(self, schema: StructType, options: Mapping[str, str]) -> None:
         self._schema, self._options = to_arrow_schema(schema), options
-        self._tests: list[Callable[[Record], bool]] = []
+        self._header_tests: list[Callable[[Record], bool]] = []
+        self._status_tests: list[Callable[[Record], bool]] = []
 
     def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
-        tests = [_header_test(condition) for condition in filters]
-        self._tests = [test for test in tests if test]
-        return [condition for condition, test in zip(filters, tests) if not test]
+        self._header_tests, self._status_tests, left_to_spark = [], [], []
+        for condition in filters:
+            if test := _as_test(condition, _HEADER):
+                self._header_tests.append(test)
+            elif test := _as_test(condition, [_STATUS]):
+                self._status_tests.append(test)
+            else:
+                left_to_spark.append(condition)
+        return left_to_spark
 
     def partitions(self) -> list[source.InputPartition]:
         """Pack whole files into partitions, as a record's start can't be told inside a file."""
@@ -146,26 +155,36 @@ class WarcReader(source.DataSourceReader):
             yield pa.RecordBatch.from_pylist(records, self._schema)
 
     def _records(self, system: fs.FileSystem, path: str) -> Iterator[Record]:
-        wanted = _BLOCK.keys() & self._schema.names
         with system.open_input_file(path) as file:
             stream = gzip.open(file) if path.endswith(".gz") else io.BufferedReader(file)
             try:
-                for record in read_headers(stream):
-                    record["file"] = path
-                    if all(test(record) for test in self._tests):
-                        block = read_block(stream, record, "payload" in wanted) if wanted else {}
-                        yield record | block
+                yield from self._passing(stream, path)
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
                 if self._options.get("ignoreCorruptFiles", "false").lower() != "true":
                     raise ValueError(f"{path} is damaged: {error}") from error
 
-
-def _header_test(condition: source.Filter) -> Callable[[Record], bool] | None:
-    """A filter as a test of a record's header, or ``None`` if Spark has to apply it."""
+    def _passing(self, stream: BinaryIO, path: str) -> Iterator[Record]:
+        wanted = _BLOCK.keys() & self._schema.names
+        for record in read_headers(stream):
+            record["file"] = path
+            if not all(test(record) for test in self._header_tests):
+                continue
+            if wanted or self._status_tests:
+                block = Block(stream, record)
+                record |= block.head
+                if not all(test(record) for test in self._status_tests):
+                    continue
+                if "payload" in wanted:
+                    record["payload"] = block.read_payload()
+            yield record
+
+
+def _as_test(condition: source.Filter, columns: Container[str]) -> Callable[[Record], bool] | None:
+    """A filter as a test of a record, or ``None`` unless it is a plain one on these columns."""
     negated = isinstance(condition, source.Not)
     condition = condition.child if negated else condition
     column, kind = getattr(condition, "attribute", ("",))[0], type(condition)
-    if column not in _FILTERABLE:
+    if column not in columns:
         return None
     if kind in (source.IsNull, source.IsNotNull):
         wants_null = (kind is source.IsNull) != negated

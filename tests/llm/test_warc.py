@@ -94,13 +94,47 @@ def test_archives_of_other_tools_are_read_and_filtered(spark, tmp_path, capsys):
     assert records.count() == 3
 
 
-def test_unwanted_blocks_are_never_decoded(spark, tmp_path, monkeypatch):
-    decoded = []
-    monkeypatch.setattr(warc_source, "read_block", lambda _, head, __: decoded.append(head) or {})
+def test_unwanted_blocks_are_never_opened_nor_their_payloads_read(spark, tmp_path, monkeypatch):
+    opened, decoded = [], []
+
+    class WatchedBlock(warc_source.Block):
+        def __init__(self, stream, header):
+            super().__init__(stream, header)
+            opened.append(header["record_type"])
+
+        def read_payload(self):
+            decoded.append(opened[-1])
+            return super().read_payload()
+
+    monkeypatch.setattr(warc_source, "Block", WatchedBlock)
     (tmp_path / "a.warc").write_bytes(b"".join(CRAWL))
-    assert len(read_locally(tmp_path, "record_type string")) == 3 and not decoded
+    assert len(read_locally(tmp_path, "record_type string")) == 3 and not opened
     read_locally(tmp_path, "payload binary", [source.EqualTo(("record_type",), "resource")])
-    assert [head["record_type"] for head in decoded] == ["resource"]
+    assert opened == decoded == ["resource"]
+    assert read_locally(tmp_path, "http_status int") == [(None,), (404,), (None,)]
+    assert read_locally(tmp_path, "payload binary", [source.EqualTo(("http_status",), 200)]) == []
+    assert decoded == ["resource"]
+
+
+def test_dates_and_statuses_are_tested_in_the_scan(spark, tmp_path, capsys):
+    (tmp_path / "a.warc").write_bytes(b"".join([*CRAWL, record("x", b"", "WARC-Date: 2024-01-02")]))
+    for condition, kind in [
+        ("date > timestamp'2024-01-02T00:00:00Z'", "warcinfo"),
+        ("http_status >= 400", "response"),
+    ]:
+        chosen = read_warc(spark, str(tmp_path), where=condition)
+        assert [row.record_type for row in chosen.collect()] == [kind]
+        chosen.explain()
+        assert "Filter " not in capsys.readouterr().out
+
+
+def test_an_http_head_never_runs_past_its_block(spark, tmp_path):
+    blocks = [b"HTTP/1.1 204 No Content\r\nA: b", b"", b"GET / HTTP/1.1\r\n\r\n"]
+    records = (record("x", block, "Content-Type: application/http") for block in blocks)
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    schema = "http_status int, http_headers map<string, string>, payload binary"
+    expected = [(204, [("a", "b")], b""), (None, None, b""), (None, None, blocks[2])]
+    assert read_locally(tmp_path, schema) == expected
 
 
 def test_small_files_share_a_partition(spark, tmp_path):
