@@ -19,7 +19,8 @@ from senseweave.llm.near_duplicates import drop_near_duplicates
 from senseweave.llm.sharding import shard_documents
 from senseweave.llm.toxicity import drop_toxic
 from senseweave.session import build_session
-from senseweave.sources.storage import output_folder
+from senseweave.sources.sinks import WRITE_MARKER
+from senseweave.sources.storage import StoragePath, output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +64,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each writes a Parquet table that the next one reads."""
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to ``documents``. Each writes a Parquet table that the next one reads.
+
+    With ``resume``, a run over the same input goes on after the stages that were finished in
+    ``output_dir``. No table is ever replaced: an unfinished one, or any after it, is an error.
+    """
     folder = output_folder(spark, output_dir, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        resume = resume and StoragePath(spark, f"{folder}/{name}/_SUCCESS").exists()
+        if not resume:
+            stage(spark, docs, sf_dir).write.options(**WRITE_MARKER).parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
@@ -77,5 +86,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
     parser.add_argument("output", help="folder for the table of each stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the finished stages")
     args = parser.parse_args()
-    run(build_session(), args.data, args.output)
+    run(build_session(), args.data, args.output, args.resume)

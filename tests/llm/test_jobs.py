@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from senseweave.llm import jobs, jobs_sql
@@ -63,5 +64,25 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert shards.select("shard", "slot").distinct().count() == shards.count()
 
 
+def test_a_stopped_pipeline_goes_on_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    def run(**conditions):
+        stages = [
+            (name, lambda spark, docs, folder, condition=condition: docs.where(condition))
+            for name, condition in conditions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path), resume=True).collect()
+
+    spark.range(6).write.parquet(f"{tmp_path}/documents.parquet")
+    run(even="id % 2 = 0")
+    assert same_rows(run(even="false", positive="id > 0"), [(2,), (4,)])
+
+    (tmp_path / "unfinished").mkdir()
+    with pytest.raises(AnalysisException, match="unfinished"):
+        run(even="true", unfinished="true")
+    with pytest.raises(AnalysisException, match="positive"):
+        run(even="true", inserted="id < 4", positive="true")
+
+
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [])).collect() == []
