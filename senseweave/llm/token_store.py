@@ -7,10 +7,11 @@ it names just the files of attempts that succeeded, and readers never see any ot
 from __future__ import annotations
 
 import os
+import sys
 import uuid
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -117,19 +118,25 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def read_tokens(
+    spark: SparkSession, folder: str, start: int = 0, stop: int = sys.maxsize
+) -> DataFrame:
     """Each stored document: ``doc_id``, ``start``, ``n_tokens`` and its ``ids``.
 
     ``start`` counts the ids of all documents before it. ``ids`` are packed as little-endian
     unsigned 32-bit integers, ready for ``numpy.frombuffer``.
+
+    To resume training or to split the stream, ask for the documents that begin from position
+    ``start`` up to ``stop``. They come whole, and only their files and chunks are fetched.
     """
     ship_code_with_tasks()
     folder = StoragePath(spark, folder).absolute()
-    manifest = read_manifest(spark, folder)
+    overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_ids") > start)
+    manifest = read_manifest(spark, folder).where(overlaps)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_file(f"{folder}/{entry['file']}", entry["start"])
+            yield from _read_file(f"{folder}/{entry['file']}", entry["start"], (start, stop))
 
     id_type = manifest.schema["first_id"].dataType.simpleString()
     tasks = manifest.select("file", "start").repartitionByRange(max(1, manifest.count()), "file")
@@ -166,15 +173,16 @@ def _write_file(
     )
 
 
-def _read_file(path: str, start: int) -> Iterator[pa.RecordBatch]:
+def _read_file(path: str, start: int, span: tuple[int, int]) -> Iterator[pa.RecordBatch]:
     system, path = locate(path)
     with system.open_input_file(path) as file:
         reader = PlaneReader(file)
         documents = reader.documents()
         doc_ids, lengths = documents["doc_id"].combine_chunks(), documents["n_tokens"].to_numpy()
         offsets = ragged.offsets_of(lengths)
-        firsts = np.flatnonzero(ragged.run_starts(offsets[:-1] // _READ_IDS))
-        for first, last in zip(firsts, [*firsts[1:], len(lengths)]):
+        low, high = np.searchsorted(start + offsets[:-1], span)
+        firsts = low + np.flatnonzero(ragged.run_starts(offsets[low:high] // _READ_IDS))
+        for first, last in pairwise([*firsts, high]):
             ids = reader.read(offsets[first], offsets[last])
             bounds = pa.array((offsets[first : last + 1] - offsets[first]) * 4, pa.int32())
             buffers = [None, bounds.buffers()[1], pa.py_buffer(ids)]

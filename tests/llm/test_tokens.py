@@ -105,6 +105,18 @@ def test_positions_run_on_across_files(spark, configure, tmp_path):
     assert same_rows(stored, [(n - 199, 3 * n) for n in range(200)])
 
 
+def test_a_part_of_the_stream_is_read_from_its_own_files(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_tokens(documents(spark, [(n, text_of(n, 3)) for n in range(200)]), str(tmp_path), 1)
+    stored = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
+    # The first and the last file are corrupted on purpose.
+    first, *_, last = sorted(tmp_path.glob("*.planes"))
+    for file in (first, last):
+        file.write_bytes(b"")
+    part = read_tokens(spark, str(tmp_path), stored[60].start + 1, stored[140].start)
+    assert same_rows(part.collect(), stored[61:140])
+
+
 def test_no_documents(spark, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path), 1)
     assert read_tokens(spark, str(tmp_path)).collect() == []
