@@ -19,7 +19,7 @@ from senseweave.sources.sinks import BatchLog
 from senseweave.sources.topics import Topics
 from senseweave.streaming.dedup import first_arrivals
 from senseweave.streaming.journal import Journal
-from senseweave.streaming.runner import StreamJob
+from senseweave.streaming.runner import StreamJob, cached
 
 Inputs = DataFrame | MediaFolder
 Attempt = Callable[[DataFrame], DataFrame]
@@ -33,7 +33,8 @@ class Producers:
     A batch's outcomes are journalled before anything is published. So a replay asks no model
     again, and publishes the same events even if a live model would now answer otherwise. The
     ``publish`` methods take just the inputs that the journal doesn't hold yet. Streams number
-    their own batches, so a folder serves either streams or those methods.
+    their own batches, so a folder serves either streams or those methods. Streamed fixes need no
+    journal: no model is asked about them, so a replay gives the same outcomes anyway.
     """
 
     def __init__(self, spark: SparkSession, topics: Topics, folder: str) -> None:
@@ -101,8 +102,12 @@ class Producers:
             return job.repeatedly(self._spark, modality.topic, poll)
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            outcomes = self._journal(modality).log.journal(batch, attempt(batch), batch_id)
-            self._deliver(modality, outcomes, batch_id)
+            if modality is LOCATION:
+                with cached(attempt(batch)) as outcomes:
+                    self._deliver(modality, outcomes, batch_id)
+            else:
+                outcomes = self._journal(modality).log.journal(batch, attempt(batch), batch_id)
+                self._deliver(modality, outcomes, batch_id)
 
         return job.each_batch(modality.topic, inputs, publish)
 

@@ -18,6 +18,7 @@ from senseweave.plans.streams import USER_SETTING
 from senseweave.sources.sinks import BatchLog
 from senseweave.sources.storage import StoragePath
 from senseweave.sources.tables import read_table, stream_table
+from senseweave.sources.topics import FileTopics
 from senseweave.streaming import contexts
 from senseweave.streaming.runner import STATE_DEFAULTS, StreamJob
 from senseweave.streaming.watermark import Watermark
@@ -231,6 +232,23 @@ def test_a_failing_producer_leaves_the_others_running(spark, awkward_dir, tmp_pa
     assert_matches_sql(resumed, "run_producers", awkward_dir)
 
 
+def test_streamed_fixes_survive_a_replay_without_a_journal(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    publish = FileTopics.publish
+
+    def publish_and_crash(topics, *batch):
+        publish(topics, *batch)
+        raise OSError("The machine went down.")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(FileTopics, "publish", publish_and_crash)
+        JOBS["run_producers"](spark, awkward_dir, str(tmp_path))
+    resumed = JOBS["run_producers"](spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(resumed, "run_producers", awkward_dir)
+    assert {path.name for path in tmp_path.glob("journal/*")} == {"video_stream", "audio_stream"}
+
+
 def test_the_live_assistant_decides_each_closed_situation_once(spark, tmp_path):
     def moment(second, place, objects):
         return [
