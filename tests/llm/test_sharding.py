@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from itertools import pairwise
 
@@ -72,5 +73,11 @@ def test_the_epochs_of_a_document_are_scattered_over_its_shard(spark):
     assert sum(row.doc_id == following.doc_id for row, following in pairwise(rows)) < 20
 
 
+def test_texts_are_shuffled_once(spark, capsys):
+    shard_documents(documents(spark, [(1, "a"), (2, "b")]), 2).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(row|text)#", columns)) for columns in shuffled) == 1
+
+
 def test_no_documents(spark):
     assert shard_documents(documents(spark, []), 4).collect() == []
