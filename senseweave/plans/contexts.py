Let merge_contexts write a few dates without shuffling by date

Symptom: merge_contexts shuffled 493 MB for 0.049 GB of input.
Evidence: Seeding the table and copying the staged merge each shuffled every context again just to group files by date; the copy alone read 130 MB.
Fix: For up to 16 dates, tasks write their rows where they are, unsorted, to open files that share one row group's memory; more dates are rebalanced as before, to avoid small files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1068 -> 811 s, shuffle 4.90 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.35 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5159 -> 3438 s, shuffle 29.38 -> 14.08 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 8.44 GB, longest task 54 -> 31 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1137 -> 577 s, shuffle 4.00 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.18 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -9,7 +9,7 @@ from senseweave.operators import contexts, fusion
 from senseweave.operators.messages import decode_events, rejected_messages
 from senseweave.schemas import BUCKET_SECONDS
 from senseweave.session import run_together
-from senseweave.sources.context_table import DATE, ContextTable
+from senseweave.sources.context_table import DATE, FEW_DATES, ContextTable
 from senseweave.sources.sinks import append_run
 from senseweave.sources.storage import output_folder
 from senseweave.sources.tables import read_messages, read_table
@@ -48,7 +48,8 @@ def merge_contexts(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     If the target table doesn't exist yet, it is first seeded from the update log.
     """
-    table = ContextTable(spark, f"{output_folder(spark, output_dir, 'merge_contexts')}/contexts")
+    folder = output_folder(spark, output_dir, "merge_contexts")
+    table = ContextTable(spark, f"{folder}/contexts", FEW_DATES)
     if not table.exists():
         updates = read_table(spark, data_dir, "context_updates")
         stored = contexts.current_contexts(updates, "created_at", *contexts.SECTION_NAMES)

@@ -31,7 +31,8 @@ def approx_active_users(
     """
     folder = output_folder(spark, output_dir, "approx_active_users")
     sketches = monitoring.activity_sketches(_events(spark, data_dir))
-    stored = replace_partitions(sketches, f"{folder}/sketches", "event_day")
+    by_day = sketches.hint("rebalance", "event_day")
+    stored = replace_partitions(by_day, f"{folder}/sketches", "event_day")
     return monitoring.activity_totals(stored)
 
 

@@ -8,19 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from senseweave.schemas import CONTEXT
+from senseweave.session import with_settings
 from senseweave.sources.sinks import BatchLog, replace_partitions
 from senseweave.sources.storage import StoragePath, checkpoint
 
 DATE = "context_date"
+# Over more dates than this, a task's rows would make too many small files.
+FEW_DATES = 16
+_ROW_GROUP_BYTES = 128 * 1024**2
 _SCHEMA = f"{CONTEXT}, outcome STRING, merge_id BIGINT, {DATE} DATE"
 
 
 class ContextTable:
-    """Contexts by ``context_date``. One writer at a time may replace dates or merge into them."""
+    """Contexts by ``context_date``. One writer at a time may replace dates or merge into them.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Contexts are shuffled by date for writing, unless they cover at most ``few_dates``. Finding that
+    out takes a pass over their dates, so leave it at 0 where those are costly to compute.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, few_dates: int = 0) -> None:
         self._spark = spark
         self._path = path
+        self._few_dates = few_dates
         self._staged = BatchLog(spark, f"{path}/_merges", _SCHEMA)
         self._marker = StoragePath(spark, f"{path}/_SUCCESS")
 
@@ -66,7 +75,19 @@ class ContextTable:
             applied.touch()
 
     def _write(self, contexts: DataFrame) -> DataFrame:
-        written = replace_partitions(contexts, self._path, DATE)
+        written = replace_partitions(self._laid_out(contexts), self._path, DATE)
         # Spark leaves no marker of its own when it replaces only some partitions.
         self._marker.touch()
         return written
+
+    def _laid_out(self, contexts: DataFrame) -> DataFrame:
+        dates = contexts.select(DATE).distinct().count() if self._few_dates else 0
+        if not 0 < dates <= self._few_dates:
+            return contexts.hint("rebalance", DATE)
+        # Each task keeps a file open per date, and the files share the memory of one row group.
+        # Spark would sort the task's rows instead as soon as its limit of open files is reached.
+        settings = {
+            "spark.sql.maxConcurrentOutputFileWriters": str(dates + 1),
+            "parquet.block.size": str(_ROW_GROUP_BYTES // dates),
+        }
+        return with_settings(contexts, settings)

@@ -35,8 +35,11 @@ def write_table(
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Replace the partitions that ``rows`` cover, keep the others, and read the table back."""
-    writer = rows.hint("rebalance", column).write.partitionBy(column).mode("overwrite")
+    """Replace the partitions that ``rows`` cover, keep the others, and read the table back.
+
+    A task writes a file to each partition that it has rows for, so rebalance rows that cover many.
+    """
+    writer = rows.write.partitionBy(column).mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

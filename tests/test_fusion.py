@@ -109,6 +109,53 @@ def test_merging_again_changes_nothing(spark, tmp_path):
     assert set(untouched.iterdir()) == files
 
 
+@pytest.mark.parametrize(
+    ("days", "shuffles"), [(1, 0), (context_table.FEW_DATES, 0), (context_table.FEW_DATES + 1, 2)]
+)
+def test_a_merge_shuffles_by_date_only_if_it_covers_many(
+    spark, tmp_path, monkeypatch, capsys, configure, days, shuffles
+):
+    replace_partitions = context_table.replace_partitions
+
+    def explained(rows, path, column):
+        rows.explain()
+        return replace_partitions(rows, path, column)
+
+    monkeypatch.setattr(context_table, "replace_partitions", explained)
+    configure("spark.sql.parquet.compression.codec", "gzip")
+    settings = spark.conf.getAll
+    stored = [update(day * DAY, user) for user in ("ann", "bob") for day in range(days)]
+    log = [message(day, "audio", day * DAY + 15) for day in range(days)]
+    data_dir = write_tables(tmp_path / "in", context_updates=stored, topic_messages=log)
+
+    assert jobs.merge_contexts(spark, data_dir, str(tmp_path)).count() == 3 * days
+    assert capsys.readouterr().out.count("REBALANCE_PARTITIONS") == shuffles
+    assert len(list(tmp_path.glob("contexts/context_date=*/*.gz.parquet"))) == days
+    assert spark.conf.getAll == settings
+
+
+def test_a_merge_copes_with_null_users_null_sections_and_repeated_ids(spark, tmp_path):
+    bare = {**update(15), "vision": None, "audio": None, "location": None}
+    stored = [update(0, None), bare, {**bare, "user_id": "bob"}, {**update(30), "context_id": None}]
+    log = [
+        message(1, "audio", 0, None, transcript="nobody"),
+        message(2, "audio", 15, transcript=""),
+        message(3, "audio", DAY, None, transcript="later"),
+        {**message(4, "audio", DAY), "payload": None},
+    ]
+    data_dir = write_tables(tmp_path / "in", context_updates=stored * 2, topic_messages=log * 2)
+    merged = jobs.merge_contexts(spark, data_dir, str(tmp_path)).selectExpr(
+        "context_id", "user_id", "outcome", "audio.transcript", "vision IS NULL"
+    )
+    assert merged.orderBy("context_id", "user_id", "outcome").collect() == [
+        (context_id(0), None, "inserted", "nobody", False),
+        (context_id(0), None, "unchanged", None, False),
+        (context_id(15), "ann", "updated", "", False),
+        (context_id(15), "bob", "unchanged", None, True),
+        (context_id(DAY), None, "inserted", "later", False),
+    ]
+
+
 def test_a_merge_that_dies_while_replacing_dates_loses_nothing(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
