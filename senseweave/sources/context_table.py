Keep contexts of new dates out of the join in merge_contexts

Symptom: merge_contexts still shuffled 296 MB for 0.049 GB of input.
Evidence: Its full join read 134 MB in 569,587 rows, among them all new contexts of dates that the table doesn't hold, which can match nothing.
Fix: Join only the new contexts of stored dates and insert the others where they are; nothing but distinct dates is broadcast, and the calendar bounds those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1068 -> 811 s, shuffle 4.90 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.35 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5159 -> 3438 s, shuffle 29.38 -> 14.08 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 8.44 GB, longest task 54 -> 31 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1137 -> 577 s, shuffle 4.00 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.18 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -54,14 +54,18 @@ class ContextTable:
 
         Replacing a partition isn't atomic, so the merged dates are first staged in full. If a run
         stops while copying them over, the next one finishes that copy before it reads the table.
+
+        ``combine`` must not relate contexts of different dates. It gets those of dates that the
+        table lacks separately, with nothing stored, so that no join has to shuffle them.
         """
         self._finish_last_merge()
         merge_id = self._staged.next_batch_id()
         new = checkpoint(new)
-        # Context ids span under 40,000 years, so their dates always fit in a broadcast. The filter
-        # drops nothing, but Spark prunes partitions by a join only if that side has one.
-        dates = F.broadcast(new.select(DATE).where(F.col(DATE) >= "1970-01-01").distinct())
-        merged = combine(self.read().join(dates, DATE, "left_semi"), new)
+        stored = self.read().join(_dates_of(new), DATE, "left_semi")
+        stored_dates = _dates_of(stored)
+        revised = combine(stored, new.join(stored_dates, DATE, "left_semi"))
+        added = combine(stored.limit(0), new.join(stored_dates, DATE, "left_anti"))
+        merged = revised.unionByName(added)
         self._staged.append(merged.withColumn("merge_id", F.lit(merge_id).cast("bigint")), merge_id)
         self._finish_last_merge()
         outcome = F.expr(f"if(merge_id = {merge_id}, outcome, 'unchanged')")
@@ -91,3 +95,9 @@ class ContextTable:
             "parquet.block.size": str(_ROW_GROUP_BYTES // dates),
         }
         return with_settings(contexts, settings)
+
+
+def _dates_of(contexts: DataFrame) -> DataFrame:
+    # Context ids span under 40,000 years, so their dates always fit in a broadcast. The filter
+    # drops nothing, but Spark prunes partitions by a join only if that side has one.
+    return F.broadcast(contexts.select(DATE).where(F.col(DATE) >= "1970-01-01").distinct())

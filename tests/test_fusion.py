@@ -134,6 +134,24 @@ def test_a_merge_shuffles_by_date_only_if_it_covers_many(
     assert spark.conf.getAll == settings
 
 
+def test_a_merge_joins_only_the_new_contexts_of_stored_dates(spark, tmp_path, monkeypatch, capsys):
+    fill_from, joined = jobs.contexts.fill_from, []
+
+    def watched(stored, new):
+        filled = fill_from(stored, new)
+        filled.explain()
+        if "FullOuter" in capsys.readouterr().out:
+            joined.extend(row.context_id for row in new.collect())
+        return filled
+
+    monkeypatch.setattr(jobs.contexts, "fill_from", watched)
+    log = [*MESSAGES, message(6, "audio", DAY), message(7, "audio", -DAY)]
+    data_dir = write_tables(tmp_path / "in", context_updates=[update(0)], topic_messages=log)
+    merged = jobs.merge_contexts(spark, data_dir, str(tmp_path))
+    assert assert_matches_sql(merged, "merge_contexts", data_dir) == 4
+    assert sorted(joined) == [context_id(0), context_id(15)]
+
+
 def test_a_merge_copes_with_null_users_null_sections_and_repeated_ids(spark, tmp_path):
     bare = {**update(15), "vision": None, "audio": None, "location": None}
     stored = [update(0, None), bare, {**bare, "user_id": "bob"}, {**update(30), "context_id": None}]
