Settle ordinary buckets in one shuffle in fusion_conflicts

Symptom: fusion_conflicts shuffled 265 MB for 0.030 GB of input.
Evidence: Every event's content moved three times: to drop resends (79 MB), to fuse its bucket (108 MB) and to join the fused record back (77 MB).
Fix: Shuffle by bucket once and do all three in windows over one sort; buckets of thousands of events keep the aggregations that spread them over tasks, and at most 16,384 of their keys are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 484 -> 346 s, shuffle 2.77 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.53 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 185 MB; at 6 GB of input CPU 1705 -> 970 s, shuffle 16.66 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 3.15 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 570 -> 151 MB; with hot keys, at 1 GB of input CPU 459 -> 345 s, shuffle 2.64 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.52 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -9,17 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from senseweave.functions.columns import last_non_null
 from senseweave.functions.numbers import valid_confidence
 from senseweave.functions.text import default_empty_array
 from senseweave.functions.time import bucket_of, context_id, processing_time
+from senseweave.primitives.joins import split_crowded
 from senseweave.schemas import BUCKET_SECONDS, MODALITIES, TEXT_LIST, Modality
 from senseweave.sources.storage import checkpoint
 
 EVENT_ORDER = "struct(event_time, message_id)"
+_FEED = ("user_id", "topic", "bucket_start")
 
 
 def build_contexts(
@@ -103,37 +105,73 @@ def find_conflicts(
     modalities: Sequence[Modality] = MODALITIES,
 ) -> DataFrame:
     """The buckets in which a feed sent differing events; ``mixed`` if fusion matches none."""
-    feed = ["user_id", "topic", "bucket_start"]
-    names = [modality.name for modality in modalities]
     bucket_start = F.timestamp_seconds(bucket_of("event_time", bucket_seconds))
+    bucketed = events.withColumn("bucket_start", bucket_start)
+    quiet, crowded = split_crowded(bucketed, _FEED, ["message_id"])
+    return _quiet_conflicts(quiet, modalities).unionByName(_crowded_conflicts(crowded, modalities))
+
+
+def _quiet_conflicts(events: DataFrame, modalities: Sequence[Modality]) -> DataFrame:
+    """Gather each bucket in one task. All the windows share one shuffle and one sort."""
+    bucket = Window.partitionBy(*_FEED)
+    by_content = bucket.orderBy(*(modality.name for modality in modalities))
+    whole = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    resends = by_content.rangeBetween(Window.currentRow, Window.currentRow)
+
+    several = events.withColumn("messages", F.count("*").over(whole)).where("messages > 1")
+    ranked = several.withColumns(
+        {
+            "message_id": F.min("message_id").over(resends),
+            # On a bucket's last row, the rank is the number of its contents.
+            "contents": F.dense_rank().over(by_content).cast("bigint"),
+            "is_last": F.row_number().over(by_content) == F.col("messages"),
+            "sent": _content(modalities),
+        }
+    )
+    sections = (_first_values(modality, within=_FEED) for modality in modalities)
+    fused = ranked.select(*_FEED, "messages", "contents", "is_last", "sent", *sections)
+    # As in the join of crowded buckets, an event without a user matches nothing.
+    matches = F.isnotnull("user_id") & (F.col("sent") == _content(modalities))
+    judged = fused.withColumn("mixed", ~F.bool_or(matches).over(bucket))
+    return judged.where("is_last AND contents > 1").select(*_FEED, "messages", "contents", "mixed")
+
+
+def _crowded_conflicts(events: DataFrame, modalities: Sequence[Modality]) -> DataFrame:
+    """Keep each bucket spread over all tasks, at the price of shuffling its events three times."""
+    names = [modality.name for modality in modalities]
     contents = checkpoint(
-        events.withColumn("bucket_start", bucket_start)
-        .groupBy(*feed, *names)
-        .agg(
+        events.groupBy(*_FEED, *names).agg(
             F.count("*").alias("messages"),
             F.min("event_time").alias("event_time"),
             F.min("message_id").alias("message_id"),
         )
     )
-    buckets = contents.groupBy(*feed).agg(
+    buckets = contents.groupBy(*_FEED).agg(
         F.sum("messages").alias("messages"),
         F.count("*").alias("contents"),
         *(_first_values(modality) for modality in modalities),
     )
+    content = _content(modalities).alias("content")
+    fused = buckets.where("contents > 1").select(*_FEED, content, "messages", "contents")
+    sent = contents.select(*_FEED, content, F.lit(True).alias("was_sent"))
+    return fused.join(sent, [*_FEED, "content"], "left").select(
+        *_FEED, "messages", "contents", F.isnull("was_sent").alias("mixed")
+    )
+
+
+def _content(modalities: Sequence[Modality]) -> Column:
     # Structs are equal when their fields are, with null equal to null.
     fields = (f"{m.name}.{name} AS {m.name}_{name}" for m in modalities for name in m.fields)
-    content = F.expr(f"struct({', '.join(fields)}) AS content")
-    fused = buckets.where("contents > 1").select(*feed, content, "messages", "contents")
-    sent = contents.select(*feed, content, F.lit(True).alias("was_sent"))
-    return fused.join(sent, [*feed, "content"], "left").select(
-        *feed, "messages", "contents", F.isnull("was_sent").alias("mixed")
-    )
+    return F.expr(f"struct({', '.join(fields)})")
+
 
+def _first_values(modality: Modality, within: Sequence[str] = ()) -> Column:
+    """A section of first values: an aggregate, or a window over rows that agree in ``within``."""
+    over = f" OVER (PARTITION BY {', '.join(within)})" if within else ""
 
-def _first_values(modality: Modality) -> Column:
     def first(name: str) -> str:
         value = f"{modality.name}.{name}"
         ranked = f"struct(event_time, message_id, {value} AS value)"
-        return f"min(if({value} IS NOT NULL, {ranked}, NULL)).value AS {name}"
+        return f"(min(if({value} IS NOT NULL, {ranked}, NULL)){over}).value AS {name}"
 
     return F.expr(f"struct({', '.join(map(first, modality.fields))}) AS {modality.name}")

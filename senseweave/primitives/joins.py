@@ -12,6 +12,10 @@ from senseweave.sources.storage import checkpoint
 SALTS = 1024
 BROADCAST_SETTING = "spark.senseweave.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024**2
+# Half of the rows that Spark keeps for a window before it takes a sorter's memory for them.
+CROWDED_ROWS = 2048
+SAMPLE_EVERY = 256
+MAX_CROWDED_GROUPS = 16_384
 
 
 def with_group_totals(
@@ -57,6 +61,27 @@ def checkpoint_for_lookup(rows: DataFrame, limit: int | None = None) -> DataFram
     return F.broadcast(stored) if is_small else stored
 
 
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of groups that are small enough for a window, and those of the crowded ones.
+
+    Sizes are estimated from a sample by the row ids ``spread_by``, which decides only on which
+    side a whole group falls. The keys of at most ``MAX_CROWDED_GROUPS`` are broadcast, the largest
+    first. Null keys form a group like any other.
+    """
+    grouped = rows.withColumn("_group", F.struct(*keys))
+    # Drawing by a hash lets Spark push the sample down to the scan, below any parsing.
+    sample = grouped.where(F.pmod(F.xxhash64(*spread_by), SAMPLE_EVERY) == 0)
+    large = sample.groupBy("_group").count().where(F.col("count") * SAMPLE_EVERY >= CROWDED_ROWS)
+    crowded = checkpoint(large.orderBy(F.desc("count")).limit(MAX_CROWDED_GROUPS))
+    if crowded.isEmpty():
+        return rows, rows.limit(0)
+    rows, crowded = checkpoint(rows), F.broadcast(crowded)
+    in_group = F.struct(*keys) == F.col("_group")
+    return rows.join(crowded, in_group, "left_anti"), rows.join(crowded, in_group, "left_semi")
+
+
 def _measured(rows: DataFrame, limit: int | None) -> tuple[DataFrame, bool]:
     if limit is None:
         limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))

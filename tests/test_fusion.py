@@ -10,6 +10,7 @@ import pytest
 from senseweave.operators.fusion import build_contexts, find_conflicts
 from senseweave.operators.messages import decode_events
 from senseweave.plans import contexts as jobs
+from senseweave.primitives import joins
 from senseweave.schemas import MODALITIES, Modality
 from senseweave.sources import context_table
 from tests.building import context_id, frame, message, time_text, update, write_tables
@@ -52,6 +53,42 @@ def test_a_stitched_record_is_reported_as_mixed(spark):
     assert (conflict.contents, conflict.mixed) == (3, False)
 
 
+@pytest.fixture(params=[1, 3, 10**6])
+def crowded_from(request, monkeypatch):
+    """Have all buckets count as crowded, or some, or none."""
+    monkeypatch.setattr(joins, "SAMPLE_EVERY", 1)
+    monkeypatch.setattr(joins, "CROWDED_ROWS", request.param)
+
+
+def test_conflicts_do_not_depend_on_which_buckets_are_crowded(spark, awkward_dir, crowded_from):
+    conflicts = jobs.fusion_conflicts(spark, awkward_dir)
+    assert assert_matches_sql(conflicts, "fusion_conflicts", awkward_dir) > 0
+
+
+def test_conflicts_cope_with_nulls_repeated_ids_and_signed_zeros(spark, crowded_from):
+    log = [
+        message(1, "audio", 0, None, transcript="a"),
+        message(2, "audio", 0, None, transcript="b"),
+        message(3, "audio", 0, "lists"),
+        message(4, "audio", 0, "lists", keywords=[]),
+        message(5, "audio", 0, "lists", keywords=[None]),
+        message(None, "audio", 0, "null id", transcript="a"),
+        message(6, "audio", 0, "null id", transcript="b", confidence=1),
+        message(7, "audio", 0, "null id", transcript="a"),
+        message(8, "audio", 0, "same id", transcript="b", confidence=1),
+        message(8, "audio", 0, "same id", transcript="a"),
+        message(9, "audio", 0, "zeros", confidence=0.0),
+        message(10, "audio", 0, "zeros", confidence=-0.0),
+    ]
+    conflicts = find_conflicts(events(spark, log * 2)).drop("topic", "bucket_start")
+    assert conflicts.orderBy("user_id").collect() == [
+        (None, 4, 2, True),
+        ("lists", 6, 3, False),
+        ("null id", 6, 2, False),
+        ("same id", 4, 2, True),
+    ]
+
+
 def test_fusion_ignores_order_partitioning_and_resends(spark, awkward_tables, awkward_dir):
     log = awkward_tables["topic_messages"]
     resent = log + [{**row, "message_id": row["message_id"] + 10**6} for row in log[::3]]

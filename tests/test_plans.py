@@ -28,6 +28,12 @@ def test_fusion_is_one_scan_one_parse_per_topic_and_one_combined_shuffle(plan):
     assert re.search(r"PushedFilters: .*In\(topic", details)
 
 
+def test_conflicts_of_quiet_buckets_take_one_shuffle_and_one_sort(plan):
+    above_scan, scan, _ = plan("fusion_conflicts")[0].partition("Scan parquet")
+    assert scan and "Join" not in above_scan
+    assert (above_scan.count("Exchange"), above_scan.count("Sort")) == (1, 1)
+
+
 @pytest.mark.parametrize("name", ["tag_audio_cues", "primary_cue", "top_hazard_alert"])
 def test_rules_add_no_shuffle_or_join_to_compaction(plan, name):
     tree, _ = plan(name)

@@ -14,7 +14,7 @@ from senseweave.primitives import ordered, similarity
 from senseweave.primitives.asof import as_of_join
 from senseweave.primitives.components import connected_components
 from senseweave.primitives.fold import fold
-from senseweave.primitives.joins import checkpoint_for_lookup, with_group_totals
+from senseweave.primitives.joins import checkpoint_for_lookup, split_crowded, with_group_totals
 from senseweave.primitives.ordered import SLICE, SLICE_ROWS_SETTING, OrderedGroups
 from senseweave.primitives.similarity import similar_sets
 from senseweave.primitives.timeline import merge_spans, over_neighbours
@@ -142,6 +142,15 @@ def test_group_totals_reach_every_row_and_null_is_a_key(spark):
     assert Counter(totals.select("key", "size").collect()) == expected
 
 
+@pytest.mark.parametrize(("most", "wanted"), [(9, {None: 40_000, 1: 10_000}), (1, {None: 40_000})])
+def test_the_largest_groups_are_split_off_whole(spark, monkeypatch, most, wanted):
+    monkeypatch.setattr("senseweave.primitives.joins.MAX_CROWDED_GROUPS", most)
+    key = "CASE WHEN id < 40000 THEN NULL WHEN id < 50000 THEN 1 ELSE id DIV 10 END AS key"
+    quiet, crowded = split_crowded(spark.range(60_000).selectExpr("id", key), ["key"], ["id"])
+    assert dict(crowded.groupBy("key").count().collect()) == wanted
+    assert quiet.count() == 60_000 - sum(wanted.values())
+
+
 @pytest.mark.parametrize(("limit", "hinted"), [(10**6, True), (100, False)])
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, capsys, limit, hinted):
     checkpoint_for_lookup(spark.range(1000), limit).explain(extended=True)
