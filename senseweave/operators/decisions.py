Join back only the totals of suspect groups in decision_consistency

Symptom: decision_consistency shuffled 76 MB for 0.006 GB of input.
Evidence: The totals of every group were shuffled back to its rows and filtered only in the join, which read 202,234 rows (26 MB) to keep 2,608.
Fix: Note per group whether any decision contradicts itself, so that sound groups are dropped before that shuffle; neither side is broadcast, as both grow with the data.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 409 -> 296 s, shuffle 0.78 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 952 -> 656 s, shuffle 4.58 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 416 -> 307 s, shuffle 0.78 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -89,12 +89,19 @@ def inconsistencies(decisions: DataFrame) -> DataFrame:
             "AS contradictory",
         )
     )
-    # Validation leaves at most 72 different outcomes, so the set stays small.
-    outcomes = F.size(F.collect_set("outcome")).cast("bigint")
     grouped = with_group_totals(
-        valid, ["features"], ["situation_id"], group_size=F.count("*"), outcomes=outcomes
+        # The totals grow with the data; never broadcast them.
+        valid.hint("merge"),
+        ["features"],
+        ["situation_id"],
+        group_size=F.count("*"),
+        # Validation leaves at most 72 different outcomes, so the set stays small.
+        outcomes=F.size(F.collect_set("outcome")).cast("bigint"),
+        any_contradictory=F.bool_or("contradictory"),
     )
-    return grouped.where("contradictory OR outcomes > 1").select(
+    # A filter on the totals alone is applied before they are shuffled back to their rows.
+    suspect = grouped.where("any_contradictory OR outcomes > 1")
+    return suspect.where("contradictory OR outcomes > 1").select(
         "situation_id", "contradictory", "group_size", "outcomes"
     )
 

@@ -145,6 +145,47 @@ def test_the_cooldown_ends_after_exactly_600_seconds_and_urgency_restarts_it(run
     assert [by for _, by in found] == [None, 0, None, 2, None, 4, None]
 
 
+def test_decisions_are_compared_only_on_exactly_equal_features(run):
+    def situation(number, confidence=None, user_id="ann", **signals):
+        key = {"situation_id": number, "user_id": user_id}
+        return {**key, "intent": {"confidence": confidence}, "signals": signals}
+
+    def reply(number, priority="low", should_act=False):
+        # The model's answers are made up for the test.
+        body = {"should_act": should_act, "decision": "ignore", "action_type": "none"}
+        body |= {"priority": priority, "confidence": 1, "reason": "", "message": ""}
+        return {"reply_id": number, "situation_id": number, "body": json.dumps(body)}
+
+    situations = [
+        situation(None),
+        situation(0),
+        situation(1, user_id=None),
+        situation(1, user_id="bob"),
+        situation(2, 0.0),
+        situation(3, -0.0),
+        situation(4, float("nan")),
+        situation(5, float("nan")),
+        situation(6, float("inf")),
+        situation(7, video_summary=""),
+        situation(8, video_summary="null"),
+        situation(9, video_summary="NULL"),
+        situation(10, audio_summary=""),
+        situation(11, 0.5),
+        situation(12, 0.5),
+        situation(13, 0.5),
+        situation(14, 0.7),
+    ]
+    replies = [reply(number, ("low", "high")[number % 2]) for number in (*range(12), 13)]
+    replies += [reply(None), reply(12, "unheard of"), reply(14, should_act=True)]
+    tables = {"situations": situations * 2, "decision_replies": replies * 2}
+    found = run("decision_consistency", "situation_id contradictory group_size outcomes", **tables)
+    assert found == [
+        *((number, False, 3, 2) for number in (0, 1, 1)),
+        *((number, False, 2, 2) for number in (2, 3, 4, 5)),
+        (14, True, 1, 1),
+    ]
+
+
 def test_a_spell_is_measured_from_its_anchor_and_survives_a_pause_of_30_minutes(run):
     track = [(0, 0), (1800, 99), (3600, -99), (3700, 101), (5501, 101), (7301, 101), (9100, 101)]
     fixes = [north(number, *point) for number, point in enumerate(track)]

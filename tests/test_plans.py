@@ -40,6 +40,12 @@ def test_rules_add_no_shuffle_or_join_to_compaction(plan, name):
     assert tree.count("Exchange") == 1 and "Join" not in tree
 
 
+def test_only_the_totals_of_suspect_groups_are_joined_back_to_decisions(plan):
+    tree, details = plan("decision_consistency")
+    assert re.search(r"^Condition : .*\(outcomes#\w+ > 1\)", details, re.MULTILINE)
+    assert tree.index("SortMergeJoin") < tree.index("Filter") and "Broadcast" not in tree
+
+
 def test_only_the_needed_nested_fields_are_read(plan):
     (schema,) = re.findall(r"ReadSchema: (.*)", plan("tag_audio_cues")[1])
     assert schema.endswith("audio:struct<transcript:string>>") and "vision" not in schema
