Compare features by their digest in decision_consistency

Symptom: decision_consistency still shuffled 64 MB for 0.006 GB of input.
Evidence: All 14 features, summaries included, went through the join with the replies (19 MB), the totals (14 MB) and the join back (15 MB), only to be tested for equality.
Fix: decide adds a SHA-256 of the features before that first join, and the audit groups by it; nulls, NaN, signed zeros and text bytes compare as before, and other jobs never compute it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 409 -> 296 s, shuffle 0.78 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 952 -> 656 s, shuffle 4.58 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 416 -> 307 s, shuffle 0.78 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from senseweave.functions.json import to_json_text
@@ -17,12 +17,18 @@ from senseweave.primitives.timer import due_seconds
 from senseweave.sources.storage import checkpoint
 
 COOLDOWN_SECONDS = 10 * MINUTE
+DIGEST = "features_digest"
 
 
 def decide(flat_situations: DataFrame, model: Model) -> DataFrame:
-    """Ask the model about each flattened situation. Adds the decision's fields or an ``error``."""
+    """Ask the model about each flattened situation. Adds the decision's fields or an ``error``.
+
+    ``features_digest`` stands for the features asked about, so that comparing them needn't carry
+    them through a join with recorded answers. Spark computes it only where it is read.
+    """
     request = to_json_text(decision_request())
-    answered = model.ask(flat_situations, DECIDE, "situation_id", request)
+    digested = flat_situations.withColumn(DIGEST, _features_digest())
+    answered = model.ask(digested, DECIDE, "situation_id", request)
     return replies.with_earlier_faults(replies.validate_decisions(answered))
 
 
@@ -80,10 +86,12 @@ def report(decisions: DataFrame) -> DataFrame:
 
 def inconsistencies(decisions: DataFrame) -> DataFrame:
     """Valid decisions that contradict themselves, or others made on the very same features."""
+    if DIGEST not in decisions.columns:
+        decisions = decisions.withColumn(DIGEST, _features_digest())
     valid = checkpoint(
         decisions.where("error IS NULL").selectExpr(
             "situation_id",
-            f"struct({', '.join(FEATURES)}) AS features",
+            DIGEST,
             "concat_ws(' ', should_act, decision, action_type, priority) AS outcome",
             "should_act = (decision = 'ignore') OR should_act = (action_type = 'none') "
             "AS contradictory",
@@ -92,7 +100,7 @@ def inconsistencies(decisions: DataFrame) -> DataFrame:
     grouped = with_group_totals(
         # The totals grow with the data; never broadcast them.
         valid.hint("merge"),
-        ["features"],
+        [DIGEST],
         ["situation_id"],
         group_size=F.count("*"),
         # Validation leaves at most 72 different outcomes, so the set stays small.
@@ -106,6 +114,14 @@ def inconsistencies(decisions: DataFrame) -> DataFrame:
     )
 
 
+def _features_digest() -> Column:
+    """A SHA-256 that tells features apart just as grouping by them does: texts by their bytes."""
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    values = (F.col(name) + 0 if name.endswith("confidence") else F.col(name) for name in FEATURES)
+    encoded = F.array(*(value.cast("string").cast("binary") for value in values))
+    return F.unhex(F.sha2(F.to_json(encoded), 256))
+
+
 def _timed(decisions: DataFrame) -> DataFrame:
     timed = decisions.withColumn("decided_at", parse_event_time("timestamp_end"))
     return timed.where("error IS NULL AND decided_at IS NOT NULL")

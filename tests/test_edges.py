@@ -6,7 +6,8 @@ import json
 
 import pytest
 
-from senseweave.operators import patterns
+from senseweave.operators import decisions, patterns
+from senseweave.operators.situations import FEATURES
 from senseweave.plans.catalog import JOBS
 from senseweave.schemas import NOTHING_HEARD
 from tests.building import at, context_id, fix, message, time_text, update, write_tables
@@ -186,6 +187,15 @@ def test_decisions_are_compared_only_on_exactly_equal_features(run):
     ]
 
 
+def test_decisions_from_elsewhere_are_compared_by_the_bytes_of_their_texts(spark):
+    # The locations are invalid UTF-8, made up for the test.
+    given = dict.fromkeys(FEATURES, "NULL") | {"location": "string(if(id < 2, X'FE', X'FF'))"}
+    given |= {"should_act": "false", "decision": "'ignore'", "action_type": "'none'"}
+    given |= {"situation_id": "id", "priority": "if(id = 0, 'low', 'high')", "error": "NULL"}
+    rows = spark.range(3).selectExpr(*(f"{value} AS {name}" for name, value in given.items()))
+    assert sorted(decisions.inconsistencies(rows).collect()) == [(0, False, 2, 2), (1, False, 2, 2)]
+
+
 def test_a_spell_is_measured_from_its_anchor_and_survives_a_pause_of_30_minutes(run):
     track = [(0, 0), (1800, 99), (3600, -99), (3700, 101), (5501, 101), (7301, 101), (9100, 101)]
     fixes = [north(number, *point) for number, point in enumerate(track)]

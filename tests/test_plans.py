@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from senseweave.operators import decisions
 from senseweave.plans.catalog import JOBS
 
 
@@ -46,6 +47,19 @@ def test_only_the_totals_of_suspect_groups_are_joined_back_to_decisions(plan):
     assert tree.index("SortMergeJoin") < tree.index("Filter") and "Broadcast" not in tree
 
 
+def test_the_audit_shuffles_features_only_to_drop_copies_of_situations(plan, monkeypatch):
+    monkeypatch.setattr(decisions, "checkpoint", lambda rows: rows)
+    details = plan("decision_consistency")[1]
+    shuffles = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", details)
+    wide = [keys for columns, keys in shuffles if re.search(r"_summary#|\bfeatures#", columns)]
+    assert shuffles and all(re.search(r"situation_id#\w+, user_id#", keys) for keys in wide)
+
+
+@pytest.mark.parametrize("name", ["decide_with_model", "decision_report"])
+def test_jobs_that_compare_no_features_compute_no_digest(plan, name):
+    assert "sha2(" not in plan(name)[1]
+
+
 def test_only_the_needed_nested_fields_are_read(plan):
     (schema,) = re.findall(r"ReadSchema: (.*)", plan("tag_audio_cues")[1])
     assert schema.endswith("audio:struct<transcript:string>>") and "vision" not in schema
