@@ -6,6 +6,7 @@ import random
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from senseweave.operators.fusion import build_contexts, find_conflicts
 from senseweave.operators.messages import decode_events
@@ -152,13 +153,13 @@ def test_merging_again_changes_nothing(spark, tmp_path):
 def test_a_merge_shuffles_by_date_only_if_it_covers_many(
     spark, tmp_path, monkeypatch, capsys, configure, days, shuffles
 ):
-    replace_partitions = context_table.replace_partitions
+    start_writing = DataFrameWriter.__init__
 
-    def explained(rows, path, column):
+    def explained(writer, rows):
         rows.explain()
-        return replace_partitions(rows, path, column)
+        start_writing(writer, rows)
 
-    monkeypatch.setattr(context_table, "replace_partitions", explained)
+    monkeypatch.setattr(DataFrameWriter, "__init__", explained)
     configure("spark.sql.parquet.compression.codec", "gzip")
     settings = spark.conf.getAll
     stored = [update(day * DAY, user) for user in ("ann", "bob") for day in range(days)]
